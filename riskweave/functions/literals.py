@@ -1,0 +1,19 @@
+"""Fitted lists as plan constants."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """A constant array. It enters the plan as one value, where ``lit`` would add an expression per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def lookup(values: Iterable, position: str, element_type: str = "string") -> Column:
+    """The element of ``values`` at the zero-based position held in a column."""
+    return F.get(array_literal(values, element_type), F.col(position))

@@ -1,0 +1,11 @@
+"""Gradient-boosted trees for log loss (Friedman, 2001), fitted by aggregating histograms over Spark partitions.
+
+MLlib's booster has no leaf limit and no leaf penalties, and it scans the data once per tree level and model:
+112,500 scans for the five-fold search that this library runs. Here all candidates and folds share their
+scans, and each scan completes one tree of every model, so the same search takes about 500.
+"""
+
+from riskweave.models.boosting.fitting import fit_boosted
+from riskweave.models.boosting.growth import BoostingSettings
+
+__all__ = ["BoostingSettings", "fit_boosted"]

@@ -1,0 +1,59 @@
+"""Features reduced to quantile bins, which makes a value one byte and a split search a histogram."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from riskweave.functions.matrices import to_matrix
+from riskweave.functions.randomness import DEFAULT_SEED, random_fraction
+from riskweave.models.training_set import TrainingSet
+from riskweave.operators.feature_table import FEATURES
+from riskweave.operators.reshape import with_computed
+
+MAX_BINS = 32
+
+# Bin edges come from about this many rows. The fit itself uses all rows.
+_SAMPLED_ROWS = 5000
+
+
+@dataclass(frozen=True)
+class Bins:
+    """Per feature, ascending ``edges``: a value is in bin ``b`` or lower exactly if it is at most ``edges[b]``."""
+
+    edges: list[np.ndarray]
+
+    @classmethod
+    def fit(cls, training: TrainingSet) -> Bins:
+        table = training.table
+        lot = random_fraction("bins", DEFAULT_SEED, *table.carried)
+        sample = table.where(lot < _SAMPLED_ROWS / training.sizes.total).cells()
+        per_feature = sample.groupBy("position").agg(F.collect_list("value").alias("values"))
+        ordered = F.col("ordered")
+        quantiles = F.transform(
+            F.sequence(F.lit(0), F.lit(MAX_BINS - 2)),
+            lambda step: ordered[(step * F.size(ordered) / (MAX_BINS - 1)).cast("int")],
+        )
+        edges = F.array_remove(F.array_distinct(quantiles), F.element_at(ordered, -1))
+        found = dict(with_computed(per_feature, ordered=F.sort_array("values")).select("position", edges).collect())
+        return cls([np.array(found[position]) for position in range(len(table.names))])
+
+    @cached_property
+    def widths(self) -> np.ndarray:
+        """The number of bins of each feature."""
+        return np.array([len(edges) + 1 for edges in self.edges])
+
+    def encode(self) -> Column:
+        """A row's features as one byte each."""
+
+        @F.arrow_udf("binary")
+        def to_bins(vectors: pa.Array) -> pa.Array:
+            bins = [np.searchsorted(edges, values) for edges, values in zip(self.edges, to_matrix(vectors).T)]
+            return pa.array(map(bytes, np.column_stack(bins).astype(np.uint8)), pa.binary())
+
+        return to_bins(FEATURES)

@@ -1,0 +1,147 @@
+"""The Spark job that fits boosted trees.
+
+The binned rows are spread over partitions of bounded size. Every scan maps them to histograms, sums those in
+a tree of shuffles, and picks the splits on the executors; only splits are collected. This is the one place that
+uses RDDs: the partitions are NumPy blocks that are read hundreds of times and carry each row's margins along.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
+from riskweave.models.boosting.binning import Bins
+from riskweave.models.boosting.growth import Booster, BoostingSettings, Findings
+from riskweave.models.boosting.histograms import Request, Tally, Tile, best_splits
+from riskweave.models.training_set import TrainingSet
+from riskweave.models.trees import TreeModel
+from riskweave.runtime import map_concurrently, shared_folder, ship_package
+from riskweave.sources.schemas import LABEL
+
+VALUES_PER_BLOCK = 16_000_000
+
+# How many blocks' histograms one task adds up.
+_FAN_IN = 32
+# Tasks replay the trees of at most this many scans before the margins are brought up to date and checkpointed.
+_SCANS_PER_CHECKPOINT = 25
+
+
+def fit_boosted(
+    fits: Sequence[tuple[TrainingSet, BoostingSettings]], values_per_block: int = VALUES_PER_BLOCK
+) -> list[TreeModel]:
+    """Fit one model per pair, all in the same scans. Every training set must hold both classes."""
+    if not fits:
+        return []
+    sets = list(dict.fromkeys(training for training, _ in fits))
+    spark = sets[0].table.rows.sparkSession
+    shared_folder(spark)
+    ship_package(spark)
+    boosters = [Booster(settings, math.log(each.sizes.positives / each.sizes.negatives)) for each, settings in fits]
+    n_blocks = {training: math.ceil(training.n_values / values_per_block) for training in sets}
+    # With fewer blocks than cores, the features are shared out as well.
+    n_bands = math.ceil(spark.sparkContext.defaultParallelism / 2 / sum(n_blocks.values()))
+    bins = dict(zip(sets, map_concurrently(spark, Bins.fit, sets)))
+
+    def tiles_of(training: TrainingSet) -> RDD:
+        base_margins = {model: boosters[model].base_margin for model, fit in enumerate(fits) if fit[0] is training}
+        return _tiles(training, bins[training], n_blocks[training], n_bands, base_margins)
+
+    _boost(spark.sparkContext.union(map_concurrently(spark, tiles_of, sets)), boosters, max(n_blocks.values()))
+    return [booster.to_model(training.table.names, bins[training]) for booster, (training, _) in zip(boosters, fits)]
+
+
+def _tiles(training: TrainingSet, bins: Bins, n_blocks: int, n_bands: int, base_margins: Mapping[int, float]) -> RDD:
+    """One partition per block of rows and band of features."""
+    table, widths = training.table, bins.widths
+    # Bands hold about equally many bins.
+    borders = np.unique(np.searchsorted(np.cumsum(widths), np.linspace(0, widths.sum(), n_bands + 1), side="right"))
+    bands = [slice(start, stop) for start, stop in zip(borders[:-1].tolist(), borders[1:].tolist())]
+    block = F.pmod(F.xxhash64(*table.carried), n_blocks).cast("int")
+    encoded = table.rows.select(F.col(LABEL), bins.encode().alias("bins"), block.alias("block"))
+    copies = encoded.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(len(bands) - 1))))
+    placed = copies.repartitionById(n_blocks * len(bands), F.col("block") * len(bands) + F.col("band"))
+
+    def assemble(rows: Iterable[Row]) -> Iterator[Tile]:
+        if rows := sorted(rows):
+            labels = np.array([row[LABEL] for row in rows], np.int8)
+            matrix = np.frombuffer(b"".join(row.bins for row in rows), np.uint8).reshape(len(rows), -1)
+            yield Tile.of(rows[0].block, labels, matrix, widths, bands[rows[0].band], base_margins)
+
+    return placed.rdd.mapPartitions(assemble)
+
+
+def _boost(tiles: RDD, boosters: Sequence[Booster], n_blocks: int) -> None:
+    """Scan until every model has completed its last tree."""
+    tiles = _durable(tiles)
+    in_margins = [0] * len(boosters)
+
+    def requests() -> dict[int, Request]:
+        return {
+            model: Request(
+                booster.settings,
+                booster.completed_routes[in_margins[model] :],
+                [tree.routes() for tree in booster.unfinished],
+            )
+            for model, booster in enumerate(boosters)
+            if booster.unfinished
+        }
+
+    n_scans = 0
+    while pending := requests():
+        for model, findings in _scan(tiles, pending, n_blocks).items():
+            boosters[model].advance(findings)
+        n_scans += 1
+        if n_scans % _SCANS_PER_CHECKPOINT == 0:
+            tiles = _caught_up(tiles, requests())
+            in_margins = [len(booster.completed) for booster in boosters]
+    tiles.unpersist()
+
+
+def _scan(tiles: RDD, requests: Mapping[int, Request], n_blocks: int) -> dict[int, list[Findings]]:
+    """One pass over all rows; returns what it found for each unfinished tree of each model."""
+
+    def tally(tile: Tile) -> Iterator[tuple[tuple, Tally]]:
+        current = tile.caught_up(requests)
+        for model in current.margins:
+            for tree, part in enumerate(current.tally(model, requests[model].unfinished)):
+                yield (model, tree, tile.first_feature, tile.block), part
+
+    def choose(record: tuple[tuple, Tally]) -> tuple[int, int, Findings]:
+        (model, tree, *_), total = record
+        return model, tree, best_splits(total, requests[model].unfinished[tree], requests[model].settings)
+
+    tallies = tiles.flatMap(tally)
+    n_trees = sum(len(request.unfinished) for request in requests.values())
+    while n_blocks > 1:
+        n_blocks = math.ceil(n_blocks / _FAN_IN)
+        n_tasks = min(n_trees * n_blocks, max(tiles.context.defaultParallelism, tallies.getNumPartitions() // _FAN_IN))
+        tallies = tallies.map(_to_parent_block).reduceByKey(Tally.plus, n_tasks)
+
+    found: dict[int, dict[int, Findings]] = defaultdict(dict)
+    for model, tree, of_band in tallies.map(choose).collect():
+        found[model].setdefault(tree, Findings(of_band.sums, [])).splits.extend(of_band.splits)
+    return {model: [trees[tree] for tree in sorted(trees)] for model, trees in found.items()}
+
+
+def _to_parent_block(record: tuple[tuple, Tally]) -> tuple[tuple, Tally]:
+    (*histogram, block), tally = record
+    return (*histogram, block // _FAN_IN), tally
+
+
+def _caught_up(tiles: RDD, requests: Mapping[int, Request]) -> RDD:
+    current = _durable(tiles.map(lambda tile: tile.caught_up(requests)))
+    tiles.unpersist()
+    return current
+
+
+def _durable(tiles: RDD) -> RDD:
+    """Cache the tiles for the scans, with a checkpoint from which a lost executor's share is read again."""
+    tiles.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    tiles.count()
+    return tiles

@@ -1,0 +1,168 @@
+"""The bookkeeping of one boosted model between scans: which splits are made, and what the leaves are worth.
+
+A scan can add only one level to a tree. So consecutive trees overlap: each scan starts one tree, deepens the
+unfinished ones, and completes the oldest. A tree's upper splits are thus chosen on gradients that are a few
+trees old, while its leaf values are always an exact Newton step on top of all earlier trees.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+
+from riskweave.models.boosting.binning import Bins
+from riskweave.models.trees import NODE_SCHEMA, TreeModel
+
+# The three sums that describe a set of rows, by their place in an array.
+ROWS, GRADIENT, HESSIAN = range(3)
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """A fit stops before ``rounds`` trees only when no split is possible any more.
+
+    A leaf needs ``min_leaf_rows`` rows, and ``min_leaf_weight`` as the sum of their ``p * (1 - p)``. ``l1`` and
+    ``l2`` penalise leaf values. Trees are as shallow as ``max_leaves`` allows.
+    """
+
+    max_leaves: int = 31
+    learning_rate: float = 0.1
+    rounds: int = 100
+    min_leaf_rows: int = 20
+    min_leaf_weight: float = 0.001
+    l1: float = 0.0
+    l2: float = 0.0
+
+    @property
+    def max_depth(self) -> int:
+        return math.ceil(math.log2(self.max_leaves))
+
+    def shrunk(self, gradient: np.ndarray) -> np.ndarray:
+        """Gradient sums moved towards 0 by the L1 penalty."""
+        return gradient - np.clip(gradient, -self.l1, self.l1) if self.l1 else gradient
+
+
+class Split(NamedTuple):
+    """The best way found to part a leaf: bins up to ``edge`` of ``feature`` go left, with the sums ``left``."""
+
+    gain: float
+    leaf: int
+    feature: int
+    edge: int
+    left: tuple[float, float, float]
+
+
+class Findings(NamedTuple):
+    """What a scan found out about one unfinished tree: the sums of each node that is a leaf, and possible splits."""
+
+    sums: np.ndarray
+    splits: list[Split]
+
+
+class Routes(NamedTuple):
+    """A tree as tasks need it. A row goes to node ``left``, or the one after it if its bin is above ``edge``."""
+
+    feature: np.ndarray
+    edge: np.ndarray
+    left: np.ndarray
+    depth: int
+    open_leaves: list[int]
+    value: np.ndarray | None
+
+
+_LEAF_EDGE = 255
+
+
+@dataclass
+class _Tree:
+    """Nodes in the order in which they were made. A leaf leads to itself."""
+
+    node_no: list[int] = field(default_factory=lambda: [1])
+    feature: list[int] = field(default_factory=lambda: [0])
+    edge: list[int] = field(default_factory=lambda: [_LEAF_EDGE])
+    left: list[int] = field(default_factory=lambda: [0])
+    gain: list[float] = field(default_factory=lambda: [0.0])
+    open_leaves: list[int] = field(default_factory=lambda: [0])
+    depth: int = 0
+    sums: np.ndarray | None = None
+    value: np.ndarray | None = None
+
+    def deepen(self, findings: Findings, settings: BoostingSettings) -> None:
+        """Make the most gainful of the splits found, at most one per leaf and as many as the leaf limit allows."""
+        best: dict[int, Split] = {}
+        for split in sorted(findings.splits, key=lambda split: (-split.gain, split.feature)):
+            best.setdefault(split.leaf, split)
+        room = settings.max_leaves - (len(self.left) + 1) // 2
+        sums, first_new = list(findings.sums), len(self.left)
+        for split in list(best.values())[:room]:
+            leaf, child = split.leaf, len(self.left)
+            self.feature[leaf], self.edge[leaf], self.left[leaf], self.gain[leaf] = split.feature, split.edge, child, split.gain
+            self.node_no += [2 * self.node_no[leaf], 2 * self.node_no[leaf] + 1]
+            self.feature += [0, 0]
+            self.edge += [_LEAF_EDGE, _LEAF_EDGE]
+            self.left += [child, child + 1]
+            self.gain += [0.0, 0.0]
+            sums += [split.left, sums[leaf] - split.left]
+        self.sums = np.array(sums)
+        self.depth += len(self.left) > first_new
+        self.open_leaves = [
+            leaf
+            for leaf in range(first_new, len(self.left))
+            if self.depth < settings.max_depth and self.sums[leaf, ROWS] >= 2 * settings.min_leaf_rows
+        ]
+
+    def complete(self, settings: BoostingSettings) -> None:
+        """Give each leaf its Newton step, and each split the sums of its children."""
+        curvature = np.maximum(self.sums[:, HESSIAN], settings.min_leaf_weight) + settings.l2
+        self.value = -settings.learning_rate * settings.shrunk(self.sums[:, GRADIENT]) / curvature
+        for node, left in reversed(list(enumerate(self.left))):
+            if left != node:
+                self.sums[node] = self.sums[left] + self.sums[left + 1]
+
+    def routes(self) -> Routes:
+        arrays = np.array(self.feature, np.int32), np.array(self.edge, np.uint8), np.array(self.left, np.int32)
+        return Routes(*arrays, self.depth, self.open_leaves, self.value)
+
+
+@dataclass
+class Booster:
+    """A model being fitted. All margins start at ``base_margin``."""
+
+    settings: BoostingSettings
+    base_margin: float
+    completed: list[_Tree] = field(default_factory=list)
+    unfinished: list[_Tree] = field(default_factory=lambda: [_Tree()])
+    completed_routes: list[Routes] = field(default_factory=list)
+    exhausted: bool = False
+
+    def advance(self, findings: Sequence[Findings]) -> None:
+        """Take in one scan's findings on the unfinished trees."""
+        for tree, found in zip(self.unfinished, findings, strict=True):
+            tree.deepen(found, self.settings)
+        self.exhausted |= self.unfinished[-1].depth == 0
+        if not self.unfinished[0].open_leaves:
+            oldest = self.unfinished.pop(0)
+            oldest.complete(self.settings)
+            self.completed.append(oldest)
+            self.completed_routes.append(oldest.routes())
+        if not self.exhausted and len(self.completed) + len(self.unfinished) < self.settings.rounds:
+            self.unfinished.append(_Tree())
+
+    def to_model(self, names: Sequence[str], bins: Bins) -> TreeModel:
+        """The completed trees, on feature values instead of bins. The first one's leaves include the base margin."""
+        nodes = []
+        for tree_id, tree in enumerate(self.completed):
+            for node, left in enumerate(tree.left):
+                if left == node:
+                    details = True, "", 0.0, False, 0.0, tree.value[node] + (0.0 if tree_id else self.base_margin)
+                else:
+                    feature, larger_is_left = tree.feature[node], tree.sums[left, ROWS] >= tree.sums[left + 1, ROWS]
+                    threshold = bins.edges[feature][tree.edge[node]]
+                    details = False, names[feature], threshold, larger_is_left, tree.gain[node], 0.0
+                nodes.append((tree_id, tree.node_no[node], *details, round(tree.sums[node, ROWS])))
+        return TreeModel.from_nodes(pd.DataFrame(nodes, columns=NODE_SCHEMA.names))

@@ -1,0 +1,135 @@
+"""The map and reduce steps of a scan: gradient sums per leaf, feature and bin, and the best split that they allow."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+
+from riskweave.models.base import logistic
+from riskweave.models.boosting.growth import GRADIENT, HESSIAN, ROWS, BoostingSettings, Findings, Routes, Split
+
+# A gain below this share of the leaf's own score is rounding noise.
+_NOISE = 1e-9
+
+
+class Request(NamedTuple):
+    """What one model asks of a scan. ``recent`` are its completed trees that the stored margins do not include."""
+
+    settings: BoostingSettings
+    recent: Sequence[Routes]
+    unfinished: Sequence[Routes]
+
+
+class Tally(NamedTuple):
+    """Sums over some rows for one tree: per node, and per open leaf and bin of the features ``first_feature`` on."""
+
+    sums: np.ndarray
+    histogram: np.ndarray
+    first_feature: int
+    widths: np.ndarray
+
+    def plus(self, other: Tally) -> Tally:
+        return self._replace(sums=self.sums + other.sums, histogram=self.histogram + other.histogram)
+
+
+@dataclass(frozen=True)
+class Tile:
+    """One partition's share of a training set: a block of rows, and the band of features that it tallies for them.
+
+    The bins of the band's features are numbered consecutively. Most values are in their feature's ``usual``
+    bin, whose sums follow from the others', so only the ``unusual`` ones are listed, row after row.
+    """
+
+    block: int
+    labels: np.ndarray
+    bins: np.ndarray
+    margins: Mapping[int, np.ndarray]
+    first_feature: int
+    widths: np.ndarray
+    usual: np.ndarray
+    unusual: np.ndarray
+    unusual_per_row: np.ndarray
+
+    @classmethod
+    def of(
+        cls, block: int, labels: np.ndarray, bins: np.ndarray, widths: np.ndarray, band: slice, base_margins: Mapping[int, float]
+    ) -> Tile:
+        own, widths = bins[:, band], widths[band]
+        starts = (np.cumsum(widths) - widths).astype(np.min_scalar_type(widths.sum()))
+        usual = np.array([np.bincount(feature).argmax() for feature in own.T])
+        is_unusual = own != usual
+        margins = {model: np.full(len(labels), margin) for model, margin in base_margins.items()}
+        unusual = (own + starts)[is_unusual]
+        return cls(block, labels, bins, margins, band.start, widths, starts + usual, unusual, is_unusual.sum(axis=1))
+
+    def caught_up(self, requests: Mapping[int, Request]) -> Tile:
+        """The tile with the recent trees added to its margins, and without the models that are done."""
+        margins = {
+            model: sum((tree.value[self._leaves(tree)] for tree in requests[model].recent), stored)
+            for model, stored in self.margins.items()
+            if model in requests
+        }
+        return replace(self, margins=margins)
+
+    def tally(self, model: int, trees: Sequence[Routes]) -> list[Tally]:
+        """Sum the log loss's derivatives at the model's margins over the leaves of its unfinished trees."""
+        probability = logistic(self.margins[model])
+        derivatives = probability - self.labels, probability * (1 - probability)
+        per_value = [np.repeat(derivative, self.unusual_per_row) for derivative in derivatives]
+        n_bins, starts = self.widths.sum(), np.cumsum(self.widths) - self.widths
+        tallies = []
+        for tree in trees:
+            leaves, n_open = self._leaves(tree), len(tree.open_leaves)
+            sums = _sum_by(leaves, derivatives, len(tree.left))
+            histogram = np.zeros((3, 0, n_bins))
+            if n_open:
+                # Rows in leaves that stay as they are land in one spare histogram, which is cut off.
+                slot = np.full(len(tree.left), n_open)
+                slot[tree.open_leaves] = np.arange(n_open)
+                cells = np.repeat(slot[leaves] * n_bins, self.unusual_per_row) + self.unusual
+                histogram = _sum_by(cells, per_value, (n_open + 1) * n_bins).reshape(3, -1, n_bins)[:, :n_open]
+                histogram[:, :, self.usual] = sums[:, tree.open_leaves, None] - np.add.reduceat(histogram, starts, axis=2)
+            tallies.append(Tally(sums, histogram, self.first_feature, self.widths))
+        return tallies
+
+    def _leaves(self, tree: Routes) -> np.ndarray:
+        starts = np.arange(0, self.bins.size, self.bins.shape[1])
+        at = np.zeros(len(starts), np.intp)
+        for _ in range(tree.depth):
+            at = tree.left.take(at) + (self.bins.take(starts + tree.feature.take(at)) > tree.edge.take(at))
+        return at
+
+
+def best_splits(tally: Tally, tree: Routes, settings: BoostingSettings) -> Findings:
+    """From the tally of all rows: each open leaf's split with the largest second-order loss reduction."""
+    feature_of_bin = np.repeat(np.arange(len(tally.widths)), tally.widths)
+    starts = np.cumsum(tally.widths) - tally.widths
+
+    def score(sums: np.ndarray) -> np.ndarray:
+        return settings.shrunk(sums[GRADIENT]) ** 2 / (np.maximum(sums[HESSIAN], settings.min_leaf_weight) + settings.l2)
+
+    splits = []
+    for slot, leaf in enumerate(tree.open_leaves):
+        whole = tally.sums[:, leaf, None]
+        # Every feature's bins add up to the whole leaf, so one cumulative sum serves all features.
+        left = tally.histogram[:, slot].cumsum(axis=1) - whole * feature_of_bin
+        allowed = np.flatnonzero(
+            (np.minimum(left[ROWS], whole[ROWS] - left[ROWS]) >= settings.min_leaf_rows)
+            & (np.minimum(left[HESSIAN], whole[HESSIAN] - left[HESSIAN]) >= settings.min_leaf_weight)
+        )
+        if len(allowed):
+            left = left.take(allowed, axis=1)
+            scores, unsplit = score(left) + score(whole - left), score(whole).item()
+            best = scores.argmax()
+            if scores[best] > unsplit * (1 + _NOISE):
+                feature = feature_of_bin[allowed[best]]
+                place = int(tally.first_feature + feature), int(allowed[best] - starts[feature])
+                splits.append(Split(float(scores[best] - unsplit) / 2, leaf, *place, tuple(left[:, best].tolist())))
+    return Findings(tally.sums.T, splits)
+
+
+def _sum_by(groups: np.ndarray, derivatives: Sequence[np.ndarray], n_groups: int) -> np.ndarray:
+    return np.array([np.bincount(groups, weights, n_groups) for weights in (None, *derivatives)], float)
