@@ -1,18 +1,27 @@
-"""Random forests, fitted by MLlib and kept as node tables, so they are scored and explained like any tree model."""
+"""Random forests, fitted by MLlib and kept as node tables, so they are scored and explained like any tree model.
+
+They are regression forests of the 0/1 label. Variance picks the same splits as the Gini index, and a leaf's mean
+is its default share. MLlib's classifier would merge sibling leaves with the same majority, and lose that detail.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.literals import lookup
 from riskweave.functions.randomness import DEFAULT_SEED
 from riskweave.models.training_set import TrainingSet
 from riskweave.models.trees import TreeModel, collect_nodes
+from riskweave.operators.feature_table import FEATURES
 from riskweave.runtime import scratch_folder
+from riskweave.sources.schemas import LABEL
 
 
 @dataclass(frozen=True)
@@ -27,21 +36,25 @@ class ForestSettings:
 
 
 def fit_forest(training: TrainingSet, settings: ForestSettings) -> TreeModel:
-    spark, names = training.table.rows.sparkSession, training.table.names
-    fitted = RandomForestClassifier(
+    names = training.table.names
+    fitted = RandomForestRegressor(
+        labelCol=LABEL,
+        featuresCol=FEATURES,
         numTrees=settings.trees,
         minInstancesPerNode=max(1, settings.min_split // 2),
         featureSubsetStrategy=str(min(settings.max_features, len(names))),
         maxDepth=settings.max_depth,
         seed=settings.seed,
-    ).fit(training.vectors())
+    ).fit(training.packed_rows().withColumn(FEATURES, array_to_vector(FEATURES)))
+    return from_mllib(training.table.rows.sparkSession, fitted, names)
+
 
-    # Saving is the only public way to the nodes of an MLlib tree.
+def from_mllib(spark: SparkSession, forest: RandomForestRegressionModel, names: Sequence[str]) -> TreeModel:
+    """A forest on the continuous features ``names``. Saving it is the only public way to its nodes."""
     folder = scratch_folder(spark, "forest")
-    fitted.save(folder)
+    forest.save(folder)
     saved = spark.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree_id"), "nodeData.*")
-    is_leaf, class_weights = F.col("leftChild") < 0, F.col("impurityStats")
-    vote = F.try_divide(class_weights[1], class_weights[0] + class_weights[1]) / settings.trees
+    is_leaf = F.col("leftChild") < 0
     nodes = saved.select(
         "tree_id",
         "id",
@@ -52,7 +65,7 @@ def fit_forest(training: TrainingSet, settings: ForestSettings) -> TreeModel:
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
         F.lit(False).alias("missing_left"),
         F.when(~is_leaf, F.col("gain") * F.col("rawCount")).alias("gain"),
-        F.when(is_leaf, vote).alias("leaf_value"),
+        F.when(is_leaf, F.col("prediction") / forest.getNumTrees).alias("leaf_value"),
         F.col("rawCount").alias("train_rows"),
     )
     return TreeModel.from_nodes(_numbered(collect_nodes(nodes.fillna(0.0))), in_log_odds=False)

@@ -1,57 +1,114 @@
-"""L2-penalised logistic regression, fitted by MLlib."""
+"""L2-penalised logistic regression by Newton's method, with one Spark aggregation per step.
+
+The features are unscaled, from flags to amounts in the millions. On those MLlib's L-BFGS takes hundreds of
+scans and can still stop well short of the optimum, which Newton's method reaches in about ten.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import functions as F
+import pyarrow as pa
 
-from riskweave.models.base import logistic, model_outputs
+from riskweave.functions.matrices import to_matrix
+from riskweave.models.base import logistic
 from riskweave.models.training_set import TrainingSet
-from riskweave.operators.feature_table import FeatureTable
+from riskweave.operators.feature_table import FEATURES
+from riskweave.runtime import ship_package
 from riskweave.sources.schemas import LABEL
 
+# Every task returns a square matrix of this side at most, 128 MB.
+MAX_FEATURES = 4096
+
+# Added to the scaled curvature, so that features which are copies of each other leave it invertible.
+_DAMPING = 1e-12
+
 
 @dataclass(frozen=True)
 class LogisticSettings:
-    """The fit minimises the summed log loss plus the squared coefficients over ``2 * c``, on unscaled features."""
+    """The fit minimises the summed log loss plus the squared coefficients over ``2 * c``; the intercept is free.
+
+    It stops after a step that was expected to gain less than ``tol`` per row.
+    """
 
     c: float = 1.0
-    tol: float = 1e-6
+    tol: float = 1e-13
     max_iterations: int = 1000
 
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """``objective`` is the penalised loss per training row that these coefficients give."""
+
     features: Sequence[str]
     coefficients: Sequence[float]
     intercept: float
-
-    def margin(self, values: np.ndarray) -> np.ndarray:
-        return values @ np.asarray(self.coefficients) + self.intercept
+    objective: float
 
     def probability(self, values: np.ndarray) -> np.ndarray:
-        return logistic(self.margin(values))
+        return logistic(values @ np.asarray(self.coefficients) + self.intercept)
+
+
+class _Point(NamedTuple):
+    """The penalised loss per row and its derivatives at some ``weights``, of which the intercept is the last."""
+
+    weights: np.ndarray
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
 
 
 def fit_logistic(training: TrainingSet, settings: LogisticSettings) -> LogisticModel:
-    fitted = LogisticRegression(
-        regParam=1 / (settings.c * training.sizes.total),
-        standardization=False,
-        tol=settings.tol,
-        maxIter=settings.max_iterations,
-        family="binomial",
-    ).fit(training.vectors())
-    return LogisticModel(list(training.table.names), fitted.coefficients.toArray().tolist(), fitted.intercept)
-
-
-def objective(table: FeatureTable, model: LogisticModel, settings: LogisticSettings) -> float:
-    """The penalised loss per row that the model reaches on a labelled table."""
-    scored = table.rows.withColumn("margin", model_outputs(table, [model], "margin")[0])
-    against = F.col("margin") * (1 - 2 * F.col(LABEL))
-    log_loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
-    mean_loss, n_rows = scored.agg(F.avg(log_loss), F.count("*")).first()
-    return mean_loss + sum(weight**2 for weight in model.coefficients) / (2 * settings.c * n_rows)
+    names = training.table.names
+    if len(names) > MAX_FEATURES:
+        raise ValueError(f"A logistic model may have at most {MAX_FEATURES} features, not {len(names)}")
+    best = _evaluate(training, np.zeros(len(names) + 1), settings.c)
+    step = _newton_step(best)
+    for _ in range(settings.max_iterations):
+        expected_gain = -best.gradient @ step / 2
+        trial = _evaluate(training, best.weights + step, settings.c)
+        if trial.loss <= best.loss * (1 + 1e-14):
+            best, step = trial, _newton_step(trial)
+        else:
+            step = step / 2
+        if expected_gain < settings.tol:
+            break
+    return LogisticModel(list(names), best.weights[:-1].tolist(), float(best.weights[-1]), float(best.loss))
+
+
+def _newton_step(point: _Point) -> np.ndarray:
+    scale = 1 / np.sqrt(np.maximum(np.diag(point.curvature), np.finfo(float).tiny))
+    scaled = point.curvature * scale * scale[:, None] + _DAMPING * np.eye(len(scale))
+    return -scale * np.linalg.solve(scaled, scale * point.gradient)
+
+
+def _evaluate(training: TrainingSet, weights: np.ndarray, c: float) -> _Point:
+    """One scan: each partition sums its rows' loss and derivatives, and those sums are added up in a tree."""
+    size = len(weights)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + size + size * size)
+        for batch in batches:
+            labels = batch[LABEL].to_numpy()
+            design = np.column_stack([to_matrix(batch[FEATURES]), np.ones(len(labels))])
+            margins = design @ weights
+            default, repaid = logistic(margins), logistic(-margins)
+            weighted = design * np.sqrt(default * repaid)[:, None]
+            loss = np.logaddexp(0, np.where(labels, -margins, margins)).sum()
+            sums += np.r_[loss, np.where(labels, -repaid, default) @ design, (weighted.T @ weighted).ravel()]
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    rows = training.packed_rows()
+    ship_package(rows.sparkSession)
+    partials = rows.mapInArrow(partial_sums, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
+    sums = partials.treeReduce(np.add, depth=3) / training.sizes.total
+    penalty = np.r_[np.full(size - 1, 1 / (c * training.sizes.total)), 0]
+    return _Point(
+        weights,
+        sums[0] + penalty @ weights**2 / 2,
+        sums[1 : 1 + size] + penalty * weights,
+        sums[1 + size :].reshape(size, size) + np.diag(penalty),
+    )

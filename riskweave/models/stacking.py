@@ -10,8 +10,7 @@ from riskweave.models.logistic import LogisticSettings
 from riskweave.models.training_set import TrainingSet
 from riskweave.operators.feature_table import FEATURES, FeatureTable
 
-# With so few inputs it costs little to iterate until the loss no longer changes at all.
-COMBINER_SETTINGS = LogisticSettings(tol=0.0)
+COMBINER_SETTINGS = LogisticSettings()
 
 
 def fit_combiner(table: FeatureTable, models: dict[str, Model]) -> Model:

@@ -5,16 +5,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskweave.functions.randomness import DEFAULT_SEED
 from riskweave.operators.feature_table import FEATURES, FeatureTable
 from riskweave.operators.oversampling import ClassSizes, oversample
 from riskweave.sources.schemas import LABEL
 
-# Learners make hundreds of passes, so a partition must hold enough feature values to be worth a task.
+# Learners make many scans, so a partition must hold enough feature values to be worth a task.
 VALUES_PER_PARTITION = 2_000_000
 
 
@@ -43,7 +41,6 @@ class TrainingSet:
     def n_values(self) -> int:
         return self.sizes.total * len(self.table.names)
 
-    def vectors(self) -> DataFrame:
-        """``label`` and ``features`` as MLlib takes them."""
-        labelled = self.table.rows.select(F.col(LABEL).alias("label"), array_to_vector(FEATURES).alias("features"))
-        return labelled.coalesce(max(1, math.ceil(self.n_values / VALUES_PER_PARTITION)))
+    def packed_rows(self) -> DataFrame:
+        """Labels and features, in no more partitions than their amount calls for."""
+        return self.table.rows.select(LABEL, FEATURES).coalesce(max(1, math.ceil(self.n_values / VALUES_PER_PARTITION)))
