@@ -108,7 +108,8 @@ def score(
     threshold: float = DECISION_THRESHOLD,
 ) -> None:
     """Decide on a table of applications."""
-    scoring.score_applications(spark, data, state, _load_model(spark, model, data, store), output, entry_table, threshold)
+    trees = _load_model(spark, model, data, store)
+    scoring.score_applications(spark, data, state, trees, output, entry_table, threshold)
 
 
 def score_files(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,12 @@ def eligible(applications: DataFrame) -> DataFrame:
     return applications.where(~F.col("code_gender").eqNullSafe(UNSTATED_GENDER))
 
 
+def unbuildable(columns: Collection[str]) -> set[str]:
+    """The features, indicators aside, that an entry table with only these columns cannot supply."""
+    sources = {column: (column,) for column in (*BINARY_COLUMNS, *MEASURES)} | RATIOS
+    return {feature for feature, needed in sources.items() if not set(needed) <= set(columns)}
+
+
 @dataclass(frozen=True)
 class FormEncoding:
     """The integer codes of the two-valued columns, and the category values of all other text columns."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -13,12 +13,13 @@ from riskweave.features import history
 from riskweave.features.application import FormEncoding, form_features
 from riskweave.features.related import RelatedTables
 from riskweave.features.selection import Wanted, everything
+from riskweave.functions.names import indicator_name
 from riskweave.operators.encoding import Vocabulary
 from riskweave.operators.feature_table import FEATURES, FeatureTable
 from riskweave.operators.joins import join_lookup
 from riskweave.runtime import run_concurrently
 from riskweave.sources import files
-from riskweave.sources.schemas import APPLICANT
+from riskweave.sources.schemas import APPLICANT, string_columns
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,18 @@ class Encodings:
     history: Mapping[str, Vocabulary]
 
     @classmethod
-    def fit(cls, tables: RelatedTables) -> Encodings:
-        """Learn from the eligible applications, and from the history of all the batch's applicants."""
+    def fit(cls, tables: RelatedTables, features: Collection[str] | None = None) -> Encodings:
+        """Learn from the eligible applications, and from the history of all the batch's applicants.
+
+        If only some ``features`` will be built, the history columns that none of them names are not scanned.
+        """
+
+        def is_needed(column: str) -> bool:
+            return features is None or any(indicator_name(column, "") in feature for feature in features)
 
         def vocabulary_of(table: str) -> Vocabulary:
-            return history.history_vocabulary(tables.restricted(table))
+            columns = list(filter(is_needed, string_columns(tables.history[table].schema)))
+            return history.history_vocabulary(tables.restricted(table).select(columns)) if columns else {}
 
         form, *vocabularies = run_concurrently(
             tables.applications.sparkSession,
@@ -64,11 +72,13 @@ def history_blocks(
 ) -> list[FeatureTable]:
     """The per-applicant roll-ups of the history tables that hold any wanted feature."""
     categories = encodings.history
-    bureau = history.roll_up_bureau(
-        tables["bureau"], tables["bureau_balance"], categories["bureau"], categories["bureau_balance"], wanted
-    )
-    direct = [rollup.apply(tables[name], categories[name], wanted) for name, rollup in history.DIRECT_ROLLUPS.items()]
-    return [block for block in (bureau, *direct) if block.names]
+    rollups = [
+        lambda: history.roll_up_bureau(
+            tables["bureau"], tables["bureau_balance"], categories["bureau"], categories["bureau_balance"], wanted
+        ),
+        *(partial(each.apply, tables[name], categories[name], wanted) for name, each in history.DIRECT_ROLLUPS.items()),
+    ]
+    return [block for block in run_concurrently(tables["bureau"].sparkSession, *rollups) if block.names]
 
 
 def attach_blocks(table: FeatureTable, blocks: Sequence[FeatureTable]) -> FeatureTable:

@@ -6,7 +6,7 @@ and with them the columns, joins and tables that only they need.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 # Tells from a feature's name whether to build it.
 Wanted = Callable[[str], bool]
@@ -16,5 +16,10 @@ def everything(feature: str) -> bool:
     return True
 
 
+def among(features: Collection[str] | None) -> Wanted:
+    """Want the listed features, or all if there is no list."""
+    return everything if features is None else frozenset(features).__contains__
+
+
 def only(definitions: Mapping[str, str], wanted: Wanted) -> dict[str, str]:
     return {name: sql for name, sql in definitions.items() if wanted(name)}

@@ -1,4 +1,4 @@
-"""Fitted lists as plan constants."""
+"""Array expressions, and fitted lists as plan constants."""
 
 from __future__ import annotations
 
@@ -14,6 +14,15 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def double_array(elements: Iterable[str]) -> str:
+    """SQL for an array of doubles. As text, hundreds of elements reach Spark in one call."""
+    return f"CAST(array({', '.join(elements)}) AS array<double>)"
+
+
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def lookup(values: Iterable, position: str, element_type: str = "string") -> Column:
     """The element of ``values`` at the zero-based position held in a column."""
     return F.get(array_literal(values, element_type), F.col(position))

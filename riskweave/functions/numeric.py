@@ -62,10 +62,6 @@ def round_half_even(value: Column, decimals: int) -> Column:
     return F.rint(value * scale) / scale
 
 
-def array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def sigmoid(margin: Column) -> Column:
     """Log-odds as a probability."""
     return 1.0 / (1.0 + F.exp(-margin))

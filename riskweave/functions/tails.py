@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskweave.functions.numeric import array_sum
+from riskweave.functions.arrays import array_sum
 
 
 def kolmogorov_tail(t: Column) -> Column:

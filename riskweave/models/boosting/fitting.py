@@ -83,13 +83,9 @@ def _boost(tiles: RDD, boosters: Sequence[Booster], n_blocks: int) -> None:
 
     def requests() -> dict[int, Request]:
         return {
-            model: Request(
-                booster.settings,
-                booster.completed_routes[in_margins[model] :],
-                [tree.routes() for tree in booster.unfinished],
-            )
+            model: Request(booster.settings, booster.completed[in_margins[model] :], unfinished)
             for model, booster in enumerate(boosters)
-            if booster.unfinished
+            if (unfinished := booster.unfinished())
         }
 
     n_scans = 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -42,8 +42,18 @@ class BoostingSettings:
     def max_depth(self) -> int:
         return math.ceil(math.log2(self.max_leaves))
 
-    def shrunk(self, gradient: np.ndarray) -> np.ndarray:
-        """Gradient sums moved towards 0 by the L1 penalty."""
+    def allows_leaf(self, sums: np.ndarray) -> np.ndarray:
+        return (sums[ROWS] >= self.min_leaf_rows) & (sums[HESSIAN] >= self.min_leaf_weight)
+
+    def newton_step(self, sums: np.ndarray) -> np.ndarray:
+        """The leaf value that minimises the penalised second-order loss of rows with these sums."""
+        return -self._shrunk(sums[GRADIENT]) / (np.maximum(sums[HESSIAN], self.min_leaf_weight) + self.l2)
+
+    def loss_reduction(self, sums: np.ndarray) -> np.ndarray:
+        """What the :meth:`newton_step` gains."""
+        return self._shrunk(sums[GRADIENT]) ** 2 / (2 * (sums[HESSIAN] + self.l2))
+
+    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
         return gradient - np.clip(gradient, -self.l1, self.l1) if self.l1 else gradient
 
 
@@ -64,105 +74,115 @@ class Findings(NamedTuple):
     splits: list[Split]
 
 
+# From a node a row goes to node ``left``, or to the one after that if its bin of ``feature`` is above ``edge``.
+ROUTE = np.dtype([("feature", np.int32), ("left", np.int32), ("value", np.float64), ("edge", np.uint8)], align=True)
+
+
 class Routes(NamedTuple):
-    """A tree as tasks need it. A row goes to node ``left``, or the one after it if its bin is above ``edge``."""
+    """A tree as it is sent to tasks, with its :data:`ROUTE` records packed into bytes."""
 
-    feature: np.ndarray
-    edge: np.ndarray
-    left: np.ndarray
+    nodes: bytes
     depth: int
     open_leaves: list[int]
-    value: np.ndarray | None
 
 
-_LEAF_EDGE = 255
+@dataclass
+class _Node:
+    """A leaf leads to itself: ``left`` is its own place in the tree, and no bin is above its ``edge``."""
+
+    node_no: int
+    left: int
+    sums: np.ndarray | None = None
+    feature: int = 0
+    edge: int = 255
+    gain: float = 0.0
+    value: float = 0.0
+    is_leaf: bool = True
 
 
-@dataclass
 class _Tree:
-    """Nodes in the order in which they were made. A leaf leads to itself."""
-
-    node_no: list[int] = field(default_factory=lambda: [1])
-    feature: list[int] = field(default_factory=lambda: [0])
-    edge: list[int] = field(default_factory=lambda: [_LEAF_EDGE])
-    left: list[int] = field(default_factory=lambda: [0])
-    gain: list[float] = field(default_factory=lambda: [0.0])
-    open_leaves: list[int] = field(default_factory=lambda: [0])
-    depth: int = 0
-    sums: np.ndarray | None = None
-    value: np.ndarray | None = None
+    def __init__(self, settings: BoostingSettings):
+        self.settings = settings
+        self.nodes = [_Node(node_no=1, left=0)]
+        self.open_leaves = [0]
+
+    @property
+    def depth(self) -> int:
+        return self.nodes[-1].node_no.bit_length() - 1
 
-    def deepen(self, findings: Findings, settings: BoostingSettings) -> None:
+    def deepen(self, findings: Findings) -> None:
         """Make the most gainful of the splits found, at most one per leaf and as many as the leaf limit allows."""
-        best: dict[int, Split] = {}
+        for node, sums in zip(self.nodes, findings.sums, strict=True):
+            node.sums = sums
+        first_new = len(self.nodes)
         for split in sorted(findings.splits, key=lambda split: (-split.gain, split.feature)):
-            best.setdefault(split.leaf, split)
-        room = settings.max_leaves - (len(self.left) + 1) // 2
-        sums, first_new = list(findings.sums), len(self.left)
-        for split in list(best.values())[:room]:
-            leaf, child = split.leaf, len(self.left)
-            self.feature[leaf], self.edge[leaf], self.left[leaf], self.gain[leaf] = split.feature, split.edge, child, split.gain
-            self.node_no += [2 * self.node_no[leaf], 2 * self.node_no[leaf] + 1]
-            self.feature += [0, 0]
-            self.edge += [_LEAF_EDGE, _LEAF_EDGE]
-            self.left += [child, child + 1]
-            self.gain += [0.0, 0.0]
-            sums += [split.left, sums[leaf] - split.left]
-        self.sums = np.array(sums)
-        self.depth += len(self.left) > first_new
-        self.open_leaves = [
-            leaf
-            for leaf in range(first_new, len(self.left))
-            if self.depth < settings.max_depth and self.sums[leaf, ROWS] >= 2 * settings.min_leaf_rows
-        ]
-
-    def complete(self, settings: BoostingSettings) -> None:
+            if self.nodes[split.leaf].is_leaf and self._has_room():
+                self._split(split)
+        self.open_leaves = [leaf for leaf in range(first_new, len(self.nodes)) if self._may_split(self.nodes[leaf])]
+
+    def complete(self) -> None:
         """Give each leaf its Newton step, and each split the sums of its children."""
-        curvature = np.maximum(self.sums[:, HESSIAN], settings.min_leaf_weight) + settings.l2
-        self.value = -settings.learning_rate * settings.shrunk(self.sums[:, GRADIENT]) / curvature
-        for node, left in reversed(list(enumerate(self.left))):
-            if left != node:
-                self.sums[node] = self.sums[left] + self.sums[left + 1]
+        for node in reversed(self.nodes):
+            if node.is_leaf:
+                node.value = self.settings.learning_rate * self.settings.newton_step(node.sums)
+            else:
+                node.sums = self.nodes[node.left].sums + self.nodes[node.left + 1].sums
 
     def routes(self) -> Routes:
-        arrays = np.array(self.feature, np.int32), np.array(self.edge, np.uint8), np.array(self.left, np.int32)
-        return Routes(*arrays, self.depth, self.open_leaves, self.value)
+        records = np.array([(node.feature, node.left, node.value, node.edge) for node in self.nodes], ROUTE)
+        return Routes(records.tobytes(), self.depth, self.open_leaves)
+
+    def _split(self, split: Split) -> None:
+        node, left = self.nodes[split.leaf], len(self.nodes)
+        node.is_leaf, node.left, node.feature, node.edge, node.gain = False, left, split.feature, split.edge, split.gain
+        self.nodes.append(_Node(2 * node.node_no, left, np.array(split.left)))
+        self.nodes.append(_Node(2 * node.node_no + 1, left + 1, node.sums - split.left))
+
+    def _has_room(self) -> bool:
+        return len(self.nodes) < 2 * self.settings.max_leaves - 1
+
+    def _may_split(self, leaf: _Node) -> bool:
+        return self.depth < self.settings.max_depth and self._has_room() and self.settings.allows_leaf(leaf.sums / 2)
 
 
-@dataclass
 class Booster:
     """A model being fitted. All margins start at ``base_margin``."""
 
-    settings: BoostingSettings
-    base_margin: float
-    completed: list[_Tree] = field(default_factory=list)
-    unfinished: list[_Tree] = field(default_factory=lambda: [_Tree()])
-    completed_routes: list[Routes] = field(default_factory=list)
-    exhausted: bool = False
+    def __init__(self, settings: BoostingSettings, base_margin: float):
+        self.settings = settings
+        self.base_margin = base_margin
+        self.completed: list[Routes] = []
+        self._trees = [_Tree(settings)]
+        self._exhausted = False
+
+    def unfinished(self) -> list[Routes]:
+        """The trees that need another scan, oldest first; none once the fit is done."""
+        return [tree.routes() for tree in self._trees[len(self.completed) :]]
 
     def advance(self, findings: Sequence[Findings]) -> None:
         """Take in one scan's findings on the unfinished trees."""
-        for tree, found in zip(self.unfinished, findings, strict=True):
-            tree.deepen(found, self.settings)
-        self.exhausted |= self.unfinished[-1].depth == 0
-        if not self.unfinished[0].open_leaves:
-            oldest = self.unfinished.pop(0)
-            oldest.complete(self.settings)
-            self.completed.append(oldest)
-            self.completed_routes.append(oldest.routes())
-        if not self.exhausted and len(self.completed) + len(self.unfinished) < self.settings.rounds:
-            self.unfinished.append(_Tree())
+        growing = self._trees[len(self.completed) :]
+        for tree, found in zip(growing, findings, strict=True):
+            tree.deepen(found)
+        if not growing[0].open_leaves:
+            growing[0].complete()
+            self.completed.append(growing[0].routes())
+        self._exhausted |= growing[-1].depth == 0
+        if not self._exhausted and len(self._trees) < self.settings.rounds:
+            self._trees.append(_Tree(self.settings))
 
     def to_model(self, names: Sequence[str], bins: Bins) -> TreeModel:
-        """The completed trees, on feature values instead of bins. The first one's leaves include the base margin."""
-        nodes = []
-        for tree_id, tree in enumerate(self.completed):
-            for node, left in enumerate(tree.left):
-                if left == node:
-                    details = True, "", 0.0, False, 0.0, tree.value[node] + (0.0 if tree_id else self.base_margin)
+        """The trees on feature values instead of bins.
+
+        The first tree's leaves include the base margin. Missing values follow the larger branch.
+        """
+        records = []
+        for tree_id, tree in enumerate(self._trees):
+            for node in tree.nodes:
+                if node.is_leaf:
+                    details = "", 0.0, False, 0.0, node.value + (0.0 if tree_id else self.base_margin)
                 else:
-                    feature, larger_is_left = tree.feature[node], tree.sums[left, ROWS] >= tree.sums[left + 1, ROWS]
-                    threshold = bins.edges[feature][tree.edge[node]]
-                    details = False, names[feature], threshold, larger_is_left, tree.gain[node], 0.0
-                nodes.append((tree_id, tree.node_no[node], *details, round(tree.sums[node, ROWS])))
-        return TreeModel.from_nodes(pd.DataFrame(nodes, columns=NODE_SCHEMA.names))
+                    left_is_larger = 2 * tree.nodes[node.left].sums[ROWS] >= node.sums[ROWS]
+                    details = names[node.feature], bins.edges[node.feature][node.edge], left_is_larger, node.gain, 0.0
+                records.append((tree_id, node.node_no, node.is_leaf, *details, round(node.sums[ROWS])))
+        return TreeModel.from_nodes(pd.DataFrame(records, columns=NODE_SCHEMA.names))

@@ -9,9 +9,9 @@ from typing import NamedTuple
 import numpy as np
 
 from riskweave.models.base import logistic
-from riskweave.models.boosting.growth import GRADIENT, HESSIAN, ROWS, BoostingSettings, Findings, Routes, Split
+from riskweave.models.boosting.growth import ROUTE, BoostingSettings, Findings, Routes, Split
 
-# A gain below this share of the leaf's own score is rounding noise.
+# A gain below this share of the unsplit leaf's own is rounding noise.
 _NOISE = 1e-9
 
 
@@ -55,10 +55,16 @@ class Tile:
 
     @classmethod
     def of(
-        cls, block: int, labels: np.ndarray, bins: np.ndarray, widths: np.ndarray, band: slice, base_margins: Mapping[int, float]
+        cls,
+        block: int,
+        labels: np.ndarray,
+        bins: np.ndarray,
+        widths: np.ndarray,
+        band: slice,
+        base_margins: Mapping[int, float],
     ) -> Tile:
         own, widths = bins[:, band], widths[band]
-        starts = (np.cumsum(widths) - widths).astype(np.min_scalar_type(widths.sum()))
+        starts = _first_bins(widths).astype(np.min_scalar_type(widths.sum()))
         usual = np.array([np.bincount(feature).argmax() for feature in own.T])
         is_unusual = own != usual
         margins = {model: np.full(len(labels), margin) for model, margin in base_margins.items()}
@@ -68,7 +74,7 @@ class Tile:
     def caught_up(self, requests: Mapping[int, Request]) -> Tile:
         """The tile with the recent trees added to its margins, and without the models that are done."""
         margins = {
-            model: sum((tree.value[self._leaves(tree)] for tree in requests[model].recent), stored)
+            model: sum(map(self._values, requests[model].recent), stored)
             for model, stored in self.margins.items()
             if model in requests
         }
@@ -79,57 +85,62 @@ class Tile:
         probability = logistic(self.margins[model])
         derivatives = probability - self.labels, probability * (1 - probability)
         per_value = [np.repeat(derivative, self.unusual_per_row) for derivative in derivatives]
-        n_bins, starts = self.widths.sum(), np.cumsum(self.widths) - self.widths
-        tallies = []
-        for tree in trees:
-            leaves, n_open = self._leaves(tree), len(tree.open_leaves)
-            sums = _sum_by(leaves, derivatives, len(tree.left))
-            histogram = np.zeros((3, 0, n_bins))
-            if n_open:
-                # Rows in leaves that stay as they are land in one spare histogram, which is cut off.
-                slot = np.full(len(tree.left), n_open)
-                slot[tree.open_leaves] = np.arange(n_open)
-                cells = np.repeat(slot[leaves] * n_bins, self.unusual_per_row) + self.unusual
-                histogram = _sum_by(cells, per_value, (n_open + 1) * n_bins).reshape(3, -1, n_bins)[:, :n_open]
-                histogram[:, :, self.usual] = sums[:, tree.open_leaves, None] - np.add.reduceat(histogram, starts, axis=2)
-            tallies.append(Tally(sums, histogram, self.first_feature, self.widths))
-        return tallies
+        return [self._tally_tree(tree, derivatives, per_value) for tree in trees]
+
+    def _tally_tree(self, tree: Routes, per_row: Sequence[np.ndarray], per_value: Sequence[np.ndarray]) -> Tally:
+        n_nodes, n_open, n_bins = len(tree.nodes) // ROUTE.itemsize, len(tree.open_leaves), self.widths.sum()
+        leaves = self._leaves(tree)
+        sums = _sum_by(leaves, per_row, n_nodes)
+        if not n_open:
+            return Tally(sums, np.zeros((3, 0, n_bins)), self.first_feature, self.widths)
+        # Rows in leaves that stay as they are land in one spare histogram, which is cut off.
+        slot = np.full(n_nodes, n_open)
+        slot[tree.open_leaves] = np.arange(n_open)
+        cells = np.repeat(slot[leaves] * n_bins, self.unusual_per_row)
+        cells += self.unusual
+        histogram = _sum_by(cells, per_value, (n_open + 1) * n_bins).reshape(3, -1, n_bins)[:, :n_open]
+        of_unusual = np.add.reduceat(histogram, _first_bins(self.widths), axis=2)
+        histogram[:, :, self.usual] = sums[:, tree.open_leaves, None] - of_unusual
+        return Tally(sums, histogram, self.first_feature, self.widths)
 
     def _leaves(self, tree: Routes) -> np.ndarray:
+        """The node at which each row ends."""
+        nodes = np.frombuffer(tree.nodes, ROUTE)
         starts = np.arange(0, self.bins.size, self.bins.shape[1])
         at = np.zeros(len(starts), np.intp)
         for _ in range(tree.depth):
-            at = tree.left.take(at) + (self.bins.take(starts + tree.feature.take(at)) > tree.edge.take(at))
+            at = nodes["left"].take(at) + (self.bins.take(starts + nodes["feature"].take(at)) > nodes["edge"].take(at))
         return at
 
+    def _values(self, tree: Routes) -> np.ndarray:
+        return np.frombuffer(tree.nodes, ROUTE)["value"].take(self._leaves(tree))
+
 
 def best_splits(tally: Tally, tree: Routes, settings: BoostingSettings) -> Findings:
     """From the tally of all rows: each open leaf's split with the largest second-order loss reduction."""
     feature_of_bin = np.repeat(np.arange(len(tally.widths)), tally.widths)
-    starts = np.cumsum(tally.widths) - tally.widths
-
-    def score(sums: np.ndarray) -> np.ndarray:
-        return settings.shrunk(sums[GRADIENT]) ** 2 / (np.maximum(sums[HESSIAN], settings.min_leaf_weight) + settings.l2)
-
     splits = []
     for slot, leaf in enumerate(tree.open_leaves):
         whole = tally.sums[:, leaf, None]
         # Every feature's bins add up to the whole leaf, so one cumulative sum serves all features.
         left = tally.histogram[:, slot].cumsum(axis=1) - whole * feature_of_bin
-        allowed = np.flatnonzero(
-            (np.minimum(left[ROWS], whole[ROWS] - left[ROWS]) >= settings.min_leaf_rows)
-            & (np.minimum(left[HESSIAN], whole[HESSIAN] - left[HESSIAN]) >= settings.min_leaf_weight)
-        )
-        if len(allowed):
-            left = left.take(allowed, axis=1)
-            scores, unsplit = score(left) + score(whole - left), score(whole).item()
-            best = scores.argmax()
-            if scores[best] > unsplit * (1 + _NOISE):
-                feature = feature_of_bin[allowed[best]]
-                place = int(tally.first_feature + feature), int(allowed[best] - starts[feature])
-                splits.append(Split(float(scores[best] - unsplit) / 2, leaf, *place, tuple(left[:, best].tolist())))
+        allowed = np.flatnonzero(settings.allows_leaf(left) & settings.allows_leaf(whole - left))
+        if not len(allowed):
+            continue
+        left, unsplit = left.take(allowed, axis=1), settings.loss_reduction(whole).item()
+        gains = settings.loss_reduction(left) + settings.loss_reduction(whole - left) - unsplit
+        best = gains.argmax()
+        if gains[best] > unsplit * _NOISE:
+            feature = feature_of_bin[allowed[best]]
+            place = int(tally.first_feature + feature), int(allowed[best] - _first_bins(tally.widths)[feature])
+            splits.append(Split(float(gains[best]), leaf, *place, tuple(left[:, best].tolist())))
     return Findings(tally.sums.T, splits)
 
 
+def _first_bins(widths: np.ndarray) -> np.ndarray:
+    """The number of each feature's first bin, when all features' bins are numbered consecutively."""
+    return np.cumsum(widths) - widths
+
+
 def _sum_by(groups: np.ndarray, derivatives: Sequence[np.ndarray], n_groups: int) -> np.ndarray:
     return np.array([np.bincount(groups, weights, n_groups) for weights in (None, *derivatives)], float)

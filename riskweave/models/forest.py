@@ -15,7 +15,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import lookup
+from riskweave.functions.arrays import lookup
 from riskweave.functions.randomness import DEFAULT_SEED
 from riskweave.models.training_set import TrainingSet
 from riskweave.models.trees import TreeModel, collect_nodes

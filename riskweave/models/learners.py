@@ -59,11 +59,8 @@ def _largest_like(fit: Fit, fits: Sequence[Fit]) -> Fit:
     if isinstance(settings, LogisticSettings):
         return fit
     size = "trees" if isinstance(settings, ForestSettings) else "rounds"
-    alike = [
-        other
-        for rows, other in fits
-        if rows is training and type(other) is type(settings) and replace(settings, **{size: getattr(other, size)}) == other
-    ]
+    of_same_kind = [other for rows, other in fits if rows is training and type(other) is type(settings)]
+    alike = [other for other in of_same_kind if replace(settings, **{size: getattr(other, size)}) == other]
     return training, max(alike, key=lambda other: getattr(other, size))
 
 

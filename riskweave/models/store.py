@@ -6,13 +6,17 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskweave.models.base import ConstantModel, Model
+from riskweave.models.base import ConstantModel, Model, model_outputs
 from riskweave.models.boosting import BoostingSettings
 from riskweave.models.forest import ForestSettings
 from riskweave.models.learners import Settings
 from riskweave.models.logistic import LogisticModel, LogisticSettings
 from riskweave.models.trees import NODE_SCHEMA, TreeModel
+from riskweave.operators.cleaning import fill_missing
+from riskweave.operators.evaluation import PROBABILITY
+from riskweave.operators.feature_table import FEATURES, FeatureTable
 from riskweave.sources import files
 from riskweave.sources.tables import write_table
 
@@ -34,6 +38,14 @@ class Run:
     neighbors: int | None = None
     fill_values: dict[str, float] | None = None
 
+    def score(self, table: FeatureTable, column: str = PROBABILITY) -> FeatureTable:
+        """Add the default probability as ``column``. The model sees filled values; the table keeps its own."""
+        inputs = table.with_column("unfilled", F.col(FEATURES))
+        if self.fill_values:
+            inputs = fill_missing(inputs, self.fill_values)
+        scored = inputs.rows.withColumn(column, model_outputs(inputs, [self.model])[0])
+        return FeatureTable(scored.drop(FEATURES).withColumnRenamed("unfilled", FEATURES), table.names)
+
 
 @dataclass(frozen=True)
 class ModelStore:

@@ -14,6 +14,7 @@ from riskweave.sources.schemas import LABEL
 
 # Learners make many scans, so a partition must hold enough feature values to be worth a task.
 VALUES_PER_PARTITION = 2_000_000
+_ROW_OVERHEAD = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,7 +40,8 @@ class TrainingSet:
 
     @property
     def n_values(self) -> int:
-        return self.sizes.total * len(self.table.names)
+        """The set's size for partitioning: its feature values, plus an allowance for each row's overhead."""
+        return self.sizes.total * (len(self.table.names) + _ROW_OVERHEAD)
 
     def packed_rows(self) -> DataFrame:
         """Labels and features, in no more partitions than their amount calls for."""

@@ -67,7 +67,8 @@ class TreeModel:
         is_leaf = nodes.is_leaf.to_numpy()
         # Every feature comes twice, with its gaps below and above all thresholds, so that a step is one comparison.
         known = np.isfinite(values)
-        both_ways = np.hstack([np.where(known, values, np.inf), np.where(known, values, -np.inf), np.zeros((len(values), 1))])
+        gaps_right, gaps_left = np.where(known, values, np.inf), np.where(known, values, -np.inf)
+        both_ways = np.column_stack([gaps_right, gaps_left, np.zeros(len(values))])
         column = pd.Index(self.features).get_indexer(nodes.feature) + width * nodes.missing_left.to_numpy()
         column = np.where(is_leaf, 2 * width, column)
         threshold = np.where(is_leaf, np.inf, np.nan_to_num(nodes.threshold.to_numpy()))

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.functions.arrays import double_array
 from riskweave.functions.names import quoted
 from riskweave.operators.encoding import Vocabulary, indicator_conditions
 from riskweave.operators.feature_table import FEATURES, FeatureTable
@@ -80,5 +81,5 @@ def aggregate_columns(rows: DataFrame, key: str, aggregates: Mapping[str, str])
 
 def aggregate_features(rows: DataFrame, key: str, aggregates: Mapping[str, str]) -> FeatureTable:
     """One row per key, with the aggregates as its features."""
-    values = F.expr(f"CAST(array({', '.join(aggregates.values())}) AS array<double>)")
+    values = F.expr(double_array(aggregates.values()))
     return FeatureTable(rows.groupBy(key).agg(values.alias(FEATURES)), tuple(aggregates))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import array_literal
+from riskweave.functions.arrays import array_literal
 from riskweave.functions.names import is_indicator
 from riskweave.functions.numeric import is_finite
 from riskweave.operators.feature_table import FEATURES, FeatureTable
@@ -36,7 +36,7 @@ def too_sparse(shares: Mapping[str, float | None], missing_limit: float) -> list
 
 def learn_medians(table: FeatureTable, default: float | None = None) -> dict[str, float | None]:
     """Each feature's exact median, or ``default`` if it has no value at all."""
-    found = feature_statistics(table)
+    found = feature_statistics(table, table.names)
     return {name: found[name].median if name in found else default for name in table.names}
 
 
@@ -66,9 +66,10 @@ class CleaningRules:
     @classmethod
     def fit(cls, table: FeatureTable, missing_limit: float = DEFAULT_MISSING_LIMIT) -> CleaningRules:
         """Learn the rules. ``table`` is read several times, so it should be stored or checkpointed."""
-        measures = table.select([name for name in table.names if not is_indicator(name)])
-        n_rows, found = run_concurrently(table.rows.sparkSession, table.rows.count, lambda: feature_statistics(measures))
-        shares = {name: (n_rows - found[name].n) / n_rows if name in found else 1.0 for name in measures.names}
+        measures = {name for name in table.names if not is_indicator(name)}
+        spark = table.rows.sparkSession
+        n_rows, found = run_concurrently(spark, table.rows.count, lambda: feature_statistics(table, measures))
+        shares = {name: (n_rows - found[name].n) / n_rows if name in found else 1.0 for name in measures}
         dropped = set(too_sparse(shares, missing_limit))
         kept = sorted(set(table.names) - dropped)
         medians = {name: found[name].median if name in found else 0.0 for name in kept if not is_indicator(name)}

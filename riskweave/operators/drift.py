@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import lookup
+from riskweave.functions.arrays import lookup
 from riskweave.functions.numeric import is_finite, rate
 from riskweave.functions.tails import chi_square_tail, kolmogorov_tail, two_sided_normal_tail
 from riskweave.operators.reshape import pack, union_tagged
@@ -38,14 +38,16 @@ _IS_CONTINUOUS = f"is_numeric AND n_values > {MAX_DISCRETE_VALUES}"
 
 def wasserstein(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """Per continuous column: the area between the two distribution functions, raw and normalised."""
-    measured = _continuous_statistics(baseline, current).select(*_SIZES, "distance", _wasserstein_score().alias("score"))
+    statistics = _continuous_statistics(baseline, current)
+    measured = statistics.select(*_SIZES, "distance", _wasserstein_score().alias("score"))
     return with_distance_verdict(measured)
 
 
 def kolmogorov_smirnov(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """Per continuous column: the largest gap between the two distribution functions, and its asymptotic p-value."""
     statistics = _continuous_statistics(baseline, current)
-    return _with_test_verdict(statistics.select(*_SIZES, F.col("ks").alias("statistic"), _ks_p_value().alias("p_value")))
+    figures = [F.col("ks").alias("statistic"), _ks_p_value().alias("p_value")]
+    return _with_test_verdict(statistics.select(*_SIZES, *figures))
 
 
 def jensen_shannon(baseline: DataFrame, current: DataFrame) -> DataFrame:
@@ -149,10 +151,12 @@ def _value_counts(baseline: DataFrame, current: DataFrame, with_texts: bool) ->
     def counted(cells: DataFrame, columns: Sequence[str], number: Column) -> DataFrame:
         sides = [F.count_if(~F.col("is_current")).alias("baseline"), F.count_if("is_current").alias("current")]
         counts = cells.groupBy("position", "value").agg(*sides)
-        return counts.select(lookup(columns, "position").alias("column_name"), number.alias("number"), "baseline", "current")
+        name = lookup(columns, "position").alias("column_name")
+        return counts.select(name, number.alias("number"), "baseline", "current")
 
     numbers = _shared(double_columns(baseline.schema), double_columns(current.schema))
-    counts = counted(_cells(baseline, current, numbers, "double").where(is_finite(F.col("value"))), numbers, F.col("value"))
+    finite = _cells(baseline, current, numbers, "double").where(is_finite(F.col("value")))
+    counts = counted(finite, numbers, F.col("value"))
     texts = _shared(string_columns(baseline.schema), string_columns(current.schema))
     if not (with_texts and texts):
         return counts
@@ -185,7 +189,8 @@ def _continuous_statistics(baseline: DataFrame, current: DataFrame) -> DataFrame
 
 def _discrete_statistics(baseline: DataFrame, current: DataFrame) -> DataFrame:
     counts = checkpoint(_value_counts(baseline, current, with_texts=True))
-    totals = counts.groupBy("column_name").agg(*(F.sum(side).alias(f"total_{side}") for side in ("baseline", "current")))
+    sides = [F.sum(side).alias(f"total_{side}") for side in ("baseline", "current")]
+    totals = counts.groupBy("column_name").agg(*sides)
     statistics = _per_column(counts.join(F.broadcast(totals), "column_name"), *_discrete_aggregates())
     return statistics.where(~F.expr(_IS_CONTINUOUS))
 

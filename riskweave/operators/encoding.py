@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import array_literal
+from riskweave.functions.arrays import array_literal
 from riskweave.functions.names import NULL_CATEGORY, indicator_name, quoted
 from riskweave.operators.reshape import pack
 from riskweave.sources.tables import small_table

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import array_literal
+from riskweave.functions.arrays import array_literal
 from riskweave.functions.outcomes import NEUTRAL_THRESHOLD, OUTCOMES, decide, metrics, outcome
 from riskweave.operators.running_totals import with_running_totals
 from riskweave.operators.sketches import sketch_points
+from riskweave.runtime import checkpoint
 from riskweave.sources.schemas import APPLICANT, LABEL
 
 PROBABILITY = "proba1"
@@ -26,6 +27,8 @@ COMPARED_THRESHOLDS = (41, 50)
 # A threshold is feasible under a rule if it gives more than this recall and more than this precision.
 FEASIBILITY_RULES = {1: (0.1, 0.4), 2: (0.05, 0.45)}
 
+REPORTED_FIGURES = ("n", "cost", "accuracy", "precision", "recall", "f1", "log_loss", "roc_auc", "pr_auc")
+
 _LEAST_PROBABILITY = 1e-15
 
 
@@ -191,7 +194,7 @@ def position_among(batch: DataFrame, archive: DataFrame) -> DataFrame:
     """
     counts = archive.groupBy("score").agg(*_class_counts())
     merged = counts.unionByName(batch.select(APPLICANT, "score"), allowMissingColumns=True)
-    merged = merged.fillna(0, ["negatives", "positives"])
+    merged = checkpoint(merged.fillna(0, ["negatives", "positives"]))
     order = [F.col("score"), F.col(APPLICANT).asc_nulls_first()]
     placed = with_running_totals(merged, [], order, ["negatives", "positives"])
     return placed.where(F.col(APPLICANT).isNotNull()).select(

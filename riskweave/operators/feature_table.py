@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from riskweave import runtime
-from riskweave.functions.literals import array_literal, lookup
+from riskweave.functions.arrays import double_array, lookup
 from riskweave.functions.names import distinct_ignoring_case, quoted
 from riskweave.functions.numeric import round_half_even
 
@@ -38,8 +38,8 @@ class FeatureTable:
     @classmethod
     def from_sql(cls, rows: DataFrame, values: Mapping[str, str], carried: Sequence[str]) -> FeatureTable:
         """Compute each feature from a numeric SQL expression."""
-        array = f"CAST(array({', '.join(values.values())}) AS array<double>) AS {FEATURES}"
-        return cls(rows.selectExpr(*map(quoted, carried), array), tuple(values))
+        features = f"{double_array(values.values())} AS {FEATURES}"
+        return cls(rows.selectExpr(*map(quoted, carried), features), tuple(values))
 
     @classmethod
     def from_columns(cls, rows: DataFrame, names: Sequence[str], carried: Sequence[str]) -> FeatureTable:
@@ -67,9 +67,8 @@ class FeatureTable:
         """The given features as an array in that order; null where the table lacks one."""
         if tuple(names) == self.names:
             return F.col(FEATURES)
-        position = {name: index for index, name in enumerate(self.names)}
-        positions = array_literal([position.get(name) for name in names], "int")
-        return F.transform(positions, lambda index: F.get(FEATURES, index))
+        elements = {name: f"{FEATURES}[{index}]" for index, name in enumerate(self.names)}
+        return F.expr(double_array(elements.get(name, "double(NULL)") for name in names))
 
     def select(self, names: Sequence[str]) -> FeatureTable:
         """Keep, drop and reorder features by exact name. Unknown names become null features."""
@@ -101,16 +100,18 @@ class FeatureTable:
         return self.cells().select(*self.carried, lookup(self.names, "position").alias(name_column), "value")
 
     def wide(self) -> DataFrame:
-        """The carried columns, then one column per feature.
+        """One column per feature: the first carried column, which is the key, then all others sorted by name.
 
         Features whose names differ only in case get a numbered suffix, so that any Spark session can read
         the table. The exact name is kept in the column's metadata.
         """
-        carried = self.carried
-        columns = distinct_ignoring_case([*carried, *self.names])[len(carried) :]
-        values = [f"{FEATURES}[{index}] AS {quoted(column)}" for index, column in enumerate(columns)]
-        rows = self.rows.selectExpr(*map(quoted, carried), *values)
-        for column, name in zip(columns, self.names):
+        carried = [(column, quoted(column)) for column in self.carried]
+        features = [(name, f"{FEATURES}[{index}]") for index, name in enumerate(self.names)]
+        layout = carried[:1] + sorted(carried[1:] + features)
+        names = [name for name, _ in layout]
+        columns = distinct_ignoring_case(names)
+        rows = self.rows.selectExpr(*(value for _, value in layout)).toDF(*columns)
+        for column, name in zip(columns, names):
             if column != name:
                 rows = rows.withColumn(column, F.col(quoted(column)).alias(column, metadata={_EXACT_NAME: name}))
         return rows

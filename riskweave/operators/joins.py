@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import array_literal
+from riskweave.functions.arrays import array_literal
 
 MAX_BROADCAST_KEYS = 2_000_000
 HOT_KEY_ROWS = 200_000

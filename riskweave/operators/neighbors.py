@@ -77,7 +77,8 @@ def _search_boxes(seekers: DataFrame, residents: DataFrame, k: int, box_points:
     def dealt(rows: DataFrame, side: str, other_side: str) -> DataFrame:
         own_block = F.pmod(F.xxhash64("id"), F.col(f"{side}_blocks"))
         other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1))
-        return rows.join(F.broadcast(layout), "box").select(*rows.columns, own_block.alias(side), other_blocks.alias(other_side))
+        sized = rows.join(F.broadcast(layout), "box")
+        return sized.select(*rows.columns, own_block.alias(side), other_blocks.alias(other_side))
 
     block = ["box", "seeker", "resident"]
     return _search(dealt(seekers, "seeker", "resident"), dealt(residents, "resident", "seeker"), block, k)

@@ -18,8 +18,6 @@ from riskweave.sources.tables import small_table
 
 BUCKETS_PER_PASS = 8192
 
-_BRACKET = ("group", "pick", "rank", "rows", "low", "high")
-
 
 @dataclass
 class OrderStatistics:
@@ -60,22 +58,20 @@ def order_statistics(
     are left out of the picks.
     """
     values = rows.select(group.alias("group"), value.alias("value"))
-    coarse = _coarse_brackets(values, ranks)
-    bracket_schema = coarse.select(*_BRACKET).schema
-    brackets = coarse.collect()
+    brackets = _coarse_brackets(values, ranks).collect()
     found = {row.group: OrderStatistics(row.n, row.minimum, row.maximum, row.total) for row in brackets}
     while unsettled := _settle(brackets, found):
-        targets = small_table(rows.sparkSession, unsettled, bracket_schema)
-        brackets = _narrow(values, targets, buckets).collect()
+        brackets = _narrow(values, unsettled, buckets).collect()
     return found
 
 
-def _settle(brackets: list[Row], found: dict[Hashable, OrderStatistics]) -> list[list]:
+def _settle(brackets: list[Row], found: dict[Hashable, OrderStatistics]) -> list[Row]:
     """Record the brackets that have closed on one value, and return the others."""
     for bracket in brackets:
         if bracket.low == bracket.high:
-            found[bracket.group].picks[bracket.pick] = bracket.low
-    return [[bracket[name] for name in _BRACKET] for bracket in brackets if bracket.low != bracket.high]
+            picks = [pick for pick, rank in enumerate(bracket.ranks) if 1 <= rank <= bracket.rows]
+            found[bracket.group].picks.update(dict.fromkeys(picks, bracket.low))
+    return [bracket for bracket in brackets if bracket.low != bracket.high]
 
 
 def _bucket_contents() -> list[Column]:
@@ -96,20 +92,25 @@ def _coarse_brackets(values: DataFrame, ranks: Callable[[Column], list[Column]])
         F.max("high").over(whole).alias("maximum"),
         F.sum("sum").over(whole).alias("total"),
     )
-    wanted = F.array(*ranks(F.col("n"))).cast("array<bigint>")
-    return _holding_rank(placed.select("*", F.posexplode(wanted).alias("pick", "rank")))
+    return _holding_ranks(placed.withColumn("ranks", F.array(*ranks(F.col("n"))).cast("array<bigint>")))
+
 
+def _narrow(values: DataFrame, unsettled: list[Row], buckets: int) -> DataFrame:
+    (_, group_type), (_, value_type) = values.dtypes
+    records = [(row.group, row.low, row.high, row.rows, row.ranks) for row in unsettled]
+    schema = f"group {group_type}, start {value_type}, end {value_type}, size bigint, ranks array<bigint>"
+    brackets = F.broadcast(small_table(values.sparkSession, records, schema))
 
-def _narrow(values: DataFrame, brackets: DataFrame, buckets: int) -> DataFrame:
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    bucket = F.when(F.col("rows") <= buckets, value).otherwise(F.floor((value - low) / (high - low) * buckets))
-    inside = values.join(F.broadcast(brackets), "group").where(value.between(low, high))
-    histogram = inside.groupBy("group", "pick", "rank", bucket.alias("bucket")).agg(*_bucket_contents())
-    ascending = Window.partitionBy("group", "pick").orderBy("bucket")
-    return _holding_rank(histogram.withColumn("below", F.sum("rows").over(ascending) - F.col("rows")))
+    value, start, end = F.col("value"), F.col("start"), F.col("end")
+    bucket = F.when(F.col("size") <= buckets, value).otherwise(F.floor((value - start) / (end - start) * buckets))
+    inside = values.join(brackets, "group").where(value.between(start, end))
+    histogram = inside.groupBy("group", "start", bucket.alias("bucket")).agg(*_bucket_contents())
+    ascending = Window.partitionBy("group", "start").orderBy("bucket")
+    placed = histogram.withColumn("below", F.sum("rows").over(ascending) - F.col("rows"))
+    return _holding_ranks(placed.join(brackets, ["group", "start"]))
 
 
-def _holding_rank(buckets: DataFrame) -> DataFrame:
-    """Keep the bucket in which each rank falls, with the rank counted from the bucket's start."""
-    rebased = buckets.withColumn("rank", F.col("rank") - F.col("below"))
-    return rebased.where(F.col("rank").between(1, F.col("rows")))
+def _holding_ranks(buckets: DataFrame) -> DataFrame:
+    """Keep the buckets in which a wanted rank falls, with the ranks counted from the bucket's start."""
+    rebased = buckets.withColumn("ranks", F.expr("transform(ranks, rank -> rank - below)"))
+    return rebased.where("exists(ranks, rank -> rank >= 1 AND rank <= rows)")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import lookup
+from riskweave.functions.arrays import lookup
 from riskweave.functions.names import quoted
 from riskweave.functions.numeric import finite_or_null, is_finite, without_nan
 from riskweave.functions.outcomes import MISSED_DEFAULT_COST
@@ -33,9 +33,10 @@ def missing_shares(rows: DataFrame) -> DataFrame:
     )
 
 
-def feature_statistics(table: FeatureTable) -> dict[str, OrderStatistics]:
-    """Count, extremes, mean and exact median of the finite values of each feature that has any."""
-    cells = table.cells().where(is_finite(F.col("value")))
+def feature_statistics(table: FeatureTable, names: Collection[str]) -> dict[str, OrderStatistics]:
+    """Count, extremes, mean and exact median of the finite values of each named feature that has any."""
+    is_named = lookup([name in names for name in table.names], "position", "boolean")
+    cells = table.cells().where(is_named & is_finite(F.col("value")))
     found = order_statistics(cells, F.col("position"), F.col("value"))
     return {table.names[position]: statistics for position, statistics in found.items()}
 
@@ -88,13 +89,11 @@ def approximate_medians(rows: DataFrame, rank_error: float = 0.001) -> DataFrame
 
 def label_balance(rows: DataFrame) -> DataFrame:
     """Rows and share per label, and the business cost of predicting no default at all."""
-    both_labels = Window.partitionBy()
-    total = F.sum("n").over(both_labels)
-    defaults = F.sum(F.when(F.col(LABEL) == 1, F.col("n")).otherwise(0)).over(both_labels)
-    counts = rows.groupBy(LABEL).agg(F.count("*").alias("n"))
-    return counts.withColumns(
-        {"total": total, "share": F.col("n") / total, "approve_all_cost": MISSED_DEFAULT_COST * defaults / total}
-    )
+    counts = rows.agg(F.count("*").alias("total"), F.count_if(F.col(LABEL) == 1).alias("defaults"))
+    total, defaults = F.col("total"), F.col("defaults")
+    per_label = counts.select("*", F.posexplode(F.array(total - defaults, defaults)).alias(LABEL, "n")).where("n > 0")
+    cost = MISSED_DEFAULT_COST * defaults / total
+    return per_label.select(LABEL, "n", "total", (F.col("n") / total).alias("share"), cost.alias("approve_all_cost"))
 
 
 def _figures(statistics: OrderStatistics | None) -> tuple[float | None, ...]:

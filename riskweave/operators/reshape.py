@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import array_literal
+from riskweave.functions.arrays import array_literal
 from riskweave.functions.names import quoted
 from riskweave.sources.schemas import double_columns, string_columns
 

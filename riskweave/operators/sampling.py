@@ -81,5 +81,9 @@ def top_rows(rows: DataFrame, groups: list[str], order: list[Column], k: int, ra
 
 
 def _pick_of_stratum(found: Mapping[Hashable, OrderStatistics], stratum: Column, pick: int) -> Column:
-    cases = [F.when(stratum == name, F.lit(statistics.picks[pick])) for name, statistics in found.items()]
+    cases = [
+        F.when(stratum.isin(name), F.lit(statistics.picks[pick]))
+        for name, statistics in found.items()
+        if pick in statistics.picks
+    ]
     return F.coalesce(*cases, F.lit(None).cast("bigint"))

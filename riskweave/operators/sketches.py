@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import array_literal
+from riskweave.functions.arrays import array_literal
 
 
 def sketch_points(rows: DataFrame, groups: Sequence[str], value: str, error: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskweave.features.application import MEASURES, FormEncoding, eligible
 from riskweave.features.history import CARD_MEASURES, CARDS
 from riskweave.features.related import RelatedTables
-from riskweave.functions.literals import array_literal, lookup
+from riskweave.functions.arrays import array_literal, lookup
 from riskweave.functions.names import INDICATOR_MARK, quoted
 from riskweave.functions.numeric import without_nan
 from riskweave.operators.encoding import category_cells, indicator_conditions

@@ -32,7 +32,11 @@ def write_drift_report(baseline: DataFrame, current: DataFrame, output_dir: str)
 
 
 def report_feature_drift(
-    spark: SparkSession, baseline_dir: str, current_dir: str, output_dir: str, features: Sequence[str] = MONITORED_FEATURES
+    spark: SparkSession,
+    baseline_dir: str,
+    current_dir: str,
+    output_dir: str,
+    features: Sequence[str] = MONITORED_FEATURES,
 ) -> DataFrame:
     """Compare two stored feature tables. Returns a row per feature, under its clean name, with the overall verdict."""
 

@@ -8,10 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.features.application import BINARY_COLUMNS, MEASURES, RATIOS
+from riskweave.features.application import unbuildable
 from riskweave.features.assembly import Encodings, build_features
 from riskweave.features.related import RelatedTables
-from riskweave.features.selection import Wanted, everything
+from riskweave.features.selection import among
 from riskweave.functions.names import is_indicator
 from riskweave.operators.cleaning import DEFAULT_MISSING_LIMIT, CleaningRules
 from riskweave.operators.feature_table import FeatureTable
@@ -42,11 +42,6 @@ class PreprocessingState:
     def final_columns(self) -> list[str]:
         return self.cleaning.final_columns if self.cleaning else self.training_columns
 
-    def unbuildable(self, form_columns: Collection[str]) -> list[str]:
-        """The final features, indicators aside, that an entry table with these columns cannot supply."""
-        sources = {column: (column,) for column in (*BINARY_COLUMNS, *MEASURES)} | RATIOS
-        return [name for name in self.final_columns if not set(sources.get(name, ())) <= set(form_columns)]
-
     def prepare(
         self, tables: RelatedTables, features: Collection[str] | None = None, repeated_applicants: bool = False
     ) -> FeatureTable:
@@ -54,10 +49,10 @@ class PreprocessingState:
 
         Nothing is learned, so an applicant's values do not depend on who else is in the batch.
         """
-        if lacking := self.unbuildable(tables.applications.columns):
+        if lacking := sorted(unbuildable(tables.applications.columns) & set(self.final_columns)):
             raise MissingColumnsError("of applications", lacking)
-        names = [name for name in self.final_columns if features is None or name in features]
-        table = build_features(_with_whole_form(tables), self.encodings, set(names).__contains__, repeated_applicants)
+        names = list(filter(among(features), self.final_columns))
+        table = build_features(_with_whole_form(tables), self.encodings, among(names), repeated_applicants)
         return self.finish(table, names)
 
     def finish(self, table: FeatureTable, names: Sequence[str]) -> FeatureTable:
@@ -83,18 +78,18 @@ def fit_preprocessing(
     tables: RelatedTables,
     clean: bool = True,
     missing_limit: float = DEFAULT_MISSING_LIMIT,
-    wanted: Wanted = everything,
+    features: Collection[str] | None = None,
     rules_from: str = "true",
 ) -> tuple[PreprocessingState, FeatureTable]:
     """Learn the state from labelled applications, and return it with their features, sorted by name.
 
     The cleaning rules are learned from the rows that meet the condition ``rules_from``. They treat each feature
-    on its own, so building only the ``wanted`` features does not change their values.
+    on its own, so building only some ``features`` does not change their values.
     """
     if lacking := [column for column in LABELLED_APPLICATION.names if column not in tables.applications.columns]:
         raise MissingColumnsError("of training applications", lacking)
-    encodings = Encodings.fit(tables)
-    table = build_features(tables, encodings, wanted)
+    encodings = Encodings.fit(tables, features)
+    table = build_features(tables, encodings, among(features))
     training_columns = sorted(table.names)
     if not clean:
         return PreprocessingState(encodings, training_columns, None), table.select(training_columns)
@@ -130,22 +125,20 @@ def preprocess_batch(
     tables = RelatedTables.load(spark, data_dir, entry_table)
     _, stored = run_concurrently(
         spark,
-        lambda: write_table(lacking_columns(state, tables), output_dir, "lacking_columns"),
+        lambda: write_table(lacking_columns(state.encodings, tables), output_dir, "lacking_columns"),
         lambda: write_features(state.prepare(tables), output_dir),
     )
     return stored
 
 
-def lacking_columns(state: PreprocessingState, tables: RelatedTables) -> DataFrame:
+def lacking_columns(trained: Encodings, tables: RelatedTables) -> DataFrame:
     """The training columns that a batch would not get if it were encoded alone.
 
     They are the indicators of categories that it never shows, which are ``fillable`` with zeros, and the
     features of absent form columns, which are not.
     """
-    whole = _with_whole_form(tables)
-    own = set(Encodings.fit(whole).feature_names())
-    absent = set(replace(state, cleaning=None).unbuildable(tables.applications.columns))
-    lacking = [(name, is_indicator(name)) for name in state.training_columns if name not in own or name in absent]
+    own = set(Encodings.fit(_with_whole_form(tables)).feature_names()) - unbuildable(tables.applications.columns)
+    lacking = [(name, is_indicator(name)) for name in trained.feature_names() if name not in own]
     return small_table(tables.applications.sparkSession, lacking, "feature string, fillable boolean")
 
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.features.related import RelatedTables
+from riskweave.models.trees import registered_model
 from riskweave.operators import drift
 from riskweave.operators.joins import KeySet
 from riskweave.operators.reshape import union_tagged
 from riskweave.plans.monitoring import MONITORED_FEATURES, report_feature_drift, write_drift_report
-from riskweave.plans.preprocessing import TRAINING_MISSING_LIMIT, fit_preprocessing, write_features
+from riskweave.plans.preprocessing import write_features
+from riskweave.queries.preprocessing import fit_on_training_tables
+from riskweave.queries.scoring import MAIN_MODEL
 from riskweave.runtime import scratch_folder
 from riskweave.sources.schemas import APPLICANT, SCORING_TABLE, TRAINING_TABLE
 from riskweave.sources.tables import read_tables
@@ -64,12 +67,19 @@ def approx_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift in the monitored features between the cleaned training table and the cleaned scoring batch."""
     folder = scratch_folder(spark, "feature-drift")
-    training, batch = (RelatedTables.load(spark, data_dir, table) for table in (TRAINING_TABLE, SCORING_TABLE))
-    state, baseline = fit_preprocessing(training, missing_limit=TRAINING_MISSING_LIMIT, wanted=MONITORED_FEATURES.__contains__)
+    state, baseline = fit_on_training_tables(spark, data_dir, MONITORED_FEATURES)
+    batch = RelatedTables.load(spark, data_dir, SCORING_TABLE)
     write_features(baseline, f"{folder}/baseline")
     write_features(state.prepare(batch), f"{folder}/current")
     return report_feature_drift(spark, f"{folder}/baseline", f"{folder}/current", folder)
 
 
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift in every cleaned feature that the main model reads, those from the credit history included."""
+    state, baseline = fit_on_training_tables(spark, data_dir, registered_model(spark, data_dir, MAIN_MODEL).features)
+    current = state.prepare(RelatedTables.load(spark, data_dir, SCORING_TABLE))
+    return drift.report(baseline.wide(), current.wide())
+
+
 def _both_sides(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return list(read_tables(spark, data_dir, [TRAINING_TABLE, SCORING_TABLE]).values())

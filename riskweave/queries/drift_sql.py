@@ -47,7 +47,8 @@ _TESTS = f"""
             {_chi_square_tail("chi_square", "dof")} AS chi_square_p,
             {_chi_square_tail("(abs_z * abs_z)", "1")} AS z_p
         FROM sums
-        JOIN (SELECT name, stddev_pop(number) AS deviation FROM observed WHERE NOT is_current GROUP BY name) USING (name)
+        JOIN (SELECT name, stddev_pop(number) AS deviation FROM observed WHERE NOT is_current GROUP BY name)
+            USING (name)
     ),
     report AS (
         SELECT column_name, n_baseline, n_current,
@@ -69,7 +70,8 @@ def _observed(table: str, is_current: bool) -> str:
 
 
 _OF_FORMS = f"""
-    WITH observed AS ({union([_observed("application_train", False), _observed("application_test", True)])}), {_TESTS}"""
+    WITH observed AS ({union([_observed("application_train", False), _observed("application_test", True)])}),
+    {_TESTS}"""
 _SIZES = "column_name, n_baseline, n_current"
 
 WASSERSTEIN_DRIFT = f"""{_OF_FORMS}
@@ -95,14 +97,23 @@ DRIFT_SUMMARY = f"""{_OF_FORMS}
         coalesce(avg(drifted::INT), 0) AS drifted_share, drifted_share >= 0.5 AS dataset_drifted
     FROM report"""
 
-FEATURE_DRIFT = f"""
+
+def _of_cleaned_tables(name: str, features: str) -> str:
+    return f"""
     WITH {TRAINING_STATE},
     observed AS (
-        SELECT is_current, regexp_replace(feature, '[^A-Za-z0-9_]', '', 'g') AS name, value AS number, NULL AS label
+        SELECT is_current, {name} AS name, value AS number, NULL AS label
         FROM (SELECT false AS is_current, feature, value FROM cleaned
               UNION ALL SELECT true, feature, value FROM ({prepared("application_test")}))
-        WHERE feature IN {text_list(MONITORED_FEATURES)}
+        WHERE feature IN {features}
     ),
-    {_TESTS}
+    {_TESTS}"""
+
+
+FEATURE_DRIFT = f"""
+    {_of_cleaned_tables("regexp_replace(feature, '[^A-Za-z0-9_]', '', 'g')", text_list(MONITORED_FEATURES))}
     SELECT column_name AS feature, * EXCLUDE (column_name), avg(drifted::INT) OVER () >= 0.5 AS dataset_drifted
     FROM report"""
+
+MODEL_INPUT_DRIFT = f"""
+    {_of_cleaned_tables("feature", "(SELECT feature FROM model_nodes WHERE model_name = 'main')")} FROM report"""

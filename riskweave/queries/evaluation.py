@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import array_literal
+from riskweave.functions.arrays import array_literal
 from riskweave.functions.outcomes import DECISION_THRESHOLD, OUTCOMES, metrics, valid_probability
 from riskweave.operators import evaluation
 from riskweave.operators.density import density_by_outcome
@@ -51,7 +51,8 @@ def feasible_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score's cost, rates, log loss and exact areas under its curves."""
     report = evaluation.evaluate(_outside_scores(spark, data_dir), ["score_name"])
-    return write_table(report.drop(*OUTCOMES, "positives", "negatives"), scratch_folder(spark, "evaluation"), "metrics")
+    figures = report.select("score_name", *evaluation.REPORTED_FIGURES)
+    return write_table(figures, scratch_folder(spark, "evaluation"), "metrics")
 
 
 def ranking_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,62 +2,88 @@
 
 from __future__ import annotations
 
-from riskweave.queries.common_sql import ACCURACY, COST, PRECISION, RECALL, SWEEP_THRESHOLDS, cells, confusion, rate, status
+from riskweave.queries.common_sql import (
+    ACCURACY,
+    COST,
+    PRECISION,
+    RECALL,
+    SWEEP_THRESHOLDS,
+    cells,
+    confusion,
+    rate,
+    status,
+)
 
 _SCORE_CELLS = cells("application_train", "target", ["ext_source_1", "ext_source_2", "ext_source_3"])
 _ALL_SCORES = f"(SELECT target, name AS score_name, CASE WHEN x BETWEEN 0 AND 1 THEN x END AS p FROM {_SCORE_CELLS})"
 _SCORES = f"(FROM {_ALL_SCORES} WHERE p IS NOT NULL)"
 
 
-def _matrices(thresholds: str) -> str:
-    return f"(SELECT score_name, threshold_pct, {confusion('p')} FROM {_ALL_SCORES}, {thresholds} GROUP BY ALL)"
+def _matrices(scores: str, thresholds: str) -> str:
+    return f"(SELECT score_name, threshold_pct, {confusion('p')} FROM {scores}, {thresholds} GROUP BY ALL)"
 
 
-THRESHOLD_DECISIONS = f"""
-    SELECT sk_id_curr, threshold_pct, target,
-        CASE WHEN isfinite(ext_source_2) AND ext_source_2 BETWEEN 0 AND 1 THEN ext_source_2 END AS proba1,
-        (proba1 > threshold_pct / 100)::INT AS pred, {status("pred")} AS status
-    FROM application_train, (SELECT unnest([39, 41]) AS threshold_pct)"""
-
-CLASSIFICATION_METRICS = f"""
+def _metrics(scores: str) -> str:
+    return f"""
     SELECT score_name, threshold_pct, tn + fp + fn + tp AS n, tn, fp, fn, tp, {COST}, {RECALL}, {PRECISION}, {ACCURACY}
-    FROM {_matrices("(SELECT unnest([41, 50]) AS threshold_pct)")}"""
+    FROM {_matrices(scores, "(SELECT unnest([41, 50]) AS threshold_pct)")}"""
 
-THRESHOLD_SWEEP = f"SELECT *, {RECALL}, {PRECISION}, {COST} FROM {_matrices(SWEEP_THRESHOLDS)}"
 
-FEASIBLE_THRESHOLDS = f"""
-    SELECT score_name, rule_no, threshold_pct, recall, precision, cost
-    FROM ({THRESHOLD_SWEEP}) JOIN (VALUES (1, 0.1, 0.4), (2, 0.05, 0.45)) AS rules(rule_no, least_recall, least_precision)
-        ON recall > least_recall AND precision > least_precision"""
-
-RANKING_CURVES = f"""
+def _curves(scores: str) -> str:
+    return f"""
     SELECT score_name, p AS threshold, tp, fp, tp / nullif(positives, 0) AS recall, fp / nullif(negatives, 0) AS fpr,
-        tp / (tp + fp) AS precision, (tp + fp) / (positives + negatives) AS flagged_share, recall / flagged_share AS lift
+        tp / (tp + fp) AS precision, (tp + fp) / (positives + negatives) AS flagged_share,
+        recall / flagged_share AS lift
     FROM (
         SELECT DISTINCT score_name, p,
             sum(target) OVER flagged::BIGINT AS tp, sum(1 - target) OVER flagged::BIGINT AS fp,
             sum(target) OVER everyone AS positives, sum(1 - target) OVER everyone AS negatives
-        FROM {_SCORES}
+        FROM {scores}
         WINDOW everyone AS (PARTITION BY score_name), flagged AS (PARTITION BY score_name ORDER BY p DESC)
     )"""
 
-EVALUATION_REPORT = f"""
+
+def full_report(scores: str) -> str:
+    """All figures per ``score_name``, from rows with a label and a probability ``p``."""
+    return f"""
     WITH areas AS (
         SELECT score_name, sum((fpr - earlier_fpr) * (recall + earlier_recall) / 2) AS roc_auc,
             CASE WHEN roc_auc IS NOT NULL THEN sum((recall - earlier_recall) * precision) END AS pr_auc
         FROM (SELECT *, lag(fpr, 1, 0) OVER falling AS earlier_fpr, lag(recall, 1, 0) OVER falling AS earlier_recall
-              FROM ({RANKING_CURVES}) WINDOW falling AS (PARTITION BY score_name ORDER BY threshold DESC))
+              FROM ({_curves(scores)}) WINDOW falling AS (PARTITION BY score_name ORDER BY threshold DESC))
         GROUP BY score_name
     ),
     losses AS (
         SELECT score_name, avg(-ln(greatest(CASE target WHEN 1 THEN p ELSE 1 - p END, 1e-15))) AS log_loss
-        FROM {_SCORES} GROUP BY score_name
+        FROM {scores} GROUP BY score_name
     )
-    SELECT score_name, n, cost, accuracy, precision, recall, {rate("2 * precision * recall", "precision + recall")} AS f1,
+    SELECT score_name, n, cost, accuracy, precision, recall,
+        {rate("2 * precision * recall", "precision + recall")} AS f1,
         log_loss, roc_auc, pr_auc
-    FROM ({CLASSIFICATION_METRICS}) JOIN losses USING (score_name) JOIN areas USING (score_name)
+    FROM ({_metrics(scores)}) JOIN losses USING (score_name) JOIN areas USING (score_name)
     WHERE threshold_pct = 50"""
 
+
+THRESHOLD_DECISIONS = f"""
+    SELECT sk_id_curr, threshold_pct, target,
+        CASE WHEN isfinite(ext_source_2) AND ext_source_2 BETWEEN 0 AND 1 THEN ext_source_2 END AS proba1,
+        (proba1 > threshold_pct / 100)::INT AS pred, {status("pred")} AS status
+    FROM application_train, (SELECT unnest([39, 41]) AS threshold_pct)"""
+
+CLASSIFICATION_METRICS = _metrics(_ALL_SCORES)
+
+THRESHOLD_SWEEP = f"SELECT *, {RECALL}, {PRECISION}, {COST} FROM {_matrices(_ALL_SCORES, SWEEP_THRESHOLDS)}"
+
+FEASIBLE_THRESHOLDS = f"""
+    SELECT score_name, rule_no, threshold_pct, recall, precision, cost
+    FROM ({THRESHOLD_SWEEP})
+    JOIN (VALUES (1, 0.1, 0.4), (2, 0.05, 0.45)) AS rules(rule_no, least_recall, least_precision)
+        ON recall > least_recall AND precision > least_precision"""
+
+RANKING_CURVES = _curves(_SCORES)
+
+EVALUATION_REPORT = full_report(_SCORES)
+
 OUTCOME_MEANS = f"""
     SELECT score_name, {status("p > 0.5")} AS status, count(*) AS n, avg(target) AS mean_target,
         avg((p > 0.5)::INT) AS mean_pred, avg(1 - p) AS mean_proba0, avg(p) AS mean_proba1
@@ -69,7 +95,8 @@ SCORE_DENSITY = f"""
         FROM {_SCORES} WHERE score_name = 'ext_source_2'
     ),
     grids AS (
-        SELECT status, class_label, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) - 3 * h AS low, max(v) + 3 * h AS high
+        SELECT status, class_label, stddev_samp(v) * pow(count(*), -0.2) AS h,
+            min(v) - 3 * h AS low, max(v) + 3 * h AS high
         FROM observed GROUP BY status, class_label HAVING count(DISTINCT p) > 1
     ),
     points AS (

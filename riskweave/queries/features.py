@@ -16,10 +16,16 @@ from riskweave.features.application import (
 )
 from riskweave.features.related import RelatedTables
 from riskweave.features.selection import Wanted, everything
-from riskweave.functions.literals import lookup
+from riskweave.functions.arrays import lookup
 from riskweave.functions.names import clean_name, collisions, is_indicator
 from riskweave.operators.aggregation import aggregate_columns
-from riskweave.operators.encoding import describe_categories, encode, indicator_conditions, learn_codes, learn_vocabulary
+from riskweave.operators.encoding import (
+    describe_categories,
+    encode,
+    indicator_conditions,
+    learn_codes,
+    learn_vocabulary,
+)
 from riskweave.operators.joins import KeySet
 from riskweave.operators.reshape import union_tagged
 from riskweave.plans.training import FEATURE_DECIMALS
@@ -51,7 +57,7 @@ def round_and_rename_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-valued columns of both application tables, under codes that are learned on training and saved."""
-    tables = {name: eligible(rows) for name, rows in read_tables(spark, data_dir, [TRAINING_TABLE, SCORING_TABLE]).items()}
+    tables = {name: eligible(read_table(spark, data_dir, name)) for name in (TRAINING_TABLE, SCORING_TABLE)}
     path = f"{scratch_folder(spark, 'codes')}/codes.json"
     files.write_json(spark, path, learn_codes(tables[TRAINING_TABLE], BINARY_COLUMNS, APPLICANT))
     both = union_tagged({name: rows.select(APPLICANT, *BINARY_COLUMNS) for name, rows in tables.items()}, "table_name")

@@ -64,7 +64,12 @@ def _categories(source: str, table: str) -> str:
 
 
 def _category_statistics(
-    source: str, learned_from: str, table: str, prefix: str, statistics: Sequence[str] = ("mean",), key: str = "sk_id_curr"
+    source: str,
+    learned_from: str,
+    table: str,
+    prefix: str,
+    statistics: Sequence[str] = ("mean",),
+    key: str = "sk_id_curr",
 ) -> str:
     indicators = f"""(
         SELECT {key}, name || '_OHE_' || category AS name, (coalesce(x, 'nan') = category)::DOUBLE AS x
@@ -99,7 +104,9 @@ def _indicated(source: str, key: str) -> str:
 
 def form_block(applications: str, key: str = "sk_id_curr") -> str:
     """The eligible applications' form features under the training codes and categories."""
-    source = f"(SELECT * REPLACE (nullif(days_employed, 365243) AS days_employed) FROM {applications} WHERE {IS_ELIGIBLE})"
+    source = f"""(
+        SELECT * REPLACE (nullif(days_employed, 365243) AS days_employed) FROM {applications} WHERE {IS_ELIGIBLE}
+    )"""
     numbers = {column: column for column in FORM_NUMBERS} | {
         "days_employed_perc": ratio("days_employed", "days_birth"),
         "income_credit_perc": ratio("amt_income_total", "amt_credit"),
@@ -167,7 +174,8 @@ def _installment_block(payments: str) -> str:
 
 def _card_block(balances: str, known: str) -> str:
     indicators = _category_statistics(balances, known, "credit_card_balance", "cc_", history.CARD_STATISTICS)
-    return union([measure_statistics(balances, history.CARD_MEASURES, "cc_"), indicators, row_count(balances, "cc_count")])
+    measures = measure_statistics(balances, history.CARD_MEASURES, "cc_")
+    return union([measures, indicators, row_count(balances, "cc_count")])
 
 
 def history_blocks(applications: str) -> str:
@@ -238,8 +246,9 @@ INSTALLMENT_GAPS = f"""
     FROM {_with_gaps("installments_payments")}"""
 
 _INSTALLMENT_COLUMNS = ", ".join(
-    f"(max(value) FILTER (feature = '{name}'))::{'BIGINT' if name.endswith(('nunique', 'count')) else 'DOUBLE'} AS {name}"
+    f"(max(value) FILTER (feature = '{name}')){'::BIGINT' if name.endswith(('nunique', 'count')) else ''} AS {name}"
     for name in history.INSTALLMENTS.aggregates({})
 )
 INSTALLMENT_FEATURES = f"""
-    SELECT sk_id_curr, {_INSTALLMENT_COLUMNS} FROM ({_installment_block("installments_payments")}) GROUP BY sk_id_curr"""
+    SELECT sk_id_curr, {_INSTALLMENT_COLUMNS}
+    FROM ({_installment_block("installments_payments")}) GROUP BY sk_id_curr"""

@@ -9,11 +9,24 @@ from riskweave.features.application import FormEncoding
 from riskweave.features.related import RelatedTables
 from riskweave.operators.reshape import typed_cells
 from riskweave.plans.exports import export_by_label
-from riskweave.plans.ingestion import ApplicationStore, CardFeatureStore, extract_batch, lacking_per_file, parse_and_reject
+from riskweave.plans.ingestion import (
+    ApplicationStore,
+    CardFeatureStore,
+    extract_batch,
+    lacking_per_file,
+    parse_and_reject,
+)
 from riskweave.runtime import map_concurrently, scratch_folder
 from riskweave.sources import entry_files
 from riskweave.sources.csv_files import read_csv, write_csv
-from riskweave.sources.schemas import APPLICANT, HISTORY_TABLES, LABEL, LABELLED_APPLICATION, SCORING_TABLE, TRAINING_TABLE
+from riskweave.sources.schemas import (
+    APPLICANT,
+    HISTORY_TABLES,
+    LABEL,
+    LABELLED_APPLICATION,
+    SCORING_TABLE,
+    TRAINING_TABLE,
+)
 from riskweave.sources.tables import read_table, read_tables
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.features import history
 from riskweave.features.application import form_measures
-from riskweave.features.assembly import attach_blocks
+from riskweave.features.assembly import Encodings, attach_blocks
 from riskweave.features.related import RelatedTables
-from riskweave.functions.literals import lookup
+from riskweave.functions.arrays import lookup
 from riskweave.functions.names import is_indicator
 from riskweave.functions.numeric import finite_or_null
 from riskweave.operators.cleaning import CleaningRules, fill_missing, learn_medians, too_sparse, unusable_shares
@@ -19,6 +21,7 @@ from riskweave.plans.preprocessing import (
     TRAINING_MISSING_LIMIT,
     PreprocessingState,
     fit_preprocessing,
+    lacking_columns,
     preprocess_batch,
     preprocess_training_data,
 )
@@ -30,9 +33,17 @@ from riskweave.sources.tables import read_tables, small_table, write_table
 COMPARED_LIMITS_PCT = (30, 50)
 
 
+def fit_on_training_tables(
+    spark: SparkSession, data_dir: str, features: Collection[str] | None = None
+) -> tuple[PreprocessingState, FeatureTable]:
+    """The state and the cleaned table that models are trained with, for all or only some ``features``."""
+    tables = RelatedTables.load(spark, data_dir, TRAINING_TABLE)
+    return fit_preprocessing(tables, missing_limit=TRAINING_MISSING_LIMIT, features=features)
+
+
 def saved_training_state(spark: SparkSession, data_dir: str) -> str:
     """Learn the preprocessing state that models are trained with, and return the folder it is saved in."""
-    state, _ = fit_preprocessing(RelatedTables.load(spark, data_dir, TRAINING_TABLE), missing_limit=TRAINING_MISSING_LIMIT)
+    state, _ = fit_on_training_tables(spark, data_dir)
     state_dir = scratch_folder(spark, "state")
     state.save(spark, state_dir)
     return state_dir
@@ -61,6 +72,12 @@ def preprocess_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess_batch(spark, data_dir, state_dir, scratch_folder(spark, "batch-table")).long()
 
 
+def batch_lacking_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training columns, of form and history, that the scoring batch would not get if it were encoded alone."""
+    encodings = Encodings.fit(RelatedTables.load(spark, data_dir, TRAINING_TABLE))
+    return lacking_columns(encodings, RelatedTables.load(spark, data_dir, SCORING_TABLE))
+
+
 def fitted_state_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a freshly loaded preprocessing state holds for each training column."""
     state = PreprocessingState.load(spark, saved_training_state(spark, data_dir))

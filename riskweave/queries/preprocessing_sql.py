@@ -45,6 +45,15 @@ FEATURE_TABLE = f"WITH {TRAINING_STATE} FROM raw"
 CLEANED_TRAINING_TABLE = f"WITH {TRAINING_STATE} FROM cleaned"
 PREPARED_BATCH = f"WITH {TRAINING_STATE} {prepared('application_test')}"
 
+# A history table's null category has its features whether or not it occurs.
+LACKING_BATCH_COLUMNS = f"""
+    WITH {TRAINING_STATE}
+    SELECT feature, true AS fillable
+    FROM (SELECT feature, max(value) AS most FROM ({prepared("application_test")}) GROUP BY feature)
+    LEFT JOIN (SELECT DISTINCT feature, true AS of_history FROM history) USING (feature)
+    WHERE contains(feature, '_OHE_') AND (of_history IS NULL OR NOT contains(feature, '_OHE_nan_'))
+    QUALIFY max(most) OVER (PARTITION BY if(of_history, regexp_replace(feature, '_[a-z]+$', ''), feature)) = 0"""
+
 FITTED_STATE = f"""
     WITH {TRAINING_STATE}
     SELECT *, CASE WHEN NOT dropped THEN row_number() OVER (PARTITION BY dropped ORDER BY feature)::INT END

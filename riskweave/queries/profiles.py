@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.features.related import RelatedTables
 from riskweave.operators import profiling
 from riskweave.operators.reshape import union_tagged
 from riskweave.plans.exports import export_profile
-from riskweave.plans.preprocessing import TRAINING_MISSING_LIMIT, fit_preprocessing
 from riskweave.plans.training import FEATURE_DECIMALS
+from riskweave.queries.preprocessing import fit_on_training_tables
 from riskweave.runtime import scratch_folder
 from riskweave.sources.schemas import HISTORY_TABLES, SCORING_TABLE, TRAINING_TABLE
 from riskweave.sources.tables import read_table, read_tables
@@ -34,7 +33,7 @@ def approx_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rounded model feature's statistics overall, for repaid loans and for defaults."""
-    _, table = fit_preprocessing(RelatedTables.load(spark, data_dir, TRAINING_TABLE), missing_limit=TRAINING_MISSING_LIMIT)
+    _, table = fit_on_training_tables(spark, data_dir)
     return export_profile(table.rounded(FEATURE_DECIMALS), scratch_folder(spark, "profile"))
 
 

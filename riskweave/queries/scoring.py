@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.features.application import form_model_inputs
-from riskweave.features.related import RelatedTables
+from riskweave.features.application import eligible, form_model_inputs
 from riskweave.models import explanations
-from riskweave.models.base import probabilities
+from riskweave.models.base import probabilities, with_probability
 from riskweave.models.stacking import COMBINER_SETTINGS, fit_combiner, score_stacked
 from riskweave.models.store import ModelStore, Run
 from riskweave.models.trees import TreeModel, registered_model, with_margin
-from riskweave.operators.evaluation import agreement, position_among, with_outcomes
+from riskweave.operators.evaluation import REPORTED_FIGURES, agreement, evaluate, position_among, with_outcomes
 from riskweave.operators.feature_table import FEATURES, FeatureTable
-from riskweave.plans.preprocessing import TRAINING_MISSING_LIMIT, fit_preprocessing
+from riskweave.operators.reshape import union_tagged
 from riskweave.plans.scoring import score_applications, score_entry_files, tune_threshold
 from riskweave.plans.study import STACKING_RUN
-from riskweave.queries.preprocessing import saved_training_state
+from riskweave.queries.preprocessing import fit_on_training_tables, saved_training_state
 from riskweave.runtime import scratch_folder
 from riskweave.sources.schemas import SCORING_TABLE, TRAINING_TABLE
 from riskweave.sources.tables import read_table
@@ -34,8 +33,7 @@ def forms(spark: SparkSession, data_dir: str, table: str) -> FeatureTable:
 
 def training_features_of(spark: SparkSession, data_dir: str, model: TreeModel) -> FeatureTable:
     """The cleaned training table, built only as far as a model reads it."""
-    tables = RelatedTables.load(spark, data_dir, TRAINING_TABLE)
-    _, table = fit_preprocessing(tables, missing_limit=TRAINING_MISSING_LIMIT, wanted=model.features.__contains__)
+    _, table = fit_on_training_tables(spark, data_dir, model.features)
     return table
 
 
@@ -75,6 +73,15 @@ def score_position_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return position_among(batch, archive)
 
 
+def registered_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost, rates, log loss and areas of the three registered models on the same eligible training applicants."""
+    models = {name: registered_model(spark, data_dir, name) for name in (MAIN_MODEL, FORM_MODEL, RIVAL_FORM_MODEL)}
+    cleaned = training_features_of(spark, data_dir, models[MAIN_MODEL])
+    raw = form_model_inputs(eligible(read_table(spark, data_dir, TRAINING_TABLE)))
+    scores = {name: with_probability(cleaned if name == MAIN_MODEL else raw, models[name]).rows for name in models}
+    return evaluate(union_tagged(scores, "score_name"), ["score_name"]).select("score_name", *REPORTED_FIGURES)
+
+
 def threshold_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model's recall, precision and cost per threshold, from the raw training tables."""
     model = registered_model(spark, data_dir, MAIN_MODEL)

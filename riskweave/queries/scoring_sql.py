@@ -6,6 +6,7 @@ from riskweave.features.application import BINARY_COLUMNS
 from riskweave.queries.common_sql import (
     COST,
     FORM_NUMBERS,
+    IS_ELIGIBLE,
     PRECISION,
     RECALL,
     SWEEP_THRESHOLDS,
@@ -16,6 +17,7 @@ from riskweave.queries.common_sql import (
     status,
     text_list,
 )
+from riskweave.queries.evaluation_sql import full_report
 from riskweave.queries.ingestion_sql import PARSED_ENTRY_FILES
 from riskweave.queries.preprocessing_sql import TRAINING_STATE, prepared
 
@@ -51,7 +53,8 @@ _LABELLED = "sk_id_curr, target"
 _TRAINING_SCORES = scored_forms("application_train", _LABELLED)
 
 SCORED_APPLICATIONS = f"""
-    SELECT sk_id_curr, target, margin, 1 - proba1 AS proba0, proba1, (proba1 > 0.5)::INT AS pred, {status("pred")} AS status
+    SELECT sk_id_curr, target, margin, 1 - proba1 AS proba0, proba1, (proba1 > 0.5)::INT AS pred,
+        {status("pred")} AS status
     FROM {_TRAINING_SCORES}"""
 
 MODEL_AGREEMENT = f"""
@@ -61,7 +64,8 @@ MODEL_AGREEMENT = f"""
     GROUP BY ALL"""
 
 SLOWER_REPAYMENT_EFFECT = f"""
-    SELECT sk_id_curr, target, {_PAYMENT_RATE} AS rate_before, own.proba1 AS proba_before, changed.proba1 AS proba_after,
+    SELECT sk_id_curr, target, {_PAYMENT_RATE} AS rate_before,
+        own.proba1 AS proba_before, changed.proba1 AS proba_after,
         (proba_before > 0.39)::INT AS pred_before, (proba_after > 0.39)::INT AS pred_after,
         pred_before <> pred_after AS flipped
     FROM application_train
@@ -81,6 +85,16 @@ MAIN_MODEL_THRESHOLDS = f"""
     FROM (SELECT threshold_pct, {confusion("proba1")}
           FROM {_scored("cleaned", _LABELLED, "main")}, {SWEEP_THRESHOLDS} GROUP BY threshold_pct)"""
 
+_ELIGIBLE = f"(FROM application_train WHERE {IS_ELIGIBLE})"
+REGISTERED_MODEL_REPORT = f"""
+    WITH {TRAINING_STATE},
+    scores AS MATERIALIZED (
+        SELECT 'main' AS score_name, target, proba1 AS p FROM {_scored("cleaned", _LABELLED, "main")}
+        UNION ALL SELECT 'form_a', target, proba1 FROM {scored_forms(_ELIGIBLE, _LABELLED, "form_a")}
+        UNION ALL SELECT 'form_b', target, proba1 FROM {scored_forms(_ELIGIBLE, _LABELLED, "form_b")}
+    )
+    FROM ({full_report("scores")})"""
+
 BATCH_DECISIONS = f"""
     WITH {TRAINING_STATE}, batch AS ({prepared("application_test")})
     SELECT sk_id_curr, margin, 1 - proba1 AS proba0, proba1, (proba1 > 0.39)::INT AS pred
@@ -89,7 +103,9 @@ BATCH_DECISIONS = f"""
 _LINE = "file_id, line_no, sk_id_curr"
 ENTRY_FILE_DECISIONS = f"""
     WITH {TRAINING_STATE}, {PARSED_ENTRY_FILES},
-    needed AS (SELECT feature FROM rules WHERE NOT dropped AND feature IN {text_list([*BINARY_COLUMNS, *FORM_NUMBERS])}),
+    needed AS (
+        SELECT feature FROM rules WHERE NOT dropped AND feature IN {text_list([*BINARY_COLUMNS, *FORM_NUMBERS])}
+    ),
     complete_files AS (
         SELECT file_id FROM headers WHERE name IN (FROM needed)
         GROUP BY file_id HAVING count(*) = (SELECT count(*) FROM needed)

@@ -14,7 +14,8 @@ LATEST_DECISIONS = f"""
     FROM latest JOIN {scored_forms("latest", "sk_id_curr")} USING (sk_id_curr)"""
 
 MONITORED_COST = f"""
-    SELECT * EXCLUDE (score_name) FROM ({THRESHOLD_SWEEP}) WHERE score_name = 'ext_source_2' AND tn + fp + fn + tp > 0"""
+    SELECT * EXCLUDE (score_name) FROM ({THRESHOLD_SWEEP})
+    WHERE score_name = 'ext_source_2' AND tn + fp + fn + tp > 0"""
 
 _UTC_DAY = "make_timestamp(epoch_us(sent_at))::DATE AS sent_day"
 DAILY_DRIFT = f"""

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.literals import array_literal
+from riskweave.functions.arrays import array_literal
 from riskweave.functions.numeric import is_finite
 from riskweave.operators.reshape import with_computed
 from riskweave.sources.schemas import APPLICANT, APPLICATION, double_columns, string_columns
@@ -24,6 +24,7 @@ _TEXTS = string_columns(APPLICATION)
 _DECLARED = [APPLICANT, *_NUMBERS, *_TEXTS]
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_LINE_END = r"\r?\n"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
@@ -32,7 +33,7 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def with_header(entry_files: DataFrame) -> DataFrame:
     """Add ``header``, the lower-case names in a file's first line. It is empty if that line is, or is misquoted."""
-    first_line = F.regexp_extract("content", rf"\A{_BYTE_ORDER_MARK}?([^\n]*?)(?:\r?\n|\z)", 1)
+    first_line = F.regexp_replace(F.split("content", _LINE_END, 2)[0], f"^{_BYTE_ORDER_MARK}", "")
     line = F.col("first_line")
     names = F.when(line != "", _split_fields(F.lower(line)))
     files = with_computed(entry_files, first_line=first_line)
@@ -46,9 +47,12 @@ def parse_lines(entry_files: DataFrame) -> DataFrame:
     without a 64-bit applicant id, else ``bad_number`` if a number field is not a finite decimal, else ``ok``.
     Only ok lines carry values; :func:`as_applications` turns those into columns.
     """
-    positions = F.transform(array_literal(_DECLARED, "string"), lambda name: F.array_position("header", name) - 1)
-    files = with_computed(with_header(entry_files), positions=positions.cast("array<int>"))
-    declared = F.transform("positions", lambda position: _null_if_empty(F.get("fields", position)))
+    names = F.array_join(F.transform("header", lambda name: F.translate(name, ",", " ")), ",")
+    positions = F.transform(
+        array_literal(_DECLARED, "string"), lambda name: F.find_in_set(name, F.col("names")) - 1
+    )
+    files = with_computed(with_computed(with_header(entry_files), names=names), positions=positions)
+    declared = F.transform(F.transform("positions", lambda position: F.get("fields", position)), _null_if_empty)
     lines = with_computed(_split_lines(files, "positions"), declared=declared)
 
     number_fields = F.slice("declared", 2, len(_NUMBERS))
@@ -135,7 +139,7 @@ def _split_lines(files: DataFrame, *carried: str) -> DataFrame:
 
     Lines are spread over tasks before they are cut, so that one huge file does not hold up a stage.
     """
-    numbered = F.posexplode(F.split("content", r"\r?\n")).alias("index", "line")
+    numbered = F.posexplode(F.split("content", _LINE_END)).alias("index", "line")
     lines = files.select("file_id", "file_name", "sent_at", *carried, F.size("header").alias("width"), numbered)
     lines = lines.where("index > 0 AND line != ''").withColumn("line_no", F.col("index") + 1)
     lines = with_computed(lines.repartition("file_id", "line_no"), cut=_split_fields(F.col("line")))

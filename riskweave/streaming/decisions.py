@@ -40,7 +40,7 @@ def decide_on_entry_files(
             scored = with_probability(form_model_inputs(entry_files.accepted(lines)), model).rows
             decided = scored.withColumn("pred", decide(F.col(PROBABILITY), threshold))
             decided = decided.select(APPLICANT, "file_id", "line_no", "sent_at", PROBABILITY, "pred")
-            upsert_batch(latest(decided, [APPLICANT], LINE_ORDER), decisions, batch_id)
+            upsert_batch(decisions, latest(decided, [APPLICANT], LINE_ORDER), batch_id)
         finally:
             lines.unpersist()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskweave.features.application import form_features
 from riskweave.features.assembly import attach_blocks, history_blocks
 from riskweave.features.history import INSTALLMENTS, with_payment_gaps
+from riskweave.features.selection import among
 from riskweave.operators.aggregation import ROW_COUNT, aggregate_columns
 from riskweave.operators.feature_table import FeatureTable
 from riskweave.operators.joins import KeySet
@@ -32,7 +34,7 @@ def prepare_arriving_applications(
 
     The history is rolled up once at the start, so a micro-batch only looks its applicants up.
     """
-    wanted = set(state.final_columns).__contains__
+    wanted = among(state.final_columns)
     rollups = history_blocks(history, state.encodings, wanted)
     blocks = map_concurrently(applications.sparkSession, FeatureTable.checkpoint, rollups)
 
@@ -65,4 +67,4 @@ def track_repayments(payments: DataFrame, output_dir: str, every: str | None = N
     }
     features = aggregate_columns(rows.unionByName(first_sightings, allowMissingColumns=True), APPLICANT, aggregates)
     table = repayment_table(payments.sparkSession, output_dir)
-    return start(features, lambda changed, batch_id: upsert_batch(changed, table, batch_id), output_dir, "update", every)
+    return start(features, partial(upsert_batch, table), output_dir, "update", every)

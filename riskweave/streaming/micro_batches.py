@@ -45,7 +45,7 @@ def append_batch(rows: DataFrame, output_dir: str, name: str, batch_id: int) ->
     rows.write.mode("overwrite").parquet(f"{output_dir}/{name}.parquet/batch={batch_id}")
 
 
-def upsert_batch(rows: DataFrame, table: KeyedTable, batch_id: int) -> None:
+def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
     """Upsert a micro-batch once. A replayed one is still computed, as Spark commits aggregation state only then."""
     delivery = f"batch-{batch_id}"
     if table.has_applied(delivery):

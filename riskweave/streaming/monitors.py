@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskweave.functions.literals import lookup
-from riskweave.functions.numeric import array_sum, rate
-from riskweave.functions.outcomes import OUTCOMES, metrics
+from riskweave.functions.arrays import array_sum, lookup
+from riskweave.functions.numeric import rate
+from riskweave.functions.outcomes import metrics
 from riskweave.operators import drift
 from riskweave.operators.encoding import category_code, learn_vocabulary
 from riskweave.operators.evaluation import SWEEP_THRESHOLDS, confusion_from_bands, count_by_band, named_scores
@@ -33,9 +33,10 @@ def monitor_cost(applications: DataFrame, score: str, output_dir: str, every: st
 
     def publish(bands: DataFrame, batch_id: int) -> None:
         matrices = confusion_from_bands(bands, [], SWEEP_THRESHOLDS)
-        upsert_batch(matrices.select("threshold_pct", *OUTCOMES, *metrics("recall", "precision", "cost")), table, batch_id)
+        upsert_batch(table, matrices.select("*", *metrics("recall", "precision", "cost")), batch_id)
 
-    return start(count_by_band(named_scores(applications, [score]), [], SWEEP_THRESHOLDS), publish, output_dir, "complete", every)
+    counts = count_by_band(named_scores(applications, [score]), [], SWEEP_THRESHOLDS)
+    return start(counts, publish, output_dir, "complete", every)
 
 
 def cost_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -43,7 +44,9 @@ def cost_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/cost_by_threshold", ["threshold_pct"])
 
 
-def monitor_daily_drift(files: DataFrame, baseline: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def monitor_daily_drift(
+    files: DataFrame, baseline: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep :func:`daily_drift_table` current for a stream of entry files.
 
     The state holds one count per UTC day, text column and baseline category. Values that the baseline lacks
@@ -59,18 +62,18 @@ def monitor_daily_drift(files: DataFrame, baseline: DataFrame, output_dir: str,
         cells = rows.select(*groups, F.posexplode(F.array(*codes)).alias("position", "code"))
         return cells.where("code IS NOT NULL").groupBy(*groups, "position", "code").agg(F.count("*").alias("n"))
 
-    expected = checkpoint(_counts_by_code(count_categories(baseline), "position").withColumnRenamed("counts", "expected"))
+    expected = checkpoint(_counts_by_code(count_categories(baseline), "position").toDF("position", "expected"))
     counts = KeyedTable(spark, f"{output_dir}/daily_counts", ["sent_day", "position", "code"])
     verdicts = daily_drift_table(spark, output_dir)
 
     def revise(changed: DataFrame, batch_id: int) -> None:
         changed.persist()
         try:
-            upsert_batch(changed, counts, batch_id)
+            upsert_batch(counts, changed, batch_id)
             days = changed.select("sent_day").distinct()
             current = counts.read(lambda stored: stored.join(days, "sent_day", "left_semi"))
             compared = _counts_by_code(current, "sent_day", "position").join(F.broadcast(expected), "position")
-            upsert_batch(_daily_verdicts(compared, columns), verdicts, batch_id)
+            upsert_batch(verdicts, _daily_verdicts(compared, columns), batch_id)
         finally:
             changed.unpersist()
 

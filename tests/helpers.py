@@ -18,7 +18,8 @@ from riskweave.sources.schemas import APPLICANT, LABEL, SCHEMAS
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)")
+            source = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS FROM {source}")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -29,7 +30,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
     doubles_last = sorted(actual.schema, key=lambda field: field.type == pa.float64())
-    actual, expected = (rows.sort_by([(field.name, "ascending") for field in doubles_last]) for rows in (actual, expected))
+    order = [(field.name, "ascending") for field in doubles_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in doubles_last:
         got, wanted = actual[field.name], expected[field.name].cast(field.type)
         if field.type == pa.float64():

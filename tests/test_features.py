@@ -45,7 +45,7 @@ def test_an_infinite_ratio_enters_the_statistics(spark):
     records = [{"sk_id_curr": 1, "amt_payment": paid, "amt_instalment": owed} for paid, owed in amounts]
     found = features_of_one(history.INSTALLMENTS.apply(rows_of(spark, "installments_payments", *records), {}))
     assert [found[f"instal_payment_perc_{name}"] for name in ("max", "mean", "sum", "var")] == [INF, INF, INF, None]
-    assert (found["instal_count"], found["instal_num_instalment_version_nunique"], found["instal_dpd_mean"]) == (4, 0, 0)
+    assert [found[f"instal_{name}"] for name in ("count", "num_instalment_version_nunique", "dpd_mean")] == [4, 0, 0]
 
 
 def test_an_unseen_category_sets_no_indicator_but_counts_in_the_shares(spark):
@@ -88,10 +88,11 @@ def test_a_batch_is_filled_with_the_training_median(spark):
 
 
 def test_stored_features_keep_names_that_differ_only_in_case(spark, tmp_path):
-    table = feature_table(spark, [[1, 2, 3, INF]], [1], names=["c_OHE_Shop", "c_OHE_SHOP", "c_OHE_Shop ", "c_OHE_`a`.b,;{}"])
+    names = ["c_OHE_Shop", "c_OHE_SHOP", "c_OHE_Shop ", "c_OHE_`a`.b,;${env:HOME}"]
+    table = feature_table(spark, [[1, 2, 3, INF]], [1], names)
     write_features(table, str(tmp_path))
     stored = read_features(spark, str(tmp_path))
-    assert stored.names == table.names
+    assert list(stored.names) == sorted(table.names)
     assert_same_rows(stored.long(), table.long())
 
 

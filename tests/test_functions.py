@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.functions import numeric, tails
-from riskweave.functions.literals import array_literal
+from riskweave.functions.arrays import array_literal
 from riskweave.functions.names import clean_name, collisions, distinct_ignoring_case
 from riskweave.functions.outcomes import decide, metrics, outcome
 from riskweave.functions.randomness import random_fraction
@@ -41,7 +41,8 @@ def test_only_finite_values_survive(spark):
 
 def test_decisions_are_strict_and_outcomes_need_a_decision(spark):
     labels, scores = [0.0, 0.0, 1.0, 1.0, 1.0], [0.41, 0.42, 0.41, 0.9, None]
-    assert apply(spark, lambda label, score: outcome(label, decide(score, 0.41)), labels, scores) == ["tn", "fp", "fn", "tp", ""]
+    found = apply(spark, lambda label, score: outcome(label, decide(score, 0.41)), labels, scores)
+    assert found == ["tn", "fp", "fn", "tp", ""]
 
 
 def test_metrics_are_zero_without_a_divisor_and_costs_can_be_changed(spark):
@@ -67,7 +68,7 @@ def test_twin_names_get_a_suffix_that_no_other_name_has():
 
 
 def test_draws_for_different_purposes_are_uniform_and_independent(spark):
-    draws = spark.range(50_000).select(random_fraction("a", 1, "id").alias("a"), random_fraction("b", 1, "id").alias("b"))
+    draws = spark.range(50_000).select(*(random_fraction(purpose, 1, "id").alias(purpose) for purpose in "ab"))
     mean, low, high, correlation = draws.agg(F.avg("a"), F.min("a"), F.max("a"), F.corr("a", "b")).first()
     assert 0 <= low < high < 1 and abs(mean - 0.5) < 0.01 and abs(correlation) < 0.02
 

@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds a third of the rows."""
-    return spark.range(6000, numPartitions=12).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    return spark.range(6000, numPartitions=12).selectExpr("IF(id % 3 = 0, 0, id) AS key")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])

@@ -62,7 +62,8 @@ def rows_by_node(tree, values):
     reached = {1: np.ones(len(values), bool)}
     for node in tree[~tree.is_leaf].itertuples():
         left = values[:, int(node.feature[1:])] <= node.threshold
-        reached[2 * node.node_no], reached[2 * node.node_no + 1] = reached[node.node_no] & left, reached[node.node_no] & ~left
+        reached[2 * node.node_no] = reached[node.node_no] & left
+        reached[2 * node.node_no + 1] = reached[node.node_no] & ~left
     return reached
 
 
@@ -99,14 +100,15 @@ def test_the_first_tree_makes_the_best_of_all_splits(boosted):
 
 
 def test_boosting_over_many_blocks_gives_the_same_model(training, boosted):
-    (spread,) = fit_boosted([(training, replace(PENALISED, rounds=4))], values_per_block=300)
+    (spread,) = fit_boosted([(training, replace(PENALISED, rounds=4))], values_per_block=training.n_values // 40)
     pd.testing.assert_frame_equal(spread.nodes, boosted.first_trees(4).nodes)
 
 
 def test_models_fitted_together_equal_those_fitted_alone(spark, training, boosted):
     other = TrainingSet.of(feature_table(spark, *planted(500, seed=5)))
     few = replace(PENALISED, rounds=3)
-    _, short, longer = fit_models([(other, BoostingSettings(rounds=2)), (training, few), (training, replace(few, rounds=6))])
+    fits = [(other, BoostingSettings(rounds=2)), (training, few), (training, replace(few, rounds=6))]
+    _, short, longer = fit_models(fits)
     pd.testing.assert_frame_equal(short.nodes, boosted.first_trees(3).nodes)
     pd.testing.assert_frame_equal(longer.nodes, boosted.first_trees(6).nodes)
 
@@ -157,7 +159,8 @@ def test_runs_come_back_from_the_store_unchanged(spark, training, boosted, tmp_p
         ModelStore(spark, str(tmp_path)).save(name, run)
         loaded = ModelStore(spark, str(tmp_path)).load(name)
         assert replace(loaded, model=None) == replace(run, model=None)
-        np.testing.assert_array_equal(*(each.model.probability(inputs_of(each.model, values)) for each in (loaded, run)))
+        before, after = (each.model.probability(inputs_of(each.model, values)) for each in (run, loaded))
+        np.testing.assert_array_equal(before, after)
 
 
 def test_logistic_model_of_the_forms_is_close_to_the_optimum(spark, odd_dir):

@@ -37,7 +37,8 @@ def all_pairs(vectors, k, ids=None):
         distances = np.linalg.norm(vectors - vector, axis=1)
         nearest = [other for other in np.lexsort((ids, distances))[: k + 1] if ids[other] != own][:k]
         records += [(own, rank, ids[other], distances[other]) for rank, other in enumerate(nearest, start=1)]
-    return pd.DataFrame(records, columns=["id", "neighbor_rank", "neighbor_id", "distance"]).astype({"neighbor_rank": "int32"})
+    pairs = pd.DataFrame(records, columns=["id", "neighbor_rank", "neighbor_id", "distance"])
+    return pairs.astype({"neighbor_rank": "int32"})
 
 
 @pytest.mark.parametrize("cloud", CLOUDS)

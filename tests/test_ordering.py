@@ -25,10 +25,12 @@ def test_medians_are_exact_on_awkward_distributions(spark, buckets):
         "far apart": np.array([-1e300, -1e300, 1e300, 1e300]),
     }
     rows = pd.concat(pd.DataFrame({"name": name, "x": values}) for name, values in groups.items())
-    found = order_statistics(spark.createDataFrame(pa.table(rows.to_dict("list"))), F.col("name"), F.col("x"), buckets=buckets)
+    table = spark.createDataFrame(pa.table(rows.to_dict("list")))
+    found = order_statistics(table, F.col("name"), F.col("x"), buckets=buckets)
     for name, values in groups.items():
         own = found[name]
-        assert (own.n, own.minimum, own.maximum, own.median) == (len(values), values.min(), values.max(), np.median(values))
+        assert (own.n, own.minimum, own.maximum) == (len(values), values.min(), values.max())
+        assert own.median == np.median(values)
 
 
 def test_ranks_of_bigints_are_exact_beyond_double_precision(spark):

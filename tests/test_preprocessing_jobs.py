@@ -52,7 +52,7 @@ def test_a_batch_of_one_gets_the_same_values(state, batch, prepared):
 def test_a_batch_too_large_to_broadcast_gets_the_same_values(state, batch, prepared):
     large = RelatedTables.of(batch.applications, batch.history, max_broadcast=0)
     assert_same_rows(state.prepare(large).long(), prepared)
-    assert_same_rows(lacking_columns(state, large), lacking_columns(state, batch))
+    assert_same_rows(lacking_columns(state.encodings, large), lacking_columns(state.encodings, batch))
 
 
 def test_csv_input_gives_the_same_values(spark, state, batch, prepared, tmp_path):
@@ -71,7 +71,7 @@ def test_dropped_measures_and_category_columns_may_be_absent(state, batch):
     reduced = replace(batch, applications=batch.applications.drop("ext_source_1", "occupation_type"))
     cells = state.prepare(reduced, [name for name in state.final_columns if name.startswith("occupation_type")]).long()
     assert cells.select("value").distinct().collect() == [(0,)]
-    report = dict(lacking_columns(state, reduced).collect())
+    report = dict(lacking_columns(state.encodings, reduced).collect())
     assert [name for name, fillable in report.items() if not fillable] == ["ext_source_1"]
     assert {row.feature for row in cells.collect()} <= set(report)
 
@@ -82,7 +82,8 @@ def test_preparing_needs_no_python_and_no_product(state, batch, capsys):
 
 def test_only_the_tables_and_columns_of_wanted_features_are_read(state, batch, capsys):
     plan = plan_of(state.prepare(batch, ["payment_rate", "pos_sk_dpd_mean"]).rows, capsys)
-    read = {column for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for column in re.findall(r"(\w+):", schema)}
+    schemas = ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))
+    read = set(re.findall(r"(\w+):", schemas))
     assert read == {"sk_id_curr", "code_gender", "amt_annuity", "amt_credit", "sk_dpd"}
 
 
@@ -92,4 +93,5 @@ def test_entry_files_can_be_merged_in_any_grouping_and_twice(spark, odd_dir, tmp
     store.merge(files.where("day(sent_at) > 15"), "late")
     store.start_from(read_table(spark, odd_dir, "application_test"))
     store.merge(files.where("day(sent_at) <= 20"), "early")
-    assert_same_rows(typed_cells(store.read(), ["sk_id_curr", "file_id", "line_no"]), run_sql(MERGED_APPLICATIONS, odd_dir))
+    cells = typed_cells(store.read(), ["sk_id_curr", "file_id", "line_no"])
+    assert_same_rows(cells, run_sql(MERGED_APPLICATIONS, odd_dir))

@@ -69,6 +69,7 @@ STATEMENTS = {
     drift.drift_z_test: drift_sql.PROPORTION_DRIFT,
     drift.drift_report: drift_sql.DRIFT_REPORT,
     drift.drift_summary: drift_sql.DRIFT_SUMMARY,
+    drift.model_input_drift: drift_sql.MODEL_INPUT_DRIFT,
     drift.drift_report_job: drift_sql.FEATURE_DRIFT,
     explanations.importance_split: explanations_sql.SPLIT_IMPORTANCE,
     explanations.importance_gain: explanations_sql.GAIN_IMPORTANCE,
@@ -76,12 +77,14 @@ STATEMENTS = {
     scoring.compare_models: scoring_sql.MODEL_AGREEMENT,
     scoring.what_if: scoring_sql.SLOWER_REPAYMENT_EFFECT,
     scoring.score_position_by_class: scoring_sql.SCORE_POSITIONS,
+    scoring.registered_model_report: scoring_sql.REGISTERED_MODEL_REPORT,
     scoring.threshold_tuning_job: scoring_sql.MAIN_MODEL_THRESHOLDS,
     scoring.batch_scoring_job: scoring_sql.BATCH_DECISIONS,
     scoring.entry_file_scoring_job: scoring_sql.ENTRY_FILE_DECISIONS,
     preprocessing.feature_table: preprocessing_sql.FEATURE_TABLE,
     preprocessing.preprocess_train: preprocessing_sql.CLEANED_TRAINING_TABLE,
     preprocessing.preprocess_score: preprocessing_sql.PREPARED_BATCH,
+    preprocessing.batch_lacking_columns: preprocessing_sql.LACKING_BATCH_COLUMNS,
     preprocessing.fitted_state_io: preprocessing_sql.FITTED_STATE,
     preprocessing.drop_sparse: preprocessing_sql.SPARSE_COLUMNS,
     preprocessing.impute_median: preprocessing_sql.IMPUTED_MEASURES,

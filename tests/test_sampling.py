@@ -13,7 +13,7 @@ from tests.helpers import assert_same_rows
 
 def labelled(spark, *class_sizes):
     labels = [label for label, size in enumerate(class_sizes) for _ in range(size)]
-    return spark.createDataFrame([(2**40 + key, label) for key, label in enumerate(labels)], "sk_id_curr long, target int")
+    return spark.createDataFrame(list(enumerate(labels, start=2**40)), "sk_id_curr long, target int")
 
 
 def counts(rows, *columns):

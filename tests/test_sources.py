@@ -13,7 +13,8 @@ from riskweave.sources.tables import MissingColumnsError, read_table, small_tabl
 
 
 def test_csv_is_read_by_header_with_declared_types(spark, tmp_path):
-    (tmp_path / "BUREAU_balance.csv").write_text("STATUS,note,SK_ID_BUREAU,MONTHS_BALANCE\n0,x,5000000000,-1\n01,y,7,\n")
+    text = "STATUS,note,SK_ID_BUREAU,MONTHS_BALANCE\n0,x,5000000000,-1\n01,y,7,\n"
+    (tmp_path / "BUREAU_balance.csv").write_text(text)
     rows = read_table(spark, str(tmp_path), "bureau_balance")
     assert rows.schema == SCHEMAS["bureau_balance"]
     assert rows.collect() == [(5_000_000_000, -1.0, "0"), (7, None, "01")]
@@ -93,7 +94,8 @@ def test_the_greatest_version_wins_across_snapshots(spark, tmp_path, monkeypatch
 def test_an_interrupted_delivery_is_invisible_until_it_is_run_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(versions(spark, (1, 1, "first")), "a")
-    unmarked = versions(spark, (1, 2, "half written")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer = versions(spark, (1, 2, "half written")).write
+    unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(str(tmp_path / "00000001-b"))
     assert table.read().first().note == "first"
     table.upsert(versions(spark, (1, 2, "second")), "b")

@@ -50,9 +50,11 @@ def test_a_sweep_without_scores_still_has_every_threshold(spark):
 
 
 def test_density_needs_two_distinct_scores_and_integrates_to_one(spark):
-    curves = density_by_outcome(scores_of(spark, [0, 0, 0, 1, 1], [0.1, 0.2, 0.4, 0.9, 0.9])).toPandas().sort_values("x")
+    scores = scores_of(spark, [0, 0, 0, 1, 1], [0.1, 0.2, 0.4, 0.9, 0.9])
+    curves = density_by_outcome(scores).toPandas().sort_values("x")
     assert set(curves.status) == {"tn"}
-    assert all(np.trapezoid(own.density, own.x) == pytest.approx(1, abs=0.01) for _, own in curves.groupby("class_label"))
+    for _, own in curves.groupby("class_label"):
+        assert np.trapezoid(own.density, own.x) == pytest.approx(1, abs=0.01)
 
 
 def test_a_frequent_score_is_placed_after_all_equal_archived_ones(spark, many_partitions):
@@ -93,7 +95,8 @@ def test_sketches_keep_their_bounds_on_bunched_values_over_many_partitions(spark
 
     exact = evaluation.evaluate(rows, []).first().roc_auc
     assert evaluation.approximate_roc_auc(rows, []).first().roc_auc == pytest.approx(exact, abs=0.002)
-    statistic = drift.approximate_kolmogorov_smirnov(rows.where("target = 0"), rows.where("target = 1")).first().statistic
+    sides = rows.where("target = 0"), rows.where("target = 1")
+    statistic = drift.approximate_kolmogorov_smirnov(*sides).first().statistic
     assert statistic == pytest.approx(exact_ks(scores[labels == 0], scores[labels == 1]), abs=0.005)
     median = profiling.approximate_medians(rows.where("proba1 != 0.5")).first().approx_median
     assert (scores[scores != 0.5] <= median).mean() == pytest.approx(0.5, abs=0.001)

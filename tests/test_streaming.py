@@ -54,7 +54,11 @@ def run_with_a_crash(spark, odd_dir, tmp_path, monkeypatch):
 
 def test_decisions_keep_the_line_sent_last(spark, odd_dir, run_with_a_crash):
     model = registered_model(spark, odd_dir, "form_a")
-    output = run_with_a_crash(decisions, "entry_files", lambda files, to: decisions.decide_on_entry_files(files, model, to))
+
+    def start_job(files, output):
+        return decisions.decide_on_entry_files(files, model, output)
+
+    output = run_with_a_crash(decisions, "entry_files", start_job)
     assert_same_rows(decisions.decision_table(spark, output).read(), run_sql(streams_sql.LATEST_DECISIONS, odd_dir))
     rejected = spark.read.parquet(f"{output}/rejected_lines.parquet").select("file_id", "line_no")
     assert rejected.count() == rejected.distinct().count() > 0
@@ -62,12 +66,13 @@ def test_decisions_keep_the_line_sent_last(spark, odd_dir, run_with_a_crash):
 
 def test_repayment_features_count_every_payment_once(spark, odd_dir, run_with_a_crash):
     output = run_with_a_crash(features, "installments_payments", features.track_repayments)
-    assert_same_rows(features.repayment_table(spark, output).read(), run_sql(features_sql.INSTALLMENT_FEATURES, odd_dir))
+    expected = run_sql(features_sql.INSTALLMENT_FEATURES, odd_dir)
+    assert_same_rows(features.repayment_table(spark, output).read(), expected)
 
 
 def test_prepared_applications_are_appended_once(spark, odd_dir, run_with_a_crash):
-    wanted = registered_model(spark, odd_dir, "main").features.__contains__
-    state, _ = fit_preprocessing(RelatedTables.load(spark, odd_dir, "application_train"), wanted=wanted)
+    wanted = registered_model(spark, odd_dir, "main").features
+    state, _ = fit_preprocessing(RelatedTables.load(spark, odd_dir, "application_train"), features=wanted)
     batch = RelatedTables.load(spark, odd_dir, "application_test")
 
     def start_job(applications, output):
@@ -78,11 +83,18 @@ def test_prepared_applications_are_appended_once(spark, odd_dir, run_with_a_cras
 
 
 def test_cost_monitor_counts_every_application_once(spark, odd_dir, run_with_a_crash):
-    output = run_with_a_crash(monitors, "application_train", lambda rows, to: monitors.monitor_cost(rows, "ext_source_2", to))
+    def start_job(applications, output):
+        return monitors.monitor_cost(applications, "ext_source_2", output)
+
+    output = run_with_a_crash(monitors, "application_train", start_job)
     assert_same_rows(monitors.cost_table(spark, output).read(), run_sql(streams_sql.MONITORED_COST, odd_dir))
 
 
 def test_late_files_revise_their_days_drift(spark, odd_dir, run_with_a_crash):
     baseline = read_table(spark, odd_dir, "application_train")
-    output = run_with_a_crash(monitors, "entry_files", lambda files, to: monitors.monitor_daily_drift(files, baseline, to))
+
+    def start_job(files, output):
+        return monitors.monitor_daily_drift(files, baseline, output)
+
+    output = run_with_a_crash(monitors, "entry_files", start_job)
     assert_same_rows(monitors.daily_drift_table(spark, output).read(), run_sql(streams_sql.DAILY_DRIFT, odd_dir))

@@ -132,10 +132,12 @@ def test_explanation_of_the_main_model_adds_up(spark, tiny_dir, tmp_path):
     model = registered_model(spark, tiny_dir, "main")
     table = scoring.training_features_of(spark, tiny_dir, model)
     importances = explain_model(table, model, str(tmp_path)).toPandas().sort_values("shap_rank")
-    attributions, examples, changed = (pd.read_parquet(tmp_path / f"{name}.parquet") for name in ("attributions", "examples", "what_if"))
+    written = ("attributions", "examples", "what_if")
+    attributions, examples, changed = (pd.read_parquet(tmp_path / f"{name}.parquet") for name in written)
     margins = with_margin(table, model).rows.toPandas().set_index("sk_id_curr").margin
 
-    assert importances.splits.sum() == (~model.nodes.is_leaf).sum() and importances.mean_abs_shap.is_monotonic_decreasing
+    assert importances.splits.sum() == (~model.nodes.is_leaf).sum()
+    assert importances.mean_abs_shap.is_monotonic_decreasing
     assert importances.mean_shap.sum() == pytest.approx(margins.mean() - attributions.base_value[0])
     assert len(attributions) == len(margins) * len(model.features)
     last_steps = examples[examples.step_no == 10]
