@@ -25,6 +25,7 @@ from riskweave.runtime import map_concurrently, shared_folder, ship_package
 from riskweave.sources.schemas import LABEL
 
 VALUES_PER_BLOCK = 16_000_000
+_LEAST_VALUES_PER_TASK = 250_000
 
 # How many blocks' histograms one task adds up.
 _FAN_IN = 32
@@ -45,7 +46,8 @@ def fit_boosted(
     boosters = [Booster(settings, math.log(each.sizes.positives / each.sizes.negatives)) for each, settings in fits]
     n_blocks = {training: math.ceil(training.n_values / values_per_block) for training in sets}
     # With fewer blocks than cores, the features are shared out as well.
-    n_bands = math.ceil(spark.sparkContext.defaultParallelism / 2 / sum(n_blocks.values()))
+    cores_per_block = max(1, spark.sparkContext.defaultParallelism // sum(n_blocks.values()))
+    n_bands = min(cores_per_block, math.ceil(min(sets[0].n_values, values_per_block) / _LEAST_VALUES_PER_TASK))
     bins = dict(zip(sets, map_concurrently(spark, Bins.fit, sets)))
 
     def tiles_of(training: TrainingSet) -> RDD:

@@ -63,6 +63,8 @@ class _Point(NamedTuple):
 
 def fit_logistic(training: TrainingSet, settings: LogisticSettings) -> LogisticModel:
     names = training.table.names
+    if not training.sizes.total:
+        raise ValueError("There are no rows to fit a logistic model on")
     if len(names) > MAX_FEATURES:
         raise ValueError(f"A logistic model may have at most {MAX_FEATURES} features, not {len(names)}")
     best = _evaluate(training, np.zeros(len(names) + 1), settings.c)

@@ -37,6 +37,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     options = {**_DIALECT, "multiLine": files.is_folder(spark, path), "mode": "FAILFAST"}
     if schema is None:
         return spark.read.options(**options).csv(path, inferSchema=True)
+    if all(name.startswith("_") for name in files.list_names(spark, path)):
+        return spark.createDataFrame([], schema)
     declared = {field.name.lower(): field for field in schema}
     header = spark.read.options(**options).csv(path).columns
     layout = StructType([declared.get(name.lower(), StructField(name, StringType())) for name in header])

@@ -48,9 +48,7 @@ def parse_lines(entry_files: DataFrame) -> DataFrame:
     Only ok lines carry values; :func:`as_applications` turns those into columns.
     """
     names = F.array_join(F.transform("header", lambda name: F.translate(name, ",", " ")), ",")
-    positions = F.transform(
-        array_literal(_DECLARED, "string"), lambda name: F.find_in_set(name, F.col("names")) - 1
-    )
+    positions = F.transform(array_literal(_DECLARED, "string"), lambda name: F.find_in_set(name, F.col("names")) - 1)
     files = with_computed(with_computed(with_header(entry_files), names=names), positions=positions)
     declared = F.transform(F.transform("positions", lambda position: F.get("fields", position)), _null_if_empty)
     lines = with_computed(_split_lines(files, "positions"), declared=declared)
