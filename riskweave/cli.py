@@ -30,6 +30,7 @@ _OPTION_HELP = {
     "entry_table": "name of the table of applications",
     "clean": "drop sparse features and fill the gaps in the others",
     "missing_limit": "drop features that are missing in more than this share of rows",
+    "reach": "share of the radius that is searched for oversampling neighbours; 1 is exact, 0.5 far cheaper",
     "model": "name of the model",
     "store": "folder of saved runs that holds the model; by default it is in the data folder's model_nodes",
     "threshold": "refuse credit above this default probability",
@@ -62,9 +63,9 @@ def prepare(spark: SparkSession, data: str, state: str, output: str, entry_table
     preprocessing.preprocess_batch(spark, data, state, output, entry_table)
 
 
-def train(spark: SparkSession, data: str, output: str) -> None:
+def train(spark: SparkSession, data: str, output: str, reach: float = 1.0) -> None:
     """Train, evaluate and explain the production model, from the raw tables."""
-    training.train_production_model(spark, data, output)
+    training.train_production_model(spark, data, output, reach=reach)
     ModelStore(spark, f"{output}/models").load_table(training.PRODUCTION_RUN, "metrics").show(vertical=True)
 
 

@@ -14,7 +14,7 @@ from riskweave.features.application import FormEncoding, form_features
 from riskweave.features.related import RelatedTables
 from riskweave.features.selection import Wanted, everything
 from riskweave.functions.names import indicator_name
-from riskweave.operators.encoding import Vocabulary
+from riskweave.operators.encoding import Vocabulary, learn_vocabulary
 from riskweave.operators.feature_table import FEATURES, FeatureTable
 from riskweave.operators.joins import join_lookup
 from riskweave.runtime import run_concurrently
@@ -40,8 +40,9 @@ class Encodings:
             return features is None or any(indicator_name(column, "") in feature for feature in features)
 
         def vocabulary_of(table: str) -> Vocabulary:
-            columns = list(filter(is_needed, string_columns(tables.history[table].schema)))
-            return history.history_vocabulary(tables.restricted(table).select(columns)) if columns else {}
+            rows = tables.history[table]
+            columns = list(filter(is_needed, string_columns(rows.schema)))
+            return learn_vocabulary(rows, columns, null_category=True, among=tables.keys_of(table))
 
         form, *vocabularies = run_concurrently(
             tables.applications.sparkSession,

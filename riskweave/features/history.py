@@ -20,7 +20,7 @@ from riskweave.operators.aggregation import (
 )
 from riskweave.operators.encoding import Vocabulary, encode, learn_vocabulary
 from riskweave.operators.feature_table import FEATURES, FeatureTable
-from riskweave.operators.joins import join_lookup
+from riskweave.operators.joins import KeySet, join_lookup
 from riskweave.sources.schemas import APPLICANT, CREDIT, SCHEMAS, double_columns, string_columns
 
 # The statistics taken of each measure, table by table.
@@ -83,9 +83,9 @@ PREVIOUS_LOAN_DAYS = (
 )
 
 
-def history_vocabulary(rows: DataFrame) -> dict[str, list[str]]:
+def history_vocabulary(rows: DataFrame, among: KeySet | None = None) -> dict[str, list[str]]:
     """The categories of all text columns of a history table, where null is a category of its own."""
-    return learn_vocabulary(rows, string_columns(rows.schema), null_category=True)
+    return learn_vocabulary(rows, string_columns(rows.schema), null_category=True, among=among)
 
 
 def with_credit_ratio(applications: DataFrame) -> DataFrame:

@@ -37,11 +37,12 @@ class RelatedTables:
 
     def restricted(self, table: str) -> DataFrame:
         """Exactly the rows of a history table that belong to the batch's applicants."""
-        return self._keys_of(table).restrict(self.history[table])
+        return self.keys_of(table).restrict(self.history[table])
 
     def prefiltered(self) -> dict[str, DataFrame]:
         """The history tables with at least the batch's rows; other rows are removed where that is cheap."""
-        return {table: self._keys_of(table).prefilter(rows) for table, rows in self.history.items()}
+        return {table: self.keys_of(table).prefilter(rows) for table, rows in self.history.items()}
 
-    def _keys_of(self, table: str) -> KeySet:
+    def keys_of(self, table: str) -> KeySet:
+        """The keys through which a history table's rows belong to the batch."""
         return self.applicants if APPLICANT in self.history[table].columns else self.credits

@@ -1,8 +1,8 @@
 """The Spark job that fits boosted trees.
 
 The binned rows are spread over partitions of bounded size. Every scan maps them to histograms, sums those in
-a tree of shuffles, and picks the splits on the executors; only splits are collected. This is the one place that
-uses RDDs: the partitions are NumPy blocks that are read hundreds of times and carry each row's margins along.
+a tree of shuffles, and picks the splits on the executors; only splits are collected. It works on an RDD,
+because the partitions are NumPy blocks that are read hundreds of times and carry each row's margins along.
 """
 
 from __future__ import annotations

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import chain
+
+from pyspark.sql import SparkSession
 
 from riskweave.models.base import ConstantModel, Model
 from riskweave.models.boosting import BoostingSettings, fit_boosted
 from riskweave.models.forest import ForestSettings, fit_forest
 from riskweave.models.logistic import LogisticSettings, fit_logistic
 from riskweave.models.training_set import TrainingSet
-from riskweave.runtime import map_concurrently, run_concurrently
+from riskweave.runtime import map_concurrently
 
 Settings = LogisticSettings | ForestSettings | BoostingSettings
 Fit = tuple[TrainingSet, Settings]
@@ -31,13 +35,7 @@ def fit_models(fits: Sequence[Fit]) -> list[Model]:
     """
     spark = fits[0][0].table.rows.sparkSession
     sources = {fit: _largest_like(fit, fits) for fit in fits if fit[0].sizes.minority}
-    distinct = list(dict.fromkeys(sources.values()))
-    boosted = [fit for fit in distinct if isinstance(fit[1], BoostingSettings)]
-    others = [fit for fit in distinct if fit not in boosted]
-    boosted_models, other_models = run_concurrently(
-        spark, lambda: fit_boosted(boosted), lambda: map_concurrently(spark, _fit_with_mllib, others)
-    )
-    fitted = dict(zip(boosted + others, boosted_models + other_models))
+    fitted = _fit_each(spark, list(dict.fromkeys(sources.values())))
 
     def model_of(fit: Fit) -> Model:
         training, settings = fit
@@ -64,6 +62,19 @@ def _largest_like(fit: Fit, fits: Sequence[Fit]) -> Fit:
     return training, max(alike, key=lambda other: getattr(other, size))
 
 
-def _fit_with_mllib(fit: Fit) -> Model:
-    training, settings = fit
-    return fit_forest(training, settings) if isinstance(settings, ForestSettings) else fit_logistic(training, settings)
+def _fit_each(spark: SparkSession, fits: Sequence[Fit]) -> dict[Fit, Model]:
+    """Run the fits side by side, in groups that share their scans: all boosted ones, and a set's logistic ones."""
+    groups: dict[object, list[Fit]] = defaultdict(list)
+    for training, settings in sorted(fits, key=lambda fit: not isinstance(fit[1], BoostingSettings)):
+        shared = {BoostingSettings: "boosted", LogisticSettings: training}.get(type(settings), (training, settings))
+        groups[shared].append((training, settings))
+
+    def fit_group(group: Sequence[Fit]) -> list[Model]:
+        training, settings = group[0]
+        if isinstance(settings, BoostingSettings):
+            return fit_boosted(group)
+        if isinstance(settings, LogisticSettings):
+            return fit_logistic(training, [candidate for _, candidate in group])
+        return [fit_forest(training, settings)]
+
+    return dict(zip(chain(*groups.values()), chain(*map_concurrently(spark, fit_group, groups.values()))))

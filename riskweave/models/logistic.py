@@ -20,11 +20,13 @@ from riskweave.operators.feature_table import FEATURES
 from riskweave.runtime import ship_package
 from riskweave.sources.schemas import LABEL
 
-# Every task returns a square matrix of this side at most, 128 MB.
+# A task returns no more values than a square matrix of this side holds, 128 MB.
 MAX_FEATURES = 4096
 
 # Added to the scaled curvature, so that features which are copies of each other leave it invertible.
 _DAMPING = 1e-12
+# A loss that rises by no more than this share has only been rounded differently.
+_ROUNDING = 1e-14
 
 
 @dataclass(frozen=True)
@@ -61,24 +63,44 @@ class _Point(NamedTuple):
     curvature: np.ndarray
 
 
-def fit_logistic(training: TrainingSet, settings: LogisticSettings) -> LogisticModel:
-    names = training.table.names
+class _Descent:
+    """One fit's way to its optimum. A step that does not lower the loss is halved and tried again."""
+
+    def __init__(self, settings: LogisticSettings, n_features: int):
+        self.settings = settings
+        self.trial = np.zeros(n_features + 1)
+        self.best: _Point | None = None
+        self.is_done = False
+        self._n_steps = 0
+
+    def take(self, sums: np.ndarray, n_rows: int) -> None:
+        """Move on, given the :func:`_loss_sums` at the ``trial`` weights."""
+        point = _penalised(self.trial, sums, n_rows, self.settings.c)
+        if self.best is not None:
+            self._n_steps += 1
+            expected_gain = self.best.gradient @ (self.best.weights - self.trial) / 2
+            self.is_done = expected_gain < self.settings.tol or self._n_steps >= self.settings.max_iterations
+        if self.best is None or point.loss <= self.best.loss * (1 + _ROUNDING):
+            self.best, self.trial = point, point.weights + _newton_step(point)
+        else:
+            self.trial = (self.best.weights + self.trial) / 2
+
+
+def fit_logistic(training: TrainingSet, candidates: Sequence[LogisticSettings]) -> list[LogisticModel]:
+    """One model per candidate. They share their scans, and equal trial weights are evaluated once."""
+    names = list(training.table.names)
     if not training.sizes.total:
         raise ValueError("There are no rows to fit a logistic model on")
     if len(names) > MAX_FEATURES:
         raise ValueError(f"A logistic model may have at most {MAX_FEATURES} features, not {len(names)}")
-    best = _evaluate(training, np.zeros(len(names) + 1), settings.c)
-    step = _newton_step(best)
-    for _ in range(settings.max_iterations):
-        expected_gain = -best.gradient @ step / 2
-        trial = _evaluate(training, best.weights + step, settings.c)
-        if trial.loss <= best.loss * (1 + 1e-14):
-            best, step = trial, _newton_step(trial)
-        else:
-            step = step / 2
-        if expected_gain < settings.tol:
-            break
-    return LogisticModel(list(names), best.weights[:-1].tolist(), float(best.weights[-1]), float(best.loss))
+    descents = [_Descent(settings, len(names)) for settings in candidates]
+    fits_per_scan = (MAX_FEATURES + 1) ** 2 // (len(names) + 1) ** 2
+    while moving := [descent for descent in descents if not descent.is_done][:fits_per_scan]:
+        trials, place = np.unique([descent.trial for descent in moving], axis=0, return_inverse=True)
+        for descent, sums in zip(moving, _scan(training, trials)[place]):
+            descent.take(sums, training.sizes.total)
+    optima = [descent.best for descent in descents]
+    return [LogisticModel(names, at.weights[:-1].tolist(), float(at.weights[-1]), float(at.loss)) for at in optima]
 
 
 def _newton_step(point: _Point) -> np.ndarray:
@@ -87,30 +109,38 @@ def _newton_step(point: _Point) -> np.ndarray:
     return -scale * np.linalg.solve(scaled, scale * point.gradient)
 
 
-def _evaluate(training: TrainingSet, weights: np.ndarray, c: float) -> _Point:
-    """One scan: each partition sums its rows' loss and derivatives, and those sums are added up in a tree."""
-    size = len(weights)
+def _penalised(weights: np.ndarray, sums: np.ndarray, n_rows: int, c: float) -> _Point:
+    loss, gradient, curvature = np.split(sums / n_rows, [1, 1 + len(weights)])
+    penalty = np.r_[np.full(len(weights) - 1, 1 / (c * n_rows)), 0]
+    return _Point(
+        weights,
+        loss.item() + penalty @ weights**2 / 2,
+        gradient + penalty * weights,
+        curvature.reshape(len(weights), -1) + np.diag(penalty),
+    )
+
+
+def _scan(training: TrainingSet, trials: np.ndarray) -> np.ndarray:
+    """The :func:`_loss_sums` of all rows for each trial. The partitions' sums are added up in a tree."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + size + size * size)
+    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = trials.shape[1]
+        sums = np.zeros((len(trials), 1 + size + size**2))
         for batch in batches:
-            labels = batch[LABEL].to_numpy()
-            design = np.column_stack([to_matrix(batch[FEATURES]), np.ones(len(labels))])
-            margins = design @ weights
-            default, repaid = logistic(margins), logistic(-margins)
-            weighted = design * np.sqrt(default * repaid)[:, None]
-            loss = np.logaddexp(0, np.where(labels, -margins, margins)).sum()
-            sums += np.r_[loss, np.where(labels, -repaid, default) @ design, (weighted.T @ weighted).ravel()]
+            design = np.column_stack([to_matrix(batch[FEATURES]), np.ones(batch.num_rows)])
+            sums += [_loss_sums(design, batch[LABEL].to_numpy(), weights) for weights in trials]
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     rows = training.packed_rows()
     ship_package(rows.sparkSession)
-    partials = rows.mapInArrow(partial_sums, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
-    sums = partials.treeReduce(np.add, depth=3) / training.sizes.total
-    penalty = np.r_[np.full(size - 1, 1 / (c * training.sizes.total)), 0]
-    return _Point(
-        weights,
-        sums[0] + penalty @ weights**2 / 2,
-        sums[1 : 1 + size] + penalty * weights,
-        sums[1 + size :].reshape(size, size) + np.diag(penalty),
-    )
+    partials = rows.mapInArrow(partition_sums, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
+    return partials.treeReduce(np.add, depth=3).reshape(len(trials), -1)
+
+
+def _loss_sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Some rows' log loss, its gradient and its curvature matrix, laid end to end."""
+    margins = design @ weights
+    default, repaid = logistic(margins), logistic(-margins)
+    weighted = design * np.sqrt(default * repaid)[:, None]
+    loss = np.logaddexp(0, np.where(labels, -margins, margins)).sum()
+    return np.r_[loss, np.where(labels, -repaid, default) @ design, (weighted.T @ weighted).ravel()]

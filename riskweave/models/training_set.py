@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskweave.functions.randomness import DEFAULT_SEED
 from riskweave.operators.feature_table import FEATURES, FeatureTable
 from riskweave.operators.oversampling import ClassSizes, oversample
 from riskweave.sources.schemas import LABEL
@@ -32,11 +31,11 @@ class TrainingSet:
         return cls(stored, ClassSizes.of(stored.rows))
 
     @classmethod
-    def oversampled(cls, table: FeatureTable, neighbors: int, seed: int = DEFAULT_SEED) -> TrainingSet:
+    def oversampled(cls, table: FeatureTable, neighbors: int, reach: float = 1.0) -> TrainingSet:
         """The rows with synthetic minority rows added. These exist only here, and so never reach an evaluation."""
         real = ClassSizes.of(table.rows)
         balanced = ClassSizes(*[real.minority + real.synthetic] * 2) if real.synthetic else real
-        return cls(oversample(table, neighbors, seed, sizes=real).checkpoint(), balanced, real.synthetic)
+        return cls(oversample(table, neighbors, reach=reach, sizes=real).checkpoint(), balanced, real.synthetic)
 
     @property
     def n_values(self) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import array_literal
 from riskweave.functions.names import NULL_CATEGORY, indicator_name, quoted
+from riskweave.operators.joins import KeySet
 from riskweave.operators.reshape import pack
 from riskweave.sources.tables import small_table
 
@@ -28,20 +29,27 @@ def category_cells(rows: DataFrame, columns: Sequence[str], null_category: bool,
     return cells.fillna(NULL_CATEGORY, ["category"]) if null_category else cells.where("category IS NOT NULL")
 
 
-def describe_categories(rows: DataFrame, columns: Sequence[str], null_category: bool) -> DataFrame:
+def describe_categories(
+    rows: DataFrame, columns: Sequence[str], null_category: bool, among: KeySet | None = None
+) -> DataFrame:
     """The vocabulary as a table: per column and category, its indicator, its ``position`` from 1 and its rows."""
     records = [
         (column, category, indicator_name(column, category), position, n_rows)
-        for column, counts in _count_categories(rows, columns, null_category).items()
+        for column, counts in _count_categories(rows, columns, null_category, among).items()
         for position, (category, n_rows) in enumerate(counts.items(), start=1)
     ]
     schema = "column_name string, category string, indicator_name string, position int, n_rows bigint"
     return small_table(rows.sparkSession, records, schema)
 
 
-def learn_vocabulary(rows: DataFrame, columns: Sequence[str], null_category: bool) -> dict[str, list[str]]:
-    """Each column's values in code point order. With ``null_category``, ``nan`` always comes last."""
-    return {column: list(counts) for column, counts in _count_categories(rows, columns, null_category).items()}
+def learn_vocabulary(
+    rows: DataFrame, columns: Sequence[str], null_category: bool, among: KeySet | None = None
+) -> dict[str, list[str]]:
+    """Each column's values in code point order, in all rows or those whose key is ``among`` a set.
+
+    With ``null_category``, ``nan`` always comes last.
+    """
+    return {column: list(counts) for column, counts in _count_categories(rows, columns, null_category, among).items()}
 
 
 def learn_codes(rows: DataFrame, columns: Sequence[str], key: str) -> dict[str, list[str]]:
@@ -75,12 +83,17 @@ def indicator_conditions(vocabulary: Vocabulary) -> dict[str, str]:
     }
 
 
-def _count_categories(rows: DataFrame, columns: Sequence[str], null_category: bool) -> dict[str, dict[str, int]]:
+def _count_categories(
+    rows: DataFrame, columns: Sequence[str], null_category: bool, among: KeySet | None
+) -> dict[str, dict[str, int]]:
     """Rows per column and category, in the order of the indicators, from one scan for all columns."""
     counts: dict[str, dict[str, int]] = {column: {} for column in columns}
     if not columns:
         return counts
-    counted = category_cells(rows, columns, null_category).groupBy("position", "category").count()
+    if among:
+        counted = among.count_by(category_cells(rows, columns, null_category, among.key), "position", "category")
+    else:
+        counted = category_cells(rows, columns, null_category).groupBy("position", "category").count()
     found = _collect_categories(counted, columns)
     for position, category, n_rows in sorted(found, key=lambda row: (row.category == NULL_CATEGORY, row.category)):
         counts[columns[position]][category] = n_rows

@@ -49,10 +49,17 @@ class FeatureTable:
     @classmethod
     def from_wide(cls, rows: DataFrame, only: Collection[str] | None = None) -> FeatureTable:
         """Take every double column as a feature, or ``only`` some of them: the inverse of :meth:`wide`."""
-        schema = rows.schema
-        names = {f.name: f.metadata.get(_EXACT_NAME, f.name) for f in schema if isinstance(f.dataType, DoubleType)}
-        values = {name: quoted(column) for column, name in names.items() if only is None or name in only}
-        return cls.from_sql(rows, values, [column for column in schema.names if column not in names])
+        columns, values, carried = [], {}, []
+        for position, field in enumerate(rows.schema):
+            # Features are renamed by position, because SQL would take "${...}" in a name for a variable.
+            is_feature = isinstance(field.dataType, DoubleType)
+            columns.append(f"_{position}" if is_feature else field.name)
+            name = field.metadata.get(_EXACT_NAME, field.name)
+            if not is_feature:
+                carried.append(field.name)
+            elif only is None or name in only:
+                values[name] = columns[-1]
+        return cls.from_sql(rows.toDF(*columns), values, carried)
 
     @property
     def carried(self) -> list[str]:

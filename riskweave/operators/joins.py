@@ -65,6 +65,14 @@ class KeySet:
             return rows.join(F.broadcast(self.keys), self.key, "left_semi")
         return join_lookup(rows, self.keys.distinct(), self.key, "left_semi")
 
+    def count_by(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The ``count`` of the set's rows per combination of ``columns``. Only counts are ever shuffled."""
+        if self.is_small:
+            return self.restrict(rows).groupBy(*columns).count()
+        per_key = rows.groupBy(self.key, *columns).count()
+        members = per_key.join(self.keys.distinct(), self.key, "left_semi")
+        return members.groupBy(*columns).agg(F.sum("count").alias("count"))
+
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Restrict ``rows`` if that takes no shuffle.
 

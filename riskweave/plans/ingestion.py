@@ -19,6 +19,7 @@ from riskweave.operators.reshape import union_tagged
 from riskweave.runtime import checkpoint, map_concurrently
 from riskweave.sources import entry_files
 from riskweave.sources.entry_files import LINE_ORDER
+from riskweave.sources.files import qualified
 from riskweave.sources.keyed_table import KeyedTable, latest
 from riskweave.sources.schemas import APPLICANT, CREDIT, SCORING_TABLE, string_columns
 from riskweave.sources.tables import write_table
@@ -29,6 +30,8 @@ def extract_batch(spark: SparkSession, data_dir: str, output_dir: str, entry_tab
 
     Returns per table the rows read and kept, and the kept rows' distinct keys, missing cells and text length.
     """
+    if qualified(spark, output_dir) == qualified(spark, data_dir):
+        raise ValueError("The extract needs a folder of its own, or it would replace the tables it is taken from")
     tables = RelatedTables.load(spark, data_dir, entry_table)
     sources = {entry_table: tables.applications, **tables.history}
 

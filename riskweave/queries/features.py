@@ -29,7 +29,7 @@ from riskweave.operators.encoding import (
 from riskweave.operators.joins import KeySet
 from riskweave.operators.reshape import union_tagged
 from riskweave.plans.training import FEATURE_DECIMALS
-from riskweave.runtime import map_concurrently, scratch_folder
+from riskweave.runtime import map_concurrently, run_concurrently, scratch_folder
 from riskweave.sources import files
 from riskweave.sources.schemas import APPLICANT, CREDIT, LABEL, LOAN, SCORING_TABLE, TRAINING_TABLE, string_columns
 from riskweave.sources.tables import read_table, read_tables
@@ -71,8 +71,8 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     def describe(name: str) -> DataFrame:
         if name == TRAINING_TABLE:
             return describe_categories(eligible(tables.applications), CATEGORY_COLUMNS, null_category=False)
-        rows = tables.restricted(name)
-        return describe_categories(rows, string_columns(rows.schema), null_category=True)
+        rows = tables.history[name]
+        return describe_categories(rows, string_columns(rows.schema), null_category=True, among=tables.keys_of(name))
 
     names = [TRAINING_TABLE, *tables.history]
     return union_tagged(dict(zip(names, map_concurrently(spark, describe, names))), "table_name")
@@ -107,8 +107,11 @@ def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per applicant: the mix of credit states, currencies and types, and their credits' mean status mix."""
     credits, balances = read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values()
-    known = KeySet.of(credits, CREDIT).restrict(balances)
-    categories, statuses = map_concurrently(spark, history.history_vocabulary, [credits, known])
+    categories, statuses = run_concurrently(
+        spark,
+        lambda: history.history_vocabulary(credits),
+        lambda: history.history_vocabulary(balances, among=KeySet.of(credits, CREDIT)),
+    )
     return history.roll_up_bureau(credits, balances, categories, statuses, is_indicator).long()
 
 

@@ -34,7 +34,7 @@ def load_related(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scoring batch and all history as CSV, extract the batch from those files, and account for it."""
     tables = read_tables(spark, data_dir, [SCORING_TABLE, *HISTORY_TABLES])
     folder = scratch_folder(spark, "related-tables")
-    map_concurrently(spark, lambda name: write_csv(tables[name], f"{folder}/export/{name}.csv"), tables)
+    map_concurrently(spark, lambda name: write_csv(tables[name], f"{folder}/export", name), tables)
     return extract_batch(spark, f"{folder}/export", f"{folder}/batch")
 
 

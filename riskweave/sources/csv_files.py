@@ -19,10 +19,14 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` in place of an earlier export. Null, NaN and empty strings become empty fields."""
-    writer = without_nan(rows).write.mode("overwrite").options(**_DIALECT, emptyValue="")
-    writer.partitionBy(*partition_by).csv(path)
+def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> str:
+    """Write the export ``name`` of an output folder, in place of an earlier run's, and return its path.
+
+    Null, NaN and empty strings become empty fields.
+    """
+    path = f"{folder}/{name}.csv"
+    without_nan(rows).write.mode("overwrite").options(**_DIALECT, emptyValue="").partitionBy(*partition_by).csv(path)
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.operators.reshape import union_tagged
+from riskweave.operators.joins import MAX_BROADCAST_KEYS
+from riskweave.operators.reshape import union_all, union_tagged
 from riskweave.operators.sampling import top_rows
 from riskweave.sources import files
 
@@ -65,8 +66,17 @@ class KeyedTable:
         return self._winners([keep_keys(part) for part in self._read_parts(live)])
 
     def _winners(self, parts: Sequence[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
+        """Merge a snapshot and later deliveries. While those are small, only the rows they touch are shuffled."""
+        snapshot, *changes = parts
+        if not changes:
+            return snapshot
+        touched = union_all(changes).select(*self.key)
+        if touched.count() > MAX_BROADCAST_KEYS:
+            return self._latest(parts)
+        contested, untouched = (snapshot.join(F.broadcast(touched), list(self.key), how) for how in ("semi", "anti"))
+        return untouched.unionByName(self._latest([contested, *changes])).select(snapshot.columns)
+
+    def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
         return latest(union_tagged(dict(enumerate(parts)), "part"), self.key, [*self.version, "part"]).drop("part")
 
     def _read_parts(self, parts: Sequence[re.Match]) -> list[DataFrame]:

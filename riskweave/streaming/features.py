@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,10 @@ from riskweave.operators.feature_table import FeatureTable
 from riskweave.operators.joins import KeySet
 from riskweave.plans.preprocessing import FEATURE_TABLE, PreprocessingState
 from riskweave.runtime import map_concurrently
+from riskweave.sources import files
 from riskweave.sources.keyed_table import KeyedTable
 from riskweave.sources.schemas import APPLICANT
+from riskweave.sources.tables import write_table
 from riskweave.streaming.micro_batches import append_batch, start, upsert_batch
 
 
@@ -32,11 +34,11 @@ def prepare_arriving_applications(
 ) -> StreamingQuery:
     """Append one model-ready row per arriving application to the feature table of ``output_dir``.
 
-    The history is rolled up once at the start, so a micro-batch only looks its applicants up.
+    The history is rolled up on the first start and kept under ``history``, so that micro-batches and later
+    starts only look their applicants up. A new state or new history needs a new output folder.
     """
     wanted = among(state.final_columns)
-    rollups = history_blocks(history, state.encodings, wanted)
-    blocks = map_concurrently(applications.sparkSession, FeatureTable.checkpoint, rollups)
+    blocks = _stored_once(history_blocks(history, state.encodings, wanted), applications.sparkSession, output_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         applicants = KeySet.of(batch, APPLICANT)
@@ -47,6 +49,16 @@ def prepare_arriving_applications(
     return start(applications, process, output_dir, every=every)
 
 
+def _stored_once(blocks: Sequence[FeatureTable], spark: SparkSession, output_dir: str) -> list[FeatureTable]:
+    def stored(number: int) -> FeatureTable:
+        folder, name = f"{output_dir}/history", f"block_{number}"
+        if files.exists(spark, f"{folder}/{name}.parquet/_SUCCESS"):
+            return FeatureTable(spark.read.parquet(f"{folder}/{name}.parquet"), blocks[number].names)
+        return FeatureTable(write_table(blocks[number].rows, folder, name), blocks[number].names)
+
+    return map_concurrently(spark, stored, range(len(blocks)))
+
+
 def repayment_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Each applicant's instalment features over all payments so far."""
     return KeyedTable(spark, f"{output_dir}/repayments", [APPLICANT])

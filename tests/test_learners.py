@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 
 from riskweave.models.base import ConstantModel, logistic, probabilities
-from riskweave.models.boosting import BoostingSettings, fit_boosted
+from riskweave.models.boosting import BoostingSettings, fit_boosted, fitting
 from riskweave.models.forest import ForestSettings, from_mllib
 from riskweave.models.learners import fit_model, fit_models
 from riskweave.models.logistic import LogisticSettings
@@ -104,6 +104,17 @@ def test_boosting_over_many_blocks_gives_the_same_model(training, boosted):
     pd.testing.assert_frame_equal(spread.nodes, boosted.first_trees(4).nodes)
 
 
+def test_boosting_survives_the_loss_of_its_cached_partitions(training, boosted, monkeypatch):
+    scan = fitting._scan
+    monkeypatch.setattr(fitting, "_scan", lambda tiles, *arguments: scan(tiles.unpersist(blocking=True), *arguments))
+    pd.testing.assert_frame_equal(fit_model(training, PENALISED).nodes, boosted.nodes)
+
+
+def test_sharing_the_features_out_gives_the_same_model(training, boosted, monkeypatch):
+    monkeypatch.setattr(fitting, "_LEAST_VALUES_PER_TASK", 1)
+    pd.testing.assert_frame_equal(fit_model(training, replace(PENALISED, rounds=4)).nodes, boosted.first_trees(4).nodes)
+
+
 def test_models_fitted_together_equal_those_fitted_alone(spark, training, boosted):
     other = TrainingSet.of(feature_table(spark, *planted(500, seed=5)))
     few = replace(PENALISED, rounds=3)
@@ -136,10 +147,11 @@ def test_a_forest_scores_as_mllib_does(spark, training):
     np.testing.assert_allclose(own, [row.prediction for row in scored])
 
 
-def test_logistic_fit_reaches_the_penalised_optimum(training):
-    model = fit_model(training, LogisticSettings(c=0.01))
-    weights, _ = newton_optimum(*planted(2000, seed=0), c=0.01)
-    np.testing.assert_allclose([*model.coefficients, model.intercept], weights, atol=1e-10)
+def test_logistic_fits_reach_their_penalised_optima(training):
+    candidates = [LogisticSettings(c=0.01), LogisticSettings(c=10)]
+    for settings, model in zip(candidates, fit_models([(training, settings) for settings in candidates])):
+        weights, _ = newton_optimum(*planted(2000, seed=0), settings.c)
+        np.testing.assert_allclose([*model.coefficients, model.intercept], weights, atol=1e-10)
 
 
 @pytest.mark.parametrize("settings", [PENALISED, ForestSettings(), LogisticSettings()])

@@ -57,7 +57,7 @@ def test_a_batch_too_large_to_broadcast_gets_the_same_values(state, batch, prepa
 
 def test_csv_input_gives_the_same_values(spark, state, batch, prepared, tmp_path):
     for name, rows in {"batch": batch.applications, **batch.history}.items():
-        write_csv(rows.toDF(*map(str.upper, rows.columns)), str(tmp_path / f"{name}.csv"))
+        write_csv(rows.toDF(*map(str.upper, rows.columns)), str(tmp_path), name)
     assert_same_rows(state.prepare(RelatedTables.load(spark, str(tmp_path), "batch")).long(), prepared)
 
 

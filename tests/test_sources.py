@@ -43,8 +43,9 @@ def test_an_export_replaces_the_last_and_keeps_every_digit_and_character(spark,
     records = [(2**62, 0.1 + 0.2, ' "a",\\b\n#é '), (-1, float("-inf"), "null"), (0, 5e-324, None)]
     rows = small_table(spark, records, "id long, number double, text string")
     for _ in range(2):
-        write_csv(rows, str(tmp_path / "export.csv"))
-    assert sorted(read_csv(spark, str(tmp_path / "export.csv"), rows.schema).collect()) == sorted(records)
+        path = write_csv(rows, str(tmp_path), "export")
+    assert sorted(read_csv(spark, path, rows.schema).collect()) == sorted(records)
+    assert read_csv(spark, write_csv(rows.limit(0), str(tmp_path), "export", ["id"]), rows.schema).isEmpty()
 
 
 # Made-up lines under the header sk_id_curr,amt_credit,occupation_type; most are corrupted on purpose.
@@ -80,7 +81,9 @@ def versions(spark, *records):
     return small_table(spark, records, "id long, version int, note string")
 
 
-def test_the_greatest_version_wins_across_snapshots(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_the_greatest_version_wins_across_snapshots(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", max_broadcast)
     monkeypatch.setattr(keyed_table, "SNAPSHOT_INTERVAL", 2)
     table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
     table.upsert(versions(spark, (1, 5, "newest"), (2, None, "unversioned")), "a")
