@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 
 from riskweave.functions.matrices import to_matrix
 from riskweave.models.base import logistic
@@ -95,10 +96,14 @@ def fit_logistic(training: TrainingSet, candidates: Sequence[LogisticSettings])
         raise ValueError(f"A logistic model may have at most {MAX_FEATURES} features, not {len(names)}")
     descents = [_Descent(settings, len(names)) for settings in candidates]
     fits_per_scan = (MAX_FEATURES + 1) ** 2 // (len(names) + 1) ** 2
-    while moving := [descent for descent in descents if not descent.is_done][:fits_per_scan]:
-        trials, place = np.unique([descent.trial for descent in moving], axis=0, return_inverse=True)
-        for descent, sums in zip(moving, _scan(training, trials)[place]):
-            descent.take(sums, training.sizes.total)
+    blocks = _cached_blocks(training)
+    try:
+        while moving := [descent for descent in descents if not descent.is_done][:fits_per_scan]:
+            trials, place = np.unique([descent.trial for descent in moving], axis=0, return_inverse=True)
+            for descent, sums in zip(moving, _scan(blocks, trials)[place]):
+                descent.take(sums, training.sizes.total)
+    finally:
+        blocks.unpersist()
     optima = [descent.best for descent in descents]
     return [LogisticModel(names, at.weights[:-1].tolist(), float(at.weights[-1]), float(at.loss)) for at in optima]
 
@@ -120,21 +125,27 @@ def _penalised(weights: np.ndarray, sums: np.ndarray, n_rows: int, c: float) ->
     )
 
 
-def _scan(training: TrainingSet, trials: np.ndarray) -> np.ndarray:
-    """The :func:`_loss_sums` of all rows for each trial. The partitions' sums are added up in a tree."""
+def _cached_blocks(training: TrainingSet) -> RDD:
+    """The rows as raw matrices of features, a 1 and the label, which later scans read without decoding them."""
 
-    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = trials.shape[1]
-        sums = np.zeros((len(trials), 1 + size + size**2))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            design = np.column_stack([to_matrix(batch[FEATURES]), np.ones(batch.num_rows)])
-            sums += [_loss_sums(design, batch[LABEL].to_numpy(), weights) for weights in trials]
-        yield pa.record_batch({"sums": [sums.tobytes()]})
+            block = np.column_stack([to_matrix(batch[FEATURES]), np.ones(batch.num_rows), batch[LABEL].to_numpy()])
+            yield pa.record_batch({"block": [block.tobytes()]})
 
     rows = training.packed_rows()
     ship_package(rows.sparkSession)
-    partials = rows.mapInArrow(partition_sums, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
-    return partials.treeReduce(np.add, depth=3).reshape(len(trials), -1)
+    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: row.block).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _scan(blocks: RDD, trials: np.ndarray) -> np.ndarray:
+    """The :func:`_loss_sums` of all rows for each trial. The partitions' sums are added up in a tree."""
+
+    def block_sums(block: bytes) -> np.ndarray:
+        rows = np.frombuffer(block).reshape(-1, trials.shape[1] + 1)
+        return np.array([_loss_sums(rows[:, :-1], rows[:, -1], weights) for weights in trials])
+
+    return blocks.map(block_sums).treeReduce(np.add, depth=3)
 
 
 def _loss_sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -23,8 +23,9 @@ _NUMBERS = double_columns(APPLICATION)
 _TEXTS = string_columns(APPLICATION)
 _DECLARED = [APPLICANT, *_NUMBERS, *_TEXTS]
 
+_LINES_PER_CHUNK = 500
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_LINE_END = r"\r?\n"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
@@ -33,11 +34,8 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def with_header(entry_files: DataFrame) -> DataFrame:
     """Add ``header``, the lower-case names in a file's first line. It is empty if that line is, or is misquoted."""
-    first_line = F.regexp_replace(F.split("content", _LINE_END, 2)[0], f"^{_BYTE_ORDER_MARK}", "")
-    line = F.col("first_line")
-    names = F.when(line != "", _split_fields(F.lower(line)))
-    files = with_computed(entry_files, first_line=first_line)
-    return with_computed(files, header=F.coalesce(names, array_literal([], "string"))).drop("first_line")
+    first_line = F.substring_index(_with_plain_line_ends(F.substring_index("content", "\n", 2)), "\n", 1)
+    return _parse_header(with_computed(entry_files, first_line=first_line))
 
 
 def parse_lines(entry_files: DataFrame) -> DataFrame:
@@ -47,11 +45,9 @@ def parse_lines(entry_files: DataFrame) -> DataFrame:
     without a 64-bit applicant id, else ``bad_number`` if a number field is not a finite decimal, else ``ok``.
     Only ok lines carry values; :func:`as_applications` turns those into columns.
     """
-    names = F.array_join(F.transform("header", lambda name: F.translate(name, ",", " ")), ",")
-    positions = F.transform(array_literal(_DECLARED, "string"), lambda name: F.find_in_set(name, F.col("names")) - 1)
-    files = with_computed(with_computed(with_header(entry_files), names=names), positions=positions)
+    lines = _split_lines(_with_positions(_chunks(entry_files)))
     declared = F.transform(F.transform("positions", lambda position: F.get("fields", position)), _null_if_empty)
-    lines = with_computed(_split_lines(files, "positions"), declared=declared)
+    lines = with_computed(lines, declared=declared)
 
     number_fields = F.slice("declared", 2, len(_NUMBERS))
     lines = with_computed(lines, key=_as_integer(F.col("declared")[0]), numbers=F.transform(number_fields, _as_decimal))
@@ -95,10 +91,9 @@ def infer_column_types(entry_files: DataFrame) -> DataFrame:
 
     ``conflicts`` marks columns that are text on only one side, and so would be encoded unlike in training.
     """
-    files = with_header(entry_files)
     field = F.col("field")
     counts = (
-        _split_lines(files)
+        _split_lines(_chunks(entry_files))
         .select("file_id", F.posexplode("fields").alias("position", "field"))
         .groupBy("file_id", "position")
         .agg(
@@ -113,7 +108,7 @@ def infer_column_types(entry_files: DataFrame) -> DataFrame:
         .when(F.col("integers") == F.col("filled") + F.col("blank"), "bigint")
         .otherwise("double")
     )
-    names = files.select("file_id", F.posexplode("header").alias("position", "column_name"))
+    names = with_header(entry_files).select("file_id", F.posexplode("header").alias("position", "column_name"))
     first_uses = names.groupBy("file_id", "column_name").agg(F.min("position").alias("position"))
     columns = first_uses.join(counts.withColumn("inferred_type", inferred), ["file_id", "position"], "left")
 
@@ -132,16 +127,49 @@ def infer_column_types(entry_files: DataFrame) -> DataFrame:
     )
 
 
-def _split_lines(files: DataFrame, *carried: str) -> DataFrame:
-    """The data lines with their ``fields``, which are null for a line of the wrong shape.
+def _with_plain_line_ends(text: Column) -> Column:
+    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
+
+
+def _parse_header(files: DataFrame) -> DataFrame:
+    line = F.regexp_replace(F.lower("first_line"), f"^{_BYTE_ORDER_MARK}", "")
+    names = F.when(F.col("header_line") != "", _split_fields(F.col("header_line")))
+    parsed = with_computed(with_computed(files, header_line=line), header=F.coalesce(names, F.array()))
+    return parsed.drop("first_line", "header_line")
 
-    Lines are spread over tasks before they are cut, so that one huge file does not hold up a stage.
+
+def _chunks(entry_files: DataFrame) -> DataFrame:
+    """Runs of ``lines`` from ``first_line_no`` on, each with its file's ``header``.
+
+    They are spread over tasks before anything is parsed, so that one huge file does not hold up a stage.
     """
-    numbered = F.posexplode(F.split("content", _LINE_END)).alias("index", "line")
-    lines = files.select("file_id", "file_name", "sent_at", *carried, F.size("header").alias("width"), numbered)
-    lines = lines.where("index > 0 AND line != ''").withColumn("line_no", F.col("index") + 1)
-    lines = with_computed(lines.repartition("file_id", "line_no"), cut=_split_fields(F.col("line")))
-    return lines.withColumn("fields", F.when(F.size("cut") == F.col("width"), F.col("cut")))
+    files = with_computed(entry_files, all_lines=F.split(_with_plain_line_ends(F.col("content")), "\n"))
+    starts = F.sequence(F.lit(2), F.greatest(F.size("all_lines"), F.lit(2)), F.lit(_LINES_PER_CHUNK))
+    chunks = files.withColumn("first_line_no", F.explode(starts)).select(
+        "file_id",
+        "file_name",
+        "sent_at",
+        "first_line_no",
+        F.col("all_lines")[0].alias("first_line"),
+        F.slice("all_lines", F.col("first_line_no"), _LINES_PER_CHUNK).alias("lines"),
+    )
+    return _parse_header(chunks.repartition("file_id", "first_line_no"))
+
+
+def _with_positions(chunks: DataFrame) -> DataFrame:
+    """Add ``positions``: where the header first names each declared column, from 0, or -1 if it does not."""
+    names = F.array_join(F.transform("header", lambda name: F.replace(name, F.lit(","), F.lit(" "))), ",")
+    searched = F.transform(array_literal(_DECLARED, "string"), lambda name: F.find_in_set(name, F.col("names")) - 1)
+    usual = array_literal(map(APPLICATION.names.index, _DECLARED), "int")
+    positions = F.when(F.col("names") == ",".join(APPLICATION.names), usual).otherwise(searched)
+    return with_computed(with_computed(chunks, names=names), positions=positions)
+
+
+def _split_lines(chunks: DataFrame) -> DataFrame:
+    """The non-empty lines with their ``fields``, which are null for a line of the wrong shape."""
+    lines = chunks.select("*", F.posexplode("lines").alias("offset", "line")).where("line != ''")
+    lines = with_computed(lines, cut=_split_fields(F.col("line")), line_no=F.col("first_line_no") + F.col("offset"))
+    return with_computed(lines, fields=F.when(F.size("cut") == F.size("header"), F.col("cut")))
 
 
 def _split_fields(line: Column) -> Column:

@@ -67,7 +67,9 @@ LINES = {
 }
 
 
-def test_each_entry_line_gets_the_first_status_that_applies(spark):
+@pytest.mark.parametrize("lines_per_chunk", [4, 500])
+def test_each_entry_line_gets_the_first_status_that_applies(spark, monkeypatch, lines_per_chunk):
+    monkeypatch.setattr(entry_files, "_LINES_PER_CHUNK", lines_per_chunk)
     content = "\r\n".join(["\N{BYTE ORDER MARK}SK_ID_CURR,amt_credit,occupation_type", "", *LINES])
     files = small_table(spark, [(1, "a.csv", datetime(2024, 3, 4, tzinfo=UTC), content)], SCHEMAS["entry_files"])
     lines = entry_files.parse_lines(files)
