@@ -1,8 +1,9 @@
 """The Spark job that fits boosted trees.
 
-The binned rows are spread over partitions of bounded size. Every scan maps them to histograms, sums those in
-a tree of shuffles, and picks the splits on the executors; only splits are collected. It works on an RDD,
-because the partitions are NumPy blocks that are read hundreds of times and carry each row's margins along.
+The binned rows are dealt into shards, and each shard is cut into tiles of bounded size. Every scan maps the
+tiles to histograms, sums those within a shard and then in a tree of shuffles, and picks the splits on the
+executors; only splits are collected. It works on an RDD, because the tiles are NumPy arrays that are read
+hundreds of times and carry each row's margins along.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -24,63 +26,67 @@ from riskweave.models.trees import TreeModel
 from riskweave.runtime import map_concurrently, shared_folder, ship_package
 from riskweave.sources.schemas import LABEL
 
-VALUES_PER_BLOCK = 16_000_000
-_LEAST_VALUES_PER_TASK = 250_000
+VALUES_PER_TILE = 16_000_000
 
-# How many blocks' histograms one task adds up.
+# Full shards make the shuffled histograms small beside the rows they stand for.
+_TILES_PER_SHARD = 16
+_LEAST_VALUES_PER_TASK = 250_000
+# How many shards' histograms one task adds up.
 _FAN_IN = 32
-# Tasks replay the trees of at most this many scans before the margins are brought up to date and checkpointed.
-_SCANS_PER_CHECKPOINT = 25
+# Tasks replay the trees completed since the cached margins were last refreshed.
+_SCANS_PER_REFRESH = 25
+_SCANS_PER_CHECKPOINT = 10 * _SCANS_PER_REFRESH
 
 
-def fit_boosted(
-    fits: Sequence[tuple[TrainingSet, BoostingSettings]], values_per_block: int = VALUES_PER_BLOCK
-) -> list[TreeModel]:
+def fit_boosted(fits: Sequence[tuple[TrainingSet, BoostingSettings]]) -> list[TreeModel]:
     """Fit one model per pair, all in the same scans. Every training set must hold both classes."""
-    if not fits:
-        return []
     sets = list(dict.fromkeys(training for training, _ in fits))
     spark = sets[0].table.rows.sparkSession
     shared_folder(spark)
     ship_package(spark)
     boosters = [Booster(settings, math.log(each.sizes.positives / each.sizes.negatives)) for each, settings in fits]
-    n_blocks = {training: math.ceil(training.n_values / values_per_block) for training in sets}
-    # With fewer blocks than cores, the features are shared out as well.
-    cores_per_block = max(1, spark.sparkContext.defaultParallelism // sum(n_blocks.values()))
-    n_bands = min(cores_per_block, math.ceil(min(sets[0].n_values, values_per_block) / _LEAST_VALUES_PER_TASK))
     bins = dict(zip(sets, map_concurrently(spark, Bins.fit, sets)))
+    n_shards, n_bands = _layout(max(each.n_values for each in sets), spark.sparkContext.defaultParallelism / len(sets))
 
     def tiles_of(training: TrainingSet) -> RDD:
         base_margins = {model: boosters[model].base_margin for model, fit in enumerate(fits) if fit[0] is training}
-        return _tiles(training, bins[training], n_blocks[training], n_bands, base_margins)
+        return _tiles(training, bins[training], n_shards, n_bands, base_margins)
 
-    _boost(spark.sparkContext.union(map_concurrently(spark, tiles_of, sets)), boosters, max(n_blocks.values()))
+    _boost(spark.sparkContext.union(map_concurrently(spark, tiles_of, sets)), boosters, n_shards)
     return [booster.to_model(training.table.names, bins[training]) for booster, (training, _) in zip(boosters, fits)]
 
 
-def _tiles(training: TrainingSet, bins: Bins, n_blocks: int, n_bands: int, base_margins: Mapping[int, float]) -> RDD:
-    """One partition per block of rows and band of features."""
+def _layout(n_values: int, cores: float) -> tuple[int, int]:
+    """A training set's number of row shards, and of feature bands, which use the cores that few shards leave idle."""
+    n_tiles = math.ceil(n_values / VALUES_PER_TILE)
+    n_shards = max(math.ceil(n_tiles / _TILES_PER_SHARD), min(n_tiles, 2 * math.ceil(cores)))
+    return n_shards, max(1, min(int(cores / n_shards), n_values // n_shards // _LEAST_VALUES_PER_TASK))
+
+
+def _tiles(training: TrainingSet, bins: Bins, n_shards: int, n_bands: int, base_margins: Mapping[int, float]) -> RDD:
+    """One partition per shard of rows and band of features. Bands hold about equally many bins."""
     table, widths = training.table, bins.widths
-    # Bands hold about equally many bins.
+    rows_per_tile = math.ceil(VALUES_PER_TILE * training.sizes.total / training.n_values)
     borders = np.unique(np.searchsorted(np.cumsum(widths), np.linspace(0, widths.sum(), n_bands + 1), side="right"))
-    bands = [slice(start, stop) for start, stop in zip(borders[:-1].tolist(), borders[1:].tolist())]
-    block = F.pmod(F.xxhash64(*table.carried), n_blocks).cast("int")
-    encoded = table.rows.select(F.col(LABEL), bins.encode().alias("bins"), block.alias("block"))
+    bands = [slice(start, stop) for start, stop in pairwise(borders.tolist())]
+    shard = F.pmod(F.xxhash64(*table.carried), n_shards).cast("int")
+    encoded = table.rows.select(F.col(LABEL), bins.encode().alias("bins"), shard.alias("shard"))
     copies = encoded.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(len(bands) - 1))))
-    placed = copies.repartitionById(n_blocks * len(bands), F.col("block") * len(bands) + F.col("band"))
+    placed = copies.repartitionById(n_shards * len(bands), F.col("shard") * len(bands) + F.col("band"))
 
-    def assemble(rows: Iterable[Row]) -> Iterator[Tile]:
-        if rows := sorted(rows):
+    def assemble(partition: Iterable[Row]) -> Iterator[Tile]:
+        for rows in batched(partition, rows_per_tile):
             labels = np.array([row[LABEL] for row in rows], np.int8)
             matrix = np.frombuffer(b"".join(row.bins for row in rows), np.uint8).reshape(len(rows), -1)
-            yield Tile.of(rows[0].block, labels, matrix, widths, bands[rows[0].band], base_margins)
+            yield Tile.of(rows[0].shard, labels, matrix, widths, bands[rows[0].band], base_margins)
 
-    return placed.rdd.mapPartitions(assemble)
+    # In a fixed order, the sums are rounded the same way in every run.
+    return placed.sortWithinPartitions(LABEL, "bins").rdd.mapPartitions(assemble)
 
 
-def _boost(tiles: RDD, boosters: Sequence[Booster], n_blocks: int) -> None:
+def _boost(tiles: RDD, boosters: Sequence[Booster], n_shards: int) -> None:
     """Scan until every model has completed its last tree."""
-    tiles = _durable(tiles)
+    tiles = _cached(tiles, checkpoint=True)
     in_margins = [0] * len(boosters)
 
     def requests() -> dict[int, Request]:
@@ -90,25 +96,23 @@ def _boost(tiles: RDD, boosters: Sequence[Booster], n_blocks: int) -> None:
             if (unfinished := booster.unfinished())
         }
 
-    n_scans = 0
-    while pending := requests():
-        for model, findings in _scan(tiles, pending, n_blocks).items():
+    for n_scans, pending in enumerate(iter(requests, {}), start=1):
+        for model, findings in _scan(tiles, pending, n_shards).items():
             boosters[model].advance(findings)
-        n_scans += 1
-        if n_scans % _SCANS_PER_CHECKPOINT == 0:
-            tiles = _caught_up(tiles, requests())
+        if n_scans % _SCANS_PER_REFRESH == 0:
+            tiles = _refreshed(tiles, requests(), checkpoint=n_scans % _SCANS_PER_CHECKPOINT == 0)
             in_margins = [len(booster.completed) for booster in boosters]
     tiles.unpersist()
 
 
-def _scan(tiles: RDD, requests: Mapping[int, Request], n_blocks: int) -> dict[int, list[Findings]]:
+def _scan(tiles: RDD, requests: Mapping[int, Request], n_shards: int) -> dict[int, list[Findings]]:
     """One pass over all rows; returns what it found for each unfinished tree of each model."""
 
     def tally(tile: Tile) -> Iterator[tuple[tuple, Tally]]:
         current = tile.caught_up(requests)
         for model in current.margins:
             for tree, part in enumerate(current.tally(model, requests[model].unfinished)):
-                yield (model, tree, tile.first_feature, tile.block), part
+                yield (model, tree, tile.first_feature, tile.shard), part
 
     def choose(record: tuple[tuple, Tally]) -> tuple[int, int, Findings]:
         (model, tree, *_), total = record
@@ -116,10 +120,10 @@ def _scan(tiles: RDD, requests: Mapping[int, Request], n_blocks: int) -> dict[in
 
     tallies = tiles.flatMap(tally)
     n_trees = sum(len(request.unfinished) for request in requests.values())
-    while n_blocks > 1:
-        n_blocks = math.ceil(n_blocks / _FAN_IN)
-        n_tasks = min(n_trees * n_blocks, max(tiles.context.defaultParallelism, tallies.getNumPartitions() // _FAN_IN))
-        tallies = tallies.map(_to_parent_block).reduceByKey(Tally.plus, n_tasks)
+    while n_shards > 1:
+        n_shards = math.ceil(n_shards / _FAN_IN)
+        n_tasks = min(n_trees * n_shards, max(tiles.context.defaultParallelism, tallies.getNumPartitions() // _FAN_IN))
+        tallies = tallies.map(_to_parent_shard).reduceByKey(Tally.plus, n_tasks)
 
     found: dict[int, dict[int, Findings]] = defaultdict(dict)
     for model, tree, of_band in tallies.map(choose).collect():
@@ -127,19 +131,22 @@ def _scan(tiles: RDD, requests: Mapping[int, Request], n_blocks: int) -> dict[in
     return {model: [trees[tree] for tree in sorted(trees)] for model, trees in found.items()}
 
 
-def _to_parent_block(record: tuple[tuple, Tally]) -> tuple[tuple, Tally]:
-    (*histogram, block), tally = record
-    return (*histogram, block // _FAN_IN), tally
+def _to_parent_shard(record: tuple[tuple, Tally]) -> tuple[tuple, Tally]:
+    (*histogram, shard), tally = record
+    return (*histogram, shard // _FAN_IN), tally
 
 
-def _caught_up(tiles: RDD, requests: Mapping[int, Request]) -> RDD:
-    current = _durable(tiles.map(lambda tile: tile.caught_up(requests)))
+def _refreshed(tiles: RDD, requests: Mapping[int, Request], checkpoint: bool) -> RDD:
+    shared = tiles.context.broadcast(requests)
+    current = _cached(tiles.map(lambda tile: tile.caught_up(shared.value)), checkpoint)
     tiles.unpersist()
     return current
 
 
-def _durable(tiles: RDD) -> RDD:
-    """Cache the tiles for the scans, with a checkpoint from which a lost executor's share is read again."""
-    tiles.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+def _cached(tiles: RDD, checkpoint: bool) -> RDD:
+    """Cache the tiles for the scans. A lost executor's share is rebuilt from the last checkpoint and later trees."""
+    tiles.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint:
+        tiles.checkpoint()
     tiles.count()
     return tiles

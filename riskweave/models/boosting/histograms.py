@@ -37,13 +37,13 @@ class Tally(NamedTuple):
 
 @dataclass(frozen=True)
 class Tile:
-    """One partition's share of a training set: a block of rows, and the band of features that it tallies for them.
+    """Some rows of a shard, and the band of features that is tallied for them.
 
     The bins of the band's features are numbered consecutively. Most values are in their feature's ``usual``
     bin, whose sums follow from the others', so only the ``unusual`` ones are listed, row after row.
     """
 
-    block: int
+    shard: int
     labels: np.ndarray
     bins: np.ndarray
     margins: Mapping[int, np.ndarray]
@@ -56,7 +56,7 @@ class Tile:
     @classmethod
     def of(
         cls,
-        block: int,
+        shard: int,
         labels: np.ndarray,
         bins: np.ndarray,
         widths: np.ndarray,
@@ -69,7 +69,7 @@ class Tile:
         is_unusual = own != usual
         margins = {model: np.full(len(labels), margin) for model, margin in base_margins.items()}
         unusual = (own + starts)[is_unusual]
-        return cls(block, labels, bins, margins, band.start, widths, starts + usual, unusual, is_unusual.sum(axis=1))
+        return cls(shard, labels, bins, margins, band.start, widths, starts + usual, unusual, is_unusual.sum(axis=1))
 
     def caught_up(self, requests: Mapping[int, Request]) -> Tile:
         """The tile with the recent trees added to its margins, and without the models that are done."""

@@ -64,10 +64,13 @@ def _largest_like(fit: Fit, fits: Sequence[Fit]) -> Fit:
 
 def _fit_each(spark: SparkSession, fits: Sequence[Fit]) -> dict[Fit, Model]:
     """Run the fits side by side, in groups that share their scans: all boosted ones, and a set's logistic ones."""
-    groups: dict[object, list[Fit]] = defaultdict(list)
-    for training, settings in sorted(fits, key=lambda fit: not isinstance(fit[1], BoostingSettings)):
-        shared = {BoostingSettings: "boosted", LogisticSettings: training}.get(type(settings), (training, settings))
-        groups[shared].append((training, settings))
+    boosted = [fit for fit in fits if isinstance(fit[1], BoostingSettings)]
+    forests = [[fit] for fit in fits if isinstance(fit[1], ForestSettings)]
+    logistic: dict[TrainingSet, list[Fit]] = defaultdict(list)
+    for training, settings in fits:
+        if isinstance(settings, LogisticSettings):
+            logistic[training].append((training, settings))
+    groups = [group for group in (boosted, *logistic.values(), *forests) if group]
 
     def fit_group(group: Sequence[Fit]) -> list[Model]:
         training, settings = group[0]
@@ -77,4 +80,4 @@ def _fit_each(spark: SparkSession, fits: Sequence[Fit]) -> dict[Fit, Model]:
             return fit_logistic(training, [candidate for _, candidate in group])
         return [fit_forest(training, settings)]
 
-    return dict(zip(chain(*groups.values()), chain(*map_concurrently(spark, fit_group, groups.values()))))
+    return dict(zip(chain(*groups), chain(*map_concurrently(spark, fit_group, groups))))

@@ -91,11 +91,11 @@ class SpacePartition:
         row, box, squared = np.arange(len(vectors)), np.ones(len(vectors), np.int64), np.zeros(len(vectors))
         rows, boxes = [row[:0]], [box[:0]]
         while len(row):
-            is_cut = np.isin(box, self.box)
+            cut = np.searchsorted(self.box, box)
+            is_cut = np.searchsorted(self.box, box, side="right") > cut
             rows.append(row[~is_cut])
             boxes.append(box[~is_cut])
-            row, box, squared = row[is_cut], box[is_cut], squared[is_cut]
-            cut = np.searchsorted(self.box, box)
+            row, box, squared, cut = row[is_cut], box[is_cut], squared[is_cut], cut[is_cut]
             value = vectors[row, self.axis[cut]]
             to_box = value - np.clip(value, self.low[cut], self.high[cut])
             far_squared = squared + ((value - self.position[cut]) ** 2 - to_box**2)

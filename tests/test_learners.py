@@ -99,8 +99,10 @@ def test_the_first_tree_makes_the_best_of_all_splits(boosted):
         assert split.gain == pytest.approx((best - score(rows)) / 2)
 
 
-def test_boosting_over_many_blocks_gives_the_same_model(training, boosted):
-    (spread,) = fit_boosted([(training, replace(PENALISED, rounds=4))], values_per_block=training.n_values // 40)
+def test_boosting_over_many_shards_gives_the_same_model(training, boosted, monkeypatch):
+    monkeypatch.setattr(fitting, "VALUES_PER_TILE", training.n_values // 120)
+    monkeypatch.setattr(fitting, "_TILES_PER_SHARD", 3)
+    (spread,) = fit_boosted([(training, replace(PENALISED, rounds=4))])
     pd.testing.assert_frame_equal(spread.nodes, boosted.first_trees(4).nodes)
 
 

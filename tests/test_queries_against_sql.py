@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskweave.queries import (
@@ -100,8 +102,17 @@ STATEMENTS = {
 TOLERANCES = {profiles.profile_by_class: 0.0100001}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir):
+    """The selected queries' results. They are computed a few at a time, as one alone leaves most cores idle."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(lambda query: query(spark, odd_dir).toArrow(), query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, odd_dir, query):
+def test_query_matches_its_statement(results, odd_dir, query):
     expected = run_sql(STATEMENTS[query], odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, odd_dir), expected, TOLERANCES.get(query, 1e-9))
+    assert_same_rows(results[query].result(), expected, TOLERANCES.get(query, 1e-9))
