@@ -89,11 +89,12 @@ def form_measures(applications: DataFrame) -> FeatureTable:
     return FeatureTable.from_columns(applications, MEASURES, _beside_form(applications))
 
 
-def form_model_inputs(applications: DataFrame) -> FeatureTable:
-    """What the models that need no history read: the form's numbers as stored, and the payment rate."""
+def form_model_inputs(applications: DataFrame, features: Collection[str]) -> FeatureTable:
+    """Inputs for models that need no history: the named ones of the form's stored numbers and the payment rate."""
     payment_rate = finite_or_null(ratio(*map(F.col, RATIOS["payment_rate"])))
     rows = applications.withColumn("payment_rate", payment_rate)
-    return FeatureTable.from_columns(rows, [*MEASURES, "payment_rate"], _beside_form(applications))
+    names = [name for name in (*MEASURES, "payment_rate") if name in features]
+    return FeatureTable.from_columns(rows, sorted(names), _beside_form(applications))
 
 
 def _indicators(categories: Vocabulary) -> dict[str, str]:

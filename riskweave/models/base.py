@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -43,6 +43,10 @@ def logistic(margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-margins))
 
 
+def features_read_by(models: Iterable[Model]) -> list[str]:
+    return list(dict.fromkeys(name for model in models for name in model.features))
+
+
 def model_outputs(table: FeatureTable, models: Sequence[Model], output: str = "probability") -> Column:
     """An array with each model's ``output`` for a row, from one trip to Python with just the features they read.
 
@@ -50,7 +54,7 @@ def model_outputs(table: FeatureTable, models: Sequence[Model], output: str = "p
     """
     spark = table.rows.sparkSession
     ship_package(spark)
-    names = list(dict.fromkeys(name for model in models for name in model.features))
+    names = features_read_by(models)
     position = {name: index for index, name in enumerate(names)}
     shared = spark.sparkContext.broadcast([(model, [position[name] for name in model.features]) for model in models])
 

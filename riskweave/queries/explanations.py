@@ -57,4 +57,5 @@ def explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _explained(spark: SparkSession, data_dir: str, table: str) -> FeatureTable:
-    return with_attributions(forms(spark, data_dir, table), registered_model(spark, data_dir, FORM_MODEL))
+    model = registered_model(spark, data_dir, FORM_MODEL)
+    return with_attributions(forms(spark, data_dir, table, model.features), model)

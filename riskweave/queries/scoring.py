@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.features.application import eligible, form_model_inputs
 from riskweave.models import explanations
-from riskweave.models.base import probabilities, with_probability
+from riskweave.models.base import features_read_by, probabilities, with_probability
 from riskweave.models.stacking import COMBINER_SETTINGS, fit_combiner, score_stacked
 from riskweave.models.store import ModelStore, Run
 from riskweave.models.trees import TreeModel, registered_model, with_margin
@@ -26,9 +28,9 @@ FORM_MODEL = "form_a"
 RIVAL_FORM_MODEL = "form_b"
 
 
-def forms(spark: SparkSession, data_dir: str, table: str) -> FeatureTable:
-    """An application table as the form models read it."""
-    return form_model_inputs(read_table(spark, data_dir, table))
+def forms(spark: SparkSession, data_dir: str, table: str, features: Collection[str]) -> FeatureTable:
+    """Some features of an application table as the form models read them; its other columns stay unread."""
+    return form_model_inputs(read_table(spark, data_dir, table), features)
 
 
 def training_features_of(spark: SparkSession, data_dir: str, model: TreeModel) -> FeatureTable:
@@ -39,35 +41,39 @@ def training_features_of(spark: SparkSession, data_dir: str, model: TreeModel) -
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training application's margin, class probabilities, prediction and outcome."""
-    scored = with_margin(forms(spark, data_dir, TRAINING_TABLE), registered_model(spark, data_dir, FORM_MODEL))
+    model = registered_model(spark, data_dir, FORM_MODEL)
+    scored = with_margin(forms(spark, data_dir, TRAINING_TABLE, model.features), model)
     return with_outcomes(scored.rows.drop(FEATURES))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two form models agree, differ and err."""
-    return agreement(probabilities(forms(spark, data_dir, TRAINING_TABLE), _both_form_models(spark, data_dir)))
+    models = _both_form_models(spark, data_dir)
+    return agreement(probabilities(forms(spark, data_dir, TRAINING_TABLE, features_read_by(models.values())), models))
 
 
 def stacking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring batch under a logistic combination of the two form models."""
     models = _both_form_models(spark, data_dir)
-    combiner = fit_combiner(forms(spark, data_dir, TRAINING_TABLE), models)
+    features = features_read_by(models.values())
+    combiner = fit_combiner(forms(spark, data_dir, TRAINING_TABLE, features), models)
     ModelStore(spark, scratch_folder(spark, "models")).save(STACKING_RUN, Run(combiner, COMBINER_SETTINGS))
-    return score_stacked(forms(spark, data_dir, SCORING_TABLE), models, combiner)
+    return score_stacked(forms(spark, data_dir, SCORING_TABLE, features), models, combiner)
 
 
 def what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose decision would change if they repaid at a rate of 0.01."""
-    table = forms(spark, data_dir, TRAINING_TABLE)
+    model = registered_model(spark, data_dir, FORM_MODEL)
+    table = forms(spark, data_dir, TRAINING_TABLE, {*model.features, "payment_rate"})
     table = table.with_column("rate_before", table.value("payment_rate"))
-    return explanations.what_if(table, registered_model(spark, data_dir, FORM_MODEL), explanations.SLOWER_REPAYMENT)
+    return explanations.what_if(table, model, explanations.SLOWER_REPAYMENT)
 
 
 def score_position_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each new applicant's margin stands among those of repaid and of defaulted loans."""
     model = registered_model(spark, data_dir, FORM_MODEL)
     batch, archive = (
-        with_margin(forms(spark, data_dir, table), model).rows.withColumnRenamed("margin", "score")
+        with_margin(forms(spark, data_dir, table, model.features), model).rows.withColumnRenamed("margin", "score")
         for table in (SCORING_TABLE, TRAINING_TABLE)
     )
     return position_among(batch, archive)
@@ -77,7 +83,7 @@ def registered_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost, rates, log loss and areas of the three registered models on the same eligible training applicants."""
     models = {name: registered_model(spark, data_dir, name) for name in (MAIN_MODEL, FORM_MODEL, RIVAL_FORM_MODEL)}
     cleaned = training_features_of(spark, data_dir, models[MAIN_MODEL])
-    raw = form_model_inputs(eligible(read_table(spark, data_dir, TRAINING_TABLE)))
+    raw = form_model_inputs(eligible(read_table(spark, data_dir, TRAINING_TABLE)), features_read_by(models.values()))
     scores = {name: with_probability(cleaned if name == MAIN_MODEL else raw, models[name]).rows for name in models}
     return evaluate(union_tagged(scores, "score_name"), ["score_name"]).select("score_name", *REPORTED_FIGURES)
 

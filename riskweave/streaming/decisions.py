@@ -37,7 +37,7 @@ def decide_on_entry_files(
         lines.persist()
         try:
             append_batch(entry_files.rejected(lines), output_dir, "rejected_lines", batch_id)
-            scored = with_probability(form_model_inputs(entry_files.accepted(lines)), model).rows
+            scored = with_probability(form_model_inputs(entry_files.accepted(lines), model.features), model).rows
             decided = scored.withColumn("pred", decide(F.col(PROBABILITY), threshold))
             decided = decided.select(APPLICANT, "file_id", "line_no", "sent_at", PROBABILITY, "pred")
             upsert_batch(decisions, latest(decided, [APPLICANT], LINE_ORDER), batch_id)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import re
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
@@ -40,6 +43,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got.equals(wanted), field.name
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def columns_read(rows: DataFrame) -> set[str]:
+    """The columns that the plan's file scans ask for."""
+    return set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows)))))
+
+
 def feature_table(
     spark: SparkSession, values: Sequence, labels: Sequence[int] | None = None, names: Sequence[str] | None = None
 ) -> FeatureTable:

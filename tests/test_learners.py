@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 
-from riskweave.models.base import ConstantModel, logistic, probabilities
+from riskweave.models.base import ConstantModel, features_read_by, logistic, probabilities
 from riskweave.models.boosting import BoostingSettings, fit_boosted, fitting
 from riskweave.models.forest import ForestSettings, from_mllib
 from riskweave.models.learners import fit_model, fit_models
@@ -191,7 +191,8 @@ def test_stacking_gives_the_optimal_combiners_probabilities(spark, odd_dir):
         return np.c_[1 - rows.proba_a, rows.proba_a, 1 - rows.proba_b, rows.proba_b]
 
     models = {f"proba_{name}": registered_model(spark, odd_dir, f"form_{name}") for name in "ab"}
-    trained = probabilities(scoring.forms(spark, odd_dir, "application_train"), models).toPandas()
+    forms = scoring.forms(spark, odd_dir, "application_train", features_read_by(models.values()))
+    trained = probabilities(forms, models).toPandas()
     weights, _ = newton_optimum(inputs(trained), trained.target.to_numpy())
     stacked = scoring.stacking(spark, odd_dir).toPandas()
     np.testing.assert_allclose(stacked.proba1, logistic(inputs(stacked) @ weights[:4] + weights[4]), rtol=1e-9)

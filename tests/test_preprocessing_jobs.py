@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from riskweave.features.related import RelatedTables
 from riskweave.operators.reshape import typed_cells
-from riskweave.plans.ingestion import ApplicationStore
+from riskweave.plans.ingestion import ApplicationStore, extract_batch
 from riskweave.plans.preprocessing import PreprocessingState, fit_preprocessing, lacking_columns
 from riskweave.queries.ingestion_sql import MERGED_APPLICATIONS
 from riskweave.sources.csv_files import write_csv
 from riskweave.sources.tables import MissingColumnsError, read_table
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, columns_read, plan_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -31,11 +31,6 @@ def prepared(state, batch):
     return state.prepare(batch).checkpoint().long()
 
 
-def plan_of(rows, capsys):
-    rows.explain("formatted")
-    return capsys.readouterr().out
-
-
 def test_saving_again_replaces_the_state(spark, state, tmp_path):
     for saved in (state, replace(state, cleaning=None, decimals=2)):
         saved.save(spark, str(tmp_path))
@@ -76,17 +71,20 @@ def test_dropped_measures_and_category_columns_may_be_absent(state, batch):
     assert {row.feature for row in cells.collect()} <= set(report)
 
 
-def test_preparing_needs_no_python_and_no_product(state, batch, capsys):
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window", plan_of(state.prepare(batch).rows, capsys))
+def test_preparing_needs_no_python_and_no_product(state, batch):
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window", plan_of(state.prepare(batch).rows))
 
 
-def test_only_the_tables_and_columns_of_wanted_features_are_read(state, batch, capsys):
-    plan = plan_of(state.prepare(batch, ["payment_rate", "pos_sk_dpd_mean"]).rows, capsys)
-    schemas = ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))
-    read = set(re.findall(r"(\w+):", schemas))
+def test_only_the_tables_and_columns_of_wanted_features_are_read(state, batch):
+    read = columns_read(state.prepare(batch, ["payment_rate", "pos_sk_dpd_mean"]).rows)
     assert read == {"sk_id_curr", "code_gender", "amt_annuity", "amt_credit", "sk_dpd"}
 
 
+def test_an_extract_may_not_replace_its_source(spark, tmp_path):
+    with pytest.raises(ValueError, match="folder of its own"):
+        extract_batch(spark, str(tmp_path), f"{tmp_path}/")
+
+
 def test_entry_files_can_be_merged_in_any_grouping_and_twice(spark, odd_dir, tmp_path):
     files = read_table(spark, odd_dir, "entry_files")
     store = ApplicationStore(spark, str(tmp_path))

@@ -113,7 +113,8 @@ def test_attributions_of_the_form_model(spark, odd_dir):
 
 def test_summary_and_waterfalls_of_the_scoring_batch(spark, odd_dir):
     model = registered_model(spark, odd_dir, "form_a")
-    cells = explanations.attribution_rows(with_attributions(scoring.forms(spark, odd_dir, "application_test"), model))
+    batch = scoring.forms(spark, odd_dir, "application_test", model.features)
+    cells = explanations.attribution_rows(with_attributions(batch, model))
     cells = cells.toPandas().assign(size=lambda rows: rows.shap.abs())
     summary = queries.shap_summary(spark, odd_dir).toPandas().sort_values("shap_rank").set_index("feature")
     strength = cells.groupby("feature")["size"].mean().sort_values(ascending=False)
