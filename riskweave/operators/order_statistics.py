@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from riskweave.functions.numeric import is_finite
 from riskweave.sources.tables import small_table
 
 BUCKETS_PER_PASS = 8192
@@ -53,11 +54,11 @@ def order_statistics(
 ) -> dict[Hashable, OrderStatistics]:
     """Find the values at the 1-based ``ranks(n)`` of each group of ``n`` rows.
 
-    ``value`` is a bigint or a finite double, never null. Groups must be few, such as the columns of a table
-    or the classes of a label, since one record per group and rank is collected. Ranks outside 1 to ``n``
-    are left out of the picks.
+    ``value`` is a bigint or a double; null, NaN and infinite values are skipped. Groups must be few and not null,
+    such as the columns of a table or the classes of a label, since one record per group and rank is collected.
+    Ranks outside 1 to ``n`` are left out of the picks.
     """
-    values = rows.select(group.alias("group"), value.alias("value"))
+    values = rows.select(group.alias("group"), value.alias("value")).where(is_finite(F.col("value").cast("double")))
     brackets = _coarse_brackets(values, ranks).collect()
     found = {row.group: OrderStatistics(row.n, row.minimum, row.maximum, row.total) for row in brackets}
     while unsettled := _settle(brackets, found):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import lookup
 from riskweave.functions.names import quoted
-from riskweave.functions.numeric import finite_or_null, is_finite, without_nan
+from riskweave.functions.numeric import finite_or_null, without_nan
 from riskweave.functions.outcomes import MISSED_DEFAULT_COST
 from riskweave.operators.feature_table import FeatureTable
 from riskweave.operators.order_statistics import OrderStatistics, order_statistics
@@ -36,7 +36,7 @@ def missing_shares(rows: DataFrame) -> DataFrame:
 def feature_statistics(table: FeatureTable, names: Collection[str]) -> dict[str, OrderStatistics]:
     """Count, extremes, mean and exact median of the finite values of each named feature that has any."""
     is_named = lookup([name in names for name in table.names], "position", "boolean")
-    cells = table.cells().where(is_named & is_finite(F.col("value")))
+    cells = table.cells().where(is_named)
     found = order_statistics(cells, F.col("position"), F.col("value"))
     return {table.names[position]: statistics for position, statistics in found.items()}
 
@@ -50,7 +50,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         cells = rows.select(F.posexplode(pack(measures, "double")).alias("position", "value"))
         parts.append(cells.withColumn("position", F.col("position") + len(columns)))
         columns += [(table_name, measure) for measure in measures]
-    cells = union_all(parts).where(is_finite(F.col("value")))
+    cells = union_all(parts)
     found = order_statistics(cells, F.col("position"), F.col("value"))
     records = [
         (*column, found[position].n if position in found else 0, *_figures(found.get(position)))
@@ -63,7 +63,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_by_label(table: FeatureTable) -> DataFrame:
     """Per feature: ``min``, ``max``, ``mean`` and exact ``median``, overall and, with its suffix, per label."""
     cohorts = ("", "0", "1")
-    cells = table.cells().where(is_finite(F.col("value")))
+    cells = table.cells()
     memberships = cells.withColumn("cohort", F.explode(F.array(F.lit(0), F.col(LABEL) + 1)))
     found = order_statistics(memberships, F.col("position") * len(cohorts) + F.col("cohort"), F.col("value"))
     records = []

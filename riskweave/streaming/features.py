@@ -50,8 +50,14 @@ def prepare_arriving_applications(
 
 
 def _stored_once(blocks: Sequence[FeatureTable], spark: SparkSession, output_dir: str) -> list[FeatureTable]:
+    folder, names = f"{output_dir}/history", [list(block.names) for block in blocks]
+    if not files.exists(spark, f"{folder}/features.json"):
+        files.write_json(spark, f"{folder}/features.json", names)
+    elif files.read_json(spark, f"{folder}/features.json") != names:
+        raise ValueError(f"{output_dir} was started from a state with other features; use a new output folder")
+
     def stored(number: int) -> FeatureTable:
-        folder, name = f"{output_dir}/history", f"block_{number}"
+        name = f"block_{number}"
         if files.exists(spark, f"{folder}/{name}.parquet/_SUCCESS"):
             return FeatureTable(spark.read.parquet(f"{folder}/{name}.parquet"), blocks[number].names)
         return FeatureTable(write_table(blocks[number].rows, folder, name), blocks[number].names)

@@ -58,7 +58,7 @@ def monitor_daily_drift(
     vocabulary = learn_vocabulary(baseline, columns, null_category=False)
 
     def count_categories(rows: DataFrame, *groups: str) -> DataFrame:
-        codes = [F.when(F.col(name).isNotNull(), category_code(F.col(name), vocabulary[name])) for name in columns]
+        codes = [_stable_code(F.col(name), vocabulary[name]) for name in columns]
         cells = rows.select(*groups, F.posexplode(F.array(*codes)).alias("position", "code"))
         return cells.where("code IS NOT NULL").groupBy(*groups, "position", "code").agg(F.count("*").alias("n"))
 
@@ -87,6 +87,14 @@ def daily_drift_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/daily_drift", ["sent_day", "column_name"])
 
 
+def _stable_code(value: Column, categories: Sequence[str]) -> Column:
+    """``=`` and the text of a baseline category, or ``?`` for any other value.
+
+    A position in the vocabulary would change its meaning when the stream resumes with a baseline that has grown.
+    """
+    return F.when(category_code(value, categories) >= 0, F.concat(F.lit("="), value)).when(value.isNotNull(), "?")
+
+
 def _counts_by_code(counts: DataFrame, *groups: str) -> DataFrame:
     """Each group's counts as one map, which has at most one entry more than the column has baseline categories."""
     return counts.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("code", "n"))).alias("counts"))

@@ -45,6 +45,12 @@ def test_no_rows_give_no_groups(spark):
     assert order_statistics(spark.range(0), F.lit("all"), F.col("id")) == {}
 
 
+def test_values_that_are_not_finite_are_skipped(spark):
+    rows = spark.createDataFrame(pa.table({"x": [None, np.nan, np.inf, -np.inf, 1.0, 2.0]}))
+    found = order_statistics(rows, F.lit("all"), F.col("x"))["all"]
+    assert (found.n, found.median) == (2, 1.5)
+
+
 def test_running_totals_continue_across_slices(spark, many_partitions):
     random = np.random.default_rng(1)
     rows = pd.DataFrame({"g": random.choice(["a", "b", "c"], 3000, p=[0.9, 0.09, 0.01]), "x": random.random(3000)})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +14,8 @@ from riskweave.features.related import RelatedTables
 from riskweave.models.trees import registered_model
 from riskweave.plans.preprocessing import fit_preprocessing, read_features
 from riskweave.queries import features_sql, streams_sql
-from riskweave.sources.tables import read_table
+from riskweave.sources.schemas import APPLICATION, SCHEMAS
+from riskweave.sources.tables import conform, read_table, small_table
 from riskweave.streaming import decisions, features, micro_batches, monitors
 from riskweave.streaming.micro_batches import stream_table
 from tests.helpers import assert_same_rows, run_sql
@@ -81,6 +84,11 @@ def test_prepared_applications_are_appended_once(spark, odd_dir, run_with_a_cras
     output = run_with_a_crash(features, "application_test", start_job)
     assert_same_rows(read_features(spark, output).long().drop("batch"), state.prepare(batch).long())
 
+    other_state = replace(state, cleaning=replace(state.cleaning, final_columns=["pos_sk_dpd_mean"]))
+    with pytest.raises(ValueError, match="other features"):
+        arriving = stream_table(spark, odd_dir, "application_test")
+        features.prepare_arriving_applications(arriving, batch.history, other_state, output)
+
 
 def test_cost_monitor_counts_every_application_once(spark, odd_dir, run_with_a_crash):
     def start_job(applications, output):
@@ -98,3 +106,14 @@ def test_late_files_revise_their_days_drift(spark, odd_dir, run_with_a_crash):
 
     output = run_with_a_crash(monitors, "entry_files", start_job)
     assert_same_rows(monitors.daily_drift_table(spark, output).read(), run_sql(streams_sql.DAILY_DRIFT, odd_dir))
+
+
+def test_daily_counts_stay_valid_when_the_baseline_gains_a_category(spark, tmp_path):
+    output = str(tmp_path / "output")
+    for file_id, (sent, known) in enumerate([("Typists", ["Typists"]), ("Bakers", ["Bakers", "Typists"])]):
+        file = file_id, "a.csv", datetime(2024, 3, 4, tzinfo=UTC), f"sk_id_curr,occupation_type\n1,{sent}"
+        small_table(spark, [file], SCHEMAS["entry_files"]).write.parquet(f"{tmp_path}/entry_files.parquet", "append")
+        baseline = conform(small_table(spark, zip(known), "occupation_type string"), APPLICATION)
+        arriving = stream_table(spark, str(tmp_path), "entry_files")
+        monitors.monitor_daily_drift(arriving, baseline, output).awaitTermination()
+    assert monitors.daily_drift_table(spark, output).read().select("n_current", "score").collect() == [(2, 0)]
