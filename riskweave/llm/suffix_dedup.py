@@ -63,7 +63,7 @@ def remove_repeats(
     with working_tables(docs.sparkSession, "suffixes") as store:
         covered = _covered_spans(docs.select(key.alias("key"), text.alias("text")), min_bytes, max_bucket, store)
         removed = stored(_merged(covered), "repeats")
-    return with_lookup(docs, key, removed, lambda match: _without(text, match["spans"]))
+    return with_lookup(docs, key, broadcast_if_small(removed), lambda match: _without(text, match["spans"]))
 
 
 def _covered_spans(texts: DataFrame, window: int, max_bucket: int, store: Store) -> DataFrame:
