@@ -30,7 +30,7 @@ from riskweave.llm.frames import (
     with_lookup,
     working_tables,
 )
-from riskweave.llm.set_tiles import linked_components
+from riskweave.llm.set_tiles import link_counts, linked_components
 from riskweave.llm.shingle_sets import ordered_sets
 from riskweave.runtime import ship_package
 
@@ -41,10 +41,14 @@ _LARGEST_BOUNDARY = 1024
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """Only the first two change the result. Without a ``size_boundary``, it is chosen by cost."""
+    """The last three tune the work and never change the result. Without a ``size_boundary``, cost decides it.
+
+    ``count_links`` compares every pair of near copies, so its time grows with the square of the largest group.
+    """
 
     threshold: float = 0.75
     shingle_words: int = 5
+    count_links: bool = False
     size_boundary: int | None = None
     chunk_sets: int = 500
     block_bytes: int = 6 << 20
@@ -65,7 +69,8 @@ def near_duplicate_groups(
 
     Words are separated by ASCII white space, with A-Z in lower case. A document's set holds its distinct shingles,
     compared by 64-bit hash; with fewer words than a shingle, the whole sequence is the only one. Two documents
-    link if their Jaccard similarity is at least the threshold, ties included.
+    link if their Jaccard similarity is at least the threshold, ties included. With ``count_links``, ``n_links`` is
+    the number of other rows that a document links with.
 
     Texts without words, null ones too, link with nothing and are their own component. Long texts are read whole.
     Repeated rows and rows that share an id are separate documents. Null ids are passed over in choosing the
@@ -74,10 +79,12 @@ def near_duplicate_groups(
 
     def membership(match: Column) -> Column:
         has_words = match["size"] > 0
+        n_links = [F.when(has_words, match["n_links"]).otherwise(0).alias("n_links")] if settings.count_links else []
         return F.struct(
             match["size"].alias("n_shingles"),
             F.when(has_words, match["component_id"]).otherwise(column(id_col)).alias("component_id"),
             F.when(has_words, match["component_size"]).otherwise(1).alias("component_size"),
+            *n_links,
         )
 
     return with_lookup(docs, digest_of(bytes_of(text_col)), _text_groups(docs, settings, id_col, text_col), membership)
@@ -130,7 +137,13 @@ def _text_groups(docs: DataFrame, settings: JoinSettings, id_col: str, text_col:
             F.min_by("key", F.struct(F.isnull("id"), "id", "key")).alias("first_key"),
         )
         groups = nodes.join(store(components), "root").withColumn("is_first", F.col("key") == F.col("first_key"))
-        return stored(groups.select("key", "size", "component_id", "component_size", "is_first"), "text-groups")
+        figures = ["size", "component_id", "component_size", "is_first"]
+        if settings.count_links:
+            copies = texts.select("node", "copies")
+            counts = link_counts(members, linkable, copies, settings.fraction, settings.chunk_sets, store)
+            groups = groups.join(counts, "node", "left")
+            figures.append((F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        return stored(groups.select("key", *figures), "text-groups")
 
 
 def _prefix_lengths(threshold: Fraction) -> tuple[Column, Column]:

@@ -37,7 +37,8 @@ def linked_components(
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        return store(_in_tiles(tiles, sets).mapInArrow(partial(_spanning_links, threshold), "node long, root long"))
+        filled = _in_tiles(tiles.select("tile", "node"), sets)
+        return store(filled.mapInArrow(partial(_spanning_links, threshold), "node long, root long"))
 
     totals = store(members.groupBy("neighbourhood").agg(_chunks_needed(chunk_sets).alias("chunks")))
     chunks = F.col("chunks")
@@ -53,6 +54,23 @@ def linked_components(
     return roots if links.isEmpty() else connected_components(roots.union(links), store)
 
 
+def link_counts(
+    members: DataFrame, sets: DataFrame, copies: DataFrame, threshold: Fraction, chunk_sets: int, store: Store
+) -> DataFrame:
+    """(node, n_links): the summed ``copies`` of the other sets that a set links with.
+
+    This takes every tile of every neighbourhood. A pair counts in the first neighbourhood that holds both.
+    """
+    totals = store(members.groupBy("neighbourhood").agg(_chunks_needed(chunk_sets).alias("chunks")))
+    homes = members.groupBy("node").agg(F.collect_list("neighbourhood").alias("homes")).join(copies, "node")
+    chunks = F.col("chunks")
+    tiles = _tiled(members.join(totals, "neighbourhood"), _chunk(chunks), _between(F.lit(0), chunks))
+    earlier = F.filter("homes", lambda home: home < F.col("neighbourhood"))
+    tiles = tiles.join(homes, "node").select("tile", "node", "chunk", "partner", "copies", earlier.alias("earlier"))
+    counts = _in_tiles(tiles, sets).mapInArrow(partial(_counted_links, threshold), "node long, n_links long")
+    return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
 def _tiles_across_components(members: DataFrame, roots: DataFrame, chunk_sets: int, store: Store) -> DataFrame:
     """Chunks are numbered through three classes: the largest component, other core members, and the rest.
 
@@ -90,10 +108,10 @@ def _between(start: Column, end: Column) -> Column:
 
 
 def _tiled(members: DataFrame, chunk: Column, partners: Column) -> DataFrame:
-    """(tile, node): a member goes to the tile of its chunk with each partner chunk."""
+    """A member goes to the ``tile`` of its ``chunk`` with each ``partner`` chunk."""
     paired = members.select("neighbourhood", "node", chunk.alias("chunk"), F.explode(partners).alias("partner"))
     tile = F.xxhash64("neighbourhood", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
-    return paired.select(tile.alias("tile"), "node")
+    return paired.withColumn("tile", tile)
 
 
 def _in_tiles(tiles: DataFrame, sets: DataFrame) -> DataFrame:
@@ -111,6 +129,18 @@ def _spanning_links(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> I
         yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
+def _counted_links(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in whole_groups(batches, "tile"):
+        sizes, chunks, partners, copies = (table[name].to_numpy() for name in ("size", "chunk", "partner", "copies"))
+        counts = np.zeros(table.num_rows, np.int64)
+        for tile in (slice(*run) for run in runs(table["tile"].to_numpy())):
+            linked = _similar(table["shared"][tile], sizes[tile], threshold)
+            linked &= (partners[tile, None] == chunks[tile]) & (_overlaps(table["earlier"][tile]) == 0)
+            np.fill_diagonal(linked, False)
+            counts[tile] = linked @ copies[tile]
+        yield pa.record_batch({"node": table["node"].to_numpy(), "n_links": counts})
+
+
 def _similar(sets: pa.ChunkedArray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     needed = threshold.numerator * sizes
     return _overlaps(sets) * (threshold.numerator + threshold.denominator) - needed >= needed[:, None]

@@ -59,8 +59,7 @@ def components(count: int, links: Sequence[tuple[int, int]]) -> list[int]:
     return [root(node) for node in range(count)]
 
 
-def jaccard_groups(texts: Sequence[str | None], size: int = 5, percent: int = 75) -> list[tuple[int, int]]:
-    """Each text's set size and the first text of its component."""
+def jaccard_links(texts: Sequence[str | None], size: int = 5, percent: int = 75) -> list[tuple[int, int]]:
     sets = [shingles(text, size) for text in texts]
 
     def linked(one: frozenset, other: frozenset) -> bool:
@@ -69,8 +68,13 @@ def jaccard_groups(texts: Sequence[str | None], size: int = 5, percent: int = 75
         common = len(one & other)
         return 100 * common >= percent * (len(one) + len(other) - common)
 
-    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if linked(sets[a], sets[b])]
-    return list(zip(map(len, sets), components(len(sets), links)))
+    return [(a, b) for a, b in combinations(range(len(sets)), 2) if linked(sets[a], sets[b])]
+
+
+def jaccard_groups(texts: Sequence[str | None], size: int = 5, percent: int = 75) -> list[tuple[int, int]]:
+    """Each text's set size and the first text of its component."""
+    firsts = components(len(texts), jaccard_links(texts, size, percent))
+    return [(len(shingles(text, size)), first) for text, first in zip(texts, firsts)]
 
 
 def targets(sizes: dict, weights: dict, budget: float, max_epochs: float) -> dict:

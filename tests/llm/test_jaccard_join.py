@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
@@ -48,11 +49,13 @@ def families(rng: random.Random, edit_share: float) -> list[str]:
     ],
     ids=["inverted_lists", "both", "subsets"],
 )
-def test_components_match_brute_force(spark, settings, edit_share):
+def test_components_and_link_counts_match_brute_force(spark, settings, edit_share):
     texts = families(random.Random(0), edit_share)
-    rows = near_duplicate_groups(documents(spark, texts), settings).orderBy("doc_id").collect()
-    expected = brute_force.jaccard_groups(texts, settings.shingle_words, round(100 * settings.threshold))
-    assert [(row.n_shingles, row.component_id) for row in rows] == expected
+    groups = near_duplicate_groups(documents(spark, texts), replace(settings, count_links=True))
+    rows, similarity = groups.orderBy("doc_id").collect(), (settings.shingle_words, round(100 * settings.threshold))
+    assert [(row.n_shingles, row.component_id) for row in rows] == brute_force.jaccard_groups(texts, *similarity)
+    degrees = Counter(end for link in brute_force.jaccard_links(texts, *similarity) for end in link)
+    assert [row.n_links for row in rows] == [degrees[number] for number in range(len(texts))]
     sizes = Counter(row.component_id for row in rows)
     assert all(row.component_size == sizes[row.component_id] for row in rows)
 
