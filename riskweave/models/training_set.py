@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskweave.operators.feature_table import FEATURES, FeatureTable
-from riskweave.operators.oversampling import ClassSizes, oversample
-from riskweave.sources.schemas import LABEL
+from riskweave.operators.neighbors import closest, neighbors_by_fold
+from riskweave.operators.oversampling import DEFAULT_NEIGHBORS, ClassSizes, minority_rows, oversample
+from riskweave.operators.sampling import N_FOLDS, with_folds
+from riskweave.runtime import checkpoint
+from riskweave.sources.schemas import APPLICANT, LABEL
 
 # Learners make many scans, so a partition must hold enough feature values to be worth a task.
 VALUES_PER_PARTITION = 2_000_000
@@ -31,11 +36,18 @@ class TrainingSet:
         return cls(stored, ClassSizes.of(stored.rows))
 
     @classmethod
-    def oversampled(cls, table: FeatureTable, neighbors: int, reach: float = 1.0) -> TrainingSet:
-        """The rows with synthetic minority rows added. These exist only here, and so never reach an evaluation."""
+    def oversampled(
+        cls, table: FeatureTable, neighbors: int, reach: float = 1.0, nearest: Mapping[int, DataFrame] | None = None
+    ) -> TrainingSet:
+        """The rows with synthetic minority rows added. These exist only here, and so never reach an evaluation.
+
+        ``nearest`` may hold, by label, the neighbours that are already known.
+        """
         real = ClassSizes.of(table.rows)
         balanced = ClassSizes(*[real.minority + real.synthetic] * 2) if real.synthetic else real
-        return cls(oversample(table, neighbors, reach=reach, sizes=real).checkpoint(), balanced, real.synthetic)
+        known = (nearest or {}).get(1 - real.majority_label)
+        rows = oversample(table, neighbors, reach=reach, sizes=real, nearest=known)
+        return cls(rows.checkpoint(), balanced, real.synthetic)
 
     @property
     def n_values(self) -> int:
@@ -45,3 +57,28 @@ class TrainingSet:
     def packed_rows(self) -> DataFrame:
         """Labels and features, in no more partitions than their amount calls for."""
         return self.table.rows.select(LABEL, FEATURES).coalesce(max(1, math.ceil(self.n_values / VALUES_PER_PARTITION)))
+
+
+@dataclass(frozen=True)
+class Folds:
+    """Labelled rows with their ``fold``, and one neighbour search that serves the oversampling of every fit on them."""
+
+    table: FeatureTable
+    count: int
+    neighbors: int
+    minority_label: int
+    pairs: DataFrame
+
+    @classmethod
+    def of(cls, table: FeatureTable, neighbors: int = DEFAULT_NEIGHBORS, count: int = N_FOLDS) -> Folds:
+        """``table`` is read many times, so it should be stored or checkpointed."""
+        folded, sizes = table.apply(lambda rows: with_folds(rows, count)), ClassSizes.of(table.rows)
+        points = minority_rows(folded, sizes).rows.select(APPLICANT, FEATURES, "fold").toDF("id", "vector", "fold")
+        return cls(folded, count, neighbors, 1 - sizes.majority_label, checkpoint(neighbors_by_fold(points, neighbors)))
+
+    def training_set(self, without: int | None = None) -> TrainingSet:
+        """The oversampled rows of all folds but one, or of all."""
+        is_kept, has_kept_neighbor = (~F.col(name).eqNullSafe(without) for name in ("fold", "neighbor_fold"))
+        nearest = closest(self.pairs.where(is_kept & has_kept_neighbor), self.neighbors)
+        known = {self.minority_label: nearest.withColumnRenamed("id", APPLICANT)}
+        return TrainingSet.oversampled(self.table.where(is_kept), self.neighbors, nearest=known)

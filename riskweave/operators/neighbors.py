@@ -11,11 +11,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskweave.functions.matrices import row_chunks, to_matrix
 from riskweave.functions.randomness import DEFAULT_SEED
+from riskweave.operators.joins import MAX_BROADCAST_KEYS
 from riskweave.operators.sampling import top_rows
 from riskweave.operators.space_partition import SpacePartition
 from riskweave.runtime import checkpoint, ship_package
@@ -25,7 +28,9 @@ BOX_POINTS = 2048
 # Searching half the radius skips the boxes that it only grazes, which are most of them and hold few neighbours.
 APPROXIMATE_REACH = 0.5
 
-_PAIRS = pa.schema([("id", pa.int64()), ("neighbor_id", pa.int64()), ("distance", pa.float64())])
+_PAIRS = pa.schema(
+    {"id": "int64", "fold": "int32", "neighbor_id": "int64", "neighbor_fold": "int32", "distance": "double"}
+)
 
 
 def nearest_neighbors(
@@ -37,36 +42,59 @@ def nearest_neighbors(
     A ``reach`` of 1 is exact. A smaller one searches only that share of the radius, so a returned distance is
     at most ``1 / reach`` times the true one of that rank. ``points`` is read several times.
     """
+    return closest(_near_pairs(points.withColumn("fold", F.lit(0)), k, False, reach, box_points, seed), k)
+
+
+def neighbors_by_fold(points: DataFrame, k: int, box_points: int = BOX_POINTS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For ``(id, vector, fold)`` rows: ``id``, ``fold``, ``neighbor_id``, ``neighbor_fold`` and ``distance``.
+
+    With any one fold or none filtered out on both sides, the :func:`closest` of the remaining pairs are the exact
+    neighbours among the remaining points. So one search serves a whole cross-validation.
+    """
+    return _closest_per_fold(_near_pairs(points, k, True, 1.0, box_points, seed), k)
+
+
+def closest(pairs: DataFrame, k: int) -> DataFrame:
+    """Each point's ``k`` nearest pairs, with their ``neighbor_rank``."""
+    nearest = top_rows(pairs, ["id"], [F.col("distance"), F.col("neighbor_id")], k, "neighbor_rank")
+    return nearest.select("id", "neighbor_rank", "neighbor_id", "distance")
+
+
+def _closest_per_fold(pairs: DataFrame, k: int) -> DataFrame:
+    return top_rows(pairs, ["id", "neighbor_fold"], [F.col("distance"), F.col("neighbor_id")], k).drop("rank")
+
+
+def _near_pairs(points: DataFrame, k: int, spare_a_fold: bool, reach: float, box_points: int, seed: int) -> DataFrame:
     spark = points.sparkSession
     ship_package(spark)
     # Of equal vectors only the k + 1 smallest ids can be anyone's neighbour, so a mass of copies stays cheap.
-    candidates = top_rows(points, ["vector"], [F.col("id")], k + 1).drop("rank")
-    if points.count() <= box_points:
-        everywhere = {"box": F.lit(1), "radius": F.lit(math.inf)}
-        return _ranked(_search(points.withColumns(everywhere), candidates.withColumns(everywhere), ["box"], k), k)
-
-    candidates = checkpoint(candidates)
+    candidates = checkpoint(top_rows(points, ["vector", "fold"], [F.col("id")], k + 1).drop("rank"))
     space = SpacePartition.fit(candidates, candidates.count(), box_points, seed)
     residents = candidates.withColumn("box", space.home(spark))
     seekers = checkpoint(points.withColumn("box", space.home(spark)))
     unbounded = seekers.withColumn("radius", F.lit(math.inf))
-    at_home = checkpoint(_ranked(_search_boxes(unbounded, residents, k, box_points), k))
+    at_home = checkpoint(_closest_per_fold(_search_boxes(unbounded, residents, k, box_points, space.n_boxes), k))
 
-    radii = at_home.where(F.col("neighbor_rank") == k).select("id", F.col("distance").alias("radius"))
-    bounded = seekers.hint("merge").join(radii, "id", "left").fillna(math.inf, ["radius"])
+    bounded = seekers.hint("merge").join(_radii(at_home, k, spare_a_fold), "id", "left").fillna(math.inf, ["radius"])
     others = F.array_remove(space.boxes_within(spark, F.col("radius") * reach), F.col("box"))
     travellers = checkpoint(bounded.withColumn("others", others).where(F.size("others") > 0))
-    visits = travellers.select("id", "vector", "radius", F.explode("others").alias("box"))
-    abroad = _search_boxes(visits, residents, k, box_points)
-    return _ranked(at_home.drop("neighbor_rank").unionByName(abroad), k)
+    if travellers.isEmpty():
+        return at_home
+    visits = travellers.select("id", "vector", "fold", "radius", F.explode("others").alias("box"))
+    return at_home.unionByName(_search_boxes(visits, residents, k, box_points, space.n_boxes))
 
 
-def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    nearest = top_rows(pairs, ["id"], [F.col("distance"), F.col("neighbor_id")], k, "neighbor_rank")
-    return nearest.select("id", "neighbor_rank", "neighbor_id", "distance")
+def _radii(pairs: DataFrame, k: int, spare_a_fold: bool) -> DataFrame:
+    """The distance within which a point has ``k`` neighbours; if so asked, even without the fold that has most."""
+    outwards = Window.partitionBy("id").orderBy("distance", "neighbor_id")
+    ranked = pairs.withColumn("found", F.row_number().over(outwards))
+    if spare_a_fold:
+        ranked = ranked.withColumn("in_fold", F.row_number().over(outwards.partitionBy("id", "neighbor_fold")))
+        ranked = ranked.withColumn("found", F.col("found") - F.max("in_fold").over(outwards))
+    return ranked.where(F.col("found") >= k).groupBy("id").agg(F.min("distance").alias("radius"))
 
 
-def _search_boxes(seekers: DataFrame, residents: DataFrame, k: int, box_points: int) -> DataFrame:
+def _search_boxes(seekers: DataFrame, residents: DataFrame, k: int, box_points: int, n_boxes: int) -> DataFrame:
     """Search box by box. Where a box is crowded on either side, both sides are dealt into blocks."""
 
     def blocks_needed(rows: DataFrame, side: str) -> DataFrame:
@@ -77,7 +105,7 @@ def _search_boxes(seekers: DataFrame, residents: DataFrame, k: int, box_points:
     def dealt(rows: DataFrame, side: str, other_side: str) -> DataFrame:
         own_block = F.pmod(F.xxhash64("id"), F.col(f"{side}_blocks"))
         other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1))
-        sized = rows.join(F.broadcast(layout), "box")
+        sized = rows.join(F.broadcast(layout) if n_boxes <= MAX_BROADCAST_KEYS else layout, "box")
         return sized.select(*rows.columns, own_block.alias(side), other_blocks.alias(other_side))
 
     block = ["box", "seeker", "resident"]
@@ -86,19 +114,19 @@ def _search_boxes(seekers: DataFrame, residents: DataFrame, k: int, box_points:
 
 def _search(seekers: DataFrame, residents: DataFrame, block: list[str], k: int) -> DataFrame:
     def search_block(rows: pa.Table) -> pa.Table:
-        is_seeker = rows["radius"].is_valid()
-        return _nearest_in_block(rows.filter(is_seeker), rows.filter(rows["radius"].is_null()), k)
+        asking, present = rows.filter(rows["radius"].is_valid()), rows.filter(rows["radius"].is_null())
+        folds = present["fold"].unique() if asking.num_rows else []
+        found = [_nearest_in_block(asking, present.filter(pc.equal(present["fold"], fold)), k) for fold in folds]
+        return pa.concat_tables([_PAIRS.empty_table(), *found])
 
-    both = seekers.select(*block, "id", "vector", "radius").unionByName(
-        residents.select(*block, "id", "vector"), allowMissingColumns=True
+    both = seekers.select(*block, "id", "vector", "fold", "radius").unionByName(
+        residents.select(*block, "id", "vector", "fold"), allowMissingColumns=True
     )
-    return both.groupBy(*block).applyInArrow(search_block, "id bigint, neighbor_id bigint, distance double")
+    return both.groupBy(*block).applyInArrow(search_block, from_arrow_schema(_PAIRS))
 
 
 def _nearest_in_block(seekers: pa.Table, residents: pa.Table, k: int) -> pa.Table:
     """Each seeker's ``k`` nearest residents, as far as they are within its radius."""
-    if not seekers.num_rows or not residents.num_rows:
-        return _PAIRS.empty_table()
     ids, radii, vectors = seekers["id"].to_numpy(), seekers["radius"].to_numpy(), to_matrix(seekers["vector"])
     other_ids, others = residents["id"].to_numpy(), to_matrix(residents["vector"])
     seeker, other = _shortlist(vectors, others, radii, k + 1)
@@ -109,7 +137,8 @@ def _nearest_in_block(seekers: pa.Table, residents: pa.Table, k: int) -> pa.Tabl
     order = order[(ids[seeker] != other_ids[other])[order]]
     place = np.arange(len(order)) - np.searchsorted(seeker[order], seeker[order])
     kept = order[place < k]
-    return pa.table([ids[seeker[kept]], other_ids[other[kept]], distance[kept]], _PAIRS)
+    ends = (rows.select(["id", "fold"]).take(chosen[kept]) for rows, chosen in ((seekers, seeker), (residents, other)))
+    return pa.table([*(column for end in ends for column in end.columns), distance[kept]], _PAIRS)
 
 
 def _shortlist(vectors: np.ndarray, others: np.ndarray, radii: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -61,12 +61,14 @@ def oversample(
     seed: int = DEFAULT_SEED,
     reach: float = 1.0,
     sizes: ClassSizes | None = None,
+    nearest: DataFrame | None = None,
 ) -> FeatureTable:
     """Add minority rows until both classes are equally large. All features must be finite.
 
     A synthetic row lies a random ``gap`` of the way from a real row to ``neighbor_id``, one of its nearest
     minority neighbours. It keeps its source's key and has a ``copy_no`` from 1; real rows have 0. Sources
-    differ by at most one in their number of copies. Pass ``sizes`` if the classes are already counted.
+    differ by at most one in their number of copies. Pass ``sizes`` if the classes are already counted, and
+    ``nearest`` if the minority's :func:`applicant_neighbors` are known.
     """
     sizes = sizes or ClassSizes.of(table.rows)
     origin = {"copy_no": F.lit(0), "neighbor_id": F.lit(None).cast("bigint"), "gap": F.lit(None).cast("double")}
@@ -77,7 +79,8 @@ def oversample(
     minority = minority_rows(table, sizes)
     k = min(neighbors, sizes.minority - 1)
     draws = _draw_copies(minority.rows.select(APPLICANT), sizes, k, seed)
-    links = draws.join(applicant_neighbors(minority, k, reach, seed), [APPLICANT, "neighbor_rank"])
+    nearest = applicant_neighbors(minority, k, reach, seed) if nearest is None else nearest
+    links = draws.join(nearest, [APPLICANT, "neighbor_rank"])
     # All copies of a vector share the same few neighbours. Looking up their own row instead avoids that hot key.
     links = links.withColumn("end_id", F.when(F.col("distance") == 0, F.col(APPLICANT)).otherwise(F.col("neighbor_id")))
     ends = minority.rows.select(F.col(APPLICANT).alias("end_id"), F.col(FEATURES).alias("end"))

@@ -74,10 +74,17 @@ def exemplars(rows: DataFrame, group: str, seed: int = DEFAULT_SEED, key: str =
 def top_rows(rows: DataFrame, groups: list[str], order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``rank``.
 
-    Spark applies such a limit in every map task before the shuffle, so a huge group is never gathered.
+    Each input partition is first cut to ``k`` rows per group, so a huge group is never gathered. Spark does that
+    by itself up to a threshold; above it, it takes a shuffle of its own.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-    return numbered.where(F.col(rank) <= k)
+
+    def first_rows(rows: DataFrame, groups: list[str]) -> DataFrame:
+        numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return numbered.where(F.col(rank) <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_rows(rows.withColumn("_origin", F.spark_partition_id()), [*groups, "_origin"]).drop("_origin")
+    return first_rows(rows, groups)
 
 
 def _pick_of_stratum(found: Mapping[Hashable, OrderStatistics], stratum: Column, pick: int) -> Column:

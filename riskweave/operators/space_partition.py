@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.matrices import to_matrix
 from riskweave.functions.randomness import random_fraction
-from riskweave.operators.sampling import top_rows
+from riskweave.runtime import checkpoint
 
 # Boxes are cut until they hold at most this many sampled points, and keep at least a quarter of that.
 _SAMPLE_PER_BOX = 64
@@ -43,14 +43,11 @@ class SpacePartition:
         Each pass cuts every box into about 64, in a task of its own that sees a bounded sample of it.
         """
         partition = cls._from_cuts(cuts := _CUTS.empty_table())
-        if n_points <= box_points:
-            return partition
-        fraction = min(1.0, _SAMPLE_PER_BOX / box_points, _MAX_SAMPLE / n_points)
+        fraction = min(1.0, _SAMPLE_PER_BOX / box_points, _MAX_SAMPLE / max(n_points, 1))
         sample = points.withColumn("lot", random_fraction("boxes", seed, "id")).where(F.col("lot") < fraction)
-        n_boxes = n_points * fraction / _SAMPLE_PER_BOX
+        n_boxes = max(n_points * fraction / _SAMPLE_PER_BOX, 1)
         for _ in range(math.ceil(math.log(n_boxes, _SAMPLE_PER_TASK / _SAMPLE_PER_BOX))):
-            placed = sample.withColumn("box", partition.home(points.sparkSession))
-            bounded = top_rows(placed, ["box"], [F.col("lot")], _SAMPLE_PER_TASK)
+            bounded = thinned(checkpoint(sample.withColumn("box", partition.home(points.sparkSession))), fraction)
             new_cuts = bounded.groupBy("box").applyInArrow(_cut_box, "box bigint, axis bigint, position double")
             partition = cls._from_cuts(cuts := pa.concat_tables([cuts, new_cuts.toArrow()]))
         return partition
@@ -110,6 +107,15 @@ class SpacePartition:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), box[order])
 
 
+def thinned(sample: DataFrame, fraction: float) -> DataFrame:
+    """At most about ``_SAMPLE_PER_TASK`` rows of each ``box``, of rows whose ``lot`` is uniform below ``fraction``.
+
+    Rows are dropped where they lie, before any shuffle. The counts are one per box, and so bounded.
+    """
+    counted = sample.join(F.broadcast(sample.groupBy("box").count()), "box")
+    return counted.where(F.col("lot") * F.col("count") < fraction * _SAMPLE_PER_TASK).drop("count")
+
+
 def _cut_box(sample: pa.Table) -> pa.Table:
     """Halve one box again and again, each time on the widest axis whose median parts the sample evenly enough."""
     cuts = []

@@ -5,15 +5,17 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.operators.neighbors import APPROXIMATE_REACH, nearest_neighbors
+from riskweave.operators.neighbors import APPROXIMATE_REACH, BOX_POINTS, closest, nearest_neighbors, neighbors_by_fold
 from riskweave.operators.oversampling import oversample
-from riskweave.operators.space_partition import SpacePartition
+from riskweave.operators.sampling import top_rows
+from riskweave.operators.space_partition import SpacePartition, thinned
 from riskweave.queries import sampling
-from riskweave.runtime import ship_package
-from tests.helpers import assert_same_rows, feature_table, filled_forms
+from riskweave.runtime import checkpoint, ship_package
+from tests.helpers import assert_same_rows, feature_table, filled_forms, plan_of
 
 RANDOM = np.random.default_rng(3)
 CLOUDS = {
@@ -64,6 +66,46 @@ def test_boxes_are_even_and_a_small_radius_meets_few(spark):
     assert space.n_boxes >= 200 and visited < 4
 
 
+@pytest.mark.parametrize("cloud", ["uneven scales", "a third are copies"])
+def test_one_search_gives_the_exact_neighbours_without_any_one_fold(spark, cloud):
+    vectors, ids = CLOUDS[cloud], np.arange(900)
+    points = points_of(spark, vectors).withColumn("fold", (F.col("id") / 180).cast("int"))
+    pairs = checkpoint(neighbors_by_fold(points, k=5, box_points=64))
+    for left_out in range(-1, 5):
+        found = closest(pairs.where(f"fold != {left_out} AND neighbor_fold != {left_out}"), 5)
+        kept = ids // 180 != left_out
+        assert_same_rows(found, pa.table(all_pairs(vectors[kept], 5, ids[kept])))
+
+
+def test_samples_of_boxes_are_thinned_before_any_shuffle(spark):
+    sample = checkpoint(spark.range(200_000).select(F.lit(1).alias("box"), (F.rand(1) / 2).alias("lot")))
+    bounded = thinned(sample, fraction=0.5)
+    assert not any(step in plan_of(bounded) for step in ("SinglePartition", "Sort", "Window", "NestedLoop"))
+    assert 3800 < bounded.count() < 4400
+
+
+def test_many_top_rows_are_cut_per_partition_first(spark):
+    top = top_rows(spark.range(20_000, numPartitions=4).withColumn("g", F.lit(1)), ["g"], [F.desc("id")], 1500)
+    assert "hashpartitioning(_origin" in plan_of(top)
+    assert sorted((row.rank, row.id) for row in top.collect()) == [(rank, 20_000 - rank) for rank in range(1, 1501)]
+
+
+def test_both_neighbour_queries_on_a_minority_of_several_boxes(spark, small_dir, tmp_path):
+    forms = pq.read_table(f"{small_dir}/../sf0.1/application_train.parquet")[: 2 * BOX_POINTS + 900]
+    labels = pa.array(np.arange(forms.num_rows) % 2, pa.int32())
+    forms = forms.set_column(forms.column_names.index("target"), "target", labels)
+    pq.write_table(forms, tmp_path / "application_train.parquet")
+    vectors, labels = filled_forms(str(tmp_path))
+    minority = vectors[labels == 1]
+    expected = all_pairs(np.ascontiguousarray(minority), 30, minority.index).rename(columns={"id": "sk_id_curr"})
+    assert_same_rows(sampling.minority_neighbors(spark, str(tmp_path)), pa.table(expected))
+
+    near = sampling.approx_minority_neighbors(spark, str(tmp_path)).toPandas()
+    assert len(near.drop_duplicates(["sk_id_curr", "neighbor_id"])) == len(near) == len(expected)
+    radii = near.sk_id_curr.map(expected.groupby("sk_id_curr").distance.max())
+    assert (near.distance <= radii * (1 + 1e-9)).mean() >= 0.9
+
+
 def test_synthetic_rows_lie_between_the_two_minority_rows(spark):
     table = feature_table(spark, [[9, 9]] * 7 + [[0, 0], [2, 2]], [0] * 7 + [1, 1])
     synthetic = oversample(table, neighbors=30).rows.where("copy_no > 0").collect()
