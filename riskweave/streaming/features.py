@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +14,7 @@ from riskweave.features.application import form_features
 from riskweave.features.assembly import attach_blocks, history_blocks
 from riskweave.features.history import INSTALLMENTS, with_payment_gaps
 from riskweave.features.selection import among
-from riskweave.operators.aggregation import ROW_COUNT, aggregate_columns
+from riskweave.operators.aggregation import aggregate_columns
 from riskweave.operators.feature_table import FeatureTable
 from riskweave.operators.joins import KeySet
 from riskweave.plans.preprocessing import FEATURE_TABLE, PreprocessingState
@@ -21,7 +22,6 @@ from riskweave.runtime import map_concurrently
 from riskweave.sources import files
 from riskweave.sources.keyed_table import KeyedTable
 from riskweave.sources.schemas import APPLICANT
-from riskweave.sources.tables import write_table
 from riskweave.streaming.micro_batches import append_batch, start, upsert_batch
 
 
@@ -38,31 +38,56 @@ def prepare_arriving_applications(
     starts only look their applicants up. A new state or new history needs a new output folder.
     """
     wanted = among(state.final_columns)
-    blocks = _stored_once(history_blocks(history, state.encodings, wanted), applications.sparkSession, output_dir)
+    blocks = history_blocks(history, state.encodings, wanted)
+    stored = StoredHistory.open(applications.sparkSession, f"{output_dir}/history", blocks)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        applicants = KeySet.of(batch, APPLICANT)
-        form = form_features(batch, state.encodings.form, wanted)
-        table = attach_blocks(form, [block.apply(applicants.prefilter) for block in blocks])
+        table = attach_blocks(form_features(batch, state.encodings.form, wanted), stored.blocks_of(batch))
         append_batch(state.finish(table, state.final_columns).wide(), output_dir, FEATURE_TABLE, batch_id)
 
     return start(applications, process, output_dir, every=every)
 
 
-def _stored_once(blocks: Sequence[FeatureTable], spark: SparkSession, output_dir: str) -> list[FeatureTable]:
-    folder, names = f"{output_dir}/history", [list(block.names) for block in blocks]
-    if not files.exists(spark, f"{folder}/features.json"):
-        files.write_json(spark, f"{folder}/features.json", names)
-    elif files.read_json(spark, f"{folder}/features.json") != names:
-        raise ValueError(f"{output_dir} was started from a state with other features; use a new output folder")
+@dataclass(frozen=True)
+class StoredHistory:
+    """History blocks in folders by a hash of the applicant, each sorted by applicant."""
+
+    blocks: Sequence[FeatureTable]
+    n_buckets: int
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, blocks: Sequence[FeatureTable]) -> StoredHistory:
+        """Store those of the blocks that the folder does not hold yet."""
+        names = [list(block.names) for block in blocks]
+        if not files.exists(spark, f"{folder}/layout.json"):
+            # The buckets are the partitions in which the blocks leave their aggregation, so this takes no shuffle.
+            n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            files.write_json(spark, f"{folder}/layout.json", {"features": names, "buckets": n_buckets})
+        layout = files.read_json(spark, f"{folder}/layout.json")
+        if layout["features"] != names:
+            raise ValueError(f"{folder} was started from a state with other features; use a new output folder")
+
+        def stored(number: int) -> FeatureTable:
+            path = f"{folder}/block_{number}"
+            rows = blocks[number].rows.withColumn("bucket", _bucket(layout["buckets"]))
+            if not files.exists(spark, f"{path}/_SUCCESS"):
+                rows.sortWithinPartitions("bucket", APPLICANT).write.parquet(path, "overwrite", partitionBy="bucket")
+            return FeatureTable(spark.read.schema(rows.schema).parquet(path), blocks[number].names)
+
+        return cls(map_concurrently(spark, stored, range(len(blocks))), layout["buckets"])
+
+    def blocks_of(self, batch: DataFrame) -> list[FeatureTable]:
+        """The blocks with at least a batch's applicants. Other buckets and ranges of ids are not read."""
+        applicants = KeySet.of(batch, APPLICANT)
+        extent = F.collect_set(_bucket(self.n_buckets)), F.min(APPLICANT), F.max(APPLICANT)
+        buckets, first, last = applicants.keys.agg(*extent).first()
+        is_near = F.col("bucket").isin(buckets) & F.col(APPLICANT).between(first, last)
+        near = (block.apply(lambda rows: rows.where(is_near).drop("bucket")) for block in self.blocks)
+        return [block.apply(applicants.prefilter) for block in near]
 
-    def stored(number: int) -> FeatureTable:
-        name = f"block_{number}"
-        if files.exists(spark, f"{folder}/{name}.parquet/_SUCCESS"):
-            return FeatureTable(spark.read.parquet(f"{folder}/{name}.parquet"), blocks[number].names)
-        return FeatureTable(write_table(blocks[number].rows, folder, name), blocks[number].names)
 
-    return map_concurrently(spark, stored, range(len(blocks)))
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.hash(APPLICANT), F.lit(n_buckets))
 
 
 def repayment_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -73,16 +98,11 @@ def repayment_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def track_repayments(payments: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Aggregate a stream of instalment payments, and upsert the applicants whose features changed.
 
-    Streams have no exact distinct count. So each schedule version enters the aggregation as one extra row, the
-    first time an applicant shows it, and no state row grows with the applicant's payments.
+    Streams have no exact distinct count, so the state holds each applicant's set of schedule versions. Like all
+    the other aggregates it is combined before the shuffle, and it does not grow with the number of payments.
     """
-    rows = with_payment_gaps(payments)
-    version = (F.col("num_instalment_version") + 0.0).alias("new_version")
-    first_sightings = rows.select(APPLICANT, version).dropna().dropDuplicates()
-    aggregates = INSTALLMENTS.aggregates({}) | {
-        "instal_num_instalment_version_nunique": "count(new_version)",
-        "instal_count": f"{ROW_COUNT} - count(new_version)",
-    }
-    features = aggregate_columns(rows.unionByName(first_sightings, allowMissingColumns=True), APPLICANT, aggregates)
+    # Adding zero makes one value of 0.0 and -0.0.
+    versions = {"instal_num_instalment_version_nunique": "bigint(size(collect_set(num_instalment_version + 0D)))"}
+    features = aggregate_columns(with_payment_gaps(payments), APPLICANT, INSTALLMENTS.aggregates({}) | versions)
     table = repayment_table(payments.sparkSession, output_dir)
     return start(features, partial(upsert_batch, table), output_dir, "update", every)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
@@ -18,7 +19,7 @@ from riskweave.sources.schemas import APPLICATION, SCHEMAS
 from riskweave.sources.tables import conform, read_table, small_table
 from riskweave.streaming import decisions, features, micro_batches, monitors
 from riskweave.streaming.micro_batches import stream_table
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, feature_table, plan_of, run_sql
 
 
 @pytest.fixture
@@ -73,6 +74,23 @@ def test_repayment_features_count_every_payment_once(spark, odd_dir, run_with_a_
     assert_same_rows(features.repayment_table(spark, output).read(), expected)
 
 
+def test_repayments_take_one_scan_and_one_combining_aggregation(spark, tiny_dir, tmp_path, capsys):
+    stream = features.track_repayments(stream_table(spark, tiny_dir, "installments_payments"), str(tmp_path))
+    stream.awaitTermination()
+    stream.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("StateStoreSave") == 1
+    assert "partial_collect_set" in plan and "Deduplicate" not in plan
+
+
+def test_a_small_batch_reads_only_its_bucket_of_the_stored_history(spark, tmp_path):
+    stored = features.StoredHistory.open(spark, str(tmp_path), [feature_table(spark, [[n] for n in range(200)])])
+    [block] = stored.blocks_of(small_table(spark, [(7,)], "sk_id_curr bigint"))
+    assert block.rows.collect() == [(7, [7.0])]
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = ", plan_of(block.rows))
+    assert stored.blocks_of(small_table(spark, [], "sk_id_curr bigint"))[0].rows.isEmpty()
+
+
 def test_prepared_applications_are_appended_once(spark, odd_dir, run_with_a_crash):
     wanted = registered_model(spark, odd_dir, "main").features
     state, _ = fit_preprocessing(RelatedTables.load(spark, odd_dir, "application_train"), features=wanted)
