@@ -109,7 +109,7 @@ def build_features(
     blocks = history_blocks(tables.prefiltered(), encodings, wanted)
     if not repeated_applicants:
         return attach_blocks(form, blocks)
-    applicants = FeatureTable.from_columns(tables.applicants.keys.distinct(), [], [APPLICANT])
+    applicants = FeatureTable.from_columns(tables.applicants.keys, [], [APPLICANT])
     return attach_to_repeated(form, attach_blocks(applicants, blocks))
 
 

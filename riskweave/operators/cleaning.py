@@ -16,7 +16,6 @@ from riskweave.functions.names import is_indicator
 from riskweave.functions.numeric import is_finite
 from riskweave.operators.feature_table import FEATURES, FeatureTable
 from riskweave.operators.profiling import feature_statistics
-from riskweave.runtime import run_concurrently
 from riskweave.sources import files
 
 DEFAULT_MISSING_LIMIT = 0.5
@@ -67,8 +66,8 @@ class CleaningRules:
     def fit(cls, table: FeatureTable, missing_limit: float = DEFAULT_MISSING_LIMIT) -> CleaningRules:
         """Learn the rules. ``table`` is read several times, so it should be stored or checkpointed."""
         measures = {name for name in table.names if not is_indicator(name)}
-        spark = table.rows.sparkSession
-        n_rows, found = run_concurrently(spark, table.rows.count, lambda: feature_statistics(table, measures))
+        n_rows = table.rows.count()
+        found = feature_statistics(table, measures, min_values=int(n_rows * (1 - missing_limit)))
         shares = {name: (n_rows - found[name].n) / n_rows if name in found else 1.0 for name in measures}
         dropped = set(too_sparse(shares, missing_limit))
         kept = sorted(set(table.names) - dropped)

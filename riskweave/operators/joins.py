@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import array_literal
+from riskweave.runtime import checkpoint
 
 MAX_BROADCAST_KEYS = 2_000_000
 HOT_KEY_ROWS = 200_000
@@ -48,7 +49,7 @@ def _salts_of_hot_keys(rows: DataFrame, key: str, hot_key_rows: int) -> dict[int
 
 @dataclass(frozen=True)
 class KeySet:
-    """The keys of a batch, counted so that they are broadcast only when there are few."""
+    """The distinct keys of a batch: stored once, and counted so that they are broadcast only when there are few."""
 
     keys: DataFrame
     key: str
@@ -56,21 +57,21 @@ class KeySet:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> KeySet:
-        keys = rows.select(key)
+        keys = checkpoint(rows.select(key).distinct())
         return cls(keys, key, keys.count() <= max_broadcast)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set, each as often as it occurs in ``rows``."""
         if self.is_small:
             return rows.join(F.broadcast(self.keys), self.key, "left_semi")
-        return join_lookup(rows, self.keys.distinct(), self.key, "left_semi")
+        return join_lookup(rows, self.keys, self.key, "left_semi")
 
     def count_by(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The ``count`` of the set's rows per combination of ``columns``. Only counts are ever shuffled."""
         if self.is_small:
             return self.restrict(rows).groupBy(*columns).count()
         per_key = rows.groupBy(self.key, *columns).count()
-        members = per_key.join(self.keys.distinct(), self.key, "left_semi")
+        members = per_key.join(self.keys, self.key, "left_semi")
         return members.groupBy(*columns).agg(F.sum("count").alias("count"))
 
     def prefilter(self, rows: DataFrame) -> DataFrame:

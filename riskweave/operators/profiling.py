@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import lookup
@@ -12,7 +12,7 @@ from riskweave.functions.names import quoted
 from riskweave.functions.numeric import finite_or_null, without_nan
 from riskweave.functions.outcomes import MISSED_DEFAULT_COST
 from riskweave.operators.feature_table import FeatureTable
-from riskweave.operators.order_statistics import OrderStatistics, order_statistics
+from riskweave.operators.order_statistics import OrderStatistics, middle_ranks, order_statistics
 from riskweave.operators.reshape import pack, union_all
 from riskweave.sources.schemas import LABEL, double_columns
 from riskweave.sources.tables import small_table
@@ -33,12 +33,18 @@ def missing_shares(rows: DataFrame) -> DataFrame:
     )
 
 
-def feature_statistics(table: FeatureTable, names: Collection[str]) -> dict[str, OrderStatistics]:
-    """Count, extremes, mean and exact median of the finite values of each named feature that has any."""
-    is_named = lookup([name in names for name in table.names], "position", "boolean")
-    cells = table.cells().where(is_named)
-    found = order_statistics(cells, F.col("position"), F.col("value"))
-    return {table.names[position]: statistics for position, statistics in found.items()}
+def feature_statistics(table: FeatureTable, names: Collection[str], min_values: int = 0) -> dict[str, OrderStatistics]:
+    """Count, extremes, mean and exact median of the finite values of each named feature that has any.
+
+    Features with fewer than ``min_values`` are left out after the first pass.
+    """
+
+    def ranks(n: Column) -> list[Column]:
+        return [F.when(n >= min_values, rank).otherwise(0) for rank in middle_ranks(n)]
+
+    named = table.select([name for name in table.names if name in names])
+    found = order_statistics(named.cells(), F.col("position"), F.col("value"), ranks)
+    return {named.names[position]: statistics for position, statistics in found.items()}
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
