@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import lookup
+from riskweave.functions.names import quoted
 from riskweave.functions.numeric import is_finite, rate
 from riskweave.functions.tails import chi_square_tail, kolmogorov_tail, two_sided_normal_tail
 from riskweave.operators.reshape import pack, union_tagged
@@ -104,7 +105,15 @@ def summarise(column_report: DataFrame) -> DataFrame:
 def approximate_kolmogorov_smirnov(baseline: DataFrame, current: DataFrame, error: float = 0.005) -> DataFrame:
     """Per double column: the Kolmogorov-Smirnov ``statistic`` within ``error``, shuffling only sketches."""
     columns = _shared(double_columns(baseline.schema), double_columns(current.schema))
-    cells = _cells(baseline, current, columns, "double").where(is_finite(F.col("value")))
+    baseline, current = (rows.select(*map(quoted, columns)) for rows in (baseline, current))
+    return sketched_kolmogorov_smirnov(union_tagged({False: baseline, True: current}, "is_current"), error)
+
+
+def sketched_kolmogorov_smirnov(rows: DataFrame, error: float = 0.005) -> DataFrame:
+    """:func:`approximate_kolmogorov_smirnov` of one table, whose column ``is_current`` tells the sides apart."""
+    columns = double_columns(rows.schema)
+    cells = rows.select("is_current", F.posexplode(pack(columns, "double")).alias("position", "value"))
+    cells = cells.where(is_finite(F.col("value")))
     points = sketch_points(cells, ["position", "is_current"], "value", error / 2)
     signed_share = F.when(F.col("is_current"), F.col("share")).otherwise(-F.col("share"))
     gaps = points.withColumn("gap", F.sum(signed_share).over(Window.partitionBy("position").orderBy("value")))

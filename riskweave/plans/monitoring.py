@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from riskweave.functions.names import clean_name, distinct_ignoring_case, indicator_name
 from riskweave.operators import drift
 from riskweave.operators.feature_table import FEATURES, FeatureTable
+from riskweave.operators.joins import MAX_BROADCAST_KEYS
+from riskweave.operators.reshape import union_tagged
 from riskweave.plans.preprocessing import read_features
+from riskweave.runtime import checkpoint
+from riskweave.sources.schemas import APPLICANT
 from riskweave.sources.tables import write_table
 
 # The features that weigh most in the model's decisions.
@@ -48,3 +52,17 @@ def report_feature_drift(
     report, summary = write_drift_report(monitored(baseline_dir), monitored(current_dir), output_dir)
     verdict = F.lit(summary.first().dataset_drifted)
     return report.withColumnRenamed("column_name", "feature").withColumn("dataset_drifted", verdict)
+
+
+def screen_histories(
+    baseline: DataFrame, current: DataFrame, history: Mapping[str, DataFrame], max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Approximate drift in every measure of history tables, between the applicants of two batches.
+
+    Each table is read and joined once, to a list of the applicants with the sides that they are on.
+    """
+    applicants = union_tagged({False: baseline.select(APPLICANT), True: current.select(APPLICANT)}, "is_current")
+    applicants = checkpoint(applicants.distinct())
+    sides = F.broadcast(applicants) if applicants.count() <= max_broadcast else applicants.hint("merge")
+    tested = {name: drift.sketched_kolmogorov_smirnov(rows.join(sides, APPLICANT)) for name, rows in history.items()}
+    return union_tagged(tested, "table_name")

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.features.related import RelatedTables
 from riskweave.models.trees import registered_model
 from riskweave.operators import drift
-from riskweave.operators.joins import KeySet
-from riskweave.operators.reshape import union_tagged
-from riskweave.plans.monitoring import MONITORED_FEATURES, report_feature_drift, write_drift_report
+from riskweave.plans.monitoring import MONITORED_FEATURES, report_feature_drift, screen_histories, write_drift_report
 from riskweave.plans.preprocessing import write_features
 from riskweave.queries.preprocessing import fit_on_training_tables
 from riskweave.queries.scoring import MAIN_MODEL
 from riskweave.runtime import scratch_folder
-from riskweave.sources.schemas import APPLICANT, SCORING_TABLE, TRAINING_TABLE
+from riskweave.sources.schemas import SCORING_TABLE, TRAINING_TABLE
 from riskweave.sources.tables import read_tables
 
 
@@ -56,12 +54,8 @@ def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment and card histories of scoring against training applicants, by Kolmogorov-Smirnov within 0.005."""
-    baseline, current = (KeySet.of(rows, APPLICANT) for rows in _both_sides(spark, data_dir))
-    statistics = {
-        name: drift.approximate_kolmogorov_smirnov(baseline.restrict(rows), current.restrict(rows))
-        for name, rows in read_tables(spark, data_dir, ["installments_payments", "credit_card_balance"]).items()
-    }
-    return union_tagged(statistics, "table_name")
+    history = read_tables(spark, data_dir, ["installments_payments", "credit_card_balance"])
+    return screen_histories(*_both_sides(spark, data_dir), history)
 
 
 def drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

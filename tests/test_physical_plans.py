@@ -7,7 +7,9 @@ import re
 import pytest
 
 from riskweave.models.trees import registered_model
+from riskweave.plans.monitoring import screen_histories
 from riskweave.queries import evaluation, explanations, features, sampling, scoring
+from riskweave.sources.tables import read_tables
 from tests.helpers import columns_read, plan_of
 
 SHUFFLES = {
@@ -41,3 +43,10 @@ def test_a_model_runs_once_and_only_its_columns_are_read(spark, tiny_dir, query)
 def test_a_sweep_reads_the_scores_once(spark, tiny_dir):
     rows = evaluation.threshold_sweep(spark, tiny_dir)
     assert count_steps(rows, "Scan parquet") == 1 and columns_read(rows) == {"target", *evaluation.OUTSIDE_SCORES}
+
+
+def test_histories_are_screened_in_one_scan_each_without_broadcasting(spark, tiny_dir):
+    sides = read_tables(spark, tiny_dir, ["application_train", "application_test"]).values()
+    history = read_tables(spark, tiny_dir, ["installments_payments", "credit_card_balance"])
+    rows = screen_histories(*sides, history, max_broadcast=0)
+    assert count_steps(rows, "Scan parquet") == count_steps(rows, "SortMergeJoin") == 2
