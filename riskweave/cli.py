@@ -5,18 +5,31 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from riskweave.functions.outcomes import DECISION_THRESHOLD
+from riskweave.models.base import Model
 from riskweave.models.store import ModelStore
 from riskweave.models.trees import TreeModel, registered_model
 from riskweave.operators.cleaning import DEFAULT_MISSING_LIMIT
 from riskweave.operators.sampling import with_split
-from riskweave.plans import explanation, ingestion, monitoring, preprocessing, scoring, selection, training
+from riskweave.plans import (
+    advice,
+    explanation,
+    ingestion,
+    monitoring,
+    preprocessing,
+    saved_runs,
+    scoring,
+    selection,
+    training,
+)
 from riskweave.plans.preprocessing import PreprocessingState, read_features
 from riskweave.plans.study import run_study
 from riskweave.session import get_session
+from riskweave.sources.feature_csv import write_feature_csv
 from riskweave.sources.schemas import HISTORY_TABLES, SCORING_TABLE, TRAINING_TABLE
-from riskweave.sources.tables import read_table, read_tables, write_table
+from riskweave.sources.tables import read_table, read_tables, small_table, write_table
 from riskweave.streaming import decisions, features, monitors
 from riskweave.streaming.micro_batches import stream_table
 
@@ -24,8 +37,11 @@ _OPTION_HELP = {
     "data": "folder with the input tables, as NAME.parquet or NAME.csv",
     "output": "folder for the results",
     "state": "folder of the preprocessing state",
-    "table": "output folder of 'preprocess' or 'prepare'",
-    "baseline": "output folder of 'preprocess'",
+    "table": "output folder of 'preprocess' or 'prepare', or a cleaned table as a .csv file or folder",
+    "baseline": "output folder of 'preprocess', or a cleaned table as a .csv file or folder",
+    "archive": "output folder of 'archive'",
+    "request": "one request as APPLICANT:FEATURE=VALUE; by default all of the data folder's table 'requests'",
+    "multi_line": "allow line breaks in quoted CSV fields; each file is then read by one task",
     "searched": "output folder of 'select'",
     "entry_table": "name of the table of applications",
     "clean": "drop sparse features and fill the gaps in the others",
@@ -40,9 +56,11 @@ _OPTION_HELP = {
 }
 
 
-def extract(spark: SparkSession, data: str, output: str, entry_table: str = SCORING_TABLE) -> None:
+def extract(
+    spark: SparkSession, data: str, output: str, entry_table: str = SCORING_TABLE, multi_line: bool = False
+) -> None:
     """Write a data folder with a batch of applications and only their history."""
-    ingestion.extract_batch(spark, data, output, entry_table).show(truncate=False)
+    ingestion.extract_batch(spark, data, output, entry_table, multi_line).show(truncate=False)
 
 
 def preprocess(
@@ -87,13 +105,13 @@ def study(spark: SparkSession, table: str, output: str) -> None:
 
 def tune_threshold(spark: SparkSession, table: str, model: str, output: str, data: str = "", store: str = "") -> None:
     """Tabulate a model's recall, precision and business cost per decision threshold."""
-    trees = _load_model(spark, model, data, store)
-    scoring.tune_threshold(read_features(spark, table, trees.features), trees, output).sort("threshold_pct").show(100)
+    loaded = _load_model(spark, model, data, store)
+    scoring.tune_threshold(read_features(spark, table, loaded.features), loaded, output).sort("threshold_pct").show(100)
 
 
 def explain(spark: SparkSession, table: str, model: str, output: str, data: str = "", store: str = "") -> None:
     """Write a model's importances, every applicant's attributions, and a worked example per outcome."""
-    trees = _load_model(spark, model, data, store)
+    trees = _load_trees(spark, model, data, store)
     importances = explanation.explain_model(read_features(spark, table, trees.features), trees, output)
     importances.sort("shap_rank").show(10, truncate=False)
 
@@ -109,8 +127,75 @@ def score(
     threshold: float = DECISION_THRESHOLD,
 ) -> None:
     """Decide on a table of applications."""
-    trees = _load_model(spark, model, data, store)
-    scoring.score_applications(spark, data, state, trees, output, entry_table, threshold)
+    loaded = _load_model(spark, model, data, store)
+    scoring.score_applications(spark, data, state, loaded, output, entry_table, threshold)
+
+
+def train_runs(spark: SparkSession, data: str, output: str) -> None:
+    """Fit a baseline, four untuned candidates and a stack, and save each with its preprocessing state."""
+    saved_runs.train_runs(spark, data, ModelStore(spark, output))
+
+
+def score_run(
+    spark: SparkSession,
+    data: str,
+    store: str,
+    model: str,
+    output: str,
+    entry_table: str = SCORING_TABLE,
+    threshold: float = DECISION_THRESHOLD,
+) -> None:
+    """Decide on a table of applications with a saved run of any kind and the state that it was saved with."""
+    saved_runs.score_runs(spark, data, ModelStore(spark, store), [model], output, entry_table, threshold)
+
+
+def archive(spark: SparkSession, table: str, model: str, output: str, data: str = "", store: str = "") -> None:
+    """Save the labelled applicants' scores and feature profile, which reports compare new applicants with."""
+    trees = _load_trees(spark, model, data, store)
+    advice.archive_applicants(read_features(spark, table, trees.features), trees, output)
+
+
+def report(
+    spark: SparkSession,
+    data: str,
+    state: str,
+    archive: str,
+    model: str,
+    output: str,
+    store: str = "",
+    entry_table: str = SCORING_TABLE,
+    threshold: float = DECISION_THRESHOLD,
+) -> None:
+    """Write each applicant's decision, every feature's contribution, and a comparison with earlier loans."""
+    trees = _load_trees(spark, model, data, store)
+    advice.report_applicants(spark, data, state, archive, trees, output, entry_table, threshold)
+
+
+def what_if(
+    spark: SparkSession,
+    data: str,
+    state: str,
+    model: str,
+    output: str,
+    request: str = "",
+    store: str = "",
+    entry_table: str = SCORING_TABLE,
+    threshold: float = DECISION_THRESHOLD,
+) -> None:
+    """Answer how applicants' decisions would change if one of their features had another value."""
+    if request:
+        applicant, _, change = request.partition(":")
+        feature, _, value = change.rpartition("=")
+        requests = small_table(spark, [(int(applicant), feature, float(value))], advice.REQUEST_SCHEMA)
+    else:
+        requests = read_table(spark, data, "requests", StructType.fromDDL(advice.REQUEST_SCHEMA))
+    loaded = _load_model(spark, model, data, store)
+    advice.answer_requests(spark, data, state, loaded, requests, output, entry_table, threshold).show(truncate=False)
+
+
+def export_csv(spark: SparkSession, table: str, output: str) -> None:
+    """Write a feature table as CSV files, with the exact feature names in their headers."""
+    write_feature_csv(read_features(spark, table), output, preprocessing.FEATURE_TABLE)
 
 
 def score_files(
@@ -155,8 +240,8 @@ def stream_decisions(
     every: str = "",
 ) -> None:
     """Keep each applicant's latest decision as entry files arrive."""
-    files, trees = stream_table(spark, data, "entry_files"), _load_model(spark, model, data, store)
-    decisions.decide_on_entry_files(files, trees, output, threshold, every).awaitTermination()
+    files, loaded = stream_table(spark, data, "entry_files"), _load_model(spark, model, data, store)
+    decisions.decide_on_entry_files(files, loaded, output, threshold, every).awaitTermination()
 
 
 def stream_features(spark: SparkSession, data: str, state: str, output: str, every: str = "") -> None:
@@ -193,6 +278,12 @@ COMMANDS = (
     tune_threshold,
     explain,
     score,
+    train_runs,
+    score_run,
+    archive,
+    report,
+    what_if,
+    export_csv,
     score_files,
     drift,
     merge_files,
@@ -228,8 +319,12 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None])
         parser.add_argument(flag, required=required, default=parameter.default, help=text, **kind)
 
 
-def _load_model(spark: SparkSession, name: str, data: str, store: str) -> TreeModel:
-    model = ModelStore(spark, store).load(name).model if store else registered_model(spark, data, name)
+def _load_model(spark: SparkSession, name: str, data: str, store: str) -> Model:
+    return ModelStore(spark, store).load(name).scorer if store else registered_model(spark, data, name)
+
+
+def _load_trees(spark: SparkSession, name: str, data: str, store: str) -> TreeModel:
+    model = _load_model(spark, name, data, store)
     if not isinstance(model, TreeModel):
-        raise ValueError(f"The run {name!r} is not a tree model")
+        raise ValueError(f"Only tree models can be explained, and the run {name!r} is not one")
     return model

@@ -30,10 +30,22 @@ class RelatedTables:
         return cls(applications, history, applicants, credits)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, entry_table: str) -> RelatedTables:
-        """Read the seven tables from a data folder. Of the entry table's columns only the key is demanded."""
-        applications = read_table(spark, data_dir, entry_table, LABELLED_APPLICATION, required=[APPLICANT])
-        return cls.of(applications, read_tables(spark, data_dir, HISTORY_TABLES))
+    def load(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        entry_table: str,
+        only: DataFrame | None = None,
+        multi_line: bool = False,
+    ) -> RelatedTables:
+        """Read the seven tables from a data folder, for all the entry table's applicants or ``only`` some.
+
+        Of the entry table's columns only the key is demanded. ``multi_line`` allows line breaks in CSV fields.
+        """
+        applications = read_table(spark, data_dir, entry_table, LABELLED_APPLICATION, [APPLICANT], multi_line)
+        if only is not None:
+            applications = KeySet.of(only, APPLICANT).restrict(applications)
+        return cls.of(applications, read_tables(spark, data_dir, HISTORY_TABLES, multi_line))
 
     def restricted(self, table: str) -> DataFrame:
         """Exactly the rows of a history table that belong to the batch's applicants."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -37,6 +37,22 @@ class ConstantModel:
         return np.full(len(values), float(self.label))
 
 
+@dataclass(frozen=True)
+class FilledModel:
+    """A model that sees ``fill_values`` in place of missing features."""
+
+    model: Model
+    fill_values: Mapping[str, float]
+
+    @property
+    def features(self) -> Sequence[str]:
+        return self.model.features
+
+    def probability(self, values: np.ndarray) -> np.ndarray:
+        fills = np.array([self.fill_values.get(name) for name in self.features], float)
+        return self.model.probability(np.where(np.isfinite(values), values, fills))
+
+
 def logistic(margins: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities."""
     with np.errstate(over="ignore"):

@@ -6,22 +6,14 @@ is its default share. MLlib's classifier would merge sibling leaves with the sam
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.ml.regression import RandomForestRegressor
 
-from riskweave.functions.arrays import lookup
 from riskweave.functions.randomness import DEFAULT_SEED
+from riskweave.models.mllib_trees import fit_ensemble
 from riskweave.models.training_set import TrainingSet
-from riskweave.models.trees import TreeModel, collect_nodes
-from riskweave.operators.feature_table import FEATURES
-from riskweave.runtime import scratch_folder
-from riskweave.sources.schemas import LABEL
+from riskweave.models.trees import TreeModel
 
 
 @dataclass(frozen=True)
@@ -36,46 +28,11 @@ class ForestSettings:
 
 
 def fit_forest(training: TrainingSet, settings: ForestSettings) -> TreeModel:
-    names = training.table.names
-    fitted = RandomForestRegressor(
-        labelCol=LABEL,
-        featuresCol=FEATURES,
+    estimator = RandomForestRegressor(
         numTrees=settings.trees,
         minInstancesPerNode=max(1, settings.min_split // 2),
-        featureSubsetStrategy=str(min(settings.max_features, len(names))),
+        featureSubsetStrategy=str(min(settings.max_features, len(training.table.names))),
         maxDepth=settings.max_depth,
         seed=settings.seed,
-    ).fit(training.packed_rows().withColumn(FEATURES, array_to_vector(FEATURES)))
-    return from_mllib(training.table.rows.sparkSession, fitted, names)
-
-
-def from_mllib(spark: SparkSession, forest: RandomForestRegressionModel, names: Sequence[str]) -> TreeModel:
-    """A forest on the continuous features ``names``. Saving it is the only public way to its nodes."""
-    folder = scratch_folder(spark, "forest")
-    forest.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree_id"), "nodeData.*")
-    is_leaf = F.col("leftChild") < 0
-    nodes = saved.select(
-        "tree_id",
-        "id",
-        "leftChild",
-        "rightChild",
-        is_leaf.alias("is_leaf"),
-        F.coalesce(lookup(names, "split.featureIndex"), F.lit("")).alias("feature"),
-        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.lit(False).alias("missing_left"),
-        F.when(~is_leaf, F.col("gain") * F.col("rawCount")).alias("gain"),
-        F.when(is_leaf, F.col("prediction") / forest.getNumTrees).alias("leaf_value"),
-        F.col("rawCount").alias("train_rows"),
     )
-    return TreeModel.from_nodes(_numbered(collect_nodes(nodes.fillna(0.0))), in_log_odds=False)
-
-
-def _numbered(nodes: pd.DataFrame) -> pd.DataFrame:
-    """Add ``node_no``. MLlib's ids put every parent before its children."""
-    nodes = nodes.sort_values(["tree_id", "id"])
-    numbers: dict[tuple[int, int], int] = {}
-    for tree, node, left, right in zip(nodes.tree_id, nodes.id, nodes.leftChild, nodes.rightChild):
-        number = numbers.setdefault((tree, node), 1)
-        numbers[tree, left], numbers[tree, right] = 2 * number, 2 * number + 1
-    return nodes.assign(node_no=[numbers[key] for key in zip(nodes.tree_id, nodes.id)])
+    return fit_ensemble(estimator, training)

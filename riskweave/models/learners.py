@@ -20,7 +20,7 @@ Settings = LogisticSettings | ForestSettings | BoostingSettings
 Fit = tuple[TrainingSet, Settings]
 
 # The model that goes into production, and the neighbours with which its training rows are oversampled.
-PRODUCTION_SETTINGS = BoostingSettings(rounds=500, min_leaf_rows=50, l1=0.5, l2=0.5)
+PRODUCTION_SETTINGS = BoostingSettings(rounds=500, min_leaf_rows=50)
 PRODUCTION_NEIGHBORS = 30
 
 
@@ -63,19 +63,20 @@ def _largest_like(fit: Fit, fits: Sequence[Fit]) -> Fit:
 
 
 def _fit_each(spark: SparkSession, fits: Sequence[Fit]) -> dict[Fit, Model]:
-    """Run the fits side by side, in groups that share their scans: all boosted ones, and a set's logistic ones."""
-    boosted = [fit for fit in fits if isinstance(fit[1], BoostingSettings)]
+    """Run the fits side by side, the longest first. The logistic fits of one set share their scans."""
+    boosted = [[fit] for fit in fits if isinstance(fit[1], BoostingSettings)]
+    boosted.sort(key=lambda group: -group[0][1].rounds * group[0][1].max_depth)
     forests = [[fit] for fit in fits if isinstance(fit[1], ForestSettings)]
     logistic: dict[TrainingSet, list[Fit]] = defaultdict(list)
     for training, settings in fits:
         if isinstance(settings, LogisticSettings):
             logistic[training].append((training, settings))
-    groups = [group for group in (boosted, *logistic.values(), *forests) if group]
+    groups = [*boosted, *logistic.values(), *forests]
 
     def fit_group(group: Sequence[Fit]) -> list[Model]:
         training, settings = group[0]
         if isinstance(settings, BoostingSettings):
-            return fit_boosted(group)
+            return [fit_boosted(training, settings)]
         if isinstance(settings, LogisticSettings):
             return fit_logistic(training, [candidate for _, candidate in group])
         return [fit_forest(training, settings)]

@@ -2,15 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import DataFrame
 
-from riskweave.models.base import Model, probabilities, with_probability
+from riskweave.functions.names import quoted
+from riskweave.models.base import Model, features_read_by, probabilities, with_probability
 from riskweave.models.learners import fit_model
 from riskweave.models.logistic import LogisticSettings
 from riskweave.models.training_set import TrainingSet
 from riskweave.operators.feature_table import FEATURES, FeatureTable
 
 COMBINER_SETTINGS = LogisticSettings()
+STACKING_RUN = "stacking"
+
+
+@dataclass(frozen=True)
+class StackedModel:
+    """``bases`` by run name, and the ``combiner`` of both class probabilities of each, in that order."""
+
+    bases: Mapping[str, Model]
+    combiner: Model
+
+    @classmethod
+    def fit(cls, table: FeatureTable, bases: dict[str, Model]) -> StackedModel:
+        return cls(bases, fit_combiner(table, bases))
+
+    @property
+    def features(self) -> list[str]:
+        return features_read_by(self.bases.values())
+
+    def probability(self, values: np.ndarray) -> np.ndarray:
+        position = {name: index for index, name in enumerate(self.features)}
+        columns = []
+        for base in self.bases.values():
+            default = base.probability(values[:, [position[name] for name in base.features]])
+            columns += [1 - default, default]
+        return self.combiner.probability(np.column_stack(columns))
 
 
 def fit_combiner(table: FeatureTable, models: dict[str, Model]) -> Model:
@@ -25,5 +55,7 @@ def score_stacked(table: FeatureTable, models: dict[str, Model], combiner: Model
 
 def _class_probabilities(table: FeatureTable, models: dict[str, Model]) -> FeatureTable:
     scored = probabilities(table, models)
-    inputs = {f"{name}_class{label}": sql for name in models for label, sql in enumerate((f"1 - {name}", name))}
+    inputs = {}
+    for name in models:
+        inputs |= {f"{name}_class0": f"1 - {quoted(name)}", f"{name}_class1": quoted(name)}
     return FeatureTable.from_sql(scored, inputs, scored.columns)

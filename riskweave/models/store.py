@@ -6,17 +6,16 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskweave.models.base import ConstantModel, Model, model_outputs
+from riskweave.models.base import ConstantModel, FilledModel, Model, model_outputs
 from riskweave.models.boosting import BoostingSettings
 from riskweave.models.forest import ForestSettings
 from riskweave.models.learners import Settings
 from riskweave.models.logistic import LogisticModel, LogisticSettings
+from riskweave.models.stacking import StackedModel
 from riskweave.models.trees import NODE_SCHEMA, TreeModel
-from riskweave.operators.cleaning import fill_missing
 from riskweave.operators.evaluation import PROBABILITY
-from riskweave.operators.feature_table import FEATURES, FeatureTable
+from riskweave.operators.feature_table import FeatureTable
 from riskweave.sources import files
 from riskweave.sources.tables import write_table
 
@@ -38,13 +37,18 @@ class Run:
     neighbors: int | None = None
     fill_values: dict[str, float] | None = None
 
+    @property
+    def scorer(self) -> Model:
+        """The model with the fill values built in. This is what jobs must score with."""
+        if not self.fill_values:
+            return self.model
+        if isinstance(self.model, TreeModel):
+            return self.model.filling(self.fill_values)
+        return FilledModel(self.model, self.fill_values)
+
     def score(self, table: FeatureTable, column: str = PROBABILITY) -> FeatureTable:
         """Add the default probability as ``column``. The model sees filled values; the table keeps its own."""
-        inputs = table.with_column("unfilled", F.col(FEATURES))
-        if self.fill_values:
-            inputs = fill_missing(inputs, self.fill_values)
-        scored = inputs.rows.withColumn(column, model_outputs(inputs, [self.model])[0])
-        return FeatureTable(scored.drop(FEATURES).withColumnRenamed("unfilled", FEATURES), table.names)
+        return table.with_column(column, model_outputs(table, [self.scorer])[0])
 
 
 @dataclass(frozen=True)
@@ -55,23 +59,36 @@ class ModelStore:
     folder: str
 
     def save(self, name: str, run: Run) -> None:
+        """A stack is saved as its combiner and the names of its base runs, which must be in this store."""
         if isinstance(run.model, TreeModel):
             self.save_table(name, "nodes", run.model.to_table(self.spark).coalesce(1))
             model = {"kind": TreeModel.__name__, "in_log_odds": run.model.in_log_odds}
+        elif isinstance(run.model, StackedModel):
+            combiner = _described(run.model.combiner)
+            model = {"kind": StackedModel.__name__, "bases": list(run.model.bases), "combiner": combiner}
         else:
             model = _described(run.model)
+        model["features"] = list(run.model.features)
         document = vars(run) | {"model": model, "settings": run.settings and _described(run.settings)}
         files.write_json(self.spark, f"{self.folder}/{name}/run.json", document)
 
     def load(self, name: str) -> Run:
         document = files.read_json(self.spark, f"{self.folder}/{name}/run.json")
-        if document["model"]["kind"] == TreeModel.__name__:
+        saved = document["model"]
+        if saved["kind"] == TreeModel.__name__:
             nodes = self.spark.read.schema(NODE_SCHEMA).parquet(f"{self.folder}/{name}/nodes.parquet")
-            model = TreeModel.from_table(nodes, document["model"]["in_log_odds"])
+            model = TreeModel.from_table(nodes, saved["in_log_odds"])
+        elif saved["kind"] == StackedModel.__name__:
+            bases = {base: self.load(base).scorer for base in saved["bases"]}
+            model = StackedModel(bases, _rebuilt(**saved["combiner"]))
         else:
-            model = _rebuilt(**document["model"])
+            model = _rebuilt(**saved)
         return Run(**document | {"model": model, "settings": document["settings"] and _rebuilt(**document["settings"])})
 
+    def state_dir(self, name: str) -> str:
+        """Where a run keeps the preprocessing state that feeds it."""
+        return f"{self.folder}/{name}/state"
+
     def save_table(self, name: str, table: str, rows: DataFrame) -> DataFrame:
         """Keep a table of results with a run; returns it as stored."""
         return write_table(rows, f"{self.folder}/{name}", table)

@@ -7,6 +7,7 @@ leaves that it reaches.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -45,8 +46,8 @@ class TreeModel:
         return cls(nodes[NODE_SCHEMA.names].sort_values(["tree_id", "node_no"], ignore_index=True), in_log_odds)
 
     @classmethod
-    def from_table(cls, nodes: DataFrame, in_log_odds: bool = True) -> TreeModel:
-        return cls.from_nodes(collect_nodes(nodes.select(NODE_SCHEMA.names)), in_log_odds)
+    def from_table(cls, nodes: DataFrame, in_log_odds: bool = True, max_nodes: int = MAX_NODES) -> TreeModel:
+        return cls.from_nodes(collect_nodes(nodes.select(NODE_SCHEMA.names), max_nodes), in_log_odds)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return small_table(spark, self.nodes.itertuples(index=False), NODE_SCHEMA)
@@ -61,6 +62,12 @@ class TreeModel:
         kept = self.nodes[(self.nodes.node_no == 1).cumsum() <= n_trees]
         return TreeModel(kept.assign(leaf_value=kept.leaf_value * scale), self.in_log_odds)
 
+    def filling(self, fill_values: Mapping[str, float]) -> TreeModel:
+        """The model in which a missing feature goes where its fill value would."""
+        fills = self.nodes.feature.map(fill_values).astype(float)
+        missing_left = self.nodes.missing_left.where(fills.isna(), fills <= self.nodes.threshold)
+        return TreeModel(self.nodes.assign(missing_left=missing_left), self.in_log_odds)
+
     def margin(self, values: np.ndarray) -> np.ndarray:
         """Send all rows down all trees at once, one level per step."""
         nodes, width = self.nodes, len(self.features)
@@ -96,11 +103,11 @@ class TreeModel:
         return np.searchsorted(tree + number, tree + np.where(self.nodes.is_leaf, number, 2 * number))
 
 
-def collect_nodes(nodes: DataFrame) -> pd.DataFrame:
+def collect_nodes(nodes: DataFrame, max_nodes: int = MAX_NODES) -> pd.DataFrame:
     """Load one model's nodes, refusing a model that is too large to broadcast."""
-    loaded = nodes.limit(MAX_NODES + 1).toArrow()
-    if loaded.num_rows > MAX_NODES:
-        raise ValueError(f"A model may have at most {MAX_NODES} nodes")
+    loaded = nodes.limit(max_nodes + 1).toArrow()
+    if loaded.num_rows > max_nodes:
+        raise ValueError(f"A model may have at most {max_nodes} nodes")
     return loaded.to_pandas()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType
 
 from riskweave import runtime
 from riskweave.functions.arrays import double_array, lookup
-from riskweave.functions.names import distinct_ignoring_case, quoted
+from riskweave.functions.names import clean_name, collisions, distinct_ignoring_case, quoted
 from riskweave.functions.numeric import round_half_even
 
 FEATURES = "features"
@@ -106,6 +106,17 @@ class FeatureTable:
         """One row per record and feature, with the feature's name and ``value``. Null values stay."""
         return self.cells().select(*self.carried, lookup(self.names, "position").alias(name_column), "value")
 
+    def long_with_clean_names(self) -> DataFrame:
+        """:meth:`long` with each feature's plain ASCII ``clean_name``, and whether that ``collides`` with another."""
+        clean_names = [clean_name(name) for name in self.names]
+        return self.cells().select(
+            *self.carried,
+            lookup(self.names, "position").alias("feature"),
+            lookup(clean_names, "position").alias("clean_name"),
+            lookup(collisions(clean_names), "position", "boolean").alias("collides"),
+            "value",
+        )
+
     def wide(self) -> DataFrame:
         """One column per feature: the first carried column, which is the key, then all others sorted by name.
 

@@ -25,14 +25,17 @@ from riskweave.sources.schemas import APPLICANT, CREDIT, SCORING_TABLE, string_c
 from riskweave.sources.tables import write_table
 
 
-def extract_batch(spark: SparkSession, data_dir: str, output_dir: str, entry_table: str = SCORING_TABLE) -> DataFrame:
+def extract_batch(
+    spark: SparkSession, data_dir: str, output_dir: str, entry_table: str = SCORING_TABLE, multi_line: bool = False
+) -> DataFrame:
     """Write a data folder with an entry table and only its applicants' history, and account for every row.
 
     Returns per table the rows read and kept, and the kept rows' distinct keys, missing cells and text length.
+    ``multi_line`` allows line breaks in the fields of CSV tables.
     """
     if qualified(spark, output_dir) == qualified(spark, data_dir):
         raise ValueError("The extract needs a folder of its own, or it would replace the tables it is taken from")
-    tables = RelatedTables.load(spark, data_dir, entry_table)
+    tables = RelatedTables.load(spark, data_dir, entry_table, multi_line=multi_line)
     sources = {entry_table: tables.applications, **tables.history}
 
     def deliver(name: str) -> DataFrame:

@@ -17,8 +17,9 @@ from riskweave.operators.cleaning import DEFAULT_MISSING_LIMIT, CleaningRules
 from riskweave.operators.feature_table import FeatureTable
 from riskweave.runtime import run_concurrently
 from riskweave.sources import files
+from riskweave.sources.feature_csv import read_feature_csv
 from riskweave.sources.schemas import APPLICATION, LABELLED_APPLICATION, SCORING_TABLE, TRAINING_TABLE
-from riskweave.sources.tables import MissingColumnsError, small_table, write_table
+from riskweave.sources.tables import MissingColumnsError, small_table, table_path, write_table
 
 # Models are trained on features that are missing for at most this share of the applicants.
 TRAINING_MISSING_LIMIT = 0.3
@@ -148,9 +149,15 @@ def write_features(table: FeatureTable, folder: str) -> FeatureTable:
     return read_features(table.rows.sparkSession, folder)
 
 
-def read_features(spark: SparkSession, folder: str, features: Sequence[str] | None = None) -> FeatureTable:
-    """The feature table in an output folder. Given ``features``, only those that it has are read."""
-    return FeatureTable.from_wide(spark.read.parquet(f"{folder}/{FEATURE_TABLE}.parquet"), features)
+def read_features(spark: SparkSession, source: str, features: Sequence[str] | None = None) -> FeatureTable:
+    """The feature table of an output folder, or a cleaned table in a ``.csv`` file or folder.
+
+    Given ``features``, only those that it has are read.
+    """
+    path = source if source.rstrip("/").lower().endswith(".csv") else table_path(spark, source, FEATURE_TABLE)
+    if path.lower().endswith(".parquet"):
+        return FeatureTable.from_wide(spark.read.parquet(path), features)
+    return read_feature_csv(spark, path, features)
 
 
 def _with_whole_form(tables: RelatedTables) -> RelatedTables:

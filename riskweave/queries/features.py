@@ -17,7 +17,7 @@ from riskweave.features.application import (
 from riskweave.features.related import RelatedTables
 from riskweave.features.selection import Wanted, everything
 from riskweave.functions.arrays import lookup
-from riskweave.functions.names import clean_name, collisions, is_indicator
+from riskweave.functions.names import is_indicator
 from riskweave.operators.aggregation import aggregate_columns
 from riskweave.operators.encoding import (
     describe_categories,
@@ -45,14 +45,7 @@ def round_and_rename_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form's features rounded to two decimals, with their plain ASCII names and whether those collide."""
     applications = read_table(spark, data_dir, TRAINING_TABLE)
     table = form_features(applications, FormEncoding.fit(applications)).rounded(FEATURE_DECIMALS)
-    clean_names = [clean_name(name) for name in table.names]
-    return table.cells().select(
-        APPLICANT,
-        lookup(table.names, "position").alias("feature"),
-        lookup(clean_names, "position").alias("clean_name"),
-        lookup(collisions(clean_names), "position", "boolean").alias("collides"),
-        "value",
-    )
+    return table.long_with_clean_names().drop(LABEL)
 
 
 def factorize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def load_related(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, [SCORING_TABLE, *HISTORY_TABLES])
     folder = scratch_folder(spark, "related-tables")
     map_concurrently(spark, lambda name: write_csv(tables[name], f"{folder}/export", name), tables)
-    return extract_batch(spark, f"{folder}/export", f"{folder}/batch")
+    return extract_batch(spark, f"{folder}/export", f"{folder}/batch", multi_line=True)
 
 
 def batch_bureau_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training applications after a trip through one CSV folder per label."""
     applications = read_table(spark, data_dir, TRAINING_TABLE)
     path = export_by_label(applications, scratch_folder(spark, "export"), TRAINING_TABLE)
-    return typed_cells(read_csv(spark, path, LABELLED_APPLICATION), [APPLICANT, LABEL])
+    return typed_cells(read_csv(spark, path, LABELLED_APPLICATION, multi_line=True), [APPLICANT, LABEL])
 
 
 def missing_column_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,11 @@ from riskweave.plans.preprocessing import (
     lacking_columns,
     preprocess_batch,
     preprocess_training_data,
+    read_features,
 )
 from riskweave.runtime import map_concurrently, scratch_folder
 from riskweave.sources import files
+from riskweave.sources.feature_csv import write_feature_csv
 from riskweave.sources.schemas import APPLICANT, LABEL, SCORING_TABLE, TRAINING_TABLE
 from riskweave.sources.tables import read_tables, small_table, write_table
 
@@ -72,6 +74,20 @@ def preprocess_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess_batch(spark, data_dir, state_dir, scratch_folder(spark, "batch-table")).long()
 
 
+def cleaned_csv_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned training and scoring tables, as they come back from CSV files by their headers alone."""
+    folder = scratch_folder(spark, "handover")
+    state, trained = fit_on_training_tables(spark, data_dir)
+    sides = {"train": trained, "score": state.prepare(RelatedTables.load(spark, data_dir, SCORING_TABLE))}
+
+    def handed_over(side: str) -> DataFrame:
+        loaded = read_features(spark, write_feature_csv(sides[side], folder, side))
+        return loaded.long_with_clean_names().select(F.lit(side).alias("side"), "*")
+
+    labelled, unlabelled = map_concurrently(spark, handed_over, sides)
+    return labelled.unionByName(unlabelled, allowMissingColumns=True)
+
+
 def batch_lacking_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training columns, of form and history, that the scoring batch would not get if it were encoded alone."""
     encodings = Encodings.fit(RelatedTables.load(spark, data_dir, TRAINING_TABLE))

@@ -45,6 +45,18 @@ FEATURE_TABLE = f"WITH {TRAINING_STATE} FROM raw"
 CLEANED_TRAINING_TABLE = f"WITH {TRAINING_STATE} FROM cleaned"
 PREPARED_BATCH = f"WITH {TRAINING_STATE} {prepared('application_test')}"
 
+HANDED_OVER_TABLES = f"""
+    WITH {TRAINING_STATE},
+    names AS (
+        SELECT feature, regexp_replace(feature, '[^A-Za-z0-9_]', '', 'g') AS clean_name,
+            count(*) OVER (PARTITION BY lower(clean_name)) > 1 AS collides
+        FROM rules WHERE NOT dropped
+    )
+    SELECT side, sk_id_curr, target, feature, clean_name, collides, value
+    FROM (SELECT 'train' AS side, * FROM cleaned
+          UNION ALL BY NAME SELECT 'score' AS side, * FROM ({prepared("application_test")}))
+    JOIN names USING (feature)"""
+
 # A history table's null category has its features whether or not it occurs.
 LACKING_BATCH_COLUMNS = f"""
     WITH {TRAINING_STATE}

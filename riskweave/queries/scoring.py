@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.features.application import eligible, form_model_inputs
 from riskweave.models import explanations
 from riskweave.models.base import features_read_by, probabilities, with_probability
-from riskweave.models.stacking import COMBINER_SETTINGS, fit_combiner, score_stacked
+from riskweave.models.stacking import COMBINER_SETTINGS, STACKING_RUN, StackedModel, fit_combiner, score_stacked
 from riskweave.models.store import ModelStore, Run
 from riskweave.models.trees import TreeModel, registered_model, with_margin
 from riskweave.operators.evaluation import REPORTED_FIGURES, agreement, evaluate, position_among, with_outcomes
 from riskweave.operators.feature_table import FEATURES, FeatureTable
 from riskweave.operators.reshape import union_tagged
+from riskweave.plans.advice import archive_applicants, report_applicants
 from riskweave.plans.scoring import score_applications, score_entry_files, tune_threshold
-from riskweave.plans.study import STACKING_RUN
 from riskweave.queries.preprocessing import fit_on_training_tables, saved_training_state
 from riskweave.runtime import scratch_folder
 from riskweave.sources.schemas import SCORING_TABLE, TRAINING_TABLE
@@ -57,7 +57,10 @@ def stacking(spark: SparkSession, data_dir: str) -> DataFrame:
     models = _both_form_models(spark, data_dir)
     features = features_read_by(models.values())
     combiner = fit_combiner(forms(spark, data_dir, TRAINING_TABLE, features), models)
-    ModelStore(spark, scratch_folder(spark, "models")).save(STACKING_RUN, Run(combiner, COMBINER_SETTINGS))
+    store = ModelStore(spark, scratch_folder(spark, "models"))
+    for name, model in models.items():
+        store.save(name, Run(model))
+    store.save(STACKING_RUN, Run(StackedModel(models, combiner), COMBINER_SETTINGS))
     return score_stacked(forms(spark, data_dir, SCORING_TABLE, features), models, combiner)
 
 
@@ -106,6 +109,15 @@ def entry_file_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_entry_files(spark, data_dir, state_dir, model, scratch_folder(spark, "decisions"))
 
 
+def applicant_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new applicant's decision, with every feature's contribution and a comparison with earlier loans."""
+    folder, model = scratch_folder(spark, "reports"), registered_model(spark, data_dir, MAIN_MODEL)
+    state, trained = fit_on_training_tables(spark, data_dir, model.features)
+    state.save(spark, f"{folder}/state")
+    archive_applicants(trained, model, f"{folder}/archive")
+    return report_applicants(spark, data_dir, f"{folder}/state", f"{folder}/archive", model, folder)
+
+
 def _both_form_models(spark: SparkSession, data_dir: str) -> dict[str, TreeModel]:
     return {
         "proba_a": registered_model(spark, data_dir, FORM_MODEL),

@@ -29,16 +29,16 @@ def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[st
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read a CSV file or export folder by its header. Empty fields are null; a malformed line is an error.
 
     With a ``schema``, the declared columns that the header names, in any order or case, get their
     declared names and types, and other columns are left out. Without one, types are inferred.
 
-    An export folder is read file by file, so its fields may hold line breaks. A single file is split
-    at line ends instead, so that a large one is not read by one task.
+    Files are split at line ends, so that a large one is not read by one task. If quoted fields may hold line
+    breaks, ask for ``multi_line``, which reads each file whole.
     """
-    options = {**_DIALECT, "multiLine": files.is_folder(spark, path), "mode": "FAILFAST"}
+    options = {**_DIALECT, "multiLine": multi_line, "mode": "FAILFAST"}
     if schema is None:
         return spark.read.options(**options).csv(path, inferSchema=True)
     if all(name.startswith("_") for name in files.list_names(spark, path)):

@@ -61,6 +61,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all of a shorter one."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store fitted state or parameters as one readable UTF-8 file. Doubles keep every digit."""
     write_bytes(spark, path, json.dumps(document, ensure_ascii=False, indent=1).encode())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,24 +43,28 @@ def read_table(
     name: str,
     schema: StructType | None = None,
     required: Sequence[str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a table with its declared names and types.
 
     ``schema`` defaults to the one declared under ``name``. All its columns must be stored, unless
-    ``required`` lists fewer; absent optional columns are then left out.
+    ``required`` lists fewer; absent optional columns are then left out. ``multi_line`` is that of :func:`read_csv`.
     """
     schema = schema or SCHEMAS[name]
     path = table_path(spark, data_dir, name)
-    rows = read_csv(spark, path, schema) if path.lower().endswith(".csv") else spark.read.parquet(path)
+    rows = read_csv(spark, path, schema, multi_line) if path.lower().endswith(".csv") else spark.read.parquet(path)
     stored = {column.lower() for column in rows.columns}
     if lacking := [column for column in required or schema.names if column not in stored]:
         raise MissingColumnsError(name, lacking)
     return conform(rows, StructType([field for field in schema if field.name in stored]))
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def read_tables(
+    spark: SparkSession, data_dir: str, names: Sequence[str], multi_line: bool = False
+) -> dict[str, DataFrame]:
     """Several declared tables by name; their files are listed side by side."""
-    return dict(zip(names, map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)))
+    read = partial(read_table, spark, data_dir, multi_line=multi_line)
+    return dict(zip(names, map_concurrently(spark, read, names)))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

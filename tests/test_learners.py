@@ -7,21 +7,25 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 
 from riskweave.models.base import ConstantModel, features_read_by, logistic, probabilities
-from riskweave.models.boosting import BoostingSettings, fit_boosted, fitting
-from riskweave.models.forest import ForestSettings, from_mllib
+from riskweave.models.boosting import BoostingSettings
+from riskweave.models.forest import ForestSettings
 from riskweave.models.learners import fit_model, fit_models
 from riskweave.models.logistic import LogisticSettings
+from riskweave.models.mllib_trees import from_mllib
+from riskweave.models.shapley import with_attributions
+from riskweave.models.stacking import StackedModel, score_stacked
 from riskweave.models.store import ModelStore, Run
 from riskweave.models.training_set import TrainingSet
 from riskweave.models.trees import TreeModel, registered_model
 from riskweave.queries import modelling, scoring
-from tests.helpers import feature_table, filled_forms, roc_auc
+from tests.helpers import assert_same_rows, feature_table, filled_forms, roc_auc
 
-PENALISED = BoostingSettings(max_leaves=6, learning_rate=0.3, rounds=30, min_leaf_rows=25, l1=0.5, l2=0.5)
+SMALL_TREES = BoostingSettings(max_leaves=6, learning_rate=0.3, rounds=30, min_leaf_rows=25)
 
 
 def planted(n_rows, seed):
@@ -55,7 +59,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def boosted(training):
-    return fit_model(training, PENALISED)
+    return fit_model(training, SMALL_TREES)
 
 
 def rows_by_node(tree, values):
@@ -67,59 +71,67 @@ def rows_by_node(tree, values):
     return reached
 
 
-def test_every_leaf_is_a_newton_step_after_all_earlier_trees(boosted):
+def test_every_tree_best_fits_the_errors_that_all_earlier_trees_leave(boosted):
     values, labels = planted(2000, seed=0)
-    base_margin = np.log(labels.mean() / (1 - labels.mean()))
-    margins = np.full(len(labels), base_margin)
-    assert boosted.nodes.tree_id.nunique() == PENALISED.rounds
+    margins = np.zeros(len(labels))
+    assert boosted.nodes.tree_id.nunique() == SMALL_TREES.rounds
     for tree_id, tree in boosted.nodes.groupby("tree_id"):
-        p, reached = logistic(margins), rows_by_node(tree, values)
+        errors, rate = (4 * (labels - logistic(margins)), 0.3) if tree_id else (2.0 * labels - 1, 1)
+        reached = rows_by_node(tree, values)
         assert tree.train_rows.tolist() == [reached[number].sum() for number in tree.node_no]
-        assert tree.is_leaf.sum() <= PENALISED.max_leaves and tree.train_rows.min() >= PENALISED.min_leaf_rows
-        for leaf in tree[tree.is_leaf].itertuples():
-            rows = reached[leaf.node_no]
-            gradient = (p - labels)[rows].sum()
-            step = -0.3 * np.sign(gradient) * max(abs(gradient) - 0.5, 0) / ((p * (1 - p))[rows].sum() + 0.5)
-            assert leaf.leaf_value == pytest.approx(step + (0 if tree_id else base_margin), abs=1e-9)
-            margins[rows] += step
-
-
-def test_the_first_tree_makes_the_best_of_all_splits(boosted):
-    values, labels = planted(2000, seed=0)
-    tree, p = boosted.first_trees(1).nodes, labels.mean()
-
-    def score(rows):
-        return max(abs((p - labels)[rows].sum()) - 0.5, 0) ** 2 / (rows.sum() * p * (1 - p) + 0.5)
-
-    reached = rows_by_node(tree, values)
-    for split in tree[~tree.is_leaf].itertuples():
-        rows = reached[split.node_no]
-        sides = [(rows & (column <= edge), rows & (column > edge)) for column in values.T for edge in np.unique(column)]
-        best = max(score(left) + score(right) for left, right in sides if min(left.sum(), right.sum()) >= 25)
-        assert split.gain == pytest.approx((best - score(rows)) / 2)
-
-
-def test_boosting_over_many_shards_gives_the_same_model(training, boosted, monkeypatch):
-    monkeypatch.setattr(fitting, "VALUES_PER_TILE", training.n_values // 120)
-    monkeypatch.setattr(fitting, "_TILES_PER_SHARD", 3)
-    (spread,) = fit_boosted([(training, replace(PENALISED, rounds=4))])
-    pd.testing.assert_frame_equal(spread.nodes, boosted.first_trees(4).nodes)
-
-
-def test_boosting_survives_the_loss_of_its_cached_partitions(training, boosted, monkeypatch):
-    scan = fitting._scan
-    monkeypatch.setattr(fitting, "_scan", lambda tiles, *arguments: scan(tiles.unpersist(blocking=True), *arguments))
-    pd.testing.assert_frame_equal(fit_model(training, PENALISED).nodes, boosted.nodes)
-
-
-def test_sharing_the_features_out_gives_the_same_model(training, boosted, monkeypatch):
-    monkeypatch.setattr(fitting, "_LEAST_VALUES_PER_TASK", 1)
-    pd.testing.assert_frame_equal(fit_model(training, replace(PENALISED, rounds=4)).nodes, boosted.first_trees(4).nodes)
+        assert tree.node_no.max() < 16 and tree.train_rows.min() >= SMALL_TREES.min_leaf_rows
+        for node in tree.itertuples():
+            rows = reached[node.node_no]
+            if node.is_leaf:
+                assert node.leaf_value == pytest.approx(2 * rate * errors[rows].mean(), abs=1e-9)
+                margins[rows] += node.leaf_value
+            else:
+                assert node.gain == pytest.approx(best_gain(values[rows], errors[rows]))
+
+
+def best_gain(values, errors):
+    """The largest fall in squared error over all splits that leave enough rows on both sides."""
+    lefts = [column <= edge for column in values.T for edge in np.unique(column)]
+    allowed = [left for left in lefts if min(left.sum(), (~left).sum()) >= SMALL_TREES.min_leaf_rows]
+    least = min(errors[left].var() * left.sum() + errors[~left].var() * (~left).sum() for left in allowed)
+    return errors.var() * len(errors) - least
+
+
+def test_boosted_trees_score_as_mllib_does_and_their_attributions_add_up(spark, training):
+    rows = training.table.rows.withColumn("vector", array_to_vector("features"))
+    fitted = GBTClassifier(featuresCol="vector", labelCol="target", maxIter=6, stepSize=0.4).fit(rows)
+    model = from_mllib(spark, fitted, training.table.names)
+    scored = with_attributions(replace(training.table, rows=fitted.transform(rows)), model).rows.collect()
+    expected = [row.probability[1] for row in scored]
+    np.testing.assert_allclose(model.probability(np.array([row.features for row in scored])), expected)
+    np.testing.assert_allclose([logistic(row.base_value + sum(row.attributions)) for row in scored], expected)
+
+
+def test_a_saved_stack_names_its_bases_and_scores_like_its_parts(spark, training, boosted, tmp_path):
+    bases, store = {"long run": boosted, "short": boosted.first_trees(2)}, ModelStore(spark, str(tmp_path))
+    stack = StackedModel.fit(training.table, bases)
+    for name, model in {**bases, "stack": stack}.items():
+        store.save(name, Run(model))
+    loaded = store.load("stack")
+    assert list(loaded.model.bases) == list(bases)
+    expected = score_stacked(training.table, bases, stack.combiner).drop(*bases)
+    assert_same_rows(loaded.score(training.table).rows.drop("features"), expected)
+
+
+def test_fill_values_stand_in_for_gaps_in_any_kind_of_run(training, boosted):
+    fills = {f"x{column}": fill for column, fill in enumerate([-5.0, 5.0, 0.0, 1.0, 1.0, 1.0])}
+    values, _ = planted(300, seed=2)
+    gaps = np.random.default_rng(0).random(values.shape) < 0.3
+    linear = fit_model(training, LogisticSettings())
+    for model in (boosted, linear, StackedModel.fit(training.table, {"a": boosted, "b": linear})):
+        scorer = Run(model, fill_values=fills).scorer
+        expected = model.probability(inputs_of(model, np.where(gaps, list(fills.values()), values)))
+        np.testing.assert_array_equal(scorer.probability(inputs_of(model, np.where(gaps, np.nan, values))), expected)
 
 
 def test_models_fitted_together_equal_those_fitted_alone(spark, training, boosted):
     other = TrainingSet.of(feature_table(spark, *planted(500, seed=5)))
-    few = replace(PENALISED, rounds=3)
+    few = replace(SMALL_TREES, rounds=3)
     fits = [(other, BoostingSettings(rounds=2)), (training, few), (training, replace(few, rounds=6))]
     _, short, longer = fit_models(fits)
     pd.testing.assert_frame_equal(short.nodes, boosted.first_trees(3).nodes)
@@ -127,7 +139,7 @@ def test_models_fitted_together_equal_those_fitted_alone(spark, training, booste
 
 
 def test_boosting_without_a_possible_split_predicts_the_default_share(spark):
-    model = fit_model(TrainingSet.of(feature_table(spark, [[1, 5], [2, 5], [3, 5], [4, 5]], [0, 0, 0, 1])), PENALISED)
+    model = fit_model(TrainingSet.of(feature_table(spark, [[1, 5], [2, 5], [3, 5], [4, 5]], [0, 0, 0, 1])), SMALL_TREES)
     assert model.probability(np.empty((1, 0))) == pytest.approx(0.25)
 
 
@@ -156,15 +168,16 @@ def test_logistic_fits_reach_their_penalised_optima(training):
         np.testing.assert_allclose([*model.coefficients, model.intercept], weights, atol=1e-10)
 
 
-@pytest.mark.parametrize("settings", [PENALISED, ForestSettings(), LogisticSettings()])
+@pytest.mark.parametrize("settings", [SMALL_TREES, ForestSettings(), LogisticSettings()])
 def test_a_fit_that_sees_one_class_predicts_it(spark, settings):
-    assert fit_model(TrainingSet.oversampled(feature_table(spark, [[1], [2]], [1, 1]), 5), settings) == ConstantModel(1)
+    one_class = TrainingSet.oversampled(feature_table(spark, [[1], [2]], [1, 1]), 5)
+    assert fit_model(one_class, settings) == ConstantModel(1)
 
 
 def test_runs_come_back_from_the_store_unchanged(spark, training, boosted, tmp_path):
     values, _ = planted(50, seed=2)
     runs = {
-        "boosted": Run(boosted, PENALISED, 30, {"x0": 0.1 + 0.2}),
+        "boosted": Run(boosted, SMALL_TREES, 30, {"x0": 0.1 + 0.2}),
         "forest": Run(TreeModel(boosted.nodes, in_log_odds=False), ForestSettings()),
         "logistic": Run(fit_model(training, LogisticSettings()), LogisticSettings()),
         "constant": Run(ConstantModel(0)),

@@ -15,6 +15,7 @@ from riskweave.models.base import logistic
 from riskweave.models.boosting import BoostingSettings
 from riskweave.models.learners import PRODUCTION_SETTINGS
 from riskweave.models.store import ModelStore
+from riskweave.models.training_set import Folds
 from riskweave.operators.sampling import with_split
 from riskweave.plans.selection import select_model
 from riskweave.plans.study import run_study
@@ -48,7 +49,7 @@ def test_oversampling_does_not_leak_into_validation(spark):
     random = np.random.default_rng(0)
     table = feature_table(spark, random.normal(size=(1500, 8)), random.random(1500) < 0.1).checkpoint()
     memoriser = BoostingSettings(max_leaves=64, learning_rate=0.5, rounds=10, min_leaf_rows=2)
-    scores = search.out_of_fold_scores(table, [memoriser]).toPandas()
+    scores = search.out_of_fold_scores(Folds.of(table), [memoriser]).toPandas()
     assert sorted(scores.sk_id_curr) == list(range(1500))
     assert roc_auc(scores.target, scores.proba1) == pytest.approx(0.5, abs=0.08)
 
@@ -70,7 +71,7 @@ def test_selection_copes_with_a_single_default(spark, tmp_path):
 
 def test_study_searches_refits_stacks_and_explains(spark, tmp_path):
     table = feature_table(spark, *planted(4000, seed=4)).checkpoint()
-    refits = {"grid_search_cost": (30, {"rounds": 20, "l2": 0.5}), "random_forest_grid_search": (10, {})}
+    refits = {"grid_search_cost": (30, {"rounds": 20, "min_leaf_rows": 30}), "random_forest_grid_search": (10, {})}
     board = run_study(table, str(tmp_path), SMALL_SEARCHES, refits).toPandas().set_index(["stage", "run_name"])
     assert board.n.groupby("stage").agg(list).to_dict() == {"search": [200] * 5, "refit": [800] * 2, "stack": [800]}
     baseline = board.loc["search", "majority_baseline"]
@@ -87,7 +88,9 @@ def test_study_searches_refits_stacks_and_explains(spark, tmp_path):
         assert each.point_of(searched.load(each.name).settings) == best[list(each.grid)].iloc[0].to_dict()
 
     refitted = ModelStore(spark, str(tmp_path / "refit")).load("grid_search_cost")
-    assert refitted.settings == replace(searched.load("grid_search_cost").settings, rounds=20, l2=0.5)
+    assert refitted.settings == replace(searched.load("grid_search_cost").settings, rounds=20, min_leaf_rows=30)
+    assert list(ModelStore(spark, str(tmp_path / "refit")).load("stacking").model.bases) == list(refits)
+    assert len(list(tmp_path.glob("*/*/curves.parquet/_SUCCESS"))) == len(board)
     assert len(pd.read_parquet(tmp_path / "chosen" / "threshold_sweep.parquet")) == 26
     assert set(pd.read_parquet(tmp_path / "chosen" / "examples.parquet").status) == {"tn", "fp", "fn", "tp"}
 
@@ -102,6 +105,7 @@ def test_the_production_model_is_trained_saved_and_used(spark, small_dir, tmp_pa
 
     store = ModelStore(spark, str(tmp_path / "models"))
     assert store.load("production").settings == PRODUCTION_SETTINGS
+    assert store.load("production").model.nodes.tree_id.nunique() == 500
     assert store.load_table("production", "metrics").first().roc_auc == pytest.approx(roc_auc(test.target, test.proba1))
 
     def exported(name):

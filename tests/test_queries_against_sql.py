@@ -86,6 +86,7 @@ STATEMENTS = {
     preprocessing.feature_table: preprocessing_sql.FEATURE_TABLE,
     preprocessing.preprocess_train: preprocessing_sql.CLEANED_TRAINING_TABLE,
     preprocessing.preprocess_score: preprocessing_sql.PREPARED_BATCH,
+    preprocessing.cleaned_csv_handover: preprocessing_sql.HANDED_OVER_TABLES,
     preprocessing.batch_lacking_columns: preprocessing_sql.LACKING_BATCH_COLUMNS,
     preprocessing.fitted_state_io: preprocessing_sql.FITTED_STATE,
     preprocessing.drop_sparse: preprocessing_sql.SPARSE_COLUMNS,

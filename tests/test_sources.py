@@ -44,7 +44,7 @@ def test_an_export_replaces_the_last_and_keeps_every_digit_and_character(spark,
     rows = small_table(spark, records, "id long, number double, text string")
     for _ in range(2):
         path = write_csv(rows, str(tmp_path), "export")
-    assert sorted(read_csv(spark, path, rows.schema).collect()) == sorted(records)
+    assert sorted(read_csv(spark, path, rows.schema, multi_line=True).collect()) == sorted(records)
     assert read_csv(spark, write_csv(rows.limit(0), str(tmp_path), "export", ["id"]), rows.schema).isEmpty()
 
 
