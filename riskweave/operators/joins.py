@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.arrays import array_literal
+from riskweave.operators.bloom_filter import WORD_BITS, BloomFilter
 from riskweave.runtime import checkpoint
 
 MAX_BROADCAST_KEYS = 2_000_000
@@ -53,12 +55,17 @@ class KeySet:
 
     keys: DataFrame
     key: str
-    is_small: bool
+    n_keys: int
+    max_broadcast: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> KeySet:
         keys = checkpoint(rows.select(key).distinct())
-        return cls(keys, key, keys.count() <= max_broadcast)
+        return cls(keys, key, keys.count(), max_broadcast)
+
+    @property
+    def is_small(self) -> bool:
+        return self.n_keys <= self.max_broadcast
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set, each as often as it occurs in ``rows``."""
@@ -75,9 +82,16 @@ class KeySet:
         return members.groupBy(*columns).agg(F.sum("count").alias("count"))
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
-        """Restrict ``rows`` if that takes no shuffle.
+        """All of the set's ``rows``, and as few others as is possible without a shuffle.
 
-        For rows that are aggregated and then joined to the batch anyway. With many keys it is cheaper to
-        aggregate the strangers too than to shuffle the raw rows.
+        For rows that are aggregated and then joined to the batch anyway. A set that is too large to broadcast is
+        stood in for by a Bloom filter of ``max_broadcast`` words. With less than a bit per key that would stop few
+        rows, and it is cheaper to aggregate the strangers too.
         """
-        return self.restrict(rows) if self.is_small else rows
+        if self.is_small:
+            return self.restrict(rows)
+        return self._bloom_filter.sift(rows, self.key) if self.n_keys <= WORD_BITS * self.max_broadcast else rows
+
+    @cached_property
+    def _bloom_filter(self) -> BloomFilter:
+        return BloomFilter.of(self.keys, self.key, self.n_keys, self.max_broadcast)

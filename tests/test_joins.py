@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.operators.joins import KeySet, join_lookup
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -30,3 +30,13 @@ def test_restricting_neither_multiplies_nor_merges_rows(spark, skewed, max_broad
     keys = KeySet.of(spark.createDataFrame([(0,), (0,), (1,), (-5,)], "key long"), "key", max_broadcast)
     assert dict(keys.restrict(skewed).groupBy("key").count().collect()) == {0: 2000, 1: 1}
     assert keys.prefilter(skewed).count() == (2001 if max_broadcast else 6000)
+
+
+@pytest.mark.parametrize(("max_broadcast", "most_strangers"), [(1000, 0.005), (250, 0.06), (50, 0.5)])
+def test_too_many_keys_to_broadcast_still_filter_without_a_shuffle(spark, max_broadcast, most_strangers):
+    keys = KeySet.of(spark.range(0, 100_000, 50).toDF("key"), "key", max_broadcast)
+    rows = spark.range(200_000).selectExpr("CAST(NULLIF(id % 100000, 7) AS int) AS key", "id AS payload")
+    kept = keys.prefilter(rows)
+    assert "hashpartitioning" not in plan_of(kept) and "BroadcastHashJoin" in plan_of(kept)
+    assert_same_rows(kept.where("key % 50 = 0"), rows.where("key % 50 = 0"))
+    assert kept.where("key % 50 != 0").count() < most_strangers * 196_000
