@@ -32,6 +32,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -76,6 +82,15 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document, ensure_ascii=False, indent=1).encode())
 
 
+def publish_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a new JSON file that readers see whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_json(spark, draft, document)
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"Another writer has published {path}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):

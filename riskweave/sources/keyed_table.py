@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +17,23 @@ from riskweave.operators.reshape import union_all, union_tagged
 from riskweave.operators.sampling import top_rows
 from riskweave.sources import files
 
-# Every so many deliveries the whole table is written anew, so that a reader never merges more parts than this.
-SNAPSHOT_INTERVAL = 16
+# Reading merges this many parts cheaply, so nothing is rewritten until there are more.
+LOOSE_PARTS = 8
 
 _DELIVERY_NAME = re.compile(r"[\w.-]+")
-_PART_NAME = re.compile(r"(?P<number>\d{8})-(?P<delivery>.+)")
+
+
+class Part(NamedTuple):
+    folder: str
+    n_bytes: int
+
+
+class Manifest(NamedTuple):
+    """The table after its ``number``-th delivery: the parts that hold its rows, oldest first."""
+
+    number: int = 0
+    delivery: str | None = None
+    parts: tuple[Part, ...] = ()
 
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -26,13 +41,21 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return top_rows(rows, list(key), [F.col(column).desc_nulls_last() for column in version], 1).drop("rank")
 
 
+def first_outgrown(sizes: Sequence[int]) -> int | None:
+    """The place of the oldest part that is no larger than all later ones together, if there is one."""
+    return next((place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :])), None)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per ``key``: the one with the greatest ``version``, then from the latest delivery.
 
-    A delivery adds a folder with only its own rows, so its cost does not grow with the table, and reading
-    picks the winners. A folder counts once Spark has marked it complete, and nothing is changed in place, so a
-    job can be stopped at any point and run again. There must be one writer at a time.
+    A delivery adds a part with only its own rows, and reading picks the winners. A part is rewritten, together with
+    the later ones, only once they have outgrown it. So small deliveries never rewrite a large table, and both the
+    parts and the rewrites of a row grow with the logarithm of the table's size.
+
+    A delivery counts once its manifest is published, and nothing is changed in place, so a job can be stopped at any
+    point and run again. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -41,10 +64,25 @@ class KeyedTable:
     version: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return bool(self._live_parts())
+        return files.exists(self.spark, self._manifest_path(1))
+
+    def manifest(self) -> Manifest:
+        """The latest manifest. They are numbered without gaps, so it is found by bisection instead of a listing."""
+
+        def is_unwritten(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        if beyond == 1:
+            return Manifest()
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unwritten) - 1
+        saved = files.read_json(self.spark, self._manifest_path(number))
+        return Manifest(number, saved["delivery"], tuple(Part(**part) for part in saved["parts"]))
 
     def has_applied(self, delivery: str) -> bool:
-        return any(part["delivery"] == delivery and self._is_complete(part) for part in self._parts())
+        return self.manifest().delivery == delivery or files.exists(self.spark, self._receipt_path(delivery))
 
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Insert or replace ``rows``, which hold each key once. A ``delivery`` that was applied before is skipped."""
@@ -52,18 +90,26 @@ class KeyedTable:
             raise ValueError(f"A delivery is named with letters, digits, '_', '.' and '-', not {delivery!r}")
         if self.has_applied(delivery):
             return
-        live = self._live_parts()
-        number = int(live[-1]["number"]) + 1 if live else 0
-        if number % SNAPSHOT_INTERVAL == 0:
-            rows = self._winners([*self._read_parts(live), rows])
-        rows.write.mode("overwrite").parquet(f"{self.path}/{number:08d}-{delivery}")
+        before = self.manifest()
+        parts = self._compacted([*before.parts, self._write_part(rows)])
+        # The manifest vouches for the latest delivery, which gets its receipt before another takes that place.
+        if before.delivery:
+            files.write_bytes(self.spark, self._receipt_path(before.delivery), b"")
+        manifest = {"delivery": delivery, "parts": [part._asdict() for part in parts]}
+        files.publish_json(self.spark, self._manifest_path(before.number + 1), manifest)
 
     def read(self, keep_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. A filter on the key, ``keep_keys``, is applied before the parts are merged."""
-        live = self._live_parts()
-        if not live:
+        parts = self.manifest().parts
+        if not parts:
             raise FileNotFoundError(f"Nothing has been delivered to {self.path}")
-        return self._winners([keep_keys(part) for part in self._read_parts(live)])
+        return self._winners([keep_keys(part) for part in self._read_parts(parts)])
+
+    def _compacted(self, parts: list[Part]) -> list[Part]:
+        first = first_outgrown([part.n_bytes for part in parts])
+        if first is None or len(parts) <= LOOSE_PARTS:
+            return parts
+        return [*parts[:first], self._write_part(self._winners(self._read_parts(parts[first:])))]
 
     def _winners(self, parts: Sequence[DataFrame]) -> DataFrame:
         """Merge a snapshot and later deliveries. While those are small, only the rows they touch are shuffled."""
@@ -79,20 +125,16 @@ class KeyedTable:
     def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
         return latest(union_tagged(dict(enumerate(parts)), "part"), self.key, [*self.version, "part"]).drop("part")
 
-    def _read_parts(self, parts: Sequence[re.Match]) -> list[DataFrame]:
-        return [self.spark.read.parquet(f"{self.path}/{part.string}") for part in parts]
+    def _read_parts(self, parts: Sequence[Part]) -> list[DataFrame]:
+        return [self.spark.read.parquet(f"{self.path}/{part.folder}") for part in parts]
 
-    def _parts(self) -> list[re.Match]:
-        return [part for name in files.list_names(self.spark, self.path) if (part := _PART_NAME.fullmatch(name))]
+    def _write_part(self, rows: DataFrame) -> Part:
+        folder = f"parts/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return Part(folder, files.size_of(self.spark, f"{self.path}/{folder}"))
 
-    def _is_complete(self, part: re.Match) -> bool:
-        return files.exists(self.spark, f"{self.path}/{part.string}/_SUCCESS")
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:08d}.json"
 
-    def _live_parts(self) -> list[re.Match]:
-        """The latest complete snapshot and the complete deliveries after it."""
-        live = []
-        for part in filter(self._is_complete, reversed(self._parts())):
-            live.insert(0, part)
-            if int(part["number"]) % SNAPSHOT_INTERVAL == 0:
-                break
-        return live
+    def _receipt_path(self, delivery: str) -> str:
+        return f"{self.path}/receipts/{delivery}.applied"

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from riskweave.sources import entry_files, keyed_table
 from riskweave.sources.csv_files import read_csv, write_csv
-from riskweave.sources.keyed_table import KeyedTable
+from riskweave.sources.keyed_table import KeyedTable, first_outgrown
 from riskweave.sources.schemas import SCHEMAS
 from riskweave.sources.tables import MissingColumnsError, read_table, small_table
 
@@ -86,7 +86,7 @@ def versions(spark, *records):
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_the_greatest_version_wins_across_snapshots(spark, tmp_path, monkeypatch, max_broadcast):
     monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", max_broadcast)
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr(keyed_table, "LOOSE_PARTS", 2)
     table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
     table.upsert(versions(spark, (1, 5, "newest"), (2, None, "unversioned")), "a")
     table.upsert(versions(spark, (2, 0, "replaces"), (3, 1, "inserted")), "b")
@@ -96,12 +96,42 @@ def test_the_greatest_version_wins_across_snapshots(spark, tmp_path, monkeypatch
     assert sorted(table.read().collect()) == [(1, 5, "newest"), (2, 0, "replaces"), (3, 1, "later delivery")]
 
 
-def test_an_interrupted_delivery_is_invisible_until_it_is_run_again(spark, tmp_path):
+def test_an_interrupted_delivery_is_invisible_until_it_is_run_again(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(versions(spark, (1, 1, "first")), "a")
-    writer = versions(spark, (1, 2, "half written")).write
-    unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "00000001-b"))
+
+    def crash(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(keyed_table.files, "publish_json", crash)
+        table.upsert(versions(spark, (1, 2, "half written")), "b")
+    assert table.has_applied("a") and not table.has_applied("b")
     assert table.read().first().note == "first"
     table.upsert(versions(spark, (1, 2, "second")), "b")
     assert table.read().collect() == [(1, 2, "second")]
+
+
+def test_small_deliveries_are_merged_without_rewriting_a_large_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "LOOSE_PARTS", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    table.upsert(spark.range(20_000).selectExpr("id", "3 AS version", "md5(string(id)) AS note"), "start")
+    [large] = table.manifest().parts
+    for day in range(7):
+        table.upsert(versions(spark, (day, day, "changed"), (-1, 0, f"day {day}")), f"day-{day}")
+        manifest = table.manifest()
+        assert manifest.number == day + 2 and manifest.parts[0] == large and len(manifest.parts) <= 4
+    assert all(table.has_applied(f"day-{day}") for day in range(7)) and table.read().count() == 20_001
+    changed = sorted(table.read().where("length(note) < 32").collect())
+    assert changed == [(-1, 0, "day 6"), *((day, day, "changed") for day in range(3, 7))]
+
+
+def test_parts_and_rewrites_grow_with_the_logarithm_of_the_deliveries():
+    sizes, rewritten = [], 0
+    for _ in range(1024):
+        sizes.append(1)
+        if (first := first_outgrown(sizes)) is not None:
+            sizes[first:] = [sum(sizes[first:])]
+            rewritten += sizes[-1]
+        assert len(sizes) <= 10
+    assert rewritten <= 10 * 1024
