@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,14 @@ class FeatureTable:
         """Keep, drop and reorder features by exact name. Unknown names become null features."""
         return FeatureTable(self.rows.withColumn(FEATURES, self.vector(names)), tuple(names))
 
+    def only(self, names: Collection[str]) -> FeatureTable:
+        """Keep the named features in the table's order. Runs of them are slices, so the generated code stays small."""
+        numbered = enumerate(self.names, start=1)
+        runs = [list(run) for is_kept, run in groupby(numbered, lambda feature: feature[1] in names) if is_kept]
+        slices = [F.slice(FEATURES, run[0][0], len(run)) for run in runs] or [F.slice(FEATURES, 1, 0)]
+        kept = tuple(name for name in self.names if name in names)
+        return FeatureTable(self.rows.withColumn(FEATURES, F.concat(*slices)), kept)
+
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> FeatureTable:
         """Change the rows in a way that leaves the order of the features alone."""
         return FeatureTable(step(self.rows), self.names)

@@ -42,7 +42,7 @@ def feature_statistics(table: FeatureTable, names: Collection[str], min_values:
     def ranks(n: Column) -> list[Column]:
         return [F.when(n >= min_values, rank).otherwise(0) for rank in middle_ranks(n)]
 
-    named = table.select([name for name in table.names if name in names])
+    named = table.only(names)
     found = order_statistics(named.cells(), F.col("position"), F.col("value"), ranks)
     return {named.names[position]: statistics for position, statistics in found.items()}
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
 from riskweave.models.trees import registered_model
+from riskweave.operators.profiling import feature_statistics
 from riskweave.plans.monitoring import screen_histories
 from riskweave.queries import evaluation, explanations, features, sampling, scoring
+from riskweave.runtime import session_settings
 from riskweave.sources.tables import read_tables
-from tests.helpers import columns_read, plan_of
+from tests.helpers import columns_read, feature_table, plan_of
 
 SHUFFLES = {
     features.application_features: 0,
@@ -50,3 +53,12 @@ def test_histories_are_screened_in_one_scan_each_without_broadcasting(spark, tin
     history = read_tables(spark, tiny_dir, ["installments_payments", "credit_card_balance"])
     rows = screen_histories(*sides, history, max_broadcast=0)
     assert count_steps(rows, "Scan parquet") == count_steps(rows, "SortMergeJoin") == 2
+
+
+def test_medians_of_hundreds_of_features_stay_in_generated_code(spark):
+    values = np.arange(2400.0).reshape(3, 800)
+    table = feature_table(spark, values).checkpoint()
+    medians = {name: value for place, (name, value) in enumerate(zip(table.names, values[1])) if place % 100 < 60}
+    with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        assert {name: found.median for name, found in feature_statistics(table, medians).items()} == medians
+        assert feature_statistics(table, []) == {}
