@@ -1,8 +1,9 @@
 """Every point's nearest neighbours by Euclidean distance, as a partitioned self-join.
 
 The space is cut into boxes. A point first finds its neighbours in its own box; the last of them bounds how
-far away the true ones can be. The point is then sent only to the other boxes within that radius. Tasks
-compare blocks of bounded size and emit at most ``k`` rows per point, never all pairs.
+far away the true ones can be. It is then sent to the boxes right beside it, which shrink that radius, and last to
+the boxes whose points still come within it. Tasks compare blocks of bounded size and emit at most ``k`` rows per
+point, never all pairs.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +28,8 @@ BOX_POINTS = 2048
 
 # Searching half the radius skips the boxes that it only grazes, which are most of them and hold few neighbours.
 APPROXIMATE_REACH = 0.5
+# The few boxes within this share of the radius bring it close to its final value, so they are searched first.
+_ADJACENT_REACH = 0.25
 
 _PAIRS = pa.schema(
     {"id": "int64", "fold": "int32", "neighbor_id": "int64", "neighbor_fold": "int32", "distance": "double"}
@@ -74,14 +77,26 @@ def _near_pairs(points: DataFrame, k: int, spare_a_fold: bool, reach: float, box
     seekers = checkpoint(points.withColumn("box", space.home(spark)))
     unbounded = seekers.withColumn("radius", F.lit(math.inf))
     at_home = checkpoint(_closest_per_fold(_search_boxes(unbounded, residents, k, box_points, space.n_boxes), k))
+    tight = space.tightened(residents)
 
-    bounded = seekers.hint("merge").join(_radii(at_home, k, spare_a_fold), "id", "left").fillna(math.inf, ["radius"])
-    others = F.array_remove(space.boxes_within(spark, F.col("radius") * reach), F.col("box"))
-    travellers = checkpoint(bounded.withColumn("others", others).where(F.size("others") > 0))
+    def with_radii(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+        return rows.hint("merge").join(_radii(pairs, k, spare_a_fold), "id", "left").fillna(math.inf, ["radius"])
+
+    def others_within(share: float) -> Column:
+        return F.array_remove(tight.boxes_within(spark, F.col("radius") * share), F.col("box"))
+
+    def search(rows: DataFrame, boxes: str) -> DataFrame:
+        visits = rows.select("id", "vector", "fold", "radius", F.explode(boxes).alias("box"))
+        return _search_boxes(visits, residents, k, box_points, space.n_boxes)
+
+    travellers = with_radii(seekers, at_home).where(F.size(others_within(reach)) > 0)
+    travellers = checkpoint(travellers.withColumn("adjacent", others_within(min(reach, _ADJACENT_REACH))))
     if travellers.isEmpty():
         return at_home
-    visits = travellers.select("id", "vector", "fold", "radius", F.explode("others").alias("box"))
-    return at_home.unionByName(_search_boxes(visits, residents, k, box_points, space.n_boxes))
+    nearby = checkpoint(_closest_per_fold(at_home.unionByName(search(travellers, "adjacent")), k))
+    farther = F.array_except(others_within(reach), "adjacent")
+    onwards = with_radii(travellers.drop("radius"), nearby).withColumn("farther", farther)
+    return nearby.unionByName(search(checkpoint(onwards.where(F.size("farther") > 0)), "farther"))
 
 
 def _radii(pairs: DataFrame, k: int, spare_a_fold: bool) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,31 @@ _SAMPLE_PER_BOX = 64
 # So there are at most about a million boxes, and 40 MB of cuts to broadcast.
 _MAX_SAMPLE = 2**24
 _SAMPLE_PER_TASK = 4096
+# Hulls add at most 64 MB to that broadcast: with many boxes they cover fewer axes.
+_HULL_AXES = 24
+_MAX_HULL_INTERVALS = 2**22
 
 _CUTS = pa.schema([("box", pa.int64()), ("axis", pa.int64()), ("position", pa.float64())])
 
 
+@dataclass(frozen=True)
+class Hulls:
+    """Per ``box``, in order: the least and the greatest value that its points have on each of the ``axes``."""
+
+    axes: np.ndarray
+    box: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def distances(self, vectors: np.ndarray, row: np.ndarray, box: np.ndarray) -> np.ndarray:
+        """For pairs of a vector's ``row`` and a ``box``: no point of the box is nearer than this."""
+        place, squared = np.searchsorted(self.box, box), np.zeros(len(row))
+        for axis, low, high in zip(self.axes, self.low.T, self.high.T):
+            value = vectors[row, axis]
+            squared += (value - np.clip(value, low[place], high[place])) ** 2
+        return np.sqrt(squared)
+
+
 @dataclass(frozen=True)
 class SpacePartition:
     """Box 1 is the whole space. A cut parts box ``b`` into ``2b``, up to ``position`` on ``axis``, and ``2b + 1``.
@@ -35,6 +56,7 @@ class SpacePartition:
     position: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    hulls: Hulls | None = None
 
     @classmethod
     def fit(cls, points: DataFrame, n_points: int, box_points: int, seed: int) -> SpacePartition:
@@ -69,6 +91,19 @@ class SpacePartition:
     def n_boxes(self) -> int:
         return len(self.box) + 1
 
+    def tightened(self, residents: DataFrame) -> SpacePartition:
+        """Shrink each box to its points, on the axes that are cut most.
+
+        ``residents`` are the fitted points with their home ``box``, so that every box has some.
+        """
+        axes, n_cuts = np.unique(self.axis, return_counts=True)
+        axes = axes[np.argsort(-n_cuts)[: min(_HULL_AXES, _MAX_HULL_INTERVALS // self.n_boxes)]]
+        if not len(axes):
+            return self
+        ends = (F.array(*(end(F.col("vector")[axis]) for axis in axes.tolist())) for end in (F.min, F.max))
+        box, low, high = residents.groupBy("box").agg(*ends).toArrow().sort_by("box").columns
+        return replace(self, hulls=Hulls(axes, box.to_numpy(), to_matrix(low), to_matrix(high)))
+
     def home(self, spark: SparkSession) -> Column:
         """The box that holds a row's ``vector``."""
         return self.boxes_within(spark, F.lit(-1.0))[0] if len(self.box) else F.lit(1).cast("bigint")
@@ -86,22 +121,26 @@ class SpacePartition:
     def descend(self, vectors: np.ndarray, radii: np.ndarray) -> pa.Array:
         """Follow all vectors down the cuts, also into the far side wherever that is within their radius."""
         row, box, squared = np.arange(len(vectors)), np.ones(len(vectors), np.int64), np.zeros(len(vectors))
-        rows, boxes = [row[:0]], [box[:0]]
+        is_home, radii = np.ones(len(vectors), bool), radii * (1 + 1e-9)
+        ends = [(row[:0], box[:0], is_home[:0])]
         while len(row):
             cut = np.searchsorted(self.box, box)
             is_cut = np.searchsorted(self.box, box, side="right") > cut
-            rows.append(row[~is_cut])
-            boxes.append(box[~is_cut])
-            row, box, squared, cut = row[is_cut], box[is_cut], squared[is_cut], cut[is_cut]
+            ends.append((row[~is_cut], box[~is_cut], is_home[~is_cut]))
+            row, box, is_home, squared, cut = (each[is_cut] for each in (row, box, is_home, squared, cut))
             value = vectors[row, self.axis[cut]]
             to_box = value - np.clip(value, self.low[cut], self.high[cut])
             far_squared = squared + ((value - self.position[cut]) ** 2 - to_box**2)
-            crosses = np.sqrt(far_squared) <= radii[row] * (1 + 1e-9)
+            crosses = np.sqrt(far_squared) <= radii[row]
             near = 2 * box + (value > self.position[cut])
             row = np.concatenate([row, row[crosses]])
             box = np.concatenate([near, near[crosses] ^ 1])
             squared = np.concatenate([squared, far_squared[crosses]])
-        row, box = np.concatenate(rows), np.concatenate(boxes)
+            is_home = np.pad(is_home, (0, crosses.sum()))
+        row, box, is_home = map(np.concatenate, zip(*ends))
+        if self.hulls:
+            is_near = is_home | (self.hulls.distances(vectors, row, box) <= radii[row])
+            row, box = row[is_near], box[is_near]
         order = np.argsort(row, kind="stable")
         offsets = np.searchsorted(row[order], np.arange(len(vectors) + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), box[order])

@@ -66,6 +66,19 @@ def test_boxes_are_even_and_a_small_radius_meets_few(spark):
     assert space.n_boxes >= 200 and visited < 4
 
 
+def test_tightened_boxes_are_met_less_often_but_by_every_radius_that_holds_one_of_their_points(spark):
+    ship_package(spark)
+    vectors = CLOUDS["uneven scales"]
+    points = points_of(spark, vectors)
+    space = SpacePartition.fit(points, len(vectors), box_points=64, seed=1)
+    tight = space.tightened(points.withColumn("box", space.home(spark)))
+    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
+    radii, homes = np.sort(distances)[:, 7], tight.descend(vectors, np.full(len(vectors), -1.0)).flatten().to_numpy()
+    met = tight.descend(vectors, radii)
+    assert all(set(homes[near]) <= set(boxes) for near, boxes in zip(distances <= radii[:, None], met.to_pylist()))
+    assert len(met.flatten()) < len(space.descend(vectors, radii).flatten())
+
+
 @pytest.mark.parametrize("cloud", ["uneven scales", "a third are copies"])
 def test_one_search_gives_the_exact_neighbours_without_any_one_fold(spark, cloud):
     vectors, ids = CLOUDS[cloud], np.arange(900)
