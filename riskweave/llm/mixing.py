@@ -75,13 +75,15 @@ def plan_mix(
     cell, draw, plan = (unused_name(docs, stem) for stem in ("_cell", "_draw", "_plan"))
     # A cell is a range of draws, so the number of cells does not change the order or the result.
     range_bits = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    # Cells get the nullable type that they are read back with, so that the join's shuffle serves the sums too.
+    [(_, source_type)] = docs.select(column(source_col)).dtypes
     placed = docs.withColumn(draw, F.xxhash64(F.lit(seed), column(id_col), text_of(text_col))).withColumn(
         cell,
         F.struct(
             column(source_col).alias("source"),
             F.regexp_count(text_of(text_col), F.lit(WORD)).cast("long").alias("size"),
             F.shiftright(draw, 64 - range_bits).alias("draws"),
-        ),
+        ).cast(f"struct<source: {source_type}, size: long, draws: long>"),
     )
     cells = stored(placed.groupBy(cell).count().select(f"{cell}.*", "count"), "mix-cells")
     sources = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import cycle
 
@@ -65,6 +66,12 @@ def test_named_weights_give_the_same_mix_however_it_is_partitioned(spark, docs):
     assert Counter(row.text for row in again) == Counter(row["text"] for row in rows for _ in range(row["copies"]))
 
 
+def test_texts_are_shuffled_once(spark, docs):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(queries.production_mix(docs))
+    assert len(re.findall(r"Exchange\nInput .*\btext#", plan)) == 1
+
+
 def test_empty_table_gives_no_rows(spark):
     assert repeat_copies(queries.production_mix(small_table(spark, [], SCHEMA))).collect() == []
 
