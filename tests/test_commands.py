@@ -18,12 +18,15 @@ from riskweave.models.stacking import StackedModel
 from riskweave.models.store import ModelStore, Run
 from riskweave.models.training_set import TrainingSet
 from riskweave.models.trees import registered_model
+from riskweave.plans.ingestion import ApplicationStore
 from riskweave.plans.preprocessing import read_features
-from riskweave.queries import evaluation, features, preprocessing, scoring
+from riskweave.queries import evaluation, features, preprocessing, scoring, streams
 from riskweave.sources.csv_files import read_csv
 from riskweave.sources.schemas import HISTORY_TABLES, SCHEMAS
 from riskweave.sources.tables import read_table, small_table, write_table
 from riskweave.streaming.decisions import decision_table
+from riskweave.streaming.features import repayment_table
+from riskweave.streaming.monitors import cost_table, daily_drift_table
 from tests.helpers import assert_same_rows
 
 
@@ -84,6 +87,59 @@ def test_reports_explain_each_applicant_and_place_them_in_the_archive(spark, tin
     assert_same_rows(scoring.applicant_report_job(spark, tiny_dir), spark.read.parquet(f"{tmp_path}/reports.parquet"))
 
 
+def test_an_extract_holds_only_the_batchs_history(tiny_dir, tmp_path):
+    run("extract", data=tiny_dir, output=tmp_path)
+    applicants = pd.read_parquet(f"{tiny_dir}/application_test.parquet").sk_id_curr
+    credits, kept = (pd.read_parquet(f"{folder}/bureau.parquet") for folder in (tiny_dir, tmp_path))
+    assert sorted(kept.sk_id_bureau) == sorted(credits.sk_id_bureau[credits.sk_id_curr.isin(applicants)]) != []
+
+
+def test_explanations_add_up_to_each_applicants_margin(spark, tiny_dir, work, tmp_path):
+    run("explain", table=work / "train", data=tiny_dir, model="main", output=tmp_path)
+    model = registered_model(spark, tiny_dir, "main")
+    margins = model.margin(wide(spark, work / "train").reindex(columns=model.features).to_numpy())
+    base_values = margins - pd.read_parquet(tmp_path / "attributions.parquet").groupby("sk_id_curr").shap.sum()
+    np.testing.assert_allclose(base_values, base_values.iloc[0], atol=1e-9)
+
+
+def test_a_corrected_application_replaces_the_stored_one(spark, tiny_dir, tmp_path):
+    forms = write_table(read_table(spark, tiny_dir, "application_test"), str(tmp_path), "application_test")
+    applicant = forms.first().sk_id_curr
+    file = 1, "a.csv", datetime(2024, 3, 4, tzinfo=UTC), f"sk_id_curr,amt_credit\n{applicant},123.5"
+    write_table(small_table(spark, [file], SCHEMAS["entry_files"]), str(tmp_path), "entry_files")
+    run("merge-files", data=tmp_path, delivery="monday", output=tmp_path / "store")
+    stored = ApplicationStore(spark, str(tmp_path / "store")).read()
+    assert stored.count() == forms.count() and stored.where(f"sk_id_curr = {applicant}").first().amt_credit == 123.5
+
+
+def test_a_delivery_of_card_balances_counts_once(tiny_dir, tmp_path):
+    for delivery in ("march", "april", "march"):
+        run("fold-in-cards", data=tiny_dir, delivery=delivery, output=tmp_path)
+    months = pd.read_parquet(f"{tiny_dir}/credit_card_balance.parquet").groupby("sk_id_curr").size()
+    counts = pd.read_parquet(tmp_path / "card_features.parquet").set_index("sk_id_curr").cc_count
+    assert counts.to_dict() == (2 * months).to_dict()
+
+
+def test_streamed_applications_get_the_features_of_a_batch(spark, tiny_dir, work, tmp_path):
+    run("stream-features", data=tiny_dir, state=work / "state", output=tmp_path)
+    pd.testing.assert_frame_equal(wide(spark, tmp_path), wide(spark, work / "batch"))
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "table", "query"),
+    [
+        ("stream-repayments", {}, repayment_table, features.installment_features),
+        ("stream-cost", {"column": streams.MAIN_SCORE}, cost_table, streams.stream_cost_monitor),
+        ("stream-drift", {}, daily_drift_table, streams.stream_daily_drift),
+    ],
+    ids=["repayments", "cost", "drift"],
+)
+def test_starting_a_monitor_again_changes_nothing(spark, tiny_dir, tmp_path, command, options, table, query):
+    for _ in range(2):
+        run(command, data=tiny_dir, output=tmp_path, **options)
+    assert_same_rows(table(spark, str(tmp_path)).read(), query(spark, tiny_dir))
+
+
 def test_a_single_what_if_request(spark, tiny_dir, work, tmp_path):
     model, where = registered_model(spark, tiny_dir, "main"), {"data": tiny_dir, "state": work / "state"}
     own = wide(spark, work / "batch").reindex(columns=model.features)[:1]
