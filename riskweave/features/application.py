@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from riskweave.features.selection import Wanted, everything, only
 from riskweave.functions.numeric import applicable_days, finite_or_null, ratio
-from riskweave.operators.encoding import Vocabulary, encode, indicator_conditions, learn_codes, learn_vocabulary
+from riskweave.operators.encoding import (
+    MAX_CATEGORIES,
+    Vocabulary,
+    encode,
+    indicator_conditions,
+    learn_codes,
+    learn_vocabulary,
+)
 from riskweave.operators.feature_table import FeatureTable
 from riskweave.runtime import run_concurrently
 from riskweave.sources.schemas import APPLICANT, APPLICATION, double_columns, string_columns
@@ -50,12 +57,12 @@ class FormEncoding:
     categories: Vocabulary
 
     @classmethod
-    def fit(cls, applications: DataFrame) -> FormEncoding:
+    def fit(cls, applications: DataFrame, max_categories: int = MAX_CATEGORIES) -> FormEncoding:
         rows = eligible(applications)
         codes, categories = run_concurrently(
             rows.sparkSession,
-            lambda: learn_codes(rows, BINARY_COLUMNS, APPLICANT),
-            lambda: learn_vocabulary(rows, CATEGORY_COLUMNS, null_category=False),
+            lambda: learn_codes(rows, BINARY_COLUMNS, APPLICANT, max_categories),
+            lambda: learn_vocabulary(rows, CATEGORY_COLUMNS, null_category=False, max_categories=max_categories),
         )
         return cls(codes, categories)
 

@@ -14,9 +14,9 @@ from riskweave.features.application import FormEncoding, form_features
 from riskweave.features.related import RelatedTables
 from riskweave.features.selection import Wanted, everything
 from riskweave.functions.names import indicator_name
-from riskweave.operators.encoding import Vocabulary, learn_vocabulary
+from riskweave.operators.encoding import MAX_CATEGORIES, TextColumns, Vocabulary, learn_vocabularies
 from riskweave.operators.feature_table import FEATURES, FeatureTable
-from riskweave.operators.joins import join_lookup
+from riskweave.operators.joins import KeySet, join_lookup
 from riskweave.runtime import run_concurrently
 from riskweave.sources import files
 from riskweave.sources.schemas import APPLICANT, string_columns
@@ -30,7 +30,9 @@ class Encodings:
     history: Mapping[str, Vocabulary]
 
     @classmethod
-    def fit(cls, tables: RelatedTables, features: Collection[str] | None = None) -> Encodings:
+    def fit(
+        cls, tables: RelatedTables, features: Collection[str] | None = None, max_categories: int = MAX_CATEGORIES
+    ) -> Encodings:
         """Learn from the eligible applications, and from the history of all the batch's applicants.
 
         If only some ``features`` will be built, the history columns that none of them names are not scanned.
@@ -39,17 +41,21 @@ class Encodings:
         def is_needed(column: str) -> bool:
             return features is None or any(indicator_name(column, "") in feature for feature in features)
 
-        def vocabulary_of(table: str) -> Vocabulary:
+        def text_columns(table: str) -> TextColumns:
             rows = tables.history[table]
-            columns = list(filter(is_needed, string_columns(rows.schema)))
-            return learn_vocabulary(rows, columns, null_category=True, among=tables.keys_of(table))
+            return rows, list(filter(is_needed, string_columns(rows.schema)))
 
-        form, *vocabularies = run_concurrently(
+        def vocabularies_among(keys: KeySet) -> dict[str, Vocabulary]:
+            keyed = {table: text_columns(table) for table in tables.history if tables.keys_of(table) is keys}
+            return dict(zip(keyed, learn_vocabularies(list(keyed.values()), True, keys, max_categories)))
+
+        form, of_applicants, of_credits = run_concurrently(
             tables.applications.sparkSession,
-            partial(FormEncoding.fit, tables.applications),
-            *(partial(vocabulary_of, table) for table in tables.history),
+            partial(FormEncoding.fit, tables.applications, max_categories),
+            partial(vocabularies_among, tables.applicants),
+            partial(vocabularies_among, tables.credits),
         )
-        return cls(form, dict(zip(tables.history, vocabularies)))
+        return cls(form, of_applicants | of_credits)
 
     def feature_names(self) -> list[str]:
         """The names of all features that these encodings give, sorted."""

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from riskweave.functions.arrays import array_literal
 from riskweave.functions.names import NULL_CATEGORY, indicator_name, quoted
 from riskweave.operators.joins import KeySet
-from riskweave.operators.reshape import pack
+from riskweave.operators.reshape import pack, union_all
 from riskweave.sources.tables import small_table
 
-# Every category becomes a feature, so a table with more than this holds free text or ids, not categories.
+# Every category becomes a feature, so columns with more than this hold free text or ids, not categories.
 MAX_CATEGORIES = 20_000
 
 # Column name to its category values, in the order of their indicators or codes.
 Vocabulary = Mapping[str, Sequence[str]]
 
+# A table, and those of its columns that hold categories.
+TextColumns = tuple[DataFrame, Sequence[str]]
+
 
 def category_cells(rows: DataFrame, columns: Sequence[str], null_category: bool, *carried: str) -> DataFrame:
     """One row per record and column, with the column's ``position`` and its ``category``.
@@ -30,12 +33,17 @@ def category_cells(rows: DataFrame, columns: Sequence[str], null_category: bool,
 
 
 def describe_categories(
-    rows: DataFrame, columns: Sequence[str], null_category: bool, among: KeySet | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    null_category: bool,
+    among: KeySet | None = None,
+    max_categories: int = MAX_CATEGORIES,
 ) -> DataFrame:
     """The vocabulary as a table: per column and category, its indicator, its ``position`` from 1 and its rows."""
+    [counted] = _count_categories([(rows, columns)], null_category, among, max_categories)
     records = [
         (column, category, indicator_name(column, category), position, n_rows)
-        for column, counts in _count_categories(rows, columns, null_category, among).items()
+        for column, counts in counted.items()
         for position, (category, n_rows) in enumerate(counts.items(), start=1)
     ]
     schema = "column_name string, category string, indicator_name string, position int, n_rows bigint"
@@ -43,20 +51,37 @@ def describe_categories(
 
 
 def learn_vocabulary(
-    rows: DataFrame, columns: Sequence[str], null_category: bool, among: KeySet | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    null_category: bool,
+    among: KeySet | None = None,
+    max_categories: int = MAX_CATEGORIES,
 ) -> dict[str, list[str]]:
     """Each column's values in code point order, in all rows or those whose key is ``among`` a set.
 
     With ``null_category``, ``nan`` always comes last.
     """
-    return {column: list(counts) for column, counts in _count_categories(rows, columns, null_category, among).items()}
+    return learn_vocabularies([(rows, columns)], null_category, among, max_categories)[0]
+
 
+def learn_vocabularies(
+    tables: Sequence[TextColumns],
+    null_category: bool,
+    among: KeySet | None = None,
+    max_categories: int = MAX_CATEGORIES,
+) -> list[dict[str, list[str]]]:
+    """:func:`learn_vocabulary` for several tables, which share one join to the keys and one aggregation."""
+    counted = _count_categories(tables, null_category, among, max_categories)
+    return [{column: list(counts) for column, counts in of_table.items()} for of_table in counted]
 
-def learn_codes(rows: DataFrame, columns: Sequence[str], key: str) -> dict[str, list[str]]:
+
+def learn_codes(
+    rows: DataFrame, columns: Sequence[str], key: str, max_categories: int = MAX_CATEGORIES
+) -> dict[str, list[str]]:
     """Each column's values in the order of their smallest ``key``, which does not depend on row order."""
     firsts = category_cells(rows, columns, False, key).groupBy("position", "category").agg(F.min(key).alias("first"))
     codes: dict[str, list[str]] = {column: [] for column in columns}
-    for row in sorted(_collect_categories(firsts, columns), key=lambda row: (row.first, row.category)):
+    for row in sorted(_collect_categories(firsts, columns, max_categories), key=lambda row: (row.first, row.category)):
         codes[columns[row.position]].append(row.category)
     return codes
 
@@ -84,27 +109,32 @@ def indicator_conditions(vocabulary: Vocabulary) -> dict[str, str]:
 
 
 def _count_categories(
-    rows: DataFrame, columns: Sequence[str], null_category: bool, among: KeySet | None
-) -> dict[str, dict[str, int]]:
-    """Rows per column and category, in the order of the indicators, from one scan for all columns."""
-    counts: dict[str, dict[str, int]] = {column: {} for column in columns}
-    if not columns:
+    tables: Sequence[TextColumns], null_category: bool, among: KeySet | None, max_categories: int
+) -> list[dict[str, dict[str, int]]]:
+    """Rows per table, column and category, in the order of the indicators, from one aggregation for all of them."""
+    counts: list[dict[str, dict[str, int]]] = [{column: {} for column in columns} for _, columns in tables]
+    by_position = [categories for of_table in counts for categories in of_table.values()]
+    names, parts, keys = [], [], [among.key] if among else []
+    for rows, columns in tables:
+        if columns:
+            cells = category_cells(rows, columns, null_category, *keys)
+            parts.append(cells.withColumn("position", F.col("position") + len(names)))
+            names += columns
+    if not parts:
         return counts
-    if among:
-        counted = among.count_by(category_cells(rows, columns, null_category, among.key), "position", "category")
-    else:
-        counted = category_cells(rows, columns, null_category).groupBy("position", "category").count()
-    found = _collect_categories(counted, columns)
+    cells = union_all(parts)
+    counted = among.count_by(cells, "position", "category") if among else cells.groupBy("position", "category").count()
+    found = _collect_categories(counted, names, max_categories)
     for position, category, n_rows in sorted(found, key=lambda row: (row.category == NULL_CATEGORY, row.category)):
-        counts[columns[position]][category] = n_rows
+        by_position[position][category] = n_rows
     if null_category:
-        for categories in counts.values():
+        for categories in by_position:
             categories.setdefault(NULL_CATEGORY, 0)
     return counts
 
 
-def _collect_categories(categories: DataFrame, columns: Sequence[str]) -> list[Row]:
-    found = categories.orderBy("position").limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"Over {MAX_CATEGORIES} categories are too many to encode, in: {', '.join(columns)}")
+def _collect_categories(categories: DataFrame, columns: Sequence[str], max_categories: int) -> list[Row]:
+    found = categories.orderBy("position").limit(max_categories + 1).collect()
+    if len(found) > max_categories:
+        raise ValueError(f"Over {max_categories} categories are too many to encode, in: {', '.join(columns)}")
     return found

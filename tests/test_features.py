@@ -10,6 +10,7 @@ import pytest
 from riskweave.features import history
 from riskweave.operators import encoding
 from riskweave.operators.cleaning import CleaningRules, fill_missing, learn_medians
+from riskweave.operators.joins import KeySet
 from riskweave.plans.ingestion import CardFeatureStore
 from riskweave.plans.preprocessing import read_features, write_features
 from riskweave.sources.schemas import SCHEMAS
@@ -67,6 +68,26 @@ def test_free_text_is_refused_as_a_category(spark):
         encoding.learn_vocabulary(rows, ["note"], null_category=False)
 
 
+def test_the_limit_on_categories_is_the_callers_choice(spark):
+    rows = spark.range(3).selectExpr("string(id) AS note")
+    assert encoding.learn_vocabulary(rows, ["note"], False, max_categories=3) == {"note": ["0", "1", "2"]}
+    with pytest.raises(ValueError, match="Over 2 categories"):
+        encoding.learn_vocabulary(rows, ["note"], False, max_categories=2)
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_tables_that_are_counted_together_keep_their_own_categories(spark, max_broadcast):
+    loans = small_table(spark, [(1, "open"), (1, "closed"), (2, "sold")], "key long, status string")
+    cards = small_table(spark, [(1, None, "gold"), (1, "blocked", "gold")], "key long, status string, tier string")
+    batch = KeySet.of(loans.where("key = 1"), "key", max_broadcast)
+    tables = [(loans, ["status"]), (loans, []), (cards, ["status", "tier"])]
+    assert encoding.learn_vocabularies(tables, null_category=True, among=batch) == [
+        {"status": ["closed", "open", "nan"]},
+        {},
+        {"status": ["blocked", "nan"], "tier": ["gold", "nan"]},
+    ]
+
+
 def test_cleaning_keeps_a_feature_exactly_at_the_limit_and_all_indicators(spark):
     columns = {
         "three_gaps": [NAN, INF, -INF, 1, 2, 3, 4, 5, 6, 7],
