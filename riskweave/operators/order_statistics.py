@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from riskweave.functions.arrays import lookup
 from riskweave.functions.numeric import is_finite
 from riskweave.sources.tables import small_table
 
@@ -98,17 +99,18 @@ def _coarse_brackets(values: DataFrame, ranks: Callable[[Column], list[Column]])
 
 def _narrow(values: DataFrame, unsettled: list[Row], buckets: int) -> DataFrame:
     (_, group_type), (_, value_type) = values.dtypes
-    records = [(row.group, row.low, row.high, row.rows, row.ranks) for row in unsettled]
-    schema = f"group {group_type}, start {value_type}, end {value_type}, size bigint, ranks array<bigint>"
+    records = [(row.group, row.low, row.high, row.rows, number) for number, row in enumerate(unsettled)]
+    schema = f"group {group_type}, start {value_type}, end {value_type}, size bigint, bracket int"
     brackets = F.broadcast(small_table(values.sparkSession, records, schema))
 
     value, start, end = F.col("value"), F.col("start"), F.col("end")
     bucket = F.when(F.col("size") <= buckets, value).otherwise(F.floor((value - start) / (end - start) * buckets))
     inside = values.join(brackets, "group").where(value.between(start, end))
-    histogram = inside.groupBy("group", "start", bucket.alias("bucket")).agg(*_bucket_contents())
-    ascending = Window.partitionBy("group", "start").orderBy("bucket")
+    histogram = inside.groupBy("group", "bracket", bucket.alias("bucket")).agg(*_bucket_contents())
+    ascending = Window.partitionBy("bracket").orderBy("bucket")
     placed = histogram.withColumn("below", F.sum("rows").over(ascending) - F.col("rows"))
-    return _holding_ranks(placed.join(brackets, ["group", "start"]))
+    ranks = lookup([row.ranks for row in unsettled], "bracket", "array<bigint>")
+    return _holding_ranks(placed.withColumn("ranks", ranks))
 
 
 def _holding_ranks(buckets: DataFrame) -> DataFrame:
