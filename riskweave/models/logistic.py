@@ -87,15 +87,20 @@ class _Descent:
             self.trial = (self.best.weights + self.trial) / 2
 
 
-def fit_logistic(training: TrainingSet, candidates: Sequence[LogisticSettings]) -> list[LogisticModel]:
-    """One model per candidate. They share their scans, and equal trial weights are evaluated once."""
+def fit_logistic(
+    training: TrainingSet, candidates: Sequence[LogisticSettings], max_features: int = MAX_FEATURES
+) -> list[LogisticModel]:
+    """One model per candidate. They share their scans, and equal trial weights are evaluated once.
+
+    A table with over ``max_features`` is refused, since a task's result grows with the square of their number.
+    """
     names = list(training.table.names)
     if not training.sizes.total:
         raise ValueError("There are no rows to fit a logistic model on")
-    if len(names) > MAX_FEATURES:
-        raise ValueError(f"A logistic model may have at most {MAX_FEATURES} features, not {len(names)}")
+    if len(names) > max_features:
+        raise ValueError(f"A logistic model may have at most {max_features} features, not {len(names)}")
     descents = [_Descent(settings, len(names)) for settings in candidates]
-    fits_per_scan = (MAX_FEATURES + 1) ** 2 // (len(names) + 1) ** 2
+    fits_per_scan = (max_features + 1) ** 2 // (len(names) + 1) ** 2
     blocks = _cached_blocks(training)
     try:
         while moving := [descent for descent in descents if not descent.is_done][:fits_per_scan]:
