@@ -25,12 +25,13 @@ from riskweave.llm.frames import (
     row_key,
     stored,
     text_of,
-    unused_name,
     with_lookup,
     working_tables,
 )
 from riskweave.llm.identifiers import CANDIDATE, FIXED_FORMATS, mentions_of
 
+_KINDS = (*FIXED_FORMATS, CANDIDATE)
+
 
 @dataclass(frozen=True)
 class Bootstrapping:
@@ -48,7 +49,7 @@ class Bootstrapping:
 
 @dataclass(frozen=True)
 class Discoveries:
-    """``patterns`` has pattern, support and confidence; ``spans`` has a document's key and its new spans."""
+    """``patterns`` has pattern, support and confidence; ``spans`` has a document's key and all its spans."""
 
     patterns: DataFrame
     spans: DataFrame
@@ -68,14 +69,11 @@ def find_personal_data(
     allowed, an empty table gives no rows, and other columns pass through unless ``spans`` replaces them.
     """
     found = broadcast_if_small(discover(docs, settings, id_col, text_col).spans)
-    fixed = unused_name(docs, "_fixed")
-    mentions = mentions_of(text_of(text_col), FIXED_FORMATS)
-    marked = docs.withColumn(fixed, _with_fields_only(mentions, "kind", "start", "end"))
 
-    def all_spans(match: Column) -> Column:
-        return F.struct(F.concat(fixed, F.coalesce(match["spans"], F.array())).alias("spans"))
+    def spans_of(match: Column) -> Column:
+        return F.struct(F.coalesce(match["spans"], F.array()).alias("spans"))
 
-    return with_lookup(marked, row_key(id_col, text_col), found, all_spans).drop(fixed)
+    return with_lookup(docs, row_key(id_col, text_col), found, spans_of)
 
 
 def redact(marked: DataFrame, text_col: str = "text") -> DataFrame:
@@ -101,24 +99,28 @@ def redact(marked: DataFrame, text_col: str = "text") -> DataFrame:
 def discover(
     docs: DataFrame, settings: Bootstrapping = Bootstrapping(), id_col: str = "doc_id", text_col: str = "text"
 ) -> Discoveries:
-    """Learn the patterns of a corpus and apply them. Its working tables hold values only as hashes."""
+    """Learn a corpus's patterns and apply them, searching each text once. Values are stored only as hashes."""
     if settings.iterations < 1:
         raise ValueError("Bootstrapping needs at least one iteration")
     with working_tables(docs.sparkSession, "mentions") as store:
         mentions = store(_mentions(docs, settings.cue_words, id_col, text_col))
         patterns, known = _propagate(mentions, settings, store)
+        is_candidate = F.col("kind") == CANDIDATE.name
+        place = F.array_position(F.lit([kind.name for kind in _KINDS]), F.col("kind"))
+        in_order = F.sort_array(F.collect_list(F.struct(place, "kind", "start", "end")))
         spans = (
-            mentions.where(F.col("kind") == CANDIDATE.name)
+            mentions.where(is_candidate)
             .join(known, "value", "left_semi")
+            .unionByName(mentions.where(~is_candidate))
             .groupBy("key")
-            .agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("spans"))
+            .agg(_with_fields_only(in_order, "kind", "start", "end").alias("spans"))
         )
         return Discoveries(stored(patterns, "patterns"), stored(spans, "identifiers"))
 
 
 def _mentions(docs: DataFrame, cue_words: Sequence[str], id_col: str, text_col: str) -> DataFrame:
     """One row per seed, and per candidate that does not overlap one."""
-    every_kind = mentions_of(text_of(text_col), (*FIXED_FORMATS, CANDIDATE))
+    every_kind = mentions_of(text_of(text_col), _KINDS)
     is_fixed = F.col("kind") != CANDIDATE.name
     cue = rf"(?i)(?<![a-z])(?:{'|'.join(map(re.escape, cue_words))})[\s\"':=#]+\z"
     # An outer generator keeps Spark from evaluating the patterns a second time to filter out empty arrays.

@@ -55,6 +55,12 @@ def test_patterns_found_in_turn_discover_unseen_identifiers(spark):
     assert found == {*(f"555-01{number:02}" for number in (*range(8), 99)), "hunter2hunter2"}
 
 
+def test_repeated_rows_get_their_spans_without_a_second_search(spark):
+    marked = find_personal_data(documents(spark, ["from 10.0.0.1 to a@b.co"] * 2, [1, 1]), Bootstrapping(iterations=1))
+    assert "regexp" not in plan_of(marked)
+    assert [row.spans for row in marked.collect()] == [[("email", 17, 23), ("ip", 5, 13)]] * 2
+
+
 def test_one_iteration_trusts_only_the_patterns_of_seeds(spark):
     patterns = discover(documents(spark, contact_notes()), Bootstrapping(iterations=1)).patterns
     assert {row.pattern: row.support for row in patterns.collect()} == {"on ___": 30, "me on ___": 30}
