@@ -8,6 +8,7 @@ import pytest
 
 from riskweave.models import learners, training_set
 from riskweave.models.boosting import BoostingSettings
+from riskweave.models.forest import ForestSettings
 from riskweave.models.training_set import TrainingSet
 from riskweave.runtime import MAX_CONCURRENT_ACTIONS
 from tests.helpers import feature_table
@@ -49,3 +50,8 @@ def layouts(monkeypatch, lopsided):
 def test_boosted_fits_side_by_side_divide_the_cores(layouts, cores):
     for sizes in layouts(BoostingSettings(seed=seed) for seed in range(MAX_CONCURRENT_ACTIONS)):
         assert (len(sizes), sum(sizes)) == (max(2, math.ceil(cores / MAX_CONCURRENT_ACTIONS)), N_ROWS)
+
+
+def test_forests_side_by_side_divide_the_cores(layouts, cores):
+    for sizes in layouts(ForestSettings(seed=seed) for seed in range(MAX_CONCURRENT_ACTIONS)):
+        assert (len(sizes), sum(sizes)) == (max(2, math.ceil(cores / MAX_CONCURRENT_ACTIONS)), N_ROWS)
