@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import pytest
 
@@ -55,3 +56,9 @@ def test_boosted_fits_side_by_side_divide_the_cores(layouts, cores):
 def test_forests_side_by_side_divide_the_cores(layouts, cores):
     for sizes in layouts(ForestSettings(seed=seed) for seed in range(MAX_CONCURRENT_ACTIONS)):
         assert (len(sizes), sum(sizes)) == (max(2, math.ceil(cores / MAX_CONCURRENT_ACTIONS)), N_ROWS)
+
+
+def test_the_longer_of_two_refits_gets_more_cores(layouts, lopsided, cores):
+    fits = [(lopsided, BoostingSettings(rounds=300)), (replace(lopsided), BoostingSettings(rounds=100))]
+    expected = [max(2, math.ceil(cores * share)) for share in (0.75, 0.25)]
+    assert [len(sizes) for sizes in learners.fit_models(fits)] == expected
