@@ -58,6 +58,11 @@ def test_forests_side_by_side_divide_the_cores(layouts, cores):
         assert (len(sizes), sum(sizes)) == (max(2, math.ceil(cores / MAX_CONCURRENT_ACTIONS)), N_ROWS)
 
 
+def test_the_production_fit_loads_all_cores_evenly(layouts, cores):
+    [sizes] = layouts([learners.PRODUCTION_SETTINGS])
+    assert len(sizes) == cores and max(sizes) < 1.5 * N_ROWS / cores
+
+
 def test_the_longer_of_two_refits_gets_more_cores(layouts, lopsided, cores):
     fits = [(lopsided, BoostingSettings(rounds=300)), (replace(lopsided), BoostingSettings(rounds=100))]
     expected = [max(2, math.ceil(cores * share)) for share in (0.75, 0.25)]
