@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import threading
+import time
 from dataclasses import replace
 
 import pytest
@@ -67,3 +69,15 @@ def test_the_longer_of_two_refits_gets_more_cores(layouts, lopsided, cores):
     fits = [(lopsided, BoostingSettings(rounds=300)), (replace(lopsided), BoostingSettings(rounds=100))]
     expected = [max(2, math.ceil(cores * share)) for share in (0.75, 0.25)]
     assert [len(sizes) for sizes in learners.fit_models(fits)] == expected
+
+
+def test_fits_that_each_fill_the_cluster_run_in_turn(monkeypatch, lopsided, cores):
+    def thread_of_fit(*_):
+        time.sleep(0.2)
+        return threading.get_ident()
+
+    monkeypatch.setattr(learners, "fit_boosted", thread_of_fit)
+    fits = [(lopsided, BoostingSettings(seed=seed)) for seed in range(3)]
+    assert len(set(learners.fit_models(fits))) == 3
+    monkeypatch.setattr(learners, "MAX_VALUES_PER_PARTITION", lopsided.n_values // (2 * cores))
+    assert len(set(learners.fit_models(fits))) == 1
