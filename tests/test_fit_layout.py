@@ -14,7 +14,7 @@ from riskweave.models.boosting import BoostingSettings
 from riskweave.models.forest import ForestSettings
 from riskweave.models.training_set import TrainingSet
 from riskweave.runtime import MAX_CONCURRENT_ACTIONS
-from tests.helpers import feature_table
+from tests.helpers import assert_same_rows, feature_table
 from tests.test_learners import planted
 
 N_ROWS = 8000
@@ -81,3 +81,10 @@ def test_fits_that_each_fill_the_cluster_run_in_turn(monkeypatch, lopsided, core
     assert len(set(learners.fit_models(fits))) == 3
     monkeypatch.setattr(learners, "MAX_VALUES_PER_PARTITION", lopsided.n_values // (2 * cores))
     assert len(set(learners.fit_models(fits))) == 1
+
+
+def test_a_large_set_keeps_every_row_in_bounded_partitions(monkeypatch, lopsided):
+    monkeypatch.setattr(training_set, "MAX_VALUES_PER_PARTITION", lopsided.n_values // 7)
+    dealt = lopsided.dealt(cores=3)
+    assert dealt.packed_rows().rdd.getNumPartitions() == 9
+    assert_same_rows(dealt.table.long(), lopsided.table.long(), tolerance=0)
