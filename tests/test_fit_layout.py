@@ -7,15 +7,16 @@ import threading
 import time
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
-from riskweave.models import learners, training_set
+from riskweave.models import learners, logistic, training_set
 from riskweave.models.boosting import BoostingSettings
 from riskweave.models.forest import ForestSettings
 from riskweave.models.training_set import TrainingSet
 from riskweave.runtime import MAX_CONCURRENT_ACTIONS
 from tests.helpers import assert_same_rows, feature_table
-from tests.test_learners import planted
+from tests.test_learners import newton_optimum, planted
 
 N_ROWS = 8000
 
@@ -88,3 +89,18 @@ def test_a_large_set_keeps_every_row_in_bounded_partitions(monkeypatch, lopsided
     dealt = lopsided.dealt(cores=3)
     assert dealt.packed_rows().rdd.getNumPartitions() == 9
     assert_same_rows(dealt.table.long(), lopsided.table.long(), tolerance=0)
+
+
+def test_a_logistic_fit_reaches_its_optimum_with_a_partition_per_core(monkeypatch, lopsided, cores):
+    scan, n_partitions = logistic._scan, []
+
+    def counted_scan(blocks, trials):
+        n_partitions.append(blocks.getNumPartitions())
+        return scan(blocks, trials)
+
+    monkeypatch.setattr(logistic, "_scan", counted_scan)
+    monkeypatch.setattr(logistic, "_BLOCK_VALUES", 1000)
+    model = learners.fit_model(lopsided, logistic.LogisticSettings())
+    weights, _ = newton_optimum(*planted(N_ROWS, seed=0))
+    np.testing.assert_allclose([*model.coefficients, model.intercept], weights, atol=1e-10)
+    assert max(n_partitions) <= cores
