@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from riskweave.operators.feature_table import FeatureTable
 from riskweave.plans.preprocessing import read_features
 from riskweave.sources.csv_files import read_csv
 from riskweave.sources.feature_csv import write_feature_csv
@@ -37,3 +38,11 @@ def test_line_breaks_in_fields_are_read_alike_from_a_file_and_a_folder(spark, tm
     (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n')
     for path in (tmp_path, tmp_path / "notes.csv"):
         assert read_csv(spark, str(path), multi_line=True).collect() == [(1, "two\nlines")]
+
+
+def test_numbers_are_written_in_their_shortest_form_and_gaps_come_back(spark, tmp_path):
+    values = ["1D", "0.1D", "NULL", "double('inf')", "double('-inf')", "double('nan')", "4.9E-324D"]
+    table = FeatureTable.from_sql(spark.range(1).toDF("sk_id_curr"), dict(zip("abcdefg", values)), ["sk_id_curr"])
+    path = write_feature_csv(table, str(tmp_path), "features")
+    assert ("0,1,0.1,,Infinity,-Infinity,NaN,5e-324",) in spark.read.text(path).collect()
+    assert_same_rows(read_features(spark, path).long(), table.long(), tolerance=0)
