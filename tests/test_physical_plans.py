@@ -5,15 +5,17 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from riskweave.models.trees import registered_model
 from riskweave.operators.profiling import feature_statistics
 from riskweave.plans.monitoring import screen_histories
+from riskweave.plans.preprocessing import write_features
 from riskweave.queries import evaluation, explanations, features, sampling, scoring
 from riskweave.runtime import session_settings
 from riskweave.sources.tables import read_tables
-from tests.helpers import columns_read, feature_table, plan_of
+from tests.helpers import assert_same_rows, columns_read, feature_table, plan_of
 
 SHUFFLES = {
     features.application_features: 0,
@@ -62,3 +64,10 @@ def test_medians_of_hundreds_of_features_stay_in_generated_code(spark):
     with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
         assert {name: found.median for name, found in feature_statistics(table, medians).items()} == medians
         assert feature_statistics(table, []) == {}
+
+
+def test_a_feature_table_is_stored_without_a_dictionary_per_column(spark, tmp_path):
+    table = feature_table(spark, np.tile([0.5, np.inf], (2000, 1)))
+    assert_same_rows(write_features(table, str(tmp_path)).long(), table.long(), tolerance=0)
+    groups = [pq.read_metadata(part).row_group(0) for part in tmp_path.glob("features.parquet/part-*")]
+    assert groups and not any(group.column(place).has_dictionary_page for group in groups for place in (1, 2))
