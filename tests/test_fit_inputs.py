@@ -58,3 +58,14 @@ def test_trees_equal_those_that_mllib_grows_on_all_plain_values(spark, monkeypat
     model = fit_boosted(dealt, BoostingSettings(rounds=4, seed=1))
     assert dealt.vectors().rows.rdd.getNumPartitions() == flagged.n_partitions(2) and "x7" in model.features
     pd.testing.assert_frame_equal(model.nodes, from_mllib(spark, plain, dealt.table.names).nodes, check_exact=True)
+
+
+@pytest.mark.parametrize(("min_leaf_rows", "n_features"), [(19, 7), (20, 6), (21, 5), (N_ROWS + 1, 1)])
+def test_boosting_is_spared_the_features_that_cannot_fill_a_leaf(flagged, mllib_inputs, min_leaf_rows, n_features):
+    learners.fit_model(flagged, BoostingSettings(rounds=1, min_leaf_rows=min_leaf_rows))
+    assert [rows.first().features.size for rows in mllib_inputs] == [n_features]
+
+
+def test_boosting_on_constant_features_alone_grows_single_leaves(spark):
+    constant = TrainingSet.of(feature_table(spark, [[0, 5]] * 4, [0, 0, 0, 1]))
+    assert learners.fit_model(constant, BoostingSettings(rounds=2)).nodes.is_leaf.tolist() == [True, True]
