@@ -84,6 +84,15 @@ def test_fits_that_each_fill_the_cluster_run_in_turn(monkeypatch, lopsided, core
     assert len(set(learners.fit_models(fits))) == 1
 
 
+def test_a_search_runs_a_fit_for_every_core(spark, monkeypatch, lopsided):
+    n_cores = spark.sparkContext.defaultParallelism
+    all_running = threading.Barrier(n_cores, timeout=20)
+    monkeypatch.setattr(learners, "MAX_CONCURRENT_ACTIONS", 1)
+    monkeypatch.setattr(learners, "fit_boosted", lambda *_: all_running.wait())
+    fits = [(lopsided, BoostingSettings(seed=seed)) for seed in range(n_cores)]
+    assert sorted(learners.fit_models(fits)) == list(range(n_cores))
+
+
 def test_a_large_set_keeps_every_row_in_bounded_partitions(monkeypatch, lopsided):
     monkeypatch.setattr(training_set, "MAX_VALUES_PER_PARTITION", lopsided.n_values // 7)
     dealt = lopsided.dealt(cores=3)
