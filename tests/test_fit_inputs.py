@@ -12,8 +12,12 @@ from pyspark.ml.linalg import SparseVector
 from riskweave.models import learners, training_set
 from riskweave.models.boosting import BoostingSettings, fit_boosted
 from riskweave.models.mllib_trees import from_mllib
+from riskweave.models.store import ModelStore
 from riskweave.models.training_set import TrainingSet
-from tests.helpers import feature_table
+from riskweave.operators import oversampling
+from riskweave.operators.sampling import IS_TRAIN, with_split
+from riskweave.plans import training
+from tests.helpers import assert_same_rows, feature_table
 from tests.test_learners import planted
 
 N_ROWS = 600
@@ -69,3 +73,21 @@ def test_boosting_is_spared_the_features_that_cannot_fill_a_leaf(flagged, mllib_
 def test_boosting_on_constant_features_alone_grows_single_leaves(spark):
     constant = TrainingSet.of(feature_table(spark, [[0, 5]] * 4, [0, 0, 0, 1]))
     assert learners.fit_model(constant, BoostingSettings(rounds=2)).nodes.is_leaf.tolist() == [True, True]
+
+
+def test_refits_get_their_own_rows_from_one_neighbor_search(spark, monkeypatch, flagged, tmp_path):
+    table = flagged.table.select(["x0", "x1", "x2"]).apply(with_split).checkpoint()
+    expected = {k: TrainingSet.oversampled(table.where(IS_TRAIN), k) for k in (10, 30)}
+    search, searched = oversampling.nearest_neighbors, []
+
+    def recorded_search(points, k, *args, **kwargs):
+        searched.append(k)
+        return search(points, k, *args, **kwargs)
+
+    monkeypatch.setattr(oversampling, "nearest_neighbors", recorded_search)
+    monkeypatch.setattr(training, "fit_and_save", lambda sets, *_: sets)
+    recipes = {f"with {k}": (BoostingSettings(), k) for k in expected}
+    sets = training.fit_runs(table, recipes, ModelStore(spark, str(tmp_path)))
+    assert searched == [30]
+    for k, alone in expected.items():
+        assert_same_rows(sets[k].table.long(), alone.table.long(), tolerance=0)
