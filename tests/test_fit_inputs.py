@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,7 +17,7 @@ from riskweave.models.mllib_trees import from_mllib
 from riskweave.models.store import ModelStore
 from riskweave.models.training_set import TrainingSet
 from riskweave.operators import oversampling
-from riskweave.operators.sampling import IS_TRAIN, with_split
+from riskweave.operators.sampling import IS_TEST, IS_TRAIN, with_split
 from riskweave.plans import training
 from tests.helpers import assert_same_rows, feature_table
 from tests.test_learners import planted
@@ -91,3 +93,21 @@ def test_refits_get_their_own_rows_from_one_neighbor_search(spark, monkeypatch,
     assert searched == [30]
     for k, alone in expected.items():
         assert_same_rows(sets[k].table.long(), alone.table.long(), tolerance=0)
+
+
+def test_the_production_fit_runs_alone_and_each_row_is_scored_once(spark, monkeypatch, tiny_dir, tmp_path):
+    fit, score, profiled, n_scored = training.fit_runs, training.with_probability, threading.Event(), []
+
+    def lone_fit(*args):
+        fit(*args)
+        assert not profiled.is_set()
+
+    def counted_score(table, model):
+        n_scored.append(table.rows.count())
+        return score(table, model)
+
+    monkeypatch.setattr(training, "fit_runs", lone_fit)
+    monkeypatch.setattr(training, "with_probability", counted_score)
+    monkeypatch.setattr(training, "export_profile", lambda *_: profiled.set())
+    scores = training.train_production_model(spark, tiny_dir, str(tmp_path), BoostingSettings(rounds=2))
+    assert profiled.is_set() and n_scored == [scores.where(share).count() for share in (IS_TEST, IS_TRAIN)]
