@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.operators import neighbors
 from riskweave.operators.neighbors import APPROXIMATE_REACH, BOX_POINTS, closest, nearest_neighbors, neighbors_by_fold
 from riskweave.operators.oversampling import oversample
 from riskweave.operators.sampling import top_rows
@@ -49,6 +52,17 @@ def test_search_over_many_boxes_is_exact(spark, cloud):
     assert_same_rows(found, pa.table(all_pairs(CLOUDS[cloud], 7)))
 
 
+def test_copies_are_found_without_sorting_by_whole_vectors(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(neighbors, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+    vectors = np.array([[0.0, 1], [-0.0, 1], [0.0, 1], [-0.0, 1], [2, 1]])
+    assert_same_rows(nearest_neighbors(points_of(spark, vectors), k=1), pa.table(all_pairs(vectors, 1)))
+    candidates = steps[0]
+    leading_keys = re.findall(r"\) Sort\n.*\nArguments: \[(\w+)", plan_of(candidates))
+    assert set(leading_keys) == {"vector_hash"}
+    assert sorted(row.id for row in candidates.collect()) == [0, 1, 4]
+
+
 def test_approximate_search_finds_most_true_neighbours(spark):
     vectors = np.random.default_rng(4).normal(size=(3000, 6))
     found = nearest_neighbors(points_of(spark, vectors), 10, APPROXIMATE_REACH, box_points=128).toPandas()
