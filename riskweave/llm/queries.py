@@ -48,6 +48,11 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`repeated_strings`, and whether each document ``has_repeats`` or is left as it was."""
+    return repeated_strings(spark, data_dir).withColumn("has_repeats", F.col("n_removed") > 0)
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the base rules and the rules learned from the labels keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")

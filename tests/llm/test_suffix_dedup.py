@@ -63,3 +63,17 @@ def test_report_matches_brute_force(spark, tiny_dir):
     for doc, (spans, kept) in zip(docs, brute_force.without_repeats([doc["text"] for doc in docs], 400), strict=True):
         size = len(doc["text"].encode())
         assert report[doc["doc_id"]][1:] == (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+
+
+def test_verdicts_follow_repeated_passages_and_not_the_size_of_a_document(spark, tmp_path):
+    # The texts are made up for the test. Digits keep a match from reaching beyond its passage.
+    rng = random.Random(0)
+    passage, too_short = prose(rng, 200)[:400], prose(rng, 200)[:399]
+    repeating = [f"{passage}1{prose(rng, 5)}", f"{prose(rng, 900)}2{passage}", "z" * 401]
+    clean = [f"{too_short}3", f"4{too_short}", prose(rng, 2000), "", None]
+    other_columns = ["'en' AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"]
+    documents(spark, repeating + clean).selectExpr("*", *other_columns).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeat_verdicts(spark, str(tmp_path))
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
+    verdicts = [(row.n_removed, row.has_repeats) for row in report.orderBy("doc_id").collect()]
+    assert verdicts == [(400, True), (400, True), (401, True), *[(0, False)] * len(clean)]
