@@ -39,20 +39,27 @@ def production_mix(docs: DataFrame) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 400-byte strings that occur elsewhere, and a digest of what remains."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+    return _removal_report(remove_repeats(read_corpus_table(spark, data_dir, "documents")))
+
+
+def repeat_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`repeated_strings`, and whether each document ``has_repeats``: of 400 bytes, or of over 50 words."""
+    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=51)
+    has_repeats = (F.col("n_removed") > 0) | (F.size("repeated_passages") > 0)
+    return _removal_report(cut, has_repeats.alias("has_repeats"))
+
+
+def _removal_report(cut: DataFrame, *more: Column) -> DataFrame:
+    return cut.select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        *more,
     )
 
 
-def repeat_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`repeated_strings`, and whether each document ``has_repeats`` or is left as it was."""
-    return repeated_strings(spark, data_dir).withColumn("has_repeats", F.col("n_removed") > 0)
-
-
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the base rules and the rules learned from the labels keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")

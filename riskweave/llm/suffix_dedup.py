@@ -8,6 +8,8 @@
 4. Each bucket's suffixes at the anchor are sorted, forwards and backwards (see ``suffix_sort``). A window repeats
    exactly if another piece agrees far enough in both directions.
 5. The repeated extents go back to every copy and are cut out of the texts.
+
+Repeated passages of words are found by the same steps, on texts in which each word is replaced by its hash.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm.anchoring import PIECE_COLUMNS, cut_pieces
-from riskweave.llm.batches import offsets_of, runs, whole_groups
+from riskweave.llm.batches import offsets_of, runs, text_blocks, whole_groups
 from riskweave.llm.expressions import let, span_of
 from riskweave.llm.frames import (
     Store,
@@ -36,14 +38,21 @@ from riskweave.llm.frames import (
     working_tables,
 )
 from riskweave.llm.suffix_sort import sort_suffixes
+from riskweave.llm.words import SPACED, Words
 from riskweave.runtime import ship_package
 
 _SPLIT_WAYS = 8
 _SORT_BYTES = 1 << 21
+_WORD_BYTES = 8
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, max_bucket: int = 1024, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    max_bucket: int = 1024,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut out each byte covered by a string of ``min_bytes`` that also starts anywhere else, in any document.
 
@@ -52,18 +61,49 @@ def remove_repeats(
     overlapping ones, and matches never cross documents. ``max_bucket`` bounds the pieces that are sorted together
     and does not change the result.
 
+    A long passage of short words can stay under ``min_bytes``. Given ``min_words``, ``repeated_passages`` lists what is
+    covered by that many words in a row which also start anywhere else, whatever white space parts them (maximal runs
+    as start and end in words). Words are compared by 64-bit hash. This does not change what is cut out.
+
     Null, empty and shorter texts lose nothing. Long texts are read whole. Repeated rows are copies of each other,
     so each comes back emptied. Null and shared ids are allowed, an empty table gives no rows, and other columns
     pass through unless a result column replaces them.
     """
     if min_bytes < 1 or max_bucket < 1:
         raise ValueError("min_bytes and max_bucket must be positive")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     ship_package(docs.sparkSession)
     key, text = row_key(id_col, text_col), bytes_of(text_col)
-    with working_tables(docs.sparkSession, "suffixes") as store:
-        covered = _covered_spans(docs.select(key.alias("key"), text.alias("text")), min_bytes, max_bucket, store)
-        removed = stored(_merged(covered), "repeats")
-    return with_lookup(docs, key, broadcast_if_small(removed), lambda match: _without(text, match["spans"]))
+    texts = docs.select(key.alias("key"), text.alias("text"))
+    found = _repeated_runs(texts, min_bytes, max_bucket)
+    if min_words:
+        hashed = texts.mapInArrow(_hash_words, keyed_schema(texts, "text binary"))
+        passages = _repeated_runs(hashed, min_words, max_bucket, _WORD_BYTES).withColumnRenamed("spans", "passages")
+        found = stored(found.join(passages, "key", "full"), "repeats")
+
+    def record(match: Column) -> Column:
+        cut = _without(text, match["spans"])
+        return cut.withField("repeated_passages", F.coalesce(match["passages"], F.array())) if min_words else cut
+
+    return with_lookup(docs, key, broadcast_if_small(found), record)
+
+
+def _repeated_runs(texts: DataFrame, min_units: int, max_bucket: int, unit: int = 1) -> DataFrame:
+    """(key, spans): the maximal runs of repeated strings of ``min_units``, counted in units of ``unit`` bytes."""
+    with working_tables(texts.sparkSession, "suffixes") as store:
+        covered = _covered_spans(texts, min_units * unit, max_bucket, store)
+        # A match may reach a few bytes into the units on either side of it.
+        whole = covered.selectExpr("key", f"(start + {unit - 1}) DIV {unit} AS start", f"`end` DIV {unit} AS `end`")
+        return stored(_merged(whole.where("start < `end`")), "repeats")
+
+
+def _hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first_row, texts in text_blocks(batch["text"]):
+            words = Words(texts, SPACED)
+            hashed = [hashes.tobytes() for hashes in np.split(words.hashes, words.offsets[1:-1])]
+            yield pa.record_batch({"key": batch["key"].slice(first_row, len(texts)), "text": hashed})
 
 
 def _covered_spans(texts: DataFrame, window: int, max_bucket: int, store: Store) -> DataFrame:

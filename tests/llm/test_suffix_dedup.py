@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
@@ -13,6 +14,7 @@ from riskweave.llm.suffix_sort import HASH_BASE, sort_suffixes
 from tests.llm import brute_force
 from tests.llm.corpora import (
     ODD_TEXTS,
+    WORD,
     by_id,
     collect_checking_extras,
     documents,
@@ -70,10 +72,39 @@ def test_verdicts_follow_repeated_passages_and_not_the_size_of_a_document(spark,
     rng = random.Random(0)
     passage, too_short = prose(rng, 200)[:400], prose(rng, 200)[:399]
     repeating = [f"{passage}1{prose(rng, 5)}", f"{prose(rng, 900)}2{passage}", "z" * 401]
-    clean = [f"{too_short}3", f"4{too_short}", prose(rng, 2000), "", None]
+    repeating += [f"{too_short}3", f"4{too_short}"]
+    clean = [prose(rng, 2000), "", None]
     other_columns = ["'en' AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"]
     documents(spark, repeating + clean).selectExpr("*", *other_columns).write.parquet(f"{tmp_path}/documents.parquet")
     report = queries.repeat_verdicts(spark, str(tmp_path))
     assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "has_repeats"]
     verdicts = [(row.n_removed, row.has_repeats) for row in report.orderBy("doc_id").collect()]
-    assert verdicts == [(400, True), (400, True), (401, True), *[(0, False)] * len(clean)]
+    assert verdicts == [(400, True), (400, True), (401, True), (0, True), (0, True), *[(0, False)] * len(clean)]
+
+
+@pytest.mark.parametrize(("min_words", "max_bucket"), [(51, 1024), (4, 2)])
+def test_repeated_passages_match_brute_force_and_cut_nothing(spark, min_words, max_bucket):
+    # The texts are made up for the test. Among so many neighbouring words, some have hashes that begin or end alike.
+    rng = random.Random(min_words)
+    passage, too_short = prose(rng, min_words), prose(rng, min_words - 1)
+    texts = [f"{prose(rng, 3)} {shared} {prose(rng, 3)}" for shared in [passage, too_short] * 60]
+    texts += [*ODD_TEXTS, passage.replace(" ", "\n\t"), passage.upper(), "é " * min_words, "ab " * (min_words + 1)]
+    texts += ["y" * 401, f"{passage} {prose(rng, 20_000)} {passage}"]
+    ids = [*range(len(texts)), None, None, 3, 3]
+    texts += [f"{passage} {'y' * 400}", prose(rng, 60), *[prose(rng, 120)] * 2]
+    docs = with_clashing_columns(documents(spark, texts, ids))
+    rows = collect_checking_extras(remove_repeats(docs, max_bucket=max_bucket, min_words=min_words))
+
+    def windows(text):
+        words = WORD.findall(text or "")
+        return [tuple(words[start : start + min_words]) for start in range(len(words) - min_words + 1)]
+
+    counts = Counter(window for text in texts for window in windows(text))
+    cut = dict(zip(texts, brute_force.without_repeats(texts, 400)))
+    assert len(rows) == len(texts)
+    for row in rows:
+        starts = [start for start, window in enumerate(windows(row["text"])) if counts[window] > 1]
+        covered = {start + step for start in starts for step in range(min_words)}
+        edges = sorted(covered ^ {word + 1 for word in covered})
+        assert [edge for span in row["repeated_passages"] for edge in span.values()] == edges
+        assert row["kept"] == cut[row["text"]][1]
